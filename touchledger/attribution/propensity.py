@@ -1,12 +1,15 @@
-"""How likely a new account is to pay soon, judged by the visits that led up to its registration."""
+"""How likely a new account is to pay soon, judged by the visits that led up to its registration.
 
+The model is a logistic regression. Once fitted it is just a weight per term, so scoring is a plain expression.
+"""
+
+import math
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.attribution.journeys import Journeys
@@ -15,14 +18,18 @@ from touchledger.operators.joins import lookup
 
 VISIT_INPUTS = ("page_views", "is_significant", "is_paid")
 
-_NUMERIC_FEATURES = {
+_PLATFORM_BUCKETS = 8
+_TERMS = {
+    "intercept": "1D",
     "depth": "log1p(greatest(mean_page_views, 0D))",
-    "activity": "log(candidate_count)",
+    "activity": "ln(candidate_count)",
     "significant_share": "significant / candidate_count",
     "paid_share": "paid / candidate_count",
+    **{f"platform_{n}": f"double(pmod(hash(platform), {_PLATFORM_BUCKETS}) = {n})" for n in range(_PLATFORM_BUCKETS)},
 }
-_PLATFORM_BUCKETS = 64
-_PENALTY = 0.01
+# Page depth is always in the model. Any other term must correlate with paying by this many standard errors.
+_MIN_EVIDENCE = 3.5
+_RIDGE_PENALTY = 0.001
 
 
 def registration_features(
@@ -32,12 +39,13 @@ def registration_features(
     journeys = Journeys(visits, conversions.where("kind = 'registration'"), members)
     totals = journeys.candidate_sums(
         pages="page_views",
-        paged_visits="CAST(page_views IS NOT NULL AS INT)",
-        significant="CAST(is_significant AS INT)",
-        paid="CAST(is_paid AS INT)",
+        paged_visits="int(page_views IS NOT NULL)",
+        significant="int(is_significant)",
+        paid="int(is_paid)",
     )
-    described = totals.selectExpr("*", "coalesce(try_divide(pages, paged_visits), 0D) AS mean_page_views").selectExpr(
-        "account_id", "conversion_ts", "mean_page_views", *(f"{sql} AS {name}" for name, sql in _NUMERIC_FEATURES.items())
+    described = totals.selectExpr(
+        *("account_id", "conversion_ts", "candidate_count", "significant", "paid"),
+        "coalesce(try_divide(pages, paged_visits), 0D) AS mean_page_views",
     )
     return described.join(registrations.select("account_id", "platform"), "account_id")
 
@@ -45,31 +53,34 @@ def registration_features(
 def with_labels(features: DataFrame, conversions: DataFrame, horizon: timedelta) -> DataFrame:
     """Add ``label``: 1 if the account made an approved payment within ``horizon`` of registering."""
     signups = conversions.where("kind = 'registration'").selectExpr("account_id", "conversion_ts AS registered_at")
-    in_time = f"conversion_ts BETWEEN registered_at AND registered_at + {sql_literal(horizon)}"
+    in_time = f"conversion_ts >= registered_at AND conversion_ts <= registered_at + {sql_literal(horizon)}"
     timely = lookup(conversions.where("outcome = 'approved'"), signups, ["account_id"], how="inner", where=in_time)
     payers = timely.selectExpr("account_id", "1 AS label").distinct()
     return features.join(payers, "account_id", "left").fillna(0, ["label"])
 
 
-def fit(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. The lasso penalty drops features that only add noise.
+def fit(examples: DataFrame) -> dict[str, float]:
+    """The weight of each term worth keeping, learned from labelled features, which are read several times.
 
-    Unless the examples hold both labels there is nothing to learn, and the model predicts their mean.
+    Unless the examples hold both labels there is nothing to learn, and the model is their smoothed rate.
     """
-    rate = examples.agg(F.avg("label")).first()[0]
-    if rate in (None, 0.0, 1.0):
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {0.5 if rate is None else rate}D AS score FROM __THIS__")])
-    stages = [
-        FeatureHasher(inputCols=["platform"], outputCol="platform_vector", numFeatures=_PLATFORM_BUCKETS),
-        VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "platform_vector"], outputCol="features"),
-        LogisticRegression(regParam=_PENALTY, elasticNetParam=1.0, maxIter=50, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``score``, the probability that the account pays in time."""
-    scored = model.transform(features)
-    if "score" not in scored.columns:
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.select(*features.columns, "score")
+    optional = [name for name in _TERMS if name not in ("intercept", "depth")]
+    terms = examples.selectExpr("label", *(f"{sql} AS {name}" for name, sql in _TERMS.items()))
+    correlations = (
+        f"coalesce(try_divide(covar_pop(label, {name}), stddev_pop(label) * stddev_pop({name})), 0D) AS {name}"
+        for name in optional
+    )
+    summary = terms.selectExpr("count(*) AS size", "count_if(label = 1) AS payers", *correlations).first()
+    if summary.payers in (0, summary.size):
+        return {"intercept": math.log((summary.payers + 1) / (summary.size - summary.payers + 1))}
+
+    kept = ["depth", *(name for name in optional if abs(summary[name]) * math.sqrt(summary.size) >= _MIN_EVIDENCE)]
+    vectors = VectorAssembler(inputCols=kept, outputCol="features").transform(terms)
+    model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(vectors)
+    return {"intercept": model.intercept, **dict(zip(kept, model.coefficients.toArray().tolist(), strict=True))}
+
+
+def probability(weights: Mapping[str, float]) -> Column:
+    """The probability that an account pays in time, as an expression over its features."""
+    log_odds = " + ".join(f"{weight!r}D * ({_TERMS[term]})" for term, weight in sorted(weights.items()))
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")

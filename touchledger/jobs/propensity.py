@@ -1,18 +1,16 @@
 """Training the payment propensity model, and scoring new registrations with the stored one."""
 
-import uuid
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from touchledger.attribution import propensity
 from touchledger.attribution.conversions import before_day
 from touchledger.plans.tables import Tables
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import literal_rows, settle
 from touchledger.sources.warehouse import Warehouse
 
-_MODEL_FOLDER = "payment_propensity.model"
+_MODEL = "propensity_model"
 
 
 def train(warehouse: Warehouse, tables: Tables, test_from: date, horizon: timedelta = timedelta(days=14)) -> DataFrame:
@@ -23,21 +21,22 @@ def train(warehouse: Warehouse, tables: Tables, test_from: date, horizon: timede
     features = _features(tables).where(before_day("conversion_ts", tables.settings.run_day - horizon))
     split = f"IF({before_day('conversion_ts', test_from)}, 'train', 'test') AS data_split"
     examples = settle(propensity.with_labels(features, tables.conversions, horizon).selectExpr("*", split))
-    model = propensity.fit(examples.where("data_split = 'train'"))
 
-    folder = f"payment_propensity/{uuid.uuid4().hex}"
-    model.save(f"{warehouse.root}/{folder}")
-    warehouse.remember(_MODEL_FOLDER, folder)
-    return propensity.score(model, examples).select("account_id", "data_split", "label", "mean_page_views", "score")
+    weights = propensity.fit(examples.where("data_split = 'train'"))
+    rows = [{"term": term, "weight": weight} for term, weight in weights.items()]
+    warehouse.replace(_MODEL, literal_rows(tables.spark, rows, "term string, weight double"))
+    return examples.select("account_id", "data_split", "label", "mean_page_views", _stored_score(warehouse))
 
 
 def score_registrations(warehouse: Warehouse, tables: Tables) -> DataFrame:
     """Score every registration that has candidates, however recent, with the published model."""
-    if (folder := warehouse.state(_MODEL_FOLDER)) is None:
-        raise LookupError(f"the warehouse at {warehouse.root} has no propensity model")
-    model = PipelineModel.load(f"{warehouse.root}/{folder}")
-    return propensity.score(model, _features(tables)).select("account_id", "conversion_ts", "score")
+    score = _stored_score(warehouse)
+    return _features(tables).select("account_id", "conversion_ts", score)
 
 
 def _features(tables: Tables) -> DataFrame:
     return propensity.registration_features(*tables.attribution_inputs(*propensity.VISIT_INPUTS), tables.registrations)
+
+
+def _stored_score(warehouse: Warehouse) -> Column:
+    return propensity.probability(dict(warehouse.read(_MODEL).collect())).alias("score")

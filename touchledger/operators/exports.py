@@ -50,10 +50,12 @@ def clean_hits(lines: DataFrame) -> DataFrame:
 
 
 def clean_costs(lines: DataFrame) -> DataFrame:
-    """Type the lines of either spend report. Unreadable figures count as 0, and ``cost`` is exact."""
+    """Type the lines of either spend report and add the exact ``cost`` and ``cost_month``. Bad figures count as 0."""
     typed = coerce_types(lines, _text_fields(lines) | COST_TYPES).withColumnRenamed("report_date", "cost_day")
     filled = typed.fillna(0, ["impressions", "click_count", "cost_micros"])
-    return filled.selectExpr("*", "CAST(cost_micros * 0.000001 AS DECIMAL(19, 6)) AS cost")
+    return filled.selectExpr(
+        "*", "CAST(cost_micros * 0.000001 AS DECIMAL(19, 6)) AS cost", "trunc(cost_day, 'month') AS cost_month"
+    )
 
 
 def _text_fields(lines: DataFrame, but: str | None = None) -> dict[str, str]:
@@ -62,11 +64,15 @@ def _text_fields(lines: DataFrame, but: str | None = None) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class DailyFeed:
-    """How the lines of the landed feed ``source`` become the rows of ``table``."""
+    """How the lines of the landed feed ``source`` become the rows of ``table``.
+
+    The table's files are laid out by ``partition``: by day for traffic, by month for the far smaller spend.
+    """
 
     table: str
     source: str
     day: str
+    partition: str
     key: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
 
@@ -84,13 +90,14 @@ class DailyFeed:
         return self.without_repeats(latest_exports(self.clean(lines), self.day))
 
 
-VISITS = DailyFeed("visits", "tracker_visits", "visit_day", ("visit_id",), clean_visits)
-HITS = DailyFeed("hits", "tracker_hits", "hit_day", ("hit_id",), clean_hits)
-AD_COSTS = DailyFeed("ad_costs", "ad_cost_reports", "cost_day", ("cost_day", "ad_id"), clean_costs)
+VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "visit_day", ("visit_id",), clean_visits)
+HITS = DailyFeed("hits", "tracker_hits", "hit_day", "hit_day", ("hit_id",), clean_hits)
+AD_COSTS = DailyFeed("ad_costs", "ad_cost_reports", "cost_day", "cost_month", ("cost_day", "ad_id"), clean_costs)
 KEYWORD_COSTS = DailyFeed(
     "keyword_costs",
     "keyword_cost_reports",
     "cost_day",
+    "cost_month",
     ("cost_day", "campaign_name", "ad_group_name", "criterion"),
     clean_costs,
 )
@@ -102,12 +109,10 @@ def pending_ranges(typed: DataFrame, day: str, first_run: date, last_run: date,
     The range starts at the latest day on hand, which may be incomplete, or at ``default_start`` if
     there is none. It ends on the day before the run.
     """
-    deliveries = (
-        typed.where(f"export_day <= {sql_literal(last_run)}")
-        .selectExpr(f"greatest(export_day, {sql_literal(first_run)}) AS run_day", f"{day} AS latest_day")
-    )
+    delivered = typed.where(f"export_day <= {sql_literal(last_run)}")
+    deliveries = delivered.selectExpr(f"greatest(export_day, {sql_literal(first_run)}) AS run_day", f"{day} AS day")
     runs = union_all([deliveries, calendar(typed.sparkSession, "run_day", first_run, last_run)])
-    per_run = runs.groupBy("run_day").agg(F.expr("max(latest_day) AS latest_day"))
+    per_run = runs.groupBy("run_day").agg(F.expr("max(day) AS latest_day"))
     return (
         per_run.withColumn("latest_day", F.max("latest_day").over(Window.orderBy("run_day")))
         .withColumns({"range_start": F.coalesce("latest_day", default_start), "range_end": F.date_sub("run_day", 1)})

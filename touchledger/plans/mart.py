@@ -5,6 +5,7 @@ Catalyst cannot drop a lookup whose result goes unused, nor prune columns across
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES,
 from touchledger.functions.dates import sql_literal, within
 from touchledger.operators import campaigns, channels, costs, creatives, identity
 from touchledger.operators.visit_history import CARRIED_LEVELS, HISTORY_COLUMNS, with_history
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import settle, settle_all
 
 if TYPE_CHECKING:
     from touchledger.plans.tables import Tables
@@ -43,9 +44,12 @@ _HISTORY_INPUTS = {
 
 
 class _Step(NamedTuple):
+    """Adds the columns ``gives``. ``apply`` takes the visits, then the attributes of the tables that it ``uses``."""
+
     gives: Sequence[str]
     reads: Sequence[str]
-    apply: Callable[[DataFrame], DataFrame]
+    uses: Sequence[str]
+    apply: Callable[..., DataFrame]
 
 
 def build_visit_mart(tables: "Tables") -> DataFrame:
@@ -57,36 +61,30 @@ def build_visit_mart(tables: "Tables") -> DataFrame:
 def derive(tables: "Tables", columns: Sequence[str], *, whole_history: bool = False) -> DataFrame:
     """The named visit fields and derived columns, for the reporting window or for every dated visit."""
     settings = tables.settings
-    late_steps, needed = _steps_behind(columns, _after_history(tables))
+    late_steps, needed = _steps_behind(columns, _AFTER_HISTORY)
     history = [name for name in HISTORY_COLUMNS if name in needed]
     models = [standard_model(name, settings) for name in MODEL_NAMES if needed.intersection(credit_columns(name))]
+    touch_columns = [*TOUCH_COLUMNS, *(["is_significant"] if set(models) - {LAST_CLICK, FIRST_TOUCH} else [])]
     if history or models:
-        needed.update(TOUCH_COLUMNS, ["visit_day"], *(_HISTORY_INPUTS.get(name, ()) for name in history))
-    if any(model not in (LAST_CLICK, FIRST_TOUCH) for model in models):
-        needed.add("is_significant")
-
-    in_window = within("visit_day", settings.report_start, settings.report_end)
-    if whole_history:
-        visits = tables.visits.where("visit_day IS NOT NULL")
-    elif set(history) - {"is_new_user"}:
-        visits = tables.visits.where(f"visit_day <= {sql_literal(settings.report_end)}")
-    else:
-        visits = tables.visits.where(in_window)
-
-    for step in _steps_behind(needed, _before_history(tables))[0]:
-        visits = step.apply(visits)
-    if history or models:
-        visits = settle(visits.select([name for name in visits.columns if name in needed]))
+        needed.update(touch_columns, ["visit_day"], *(_HISTORY_INPUTS.get(name, ()) for name in history))
+    early_steps, _ = _steps_behind(needed, _BEFORE_HISTORY)
+    tables.prepare("visits", *(name for step in early_steps + late_steps for name in step.uses))
+
+    shown = "visit_day IS NOT NULL" if whole_history else within("visit_day", settings.report_start, settings.report_end)
+    looks_back = not whole_history and set(history) - {"is_new_user"}
+    visits = tables.visits.where(f"visit_day <= {sql_literal(settings.report_end)}" if looks_back else shown)
+    visits = _apply(early_steps, visits, tables)
+    visits = visits.select([name for name in visits.columns if name in needed or name in ("visit_id", "visit_day")])
+    if models:
+        visits, conversions, members = settle_all(visits, tables.conversions, tables.members)
+    elif history:
+        visits = settle(visits)
+
     described = with_history(visits, history, settings.report_start) if history else visits
-    if not whole_history:
-        described = described.where(in_window)
-    for step in late_steps:
-        described = step.apply(described)
+    described = _apply(late_steps, described.where(shown), tables)
     if models:
-        touches = visits.where(in_window).select(*TOUCH_COLUMNS, *needed.intersection(["is_significant"]))
-        credits = Attribution(touches, tables.conversions, tables.members, models).by_visit()
-        wanted = [name for name in credits.columns[1:] if name in needed]
-        described = described.join(credits.select("visit_id", *wanted), "visit_id", "left").fillna(0, wanted)
+        credits = Attribution(visits.where(shown).select(touch_columns), conversions, members, models).by_visit()
+        described = described.join(credits, "visit_id", "left").fillna(0, credits.columns[1:])
     return described.select(*columns)
 
 
@@ -100,51 +98,53 @@ def _steps_behind(columns: Collection[str], steps: Sequence[_Step]) -> tuple[lis
     return chosen, needed
 
 
-def _before_history(tables: "Tables") -> list[_Step]:
-    """What can be said about a visit from its own fields."""
-    return [
-        _Step(["uid", "user_key", "uid_source"], [], lambda visits: identity.identify_visits(visits, tables.clients)),
-        *_arrival_steps(tables, "last", link="ref_from"),
-        _Step(["is_significant", "is_paid"], ["last_source"], channels.flag_channels),
-        _Step(
-            ["ad_cost", "cost_basis"],
-            ["is_paid"],
-            lambda visits: costs.allocate_cost(visits, tables.keyword_cpc, tables.ad_cpc),
-        ),
-    ]
-
-
-def _after_history(tables: "Tables") -> list[_Step]:
-    """The first arrival, which depends on the user's first referral link, and the bulky ad titles."""
-
-    def titles(side: str) -> _Step:
-        return _Step(
-            [f"{side}_ad_title"], [f"{side}_ad_id"], lambda visits: creatives.attach_titles(visits, tables.titles, side)
-        )
+def _apply(steps: Sequence[_Step], visits: DataFrame, tables: "Tables") -> DataFrame:
+    for step in steps:
+        visits = step.apply(visits, *(getattr(tables, name) for name in step.uses))
+    return visits
 
-    return [*_arrival_steps(tables, "first", link="first_from"), *map(titles, ("last", "first", "last_significant"))]
 
-
-def _arrival_steps(tables: "Tables", side: str, link: str) -> list[_Step]:
+def _arrival_steps(side: str, link: str) -> list[_Step]:
     def sided(*names: str) -> list[str]:
         return [f"{side}_{name}" for name in names]
 
     return [
-        _Step(sided("ref_label"), [link], lambda visits: channels.label_referrals(visits, tables.referrers, side)),
+        _Step(sided("ref_label"), [link], ["referrers"], partial(channels.label_referrals, side=side)),
         _Step(
             sided("source"),
             [*sided("ref_label", *channels.ARRIVAL_CONDITIONS), *channels.VISIT_CONDITIONS],
-            lambda visits: tables.rules.classify(visits, side),
+            ["rules"],
+            lambda visits, rules: rules.classify(visits, side),
         ),
         _Step(
             sided("campaign"),
             sided("source", "ref_label", "utm_campaign", "click_campaign_id", "click_campaign_name"),
-            lambda visits: campaigns.resolve_campaign(visits, tables.campaigns, side),
+            ["campaigns"],
+            partial(campaigns.resolve_campaign, side=side),
         ),
         _Step(
             sided("content", "phrase"),
             sided("platform_type", "utm_content", "banner_name", "utm_term", "targeting"),
-            lambda visits: campaigns.resolve_content_and_phrase(visits, side),
+            [],
+            partial(campaigns.resolve_content_and_phrase, side=side),
         ),
-        _Step(sided("ad_id"), sided("source", "banner_id"), lambda visits: campaigns.resolve_ad_id(visits, side)),
+        _Step(sided("ad_id"), sided("source", "banner_id"), [], partial(campaigns.resolve_ad_id, side=side)),
     ]
+
+
+# What can be said about a visit from its own fields. The user comes last: that lookup is the one sure to
+# need a shuffle, and by then the arrival's many fields have been reduced to a few.
+_BEFORE_HISTORY = [
+    *_arrival_steps("last", link="ref_from"),
+    _Step(["is_significant", "is_paid"], ["last_source"], [], channels.flag_channels),
+    _Step(["ad_cost", "cost_basis"], ["is_paid"], ["keyword_cpc", "ad_cpc"], costs.allocate_cost),
+    _Step(["uid", "user_key", "uid_source"], [], ["clients"], identity.identify_visits),
+]
+# The first arrival, which depends on the user's first referral link, and the bulky ad titles.
+_AFTER_HISTORY = [
+    *_arrival_steps("first", link="first_from"),
+    *(
+        _Step([f"{side}_ad_title"], [f"{side}_ad_id"], ["titles"], partial(creatives.attach_titles, side=side))
+        for side in ("last", "first", "last_significant")
+    ),
+]

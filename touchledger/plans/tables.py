@@ -5,7 +5,7 @@
 """
 
 import copy
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from touchledger.operators.creatives import CREATIVE_SCHEMA, CreativeMerge, titl
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS, DailyFeed
 from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads, flatten_images
 from touchledger.plans.mart import TOUCH_COLUMNS, derive
+from touchledger.session import concurrently
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import literal_rows, stage
@@ -70,6 +71,10 @@ class Tables:
         """One base table, by name."""
         raise NotImplementedError
 
+    def prepare(self, *names: str) -> None:
+        """Get the named attributes ready side by side, since some of them take a few small jobs."""
+        concurrently(self.spark, [partial(getattr, self, name) for name in set(names)])
+
     def mart(self, *columns: str) -> DataFrame:
         """The named columns of the visit mart."""
         columns = list(dict.fromkeys(columns))

@@ -8,8 +8,7 @@ from touchledger.operators.campaigns import campaigns_to_fetch
 from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads
 from touchledger.operators.maintenance import union_all
 from touchledger.quality.checks import dimension_sizes
-from touchledger.queries.base import RUN, landed
-from touchledger.sources.landing import Landing
+from touchledger.queries.base import RUN, feeds, landed
 from touchledger.sources.warehouse import Warehouse
 
 
@@ -23,7 +22,7 @@ def sync_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_creatives(spark: SparkSession, folder: str) -> DataFrame:
     """The versioned history of ad creatives, in which an ad is closed only once its deletion is confirmed."""
-    warehouse, landing = Warehouse.scratch(spark), Landing(spark, folder)
+    warehouse, landing = Warehouse.scratch(spark), feeds(spark, folder)
     advertising.sync_creatives(warehouse, landing.read("ad_pages"), landing.read("ad_lookups"), RUN.history_start)
     return warehouse.read("creatives")
 
@@ -31,13 +30,13 @@ def sync_creatives(spark: SparkSession, folder: str) -> DataFrame:
 def sync_images(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad image ever listed, as its latest listing describes it."""
     warehouse = Warehouse.scratch(spark)
-    advertising.sync_images(warehouse, Landing(spark, folder).read("image_pages"))
+    advertising.sync_images(warehouse, feeds(spark, folder).read("image_pages"))
     return warehouse.read("images", IMAGE_SCHEMA)
 
 
 def flatten_ad_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The nested ad listings as one flat row per snapshot and ad."""
-    return flatten_ads(Landing(spark, folder).read("ad_pages"))
+    return flatten_ads(feeds(spark, folder).read("ad_pages"))
 
 
 def creative_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

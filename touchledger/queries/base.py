@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from touchledger.plans.tables import LandedTables
+from touchledger.session import tuned
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
 
 RUN = Settings(run_day=date(2025, 12, 1), previous_run_day=date(2025, 11, 24))
 
 
+def feeds(spark: SparkSession, folder: str) -> Landing:
+    """The raw feeds in ``folder``, read by a session with the library's preferred settings."""
+    return Landing(tuned(spark), folder)
+
+
 def landed(spark: SparkSession, folder: str) -> LandedTables:
     """The tables that the feeds in ``folder`` give for ``RUN``."""
-    return LandedTables(Landing(spark, folder), RUN)
+    return LandedTables(feeds(spark, folder), RUN)

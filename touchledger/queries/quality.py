@@ -6,8 +6,7 @@ from touchledger.jobs import quality
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS
 from touchledger.operators.maintenance import union_all
 from touchledger.quality import checks, logs, reconcile
-from touchledger.queries.base import RUN, landed
-from touchledger.sources.landing import Landing
+from touchledger.queries.base import RUN, feeds, landed
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 
@@ -59,18 +58,18 @@ def check_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that come more than once within one export of visits or costs."""
-    landing, feeds = Landing(spark, folder), (VISITS, AD_COSTS, KEYWORD_COSTS)
-    return union_all(checks.key_violations(feed, landing.read(feed.source)) for feed in feeds)
+    landing, keyed = feeds(spark, folder), (VISITS, AD_COSTS, KEYWORD_COSTS)
+    return union_all(checks.key_violations(feed, landing.read(feed.source)) for feed in keyed)
 
 
 def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each run in the loader logs with its numbers of errors and warnings."""
-    return logs.run_summaries(Landing(spark, folder).read("loader_logs"))
+    return logs.run_summaries(feeds(spark, folder).read("loader_logs"))
 
 
 def run_error_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Each run in the loader logs with the line at which it used up its error budget, if it did."""
-    return logs.error_budget(Landing(spark, folder).read("loader_logs"))
+    return logs.error_budget(feeds(spark, folder).read("loader_logs"))
 
 
 def reconcile_spend(spark: SparkSession, folder: str) -> DataFrame:

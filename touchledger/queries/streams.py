@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.queries.base import RUN
-from touchledger.sources.landing import Landing
+from touchledger.queries.base import RUN, feeds
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.exports import AD_SPEND, VISIT_EXPORTS
 from touchledger.streaming.identity import identity_stream
@@ -39,4 +38,4 @@ def stream_log_watch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _drain(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:
-    return stream.drain(Landing(spark, folder), Warehouse.scratch(spark))
+    return stream.drain(feeds(spark, folder), Warehouse.scratch(spark))

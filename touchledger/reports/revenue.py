@@ -13,7 +13,7 @@ from touchledger.functions.dates import period_start, sql_literal, within
 from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import Tables
 from touchledger.reports.metrics import COST_METRICS, Filters, aggregates, dimension_column, facts, filtered
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import settle, settle_all
 
 # Credit is dated by the credited visit ('touch') or by the conversion ('event'). A share of a conversion
 # only makes sense on its visit's day, so multi-touch models have no view by event.
@@ -62,8 +62,8 @@ def attribution_views(tables: Tables, views: Sequence[tuple[str, str]] = VIEWS)
     for view in views:
         require_view(*view)
     models = [standard_model(name, tables.settings) for name in dict.fromkeys(model for _, model in views)]
-    visits, conversions, members = tables.attribution_inputs("is_significant", "last_source")
-    visits = settle(visits.withColumnRenamed("last_source", "source"))
+    visits, conversions, members = settle_all(*tables.attribution_inputs("is_significant", "last_source"))
+    visits = visits.withColumnRenamed("last_source", "source")
     attribution = Attribution(visits, conversions, members, models, carry=["source"])
 
     parts = []

@@ -9,21 +9,33 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results never depend on these settings; they only make the jobs faster.
-TUNING = {
+# Results never depend on the settings here; they only make the jobs faster.
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PREFERRED_SETTINGS = {
+    # Wide visit rows give generated methods that the JVM compiles late or never. Smaller ones run 2-4 times faster.
+    "spark.sql.codegen.hugeMethodLimit": "2000",
+    # Join by hashing instead of sorting wherever every partition has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("touchledger").config(map={**TUNING, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("touchledger").config(map={**_START_UP_SETTINGS, **(config or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session the preferred settings, except those that its owner has set."""
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

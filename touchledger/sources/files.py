@@ -14,6 +14,11 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders directly inside ``path``."""
+        entries = self._system.listStatus(self._path(path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def last_name(self, pattern: str) -> str | None:
         """The name of the file that sorts last among those matching a glob, if there is one."""
         matches = self._system.globStatus(self._path(pattern))

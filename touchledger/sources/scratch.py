@@ -4,11 +4,14 @@ import json
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from touchledger.session import concurrently
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, below the session's checkpoint folder."""
@@ -21,6 +24,11 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def settle_all(*frames: DataFrame) -> list[DataFrame]:
+    """Settle independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, [partial(settle, frame) for frame in frames])
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``settle``, but as a Parquet table, whose real size Spark knows and whose columns it can prune.
 

@@ -13,8 +13,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators.maintenance import require_unique
 from touchledger.sources.files import Files
@@ -115,17 +114,19 @@ class Change:
             rows.write.parquet(path)
             folders = [folder]
         else:
-            folders = [f"{folder}/{partition_by}={day}" for day in _write_by_day(rows, partition_by, path)]
+            # Rebalancing spreads a busy day over several tasks and gives quiet days one file each.
+            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+            folders = [f"{folder}/{name}" for name in Files(rows.sparkSession, path).subfolders(path)]
         self._written[table] = {"schema": rows.schema.toNullable().toDDL(), "columns": rows.columns, "folders": folders}
         if unique:
             require_unique(self.written(table), unique, table)
 
-    def replace_days(
-        self, table: str, rows: DataFrame, partition_by: str, days: Collection[date | None], unique: Sequence[str] = ()
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, old: Collection[date | None], unique: Sequence[str] = ()
     ) -> None:
-        """Put ``rows`` in place of the given days. The files of all other days stay as they are."""
+        """Put ``rows`` in place of the partitions ``old``. The files of all others stay as they are."""
         self.replace(table, rows, partition_by, unique)
-        self._superseded[table] = {f"{partition_by}={day or _NULL_PARTITION}" for day in days}
+        self._superseded[table] = {f"{partition_by}={value or _NULL_PARTITION}" for value in old}
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to an unpartitioned table."""
@@ -157,12 +158,3 @@ def _read_folders(warehouse: Warehouse, table: str, entry: dict) -> DataFrame:
     base = f"{warehouse.root}/{table}"
     reader = warehouse.spark.read.schema(entry["schema"]).option("basePath", base)
     return reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"])).select(entry["columns"])
-
-
-def _write_by_day(rows: DataFrame, day: str, path: str) -> list[str]:
-    """Write one folder per day and return the days. Rebalancing splits busy days and merges quiet ones."""
-    written = Observation()
-    days = F.expr(f"collect_set({day}) AS days"), F.expr(f"bool_or({day} IS NULL) AS undated")
-    rows.hint("rebalance", day).observe(written, *days).write.partitionBy(day).parquet(path)
-    found = written.get
-    return sorted(map(str, found.get("days", []))) + ([_NULL_PARTITION] if found.get("undated") else [])
