@@ -9,30 +9,31 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from touchledger.queries.plain_sql import definitions
-from touchledger.sources.schemas import FEED_SCHEMAS
+from touchledger.sources.schemas import DELIVERY_DAYS, FEED_SCHEMAS
 
 Rows = Sequence[Mapping[str, object]]
 
 
 class SqlResults:
-    """The definitions over one folder of feeds, each computed once.
+    """The definitions over one folder of feeds, each computed once."""
 
-    Args:
-        feed_filters: A SQL condition for each feed of which only some rows count.
-        substitutions: Text to replace in every definition, such as the run day.
-    """
-
-    def __init__(
-        self, folder: str, feed_filters: Mapping[str, str] | None = None, substitutions: Mapping[str, str] | None = None
-    ):
+    def __init__(self, folder: str):
+        self._folder = folder
         self._database = duckdb.connect()
-        self._substitutions = substitutions or {}
+        self._definitions = dict(definitions())
         self._computed: set[str] = set()
         for feed in FEED_SCHEMAS:
             path = Path(folder, f"{feed}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            condition = (feed_filters or {}).get(feed, "true")
-            self._database.execute(f"CREATE VIEW {feed} AS SELECT * FROM '{files}' WHERE {condition}")
+            self._database.execute(f"CREATE TABLE {feed} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+
+    def a_week_ago(self) -> "SqlResults":
+        """The same definitions for the run of 2025-11-24, over what had been delivered by then."""
+        earlier = SqlResults(self._folder)
+        earlier._definitions = {name: sql.replace("2025-12-01", "2025-11-24") for name, sql in definitions().items()}
+        earlier._database.execute("DELETE FROM user_docs WHERE created_at >= TIMESTAMP '2025-11-23 23:00:00'")
+        for feed, day in DELIVERY_DAYS.items():
+            earlier._database.execute(f"DELETE FROM {feed} WHERE {day} > DATE '2025-11-24'")
+        return earlier
 
     def __getitem__(self, name: str) -> list[dict]:
         return self.select(f"SELECT * FROM {name}")
@@ -46,12 +47,9 @@ class SqlResults:
 
     def _compute_inputs(self, sql: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
-            if name in definitions() and name not in self._computed:
-                definition = definitions()[name]
-                self._compute_inputs(definition)
-                for old, new in self._substitutions.items():
-                    definition = definition.replace(old, new)
-                self._database.execute(f"CREATE TABLE {name} AS {definition}")
+            if name in self._definitions and name not in self._computed:
+                self._compute_inputs(self._definitions[name])
+                self._database.execute(f"CREATE TABLE {name} AS {self._definitions[name]}")
                 self._computed.add(name)
 
 
