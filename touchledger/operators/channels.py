@@ -109,6 +109,12 @@ class ChannelRules:
         )
         return tallied.selectExpr("*", "matched_visits > 0 AND won_visits = 0 AS is_shadowed")
 
+    def compare(self, proposed: "ChannelRules", visits: DataFrame) -> DataFrame:
+        """Count visits by their last channel under these rules and under ``proposed``, to preview a rule change."""
+        current = self.classify(visits, "last").withColumnRenamed("last_source", "source")
+        both = proposed.classify(current, "last").withColumnRenamed("last_source", "proposed_source")
+        return both.groupBy("source", "proposed_source").agg(F.expr("count(*) AS visits"))
+
     def _with_matches(self, visits: DataFrame, side: str) -> DataFrame:
         """Add ``matches``: for each shape, the best priority among its matching rules, or null."""
         matches, joined = [], []

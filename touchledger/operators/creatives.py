@@ -70,16 +70,16 @@ class CreativeMerge:
     def versions(self) -> DataFrame:
         """The history after the last snapshot."""
         placed = (
-            F.expr(f"max_by({name}, IF((opens OR is_restated) AND {name} IS NOT NULL, snapshot_day, NULL)) AS {name}")
+            F.expr(f"max_by({name}, IF((opens OR is_restated) AND {name} IS NOT NULL, turn, NULL)) AS {name}")
             for name in ("campaign_id", "ad_group_id")
         )
         latest = ", ".join(["coalesce(closed_on, next_day) AS valid_to", "ad_state", "status", *CONTENT_FIELDS])
         versions = (
-            self._listings.selectExpr("*", f"count_if(opens) {_BY_AD} AS version")
+            self._listings.selectExpr("*", f"count_if(opens) {_BY_AD} AS version", f"row_number() {_BY_AD} AS turn")
             .groupBy("ad_id", "version")
             .agg(
                 F.expr("coalesce(min(valid_from), min(snapshot_day)) AS opened_on"),
-                F.expr(f"max_by(struct({latest}), snapshot_day) AS latest"),
+                F.expr(f"max_by(struct({latest}), turn) AS latest"),
                 *placed,
             )
         )

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.dates import calendar, sql_literal
+from touchledger.functions.dates import calendar, period_start, sql_literal
 from touchledger.functions.parsing import coerce_types
 from touchledger.operators.maintenance import keep_first, latest_exports, pick_one, union_all
 
@@ -50,12 +50,10 @@ def clean_hits(lines: DataFrame) -> DataFrame:
 
 
 def clean_costs(lines: DataFrame) -> DataFrame:
-    """Type the lines of either spend report and add the exact ``cost`` and ``cost_month``. Bad figures count as 0."""
+    """Type the lines of either spend report and add the exact ``cost``. Unreadable figures count as 0."""
     typed = coerce_types(lines, _text_fields(lines) | COST_TYPES).withColumnRenamed("report_date", "cost_day")
     filled = typed.fillna(0, ["impressions", "click_count", "cost_micros"])
-    return filled.selectExpr(
-        "*", "CAST(cost_micros * 0.000001 AS DECIMAL(19, 6)) AS cost", "trunc(cost_day, 'month') AS cost_month"
-    )
+    return filled.selectExpr("*", "CAST(cost_micros * 0.000001 AS DECIMAL(19, 6)) AS cost")
 
 
 def _text_fields(lines: DataFrame, but: str | None = None) -> dict[str, str]:
@@ -66,13 +64,13 @@ def _text_fields(lines: DataFrame, but: str | None = None) -> dict[str, str]:
 class DailyFeed:
     """How the lines of the landed feed ``source`` become the rows of ``table``.
 
-    The table's files are laid out by ``partition``: by day for traffic, by month for the far smaller spend.
+    The table's files are laid out by ``grain``: by day for traffic, by month for the far smaller spend.
     """
 
     table: str
     source: str
     day: str
-    partition: str
+    grain: str
     key: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
 
@@ -81,6 +79,15 @@ class DailyFeed:
         """Whether rows have an id of their own, which is never null and can turn up on several days."""
         return self.day not in self.key
 
+    @property
+    def partition(self) -> str:
+        """The column by which the stored table is laid out."""
+        return self.day.replace("day", self.grain)
+
+    def with_partition(self, typed: DataFrame) -> DataFrame:
+        """Typed lines with their ``partition`` column."""
+        return typed.withColumn(self.partition, period_start(self.day, self.grain))
+
     def without_repeats(self, typed: DataFrame) -> DataFrame:
         """One line per key, the one loaded first."""
         return pick_one(typed, self.key, ["load_seq"]) if self.keyed_by_id else keep_first(typed, self.key)
@@ -90,14 +97,14 @@ class DailyFeed:
         return self.without_repeats(latest_exports(self.clean(lines), self.day))
 
 
-VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "visit_day", ("visit_id",), clean_visits)
-HITS = DailyFeed("hits", "tracker_hits", "hit_day", "hit_day", ("hit_id",), clean_hits)
-AD_COSTS = DailyFeed("ad_costs", "ad_cost_reports", "cost_day", "cost_month", ("cost_day", "ad_id"), clean_costs)
+VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "day", ("visit_id",), clean_visits)
+HITS = DailyFeed("hits", "tracker_hits", "hit_day", "day", ("hit_id",), clean_hits)
+AD_COSTS = DailyFeed("ad_costs", "ad_cost_reports", "cost_day", "month", ("cost_day", "ad_id"), clean_costs)
 KEYWORD_COSTS = DailyFeed(
     "keyword_costs",
     "keyword_cost_reports",
     "cost_day",
-    "cost_month",
+    "month",
     ("cost_day", "campaign_name", "ad_group_name", "criterion"),
     clean_costs,
 )

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,23 +23,25 @@ def lookup(
 
     Nothing is broadcast by force: Spark does that once it has seen that the dimension is small.
     Otherwise adaptive execution splits the partitions of hot keys, but only when both sides come
-    straight from a shuffle, which a dimension just aggregated by its key does not. Joining on a hash
-    of the key as well gives both sides that shuffle.
+    straight from a shuffle, which a side just aggregated or joined on the same key does not. Joining
+    on a hash of the key as well, seeded differently for each dimension, gives both sides that shuffle.
 
     Args:
         on: Key columns of both sides, or each key column of the dimension with the SQL expression
             over the facts that it must equal.
+        how: 'left' or 'inner', or 'semi' or 'anti' to filter the facts only.
         where: A further SQL condition over both sides.
         spread_by: A well-spread column of the facts. Rows with a null key match nothing, and are
             scattered by this column instead of gathering in one partition.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     renamed = {name: f"_key_{name}" for name in keys}
-    route = f"xxhash64({', '.join(keys.values())})"
+    seed = zlib.crc32(" ".join(dimension.columns).encode())
+    route = f"xxhash64({seed}, {', '.join(keys.values())})"
     if spread_by:
         unmatched = " OR ".join(f"{value} IS NULL" for value in keys.values())
         route = f"{route} ^ IF({unmatched}, xxhash64({spread_by}), 0)"
-    conditions = [f"({route}) = xxhash64({', '.join(renamed.values())})"]
+    conditions = [f"({route}) = xxhash64({seed}, {', '.join(renamed.values())})"]
     conditions += [f"{value} = {renamed[name]}" for name, value in keys.items()]
     conditions += [f"({where})"] if where else []
     joined = facts.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
@@ -70,5 +73,5 @@ def range_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -
         )
         return placed.drop("_rows", "_columns").repartition(tasks, key, "_row", "_column")
 
-    joined = tiles(left, "_row", "_column").join(tiles(right, "_column", "_row").hint("merge"), [key, "_row", "_column"])
-    return joined.where(condition).drop("_row", "_column")
+    rows, columns = tiles(left, "_row", "_column"), tiles(right, "_column", "_row")
+    return rows.join(columns.hint("merge"), [key, "_row", "_column"]).where(condition).drop("_row", "_column")

@@ -9,13 +9,15 @@ from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchledger.attribution.credits import Attribution, credit_columns
 from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES, standard_model
 from touchledger.functions.dates import sql_literal, within
 from touchledger.operators import campaigns, channels, costs, creatives, identity
 from touchledger.operators.visit_history import CARRIED_LEVELS, HISTORY_COLUMNS, with_history
-from touchledger.sources.scratch import settle, settle_all
+from touchledger.session import concurrently
+from touchledger.sources.scratch import settle
 
 if TYPE_CHECKING:
     from touchledger.plans.tables import Tables
@@ -61,29 +63,32 @@ def build_visit_mart(tables: "Tables") -> DataFrame:
 def derive(tables: "Tables", columns: Sequence[str], *, whole_history: bool = False) -> DataFrame:
     """The named visit fields and derived columns, for the reporting window or for every dated visit."""
     settings = tables.settings
-    late_steps, needed = _steps_behind(columns, _AFTER_HISTORY)
+    late_steps, needed = _steps_behind([*columns, "visit_id", "visit_day"], _AFTER_HISTORY)
     history = [name for name in HISTORY_COLUMNS if name in needed]
     models = [standard_model(name, settings) for name in MODEL_NAMES if needed.intersection(credit_columns(name))]
     touch_columns = [*TOUCH_COLUMNS, *(["is_significant"] if set(models) - {LAST_CLICK, FIRST_TOUCH} else [])]
     if history or models:
-        needed.update(touch_columns, ["visit_day"], *(_HISTORY_INPUTS.get(name, ()) for name in history))
-    early_steps, _ = _steps_behind(needed, _BEFORE_HISTORY)
-    tables.prepare("visits", *(name for step in early_steps + late_steps for name in step.uses))
-
-    shown = "visit_day IS NOT NULL" if whole_history else within("visit_day", settings.report_start, settings.report_end)
-    looks_back = not whole_history and set(history) - {"is_new_user"}
-    visits = tables.visits.where(f"visit_day <= {sql_literal(settings.report_end)}" if looks_back else shown)
-    visits = _apply(early_steps, visits, tables)
-    visits = visits.select([name for name in visits.columns if name in needed or name in ("visit_id", "visit_day")])
+        needed.update(touch_columns, *(_HISTORY_INPUTS.get(name, ()) for name in history))
+
+    in_window = within("visit_day", settings.report_start, settings.report_end)
+    shown = read = F.isnotnull("visit_day") if whole_history else in_window
+    if not whole_history and set(history) - {"is_new_user"}:
+        read = F.expr(f"visit_day <= {sql_literal(settings.report_end)}")
+
+    def own_columns() -> DataFrame:
+        described = _apply(_steps_behind(needed, _BEFORE_HISTORY)[0], tables.visits.where(read), tables)
+        narrowed = described.select([name for name in described.columns if name in needed])
+        return settle(narrowed) if history or models else narrowed
+
+    groundwork = [own_columns, partial(tables.prepare, *_used_by(late_steps) - _used_by(_BEFORE_HISTORY))]
     if models:
-        visits, conversions, members = settle_all(visits, tables.conversions, tables.members)
-    elif history:
-        visits = settle(visits)
+        groundwork += [lambda: settle(tables.conversions), lambda: settle(tables.members)]
+    visits, _, *converted = concurrently(tables.spark, groundwork)
 
     described = with_history(visits, history, settings.report_start) if history else visits
     described = _apply(late_steps, described.where(shown), tables)
     if models:
-        credits = Attribution(visits.where(shown).select(touch_columns), conversions, members, models).by_visit()
+        credits = Attribution(visits.where(in_window).select(touch_columns), *converted, models).by_visit()
         described = described.join(credits, "visit_id", "left").fillna(0, credits.columns[1:])
     return described.select(*columns)
 
@@ -98,7 +103,12 @@ def _steps_behind(columns: Collection[str], steps: Sequence[_Step]) -> tuple[lis
     return chosen, needed
 
 
+def _used_by(steps: Sequence[_Step]) -> set[str]:
+    return {name for step in steps for name in step.uses}
+
+
 def _apply(steps: Sequence[_Step], visits: DataFrame, tables: "Tables") -> DataFrame:
+    tables.prepare(*_used_by(steps))
     for step in steps:
         visits = step.apply(visits, *(getattr(tables, name) for name in step.uses))
     return visits

@@ -125,6 +125,12 @@ def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return _dashboard_cells(spark, folder, dashboard.View(*_LAST_MONTH, grain="week"))
 
 
+def dashboard_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The same datasets for desktop and phone visits by campaign, with first-touch credit on the day of conversion."""
+    view = dashboard.View(*_LAST_MONTH, "first_touch", "event", dimension="campaign", filters={"device": [1, 2]})
+    return _dashboard_cells(spark, folder, view)
+
+
 def _dashboard_cells(spark: SparkSession, folder: str, view: dashboard.View) -> DataFrame:
     tables = landed(spark, folder)
     tables = tables.with_mart(stage(tables.mart(*dashboard.mart_columns(view))))

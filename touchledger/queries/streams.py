@@ -24,7 +24,7 @@ def stream_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Each browser's unified user, kept current however late a sign-in is reported."""
-    return _drain(spark, folder, identity_stream(RUN))
+    return _drain(spark, folder, identity_stream(RUN.history_start, RUN.run_day))
 
 
 def stream_failed_payments(spark: SparkSession, folder: str) -> DataFrame:

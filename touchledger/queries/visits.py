@@ -1,12 +1,16 @@
 """The visit mart, whole and step by step."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.functions.dates import sql_literal
 from touchledger.jobs import marts
-from touchledger.operators.channels import label_referrals
-from touchledger.plans.mart import LEVELS, derive
+from touchledger.operators.channels import ChannelRules, label_referrals
+from touchledger.plans import mart
 from touchledger.queries.base import RUN, landed
+from touchledger.session import concurrently
+from touchledger.sources.landing import starter_rules
 from touchledger.sources.schemas import SIDES
 from touchledger.sources.warehouse import Warehouse
 
@@ -32,6 +36,13 @@ def channel_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tables.rules.audit(label_referrals(tables.visits.where("visit_day IS NOT NULL"), tables.referrers, "last"))
 
 
+def compare_rule_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visits go from each of the site's channels to each channel of the shipped starter rules."""
+    tables = landed(spark, folder)
+    visits = label_referrals(tables.visits.where("visit_day IS NOT NULL"), tables.referrers, "last")
+    return tables.rules.compare(ChannelRules(starter_rules(spark)), visits)
+
+
 def resolve_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit with its campaigns, paid ones under their current name."""
     return _all_visits(spark, folder, "last_campaign", "first_campaign")
@@ -45,7 +56,7 @@ def resolve_ad_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def carry_significant(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit with its user's latest significant arrival, carried over direct and internal visits."""
-    return _all_visits(spark, folder, "run_no", *(f"last_significant_{level}" for level in LEVELS))
+    return _all_visits(spark, folder, "run_no", *(f"last_significant_{level}" for level in mart.LEVELS))
 
 
 def report_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,18 +68,16 @@ def report_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_visit_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The published mart: every visit in the window with its user, dimensions, cost and 25 credit measures."""
-    warehouse = Warehouse.scratch(spark)
-    marts.publish_mart(warehouse, landed(spark, folder))
-    return warehouse.read("visit_mart")
+    return marts.publish_mart(Warehouse.scratch(spark), mart.build_visit_mart(landed(spark, folder)))
 
 
 def restate_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The visits of the previous run's mart that late data has added, removed or changed since."""
     warehouse, tables = Warehouse.scratch(spark), landed(spark, folder)
-    marts.publish_mart(warehouse, tables.previous_run())
-    was_reported = f"visit_day < {sql_literal(RUN.previous_run_day)}"
-    return marts.mart_changes(*(mart.where(was_reported) for mart in marts.restate_mart(warehouse, tables)))
+    built = concurrently(spark, [partial(mart.build_visit_mart, run) for run in (tables.previous_run(), tables)])
+    earlier, restated = (marts.publish_mart(warehouse, rows) for rows in built)
+    return marts.mart_changes(earlier, restated.where(f"visit_day < {sql_literal(RUN.previous_run_day)}"))
 
 
 def _all_visits(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return derive(landed(spark, folder), ["visit_id", *columns], whole_history=True)
+    return mart.derive(landed(spark, folder), ["visit_id", *columns], whole_history=True)

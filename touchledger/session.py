@@ -16,8 +16,8 @@ _START_UP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _PREFERRED_SETTINGS = {
-    # Wide visit rows give generated methods that the JVM compiles late or never. Smaller ones run 2-4 times faster.
-    "spark.sql.codegen.hugeMethodLimit": "2000",
+    # Wide visit rows give generated methods so long that the JVM compiles them late or never.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     # Join by hashing instead of sorting wherever every partition has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

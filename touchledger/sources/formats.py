@@ -61,7 +61,7 @@ class TabSeparated(Format):
     fields: tuple[str, ...]
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
-        found = spark.read.options(**TSV_DIALECT).csv(path).columns
+        found = spark.read.options(**TSV_DIALECT).csv(path).columns if spark.read.text(path).inputFiles() else []
         header = [field for field in found if field != "export_day"] or self.fields
         columns = {field: column_name(field) for field in header}
         if missing := [field for field in self.fields if field not in columns.values()]:
@@ -71,8 +71,9 @@ class TabSeparated(Format):
         return lines.selectExpr("*", *_ORIGIN, f"{_PART} AS _part").withColumnsRenamed(columns)
 
     def finish(self, scanned: DataFrame) -> DataFrame:
-        lines = _number_lines(scanned)
-        require_unique(lines.select("export_day", "_part", "_file").distinct(), ["export_day", "_part"], "the part list")
+        lines = _number_lines(scanned.fillna(""))
+        parts = lines.select("export_day", "_part", "_file").distinct()
+        require_unique(parts, ["export_day", "_part"], "the list of export parts")
         load_seq = "(unix_date(export_day) * 100000L + _part) * 1000000000L + line_no AS load_seq"
         further = [name for name in scanned.columns if name not in ("export_day", *self.fields) and name[0] != "_"]
         return lines.selectExpr(load_seq, "export_day", *self.fields, *(f"`{name}`" for name in further))

@@ -1,5 +1,6 @@
 """A stream that keeps each browser's unified user current as sign-in sightings arrive."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from touchledger.jobs.identity import PAIR_KEY, PAIRS_SCHEMA
 from touchledger.operators.identity import client_identity, sightings
+from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import union_all, upsert
-from touchledger.settings import Settings
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
@@ -17,10 +18,10 @@ _TABLE = "browser_users"
 _SCHEMA = "client_id string, uid string, account_count bigint, first_seen_day date, last_seen_day date"
 
 
-def update_identity(warehouse: Warehouse, parameters: DataFrame, settings: Settings) -> None:
+def update_identity(warehouse: Warehouse, parameters: DataFrame, first_day: date, last_day: date) -> None:
     """Insert the unseen pairs, and work out ``browser_users`` again for the browsers in the batch."""
     seen = stage(
-        sightings(parameters, settings.history_start, settings.run_day)
+        sightings(parameters, first_day, last_day)
         .groupBy(*PAIR_KEY)
         .agg(
             F.expr("min(seen_day) AS first_seen_day"),
@@ -28,11 +29,11 @@ def update_identity(warehouse: Warehouse, parameters: DataFrame, settings: Setti
             F.expr("min(arrived_day) AS added_on"),
         )
     )
-    mapping = warehouse.read(_TABLE, _SCHEMA)
-    known = warehouse.read("identity_pairs", PAIRS_SCHEMA).join(seen, "client_id", "left_semi")
+    mapping, browsers = warehouse.read(_TABLE, _SCHEMA), seen.select("client_id").distinct()
+    known = lookup(warehouse.read("identity_pairs", PAIRS_SCHEMA), browsers, ["client_id"], how="semi")
     unseen = seen.join(known, PAIR_KEY, "left_anti").selectExpr(*PAIR_KEY, "added_on", "'stream' AS added_by")
     spans = (
-        union_all([seen, mapping.join(seen, "client_id", "left_semi")])
+        union_all([seen, mapping.join(browsers, "client_id", "left_semi")])
         .groupBy("client_id")
         .agg(F.expr("min(first_seen_day) AS first_seen_day"), F.expr("max(last_seen_day) AS last_seen_day"))
     )
@@ -42,6 +43,6 @@ def update_identity(warehouse: Warehouse, parameters: DataFrame, settings: Setti
         change.replace(_TABLE, upsert(mapping, users, ["client_id"]))
 
 
-def identity_stream(settings: Settings) -> Stream:
-    """The stream for sightings from ``settings.history_start`` through ``settings.run_day``."""
-    return Stream("visitor_params", _TABLE, partial(update_identity, settings=settings))
+def identity_stream(first_day: date, last_day: date = date.max) -> Stream:
+    """The stream for the sightings from ``first_day`` through ``last_day``."""
+    return Stream("visitor_params", _TABLE, partial(update_identity, first_day=first_day, last_day=last_day))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from touchledger.operators.joins import lookup
 from touchledger.quality.logs import decisive_lines, error_budget
 from touchledger.sources.schemas import FEED_SCHEMAS
 from touchledger.sources.warehouse import Warehouse
@@ -23,10 +24,10 @@ def update_alerts(warehouse: Warehouse, lines: DataFrame) -> None:
         change.append(_LINES, decisive_lines(lines).distinct().join(stored, ["log_id", "line_no"], "left_anti"))
         new = change.written(_LINES)
         changed_logs = new.select("log_id").distinct()
-        judged = stored.join(changed_logs, "log_id", "left_semi").unionByName(new)
+        judged = lookup(stored, changed_logs, ["log_id"], how="semi").unionByName(new)
         texts = judged.withColumnRenamed("line_no", "abort_line_no")
         aborts = error_budget(judged).join(texts, ["log_id", "abort_line_no"])
-        unchanged = alerts.join(changed_logs, "log_id", "left_anti")
+        unchanged = lookup(alerts, changed_logs, ["log_id"], how="anti")
         change.replace(_ALERTS, unchanged.unionByName(aborts.select(alerts.columns)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.accounts import flag_payments, flatten_payments
+from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import pick_one, union_all
 from touchledger.settings import Settings
 from touchledger.sources.warehouse import Warehouse
@@ -27,13 +28,13 @@ def update_failures(warehouse: Warehouse, documents: DataFrame, settings: Settin
     winners = pick_one(rivals, ["payment_id"], [F.desc("dump_day")])
     states = union_all([winners, stored.join(arrived, "payment_id", "left_anti")])
 
-    accounts = rivals.select("account_id")
+    accounts = rivals.select("account_id").distinct()
     failures = warehouse.read(_TABLE, _SCHEMA)
     with warehouse.change() as change:
         change.replace("payment_states", states)
-        concerned = change.written("payment_states").join(accounts, "account_id", "left_semi")
+        concerned = lookup(change.written("payment_states"), accounts, ["account_id"], how="semi")
         judged = flag_payments(concerned, settings.retry_window).where("outcome = 'failed'")
-        unconcerned = failures.join(accounts, "account_id", "left_anti")
+        unconcerned = lookup(failures, accounts, ["account_id"], how="anti")
         change.replace(_TABLE, union_all([unconcerned, judged]).select(failures.columns))
 
 
