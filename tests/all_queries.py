@@ -1,16 +1,19 @@
 """Running many of the ready-made queries at once, and judging each by its plain SQL or by brute force."""
 
+import csv
 import inspect
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from tests.sql_results import Rows, SqlResults, assert_same_rows, rows_of
+from touchledger.operators.channels import CONDITIONS
 from touchledger.queries import ads, attribution, loading, quality, reports, streams, users, visits
 from touchledger.queries.base import RUN
 
@@ -147,6 +150,36 @@ def _check_dashboard(rows: Rows, sql: SqlResults) -> None:
     assert_same_rows(_only(tiles, "row_key", "number"), figures)
 
 
+def _check_dashboard_by_event(rows: Rows, sql: SqlResults) -> None:
+    """Visits stay on their own day, and revenue moves to the day of the payment."""
+    expected = sql.select("""
+        SELECT '{"period_start":"' || day || '"}' AS row_key, unnest(['visits', 'revenue']) AS field,
+               unnest([count(*) FILTER (amount IS NULL), coalesce(sum(amount), 0)]) AS number
+        FROM (SELECT visit_id, visit_day AS day, NULL AS amount FROM report_visits
+              UNION ALL
+              SELECT visit_id, conversion_ts::DATE, if(outcome = 'approved', amount, 0) FROM attribute_first_touch)
+        JOIN load_visits USING (visit_id)
+        WHERE device IN (1, 2) AND day >= DATE '2025-11-01' GROUP BY day""")
+    series = [row for row in rows if row["dataset"] == "kpi_sparklines" and row["field"] in ("visits", "revenue")]
+    assert_same_rows(_only(series, "row_key", "field", "number"), expected)
+
+
+def _check_rule_comparison(rows: Rows, sql: SqlResults) -> None:
+    """Try the starter rules on every visit, one after another."""
+    text = resources.files("touchledger.sources").joinpath("starter_channel_rules.csv").read_text(encoding="utf-8")
+    rules = sorted(csv.DictReader(text.splitlines()), key=lambda rule: int(rule["priority"]))
+
+    def matches(rule: dict, visit: dict) -> bool:
+        referred = rule["needs_referrer"] == "false" or visit["ref_label"] is not None
+        return referred and all(rule[field] in ("", visit[field]) for field in CONDITIONS)
+
+    moves = Counter(
+        (visit["source"], next((rule["channel"] for rule in rules if matches(rule, visit)), None))
+        for visit in sql.select("SELECT * FROM classified_arrivals WHERE side = 'last'")
+    )
+    assert {(row["source"], row["proposed_source"]): row["visits"] for row in rows} == moves
+
+
 _CHECKS: dict[str, Callable[[Rows, SqlResults], None]] = {
     "daily_sync": _check_daily_sync,
     "quality_report": _check_quality_report,
@@ -156,4 +189,6 @@ _CHECKS: dict[str, Callable[[Rows, SqlResults], None]] = {
     "approx_conversion_lag": _check_lag_quantiles,
     "payment_propensity": _check_propensity_examples,
     "dashboard_datasets": _check_dashboard,
+    "dashboard_by_event_date": _check_dashboard_by_event,
+    "compare_rule_tables": _check_rule_comparison,
 }

@@ -47,3 +47,18 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Set session settings for one test."""
+    before = {}
+
+    def set_all(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before[key] = spark.conf.get(key)
+            spark.conf.set(key, value)
+
+    yield set_all
+    for key, value in before.items():
+        spark.conf.set(key, value)

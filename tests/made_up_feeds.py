@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators.channels import CONDITIONS
 from touchledger.operators.listings import IMAGE_FIELDS, TEXT_FIELDS
 from touchledger.sources import schemas
+from touchledger.sources.scratch import literal_rows
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -63,6 +65,11 @@ def write_feeds(folder: Path, feeds: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def feed_frame(spark: SparkSession, feed: str, rows: Rows) -> DataFrame:
+    """Rows of a feed as a DataFrame, without going through files."""
+    return literal_rows(spark, rows, schemas.FEED_SCHEMAS[feed])
+
+
 def awkward_feeds(seed: int) -> dict[str, Rows]:
     """Random feeds drawn from so few values that keys, times and boundaries collide all the time."""
     maker = _Maker(seed)
