@@ -59,7 +59,8 @@ def _only(rows: Rows, *columns: str) -> Rows:
 def _check_daily_sync(rows: Rows, sql: SqlResults) -> None:
     tables = [*TABLE_DEFINITIONS, "client_identity", "identity_members"]
     sizes = {table: len(sql[TABLE_DEFINITIONS.get(table, table)]) for table in tables}
-    assert_same_rows(rows, [{"table_name": table, "row_count": n, "run_status": "success"} for table, n in sizes.items()])
+    expected = [{"table_name": table, "row_count": size, "run_status": "success"} for table, size in sizes.items()]
+    assert_same_rows(rows, expected)
 
 
 def _check_quality_report(rows: Rows, sql: SqlResults) -> None:
@@ -71,7 +72,8 @@ def _check_restatement(rows: Rows, sql: SqlResults) -> None:
     names = ("uid", "source", "approved_count", "failed_count")
     select = """SELECT visit_id, uid, last_source, approved_count_last_click, failed_count_last_click
                 FROM build_visit_mart WHERE visit_day < DATE '2025-11-24'"""
-    old, new = ({row.pop("visit_id"): tuple(row.values()) for row in run.select(select)} for run in (sql.a_week_ago(), sql))
+    marts = (run.select(select) for run in (sql.a_week_ago(), sql))
+    old, new = ({row.pop("visit_id"): tuple(row.values()) for row in mart} for mart in marts)
     changes = [
         {
             "visit_id": visit,
@@ -94,7 +96,8 @@ def _check_removal_effects(rows: Rows, sql: SqlResults) -> None:
     steps = np.zeros((len(states) + 3,) * 2)
     steps[converted, converted] = steps[lost, lost] = 1
     for journey in journeys:
-        for step in pairwise([start, *map(states.get, journey["channels"]), converted if journey["converts"] else lost]):
+        end = converted if journey["converts"] else lost
+        for step in pairwise([start, *map(states.get, journey["channels"]), end]):
             steps[step] += 1
 
     def rate(without: int) -> float:
@@ -167,7 +170,7 @@ def _check_dashboard_by_event(rows: Rows, sql: SqlResults) -> None:
 def _check_rule_comparison(rows: Rows, sql: SqlResults) -> None:
     """Try the starter rules on every visit, one after another."""
     text = resources.files("touchledger.sources").joinpath("starter_channel_rules.csv").read_text(encoding="utf-8")
-    rules = sorted(csv.DictReader(text.splitlines()), key=lambda rule: int(rule["priority"]))
+    rules = sorted(csv.DictReader(text.splitlines()[1:]), key=lambda rule: int(rule["priority"]))
 
     def matches(rule: dict, visit: dict) -> bool:
         referred = rule["needs_referrer"] == "false" or visit["ref_label"] is not None

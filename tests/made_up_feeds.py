@@ -289,7 +289,11 @@ class _Maker(random.Random):
         messages = ["[INFO] fine", "[ERROR] bad", "[ERROR] bad", "[WARNING] odd", "[INFO] saw [ERROR] and [WARNING]"]
         rare = ["[INFO] Sync started", "[ERROR] Sync started", "[CRITICAL] no", "[CRITICAL] [ERROR]", "sync started"]
         lines = [
-            {"log_id": f"log{log}", "line_no": line_no, "line_text": f"{self.moment()} {self.usually(messages, rare, 0.2)}"}
+            {
+                "log_id": f"log{log}",
+                "line_no": line_no,
+                "line_text": f"{self.moment()} {self.usually(messages, rare, 0.2)}",
+            }
             for log in range(5)
             for line_no in self.sample(range(-5, 200), 90 if log == 0 else 25)
         ]

@@ -63,7 +63,8 @@ def test_a_missing_ad_is_closed_only_on_good_evidence(warehouse, caplog, listed,
 def test_snapshots_give_the_same_history_in_any_portions(spark, warehouse, tmp_path):
     landing = Landing(spark, write_feeds(tmp_path, awkward_feeds(seed=5)))
     for through in ("2025-09-20", "2025-10-25", "2025-12-01", "2025-12-01"):
-        pages, lookups = (landing.read(feed).where(f"snapshot_day <= '{through}'") for feed in ("ad_pages", "ad_lookups"))
+        so_far = f"snapshot_day <= DATE '{through}'"
+        pages, lookups = (landing.read(feed).where(so_far) for feed in ("ad_pages", "ad_lookups"))
         sync_creatives(warehouse, pages, lookups, BACKFILL)
     assert_same_rows(warehouse.read("creatives"), SqlResults(landing.folder)["sync_creatives"])
 

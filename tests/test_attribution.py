@@ -131,8 +131,8 @@ def test_an_order_over_pairs_can_state_any_single_touch_model(inputs):
 
 
 def test_conversions_with_no_weight_credit_nobody(inputs):
-    credited = credit_by_weight(*inputs, weight="IF(kind = 'payment', 1, 0)").selectExpr("sum(registrations)", "count(*)")
-    registrations, visits = credited.first()
+    credited = credit_by_weight(*inputs, weight="IF(kind = 'payment', 1, 0)")
+    registrations, visits = credited.selectExpr("sum(registrations)", "count(*)").first()
     assert registrations == 0 and visits > 0
 
 

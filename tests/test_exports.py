@@ -69,7 +69,9 @@ def test_a_repeat_returns_when_the_day_of_its_winner_is_restated_without_it(land
 
 
 # The broken parts are made up: a line that is cut off, and a header with its fields in another order.
-@pytest.mark.parametrize("broken", [[HIT_HEADER, "b\t2025-09"], ["\t".join(reversed(HIT_HEADER.split())), hit("b", "09-01")]])
+@pytest.mark.parametrize(
+    "broken", [[HIT_HEADER, "b\t2025-09"], ["\t".join(reversed(HIT_HEADER.split())), hit("b", "09-01")]]
+)
 def test_an_unreadable_part_fails_the_load_and_keeps_the_stored_days(landing, warehouse, broken):
     export(landing, HITS.source, "09-02", 0, HIT_HEADER, hit("a", "09-01"))
     load_landed(warehouse, landing, HITS)

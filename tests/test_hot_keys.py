@@ -59,7 +59,8 @@ def skewed_rows(spark, size: int) -> DataFrame:
 
 
 def largest_partition_share(rows: DataFrame, computed: str) -> float:
-    sizes = [row[1] for row in rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(computed)).collect()]
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in tasks.agg(F.count(computed)).collect()]
     return max(sizes) / sum(sizes)
 
 

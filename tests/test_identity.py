@@ -15,8 +15,8 @@ from touchledger.sources.warehouse import Warehouse
 def seen(spark, **days: tuple[int, int]):
     """Sightings of one account by browser, each with the days of November on which it was made and arrived."""
     rows = [
-        {"client_id": client, "account_id": "A", "seen_day": date(2025, 11, made), "arrived_day": date(2025, 11, arrived)}
-        for client, (made, arrived) in days.items()
+        {"client_id": client, "account_id": "A", "seen_day": date(2025, 11, made), "arrived_day": date(2025, 11, came)}
+        for client, (made, came) in days.items()
     ]
     return literal_rows(spark, rows, "client_id string, account_id string, seen_day date, arrived_day date")
 
@@ -71,4 +71,5 @@ def test_a_long_chain_reaches_its_root_and_a_tail_into_a_cycle_does_not(spark):
     rows = [{"node": node, "parent": parent} for node, parent in parents.items()]
     walks = rows_of(follow_to_roots(literal_rows(spark, rows, "node int, parent int")))
     assert len(walks) == len(parents)
-    assert all((row["root"], row["depth"]) == ((0, row["node"]) if row["node"] < 300 else (None, None)) for row in walks)
+    for walk in walks:
+        assert (walk["root"], walk["depth"]) == ((0, walk["node"]) if walk["node"] < 300 else (None, None))

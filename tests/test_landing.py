@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from touchledger.operators.channels import ARRIVAL_CONDITIONS, VISIT_CONDITIONS, ChannelRules
-from touchledger.operators.listings import flatten_ads, flatten_images
+from touchledger.operators.listings import flatten_ads
 from touchledger.queries.base import landed
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import literal_rows
@@ -21,7 +21,11 @@ def write(path: Path, *lines: str | dict) -> None:
 def test_user_documents_may_have_bare_or_wrapped_ids_and_dates(spark, tmp_path):
     write(
         tmp_path / "user_docs" / "users.json",
-        {"_id": {"$oid": "a1"}, "created_at": {"$date": "2025-09-01T22:30:00.5Z"}, "affiliate_settings": {"ref_code": " X "}},
+        {
+            "_id": {"$oid": "a1"},
+            "created_at": {"$date": "2025-09-01T22:30:00.5Z"},
+            "affiliate_settings": {"ref_code": " X "},
+        },
         {"_id": "b2", "created_at": "last week", "platform": "web", "referrer": {"$oid": "a1"}},
     )
     tables = landed(spark, str(tmp_path))
@@ -34,7 +38,8 @@ def test_user_documents_may_have_bare_or_wrapped_ids_and_dates(spark, tmp_path):
 
 def test_only_the_latest_dump_of_payment_documents_counts(spark, tmp_path):
     write(tmp_path / "payment_docs" / "dump_day=2025-11-24" / "0.json", {"_id": "gone"})
-    write(tmp_path / "payment_docs" / "dump_day=2025-12-01" / "0.json", {"_id": "p", "user": "a1", "amount": 5}, {"_id": "q"})
+    latest = [{"_id": "p", "user": "a1", "amount": 5}, {"_id": "q"}]
+    write(tmp_path / "payment_docs" / "dump_day=2025-12-01" / "0.json", *latest)
     payments = landed(spark, str(tmp_path)).payments.select("payment_id", "account_id", "amount", "status")
     assert sorted(map(tuple, payments.collect())) == [("p", "a1", 5.0, ""), ("q", "", 0.0, "")]
 
@@ -51,7 +56,8 @@ def test_ad_responses_are_flattened_and_failed_days_skipped(spark, tmp_path, cap
             write(tmp_path / "ad_pages" / f"snapshot_day=2025-{day}" / f"page-{number}.json", body)
 
     flat = flatten_ads(Landing(spark, str(tmp_path)).read("ad_pages"))
-    assert sorted(map(tuple, flat.select("snapshot_day", "ad_id", "ad_state", "title", "title2", "body").collect())) == [
+    shown = flat.select("snapshot_day", "ad_id", "ad_state", "title", "title2", "body")
+    assert sorted(map(tuple, shown.collect())) == [
         (date(2025, 9, 1), 1, "ON", "Shoes", None, "Buy"),
         (date(2025, 9, 1), 2, None, None, None, "Any"),
     ]
@@ -62,7 +68,7 @@ def test_the_first_image_page_wins(spark, tmp_path):
     for number in (10, 9):
         body = {"result": {"AdImages": [{"AdImageHash": "h", "Name": f"page {number}"}]}}
         write(tmp_path / "image_pages" / "snapshot_day=2025-09-01" / f"page-{number}.json", body)
-    assert flatten_images(Landing(spark, str(tmp_path)).read("image_pages")).first().image_name == "page 9"
+    assert landed(spark, str(tmp_path)).images.first().image_name == "page 9"
 
 
 def test_log_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
@@ -96,6 +102,7 @@ def test_the_starter_rules_apply_without_a_rule_table(spark, tmp_path, fields, c
 
 def test_a_rule_table_can_be_kept_as_csv(spark, tmp_path):
     header = ",".join(["priority", "channel", "needs_referrer", *ARRIVAL_CONDITIONS, *VISIT_CONDITIONS])
-    write(tmp_path / "channel_rules" / "rules.csv", header, "2,anything,false,,,,,,,,", "1,newsletter,false,,mail,,,,,,")
+    lines = ["2,anything,false,,,,,,,,", "1,newsletter,false,,mail,,,,,,"]
+    write(tmp_path / "channel_rules" / "rules.csv", "# Our own rules", header, *lines)
     rules = Landing(spark, str(tmp_path)).channel_rules()
     assert [classify(spark, rules, utm_medium=medium) for medium in ("mail", "cpc")] == ["newsletter", "anything"]

@@ -40,4 +40,5 @@ def test_a_real_signal_is_learned_and_noise_is_left_out(spark):
     )
     weights = fit(examples.where("id < 2000"))
     assert weights.keys() == {"intercept", "depth", "paid_share"}
-    assert area_under_curve(examples.where("id >= 2000").withColumn("score", probability(weights)).toPandas(), "score") > 0.78
+    held_out = examples.where("id >= 2000").withColumn("score", probability(weights))
+    assert area_under_curve(held_out.toPandas(), "score") > 0.78

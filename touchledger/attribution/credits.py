@@ -79,7 +79,7 @@ class Attribution:
         for measure, (outcome, value) in MEASURES.items():
             for model in self._single:
                 total = f"sum(IF(model = '{model.name}', {measure}, NULL))"
-                totals.append(f"CAST({total} AS {'DOUBLE' if value == 'amount' else 'BIGINT'}) AS {measure}_{model.name}")
+                totals.append(f"{'double' if value == 'amount' else 'bigint'}({total}) AS {measure}_{model.name}")
             for model in self._multi:
                 # The exact counts decide what is zero; sums that cancel could leave a trace.
                 total = f"IF(sum({outcome}) > 0, sum({measure}_{model.name}), 0D)"

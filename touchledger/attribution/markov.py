@@ -42,8 +42,12 @@ def removal_effects(visits: DataFrame, conversions: DataFrame, members: DataFram
     channels.sort()
     base_rate, losses = _solve(*_count_steps(touches, [channel.source for channel in channels]))
     effects = [
-        channel.asDict()
-        | {"base_rate": base_rate, "rate_without": base_rate - loss, "removal_effect": loss / base_rate if loss else 0.0}
+        {
+            **channel.asDict(),
+            "base_rate": base_rate,
+            "rate_without": base_rate - loss,
+            "removal_effect": loss / base_rate if loss else 0.0,
+        }
         for channel, loss in zip(channels, losses.tolist(), strict=True)
     ]
     return literal_rows(visits.sparkSession, effects, _EFFECTS_SCHEMA)

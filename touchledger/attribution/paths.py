@@ -32,5 +32,7 @@ def conversion_paths(visits: DataFrame, conversions: DataFrame, members: DataFra
     )
     path = "array_join(filter(contacts, contact -> contact.visit.visit_ts <= conversion_ts).channel, ' > ')"
     return payments.groupBy(F.expr(f"{path} AS channel_path")).agg(
-        F.expr("count(*) AS payments"), F.expr("count(DISTINCT account_id) AS accounts"), F.expr("sum(amount) AS revenue")
+        F.expr("count(*) AS payments"),
+        F.expr("count(DISTINCT account_id) AS accounts"),
+        F.expr("sum(amount) AS revenue"),
     )

@@ -76,9 +76,10 @@ def flag_payments(payments: DataFrame, retry_window: timedelta) -> DataFrame:
     dated = payments.where("created_local IS NOT NULL").selectExpr(
         "*", f"(created_local - {sql_literal(datetime.min)}) div {window} AS slot"
     )
+    in_both_slots = "stack(2, slot, created_local, NULL, slot - 1, NULL, created_local) AS (slot, own, next)"
     approvals = (
         dated.where("status = 'approved'")
-        .selectExpr("account_id", "stack(2, slot, created_local, NULL, slot - 1, NULL, created_local) AS (slot, own, next)")
+        .selectExpr("account_id", in_both_slots)
         .groupBy("account_id", "slot")
         .agg(F.expr("max(own) AS last_in_slot"), F.expr("min(next) AS first_in_next"))
     )

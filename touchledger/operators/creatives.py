@@ -53,7 +53,12 @@ class CreativeMerge:
     """
 
     def __init__(
-        self, history: DataFrame, snapshots: DataFrame, lookups: DataFrame, backfill_day: date, min_coverage: float = 0.8
+        self,
+        history: DataFrame,
+        snapshots: DataFrame,
+        lookups: DataFrame,
+        backfill_day: date,
+        min_coverage: float = 0.8,
     ):
         self._history = history
         self._backfill_day = backfill_day
@@ -113,7 +118,8 @@ class CreativeMerge:
 
 def _confirmed_deletions(lookups: DataFrame) -> DataFrame:
     """Per ad, the ``gone_days`` on which it was asked about and not found, with no request failing."""
-    answered = lookups.join(lookups.where("error_code IS NOT NULL").select("snapshot_day").distinct(), "snapshot_day", "anti")
+    failures = lookups.where("error_code IS NOT NULL").select("snapshot_day").distinct()
+    answered = lookup(lookups, failures, ["snapshot_day"], how="anti")
     mentions = union_all(
         answered.selectExpr("snapshot_day", f"explode({ids}) AS ad_id", f"{is_found} AS is_found")
         for ids, is_found in (("asked_ids", False), ("found_ids", True))

@@ -56,9 +56,9 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     )
     finished = []
     while not (just_finished := pointers.where("done")).isEmpty():
-        known = union_all([pointers, *finished]).toDF("ahead", "further", "more_steps", "at_root")
+        known = union_all([pointers, *finished]).toDF("ahead", "further", "more", "at_root")
         finished.append(just_finished)
         jumped = lookup(pointers.where("NOT done"), known, ["ahead"], how="inner")
-        pointers = stage(jumped.selectExpr("node", "further AS ahead", "steps + more_steps AS steps", "at_root AS done"))
+        pointers = stage(jumped.selectExpr("node", "further AS ahead", "steps + more AS steps", "at_root AS done"))
     walks = union_all([pointers, *finished])
     return walks.selectExpr("node", "IF(done, ahead, NULL) AS root", "IF(done, steps, NULL) AS depth")

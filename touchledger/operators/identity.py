@@ -55,7 +55,7 @@ def member_keys(pairs: DataFrame) -> DataFrame:
 
 def _clients(pairs: DataFrame) -> DataFrame:
     clients = pairs.groupBy("client_id").agg(F.expr("sort_array(collect_set(account_id)) AS accounts"))
-    named = clients.selectExpr("*", "array_join(accounts, '|') AS uid", "CAST(size(accounts) AS BIGINT) AS account_count")
+    named = clients.selectExpr("*", "array_join(accounts, '|') AS uid", "bigint(size(accounts)) AS account_count")
     return named.withColumn("user_key", user_key("uid"))
 
 

@@ -54,18 +54,22 @@ def flatten_ads(pages: DataFrame) -> DataFrame:
 
 
 def flatten_images(pages: DataFrame) -> DataFrame:
-    """One row per image hash, as the latest complete listing that holds it describes it."""
+    """Every mention of an image in a complete listing, with its ``snapshot_day``, ``page_id`` and ``position``."""
     complete = _without_days(pages, failed_days(pages, ~_is_success("body")), "image")
     # Items are split off as text first, so that one item of the wrong shape cannot take its page with it.
     items = "from_json(body, 'result struct<AdImages: array<string>>').result.AdImages"
     members = ", ".join(f"{member} string" for member in IMAGE_FIELDS)
-    images = (
+    return (
         complete.selectExpr("snapshot_day", "page_id", f"posexplode({items}) AS (position, item)")
         .selectExpr("snapshot_day", "page_id", "position", f"inline(array(from_json(item, '{members}')))")
         .withColumnsRenamed(IMAGE_FIELDS)
         .where("image_hash IS NOT NULL")
     )
-    latest = pick_one(images, ["image_hash"], [F.desc("snapshot_day"), "page_id", "position"])
+
+
+def latest_images(mentions: DataFrame) -> DataFrame:
+    """One row per image hash, from its first mention in the latest listing that holds it."""
+    latest = pick_one(mentions, ["image_hash"], [F.desc("snapshot_day"), "page_id", "position"])
     return latest.select(*IMAGE_FIELDS.values())
 
 

@@ -21,6 +21,8 @@ MAX_CUTS = 10_000
 # A key is left whole unless at least this many cuts fall into it.
 MIN_CUTS_PER_KEY = 5
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 Expressions = Mapping[str, Column | str]
 
 
@@ -70,7 +72,8 @@ class Timeline:
 
         is_hot = F.col(self._key).isin(self.hot_keys)
         rows = rows.withColumn("_slice", F.when(is_hot, self._slice_number()).otherwise(0))
-        slices = rows.where(is_hot).groupBy(*group, "_slice").agg(*(total.alias(name) for name, total in totals.items()))
+        subtotals = (total.alias(name) for name, total in totals.items())
+        slices = rows.where(is_hot).groupBy(*group, "_slice").agg(*subtotals)
         carried = _accumulate(slices, totals, group, [direction("_slice")], include_own=False)
         rows = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
         rows = _accumulate(rows, totals, [*group, "_slice"], [F.desc_nulls_last("_carried"), *order], include_own)
@@ -81,7 +84,7 @@ class Timeline:
         drawn = (
             rows.select(F.xxhash64(self._position).alias("draw"), self._position.alias("position"))
             .where(f"pmod(draw, {ROWS_PER_SLICE}) = 0")
-            .selectExpr("draw", "to_json(position) AS cut")
+            .select("draw", F.to_json("position", _EXACT_TIMES).alias("cut"))
             .orderBy("draw")
             .take(MAX_CUTS)
         )
@@ -92,7 +95,7 @@ class Timeline:
 
     def _slice_number(self) -> Column:
         """The number of cuts at or before the row, found by binary search."""
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(self._position_type)))
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(self._position_type), _EXACT_TIMES))
         strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(found: Column, stride: Column) -> Column:

@@ -17,7 +17,7 @@ from touchledger.operators.channels import ChannelRules
 from touchledger.operators.costs import daily_cpc
 from touchledger.operators.creatives import CREATIVE_SCHEMA, CreativeMerge, title_history
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS, DailyFeed
-from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads, flatten_images
+from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads, flatten_images, latest_images
 from touchledger.plans.mart import TOUCH_COLUMNS, derive
 from touchledger.session import concurrently
 from touchledger.settings import Settings
@@ -26,7 +26,8 @@ from touchledger.sources.scratch import literal_rows, stage
 from touchledger.sources.warehouse import Warehouse
 
 _CLOCKS = "created_utc timestamp_ntz, created_local timestamp_ntz"
-_PLACEMENT = "load_seq bigint, export_day date, cost_day date, campaign_id bigint, campaign_name string, ad_group_name string"
+_PLACEMENT = """
+    load_seq bigint, export_day date, cost_day date, campaign_id bigint, campaign_name string, ad_group_name string"""
 _SPEND = "impressions int, click_count int, cost_micros bigint, cost decimal(19,6)"
 
 # The tables that the mart can do without. One that was never loaded counts as empty.
@@ -173,7 +174,7 @@ class LandedTables(Tables):
             "identity_pairs": lambda: self.sightings.select("client_id", "account_id").distinct(),
             "campaigns": lambda: stage(self._directory()),
             "creatives": lambda: self.creative_merge.versions(),
-            "images": lambda: flatten_images(read("image_pages")),
+            "images": lambda: latest_images(flatten_images(read("image_pages"))),
             "channel_rules": self.landing.channel_rules,
         }
         return recipes[table]()
@@ -188,7 +189,8 @@ class LandedTables(Tables):
     def creative_merge(self) -> CreativeMerge:
         """All ad snapshots, applied to an empty history."""
         snapshots, lookups = flatten_ads(self.landing.read("ad_pages")), self.landing.read("ad_lookups")
-        return CreativeMerge(literal_rows(self.spark, [], CREATIVE_SCHEMA), snapshots, lookups, self.settings.history_start)
+        no_history = literal_rows(self.spark, [], CREATIVE_SCHEMA)
+        return CreativeMerge(no_history, snapshots, lookups, self.settings.history_start)
 
     def _current_rows(self, feed: DailyFeed) -> DataFrame:
         return feed.current_rows(self.landing.read(feed.source))
@@ -198,4 +200,5 @@ class LandedTables(Tables):
             directory = self.previous_run()._directory()
         else:
             directory = literal_rows(self.spark, [], CAMPAIGN_SCHEMA)
-        return merge_campaigns(directory, latest_campaign_names(self.ad_costs, self.keyword_costs), self.settings.run_day)
+        names = latest_campaign_names(self.ad_costs, self.keyword_costs)
+        return merge_campaigns(directory, names, self.settings.run_day)

@@ -18,8 +18,7 @@ _START_UP_SETTINGS = {
 _PREFERRED_SETTINGS = {
     # Wide visit rows give generated methods so long that the JVM compiles them late or never.
     "spark.sql.codegen.hugeMethodLimit": "3000",
-    # Join by hashing instead of sorting wherever every partition has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a hot key's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -45,7 +45,7 @@ class Plain(Format):
     schema: str
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
-        strict = {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"}
+        strict = {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "comment": "#"}
         return reader.schema(self.schema).load(path, self.file_type, **({} if self.file_type == "parquet" else strict))
 
 

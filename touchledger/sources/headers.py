@@ -33,7 +33,7 @@ _COLUMNS = {
     "Cost": "cost_micros",
 }
 
-_HEADER_FIELD = re.compile(r"(?:ym:\w+:)?(?:cross_device_(?P<side>last_significant|last|first))?(?P<name>.*)", re.DOTALL)
+_HEADER_FIELD = re.compile(r"(?s)(?:ym:\w+:)?(?:cross_device_(?P<side>last_significant|last|first))?(?P<name>.*)")
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
 

@@ -44,7 +44,9 @@ class Landing:
             scanned = scanned.where(f"created_at IS NULL OR created_at < {sql_literal(self.known_to.run_at_utc)}")
         return form.finish(scanned)
 
-    def stream(self, feed: str, files_per_batch: int | None = None) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    def stream(
+        self, feed: str, files_per_batch: int | None = None
+    ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         """The feed's new files as a stream, and the function that brings each batch into the feed's schema."""
         form, path = self._locate(feed)
         reader = self.spark.readStream
@@ -76,6 +78,6 @@ def starter_rules(spark: SparkSession) -> DataFrame:
     rules = [
         {name: value for name, value in rule.items() if value}
         | {"priority": int(rule["priority"]), "needs_referrer": rule["needs_referrer"] == "true"}
-        for rule in csv.DictReader(text.splitlines())
+        for rule in csv.DictReader(line for line in text.splitlines() if not line.startswith("#"))
     ]
     return literal_rows(spark, rules, FEED_SCHEMAS["channel_rules"])

@@ -50,10 +50,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], sche
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back on a temporary one."""
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if configured is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="touchledger-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchledger-"))
+    return configured or context.getCheckpointDir()
