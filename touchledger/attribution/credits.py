@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.attribution.conversions import CONVERSION_KEY
 from touchledger.attribution.journeys import Journeys
 from touchledger.attribution.models import MEASURES, Model, MultiTouch, SingleTouch, worth
-from touchledger.functions.parsing import as_column
+from touchledger.functions.expressions import as_column, stack
 from touchledger.operators.maintenance import union_all
 from touchledger.sources.scratch import settle
 
@@ -31,8 +31,8 @@ def credit_columns(model: str) -> list[str]:
 def one_row_per_model(credited: DataFrame, models: Sequence[str]) -> DataFrame:
     """Turn each model's ``credit_columns`` into a row of its own, if the model gives any credit there."""
     keys = [name for name in credited.columns if not any(name in credit_columns(model) for model in models)]
-    rows = (", ".join([f"'{model}'", *(f"double({name})" for name in credit_columns(model))]) for model in models)
-    stacked = credited.selectExpr(*keys, f"stack({len(models)}, {', '.join(rows)}) AS (model, {', '.join(MEASURES)})")
+    per_model = {model: [f"double({name})" for name in credit_columns(model)] for model in models}
+    stacked = credited.select(*keys, stack(per_model, "model", *MEASURES))
     return stacked.where("approved_count + failed_count + registrations > 0").select("model", *keys, *MEASURES)
 
 
@@ -60,31 +60,21 @@ class Attribution:
 
     def choices(self) -> DataFrame:
         """One row per single-touch ``model`` and credited conversion, with the visit that the model chose."""
-        best = (F.expr(f"{'min' if model.least else 'max'}({model.name}) AS {model.name}") for model in self._single)
-        chosen = self._goals.groupBy(*self._journeys.conversion_columns).agg(*best)
-        per_model = ", ".join(f"'{model.name}', {model.name}.visit" for model in self._single)
-        stacked = chosen.selectExpr(
-            *self._journeys.conversion_columns, f"stack({len(self._single)}, {per_model}) AS (model, visit)"
-        )
-        return stacked.where("visit IS NOT NULL").selectExpr("* EXCEPT (visit)", "visit.*")
+        conversion = self._journeys.conversion_columns
+        best = ((F.min if model.least else F.max)(_best(model)).alias(_best(model)) for model in self._single)
+        chosen = self._goals.groupBy(*conversion).agg(*best)
+        per_model = stack({model.name: [f"{_best(model)}.visit"] for model in self._single}, "model", "visit")
+        stacked = chosen.select(*conversion, per_model).where("visit IS NOT NULL")
+        return stacked.select(*conversion, "model", "visit.*")
 
     def by_visit(self) -> DataFrame:
         """One row per credited visit with the ``credit_columns`` of each model, null if that model passes it by."""
-        parts, totals = [], []
+        parts = [self._backward_pass()] if self._multi else []
         if self._single:
-            parts.append(self.choices().selectExpr("visit_id", "model", *(f"{worth(m)} AS {m}" for m in MEASURES)))
-        if self._multi:
-            parts.append(self._backward_pass())
-        is_eligible = f"sum({' + '.join(_OUTCOMES)}) > 0"
-        for measure, (outcome, value) in MEASURES.items():
-            for model in self._single:
-                total = f"sum(IF(model = '{model.name}', {measure}, NULL))"
-                totals.append(f"{'double' if value == 'amount' else 'bigint'}({total}) AS {measure}_{model.name}")
-            for model in self._multi:
-                # The exact counts decide what is zero; sums that cancel could leave a trace.
-                total = f"IF(sum({outcome}) > 0, sum({measure}_{model.name}), 0D)"
-                totals.append(f"IF({is_eligible}, {total}, NULL) AS {measure}_{model.name}")
-        return union_all(parts).groupBy("visit_id").agg(*map(F.expr, totals))
+            worths = (f"{worth(measure)} AS {measure}" for measure in MEASURES)
+            parts.append(self.choices().selectExpr("visit_id", "model", *worths))
+        totals = (_total(measure, model) for model in (*self._single, *self._multi) for measure in MEASURES)
+        return union_all(parts).groupBy("visit_id").agg(*totals)
 
     def by_model_and_visit(self) -> DataFrame:
         """One row per ``model`` and visit that it credits, with the five measures."""
@@ -96,18 +86,18 @@ class Attribution:
         if self._multi:
             names = [model.name for model in self._multi]
             goals = self._goals.select("journey", *self._journeys.conversion_columns, *(f"total_{n}" for n in names))
-            shares = ", ".join(f"'{name}', weight_{name} / total_{name}" for name in names)
-            stacked = f"stack({len(names)}, {shares}) AS (model, share)"
-            parts.append(self._journeys.eligible_pairs(goals).selectExpr("*", stacked))
+            shares = stack({name: [f"try_divide(weight_{name}, total_{name})"] for name in names}, "model", "share")
+            parts.append(self._journeys.eligible_pairs(goals).select("*", shares))
         return union_all(part.select(*LEDGER_COLUMNS) for part in parts)
 
     def _forward_pass(self) -> DataFrame:
         """Each conversion once per journey, with its best visits there and its total weights overall."""
-        maxima = {model.name: self._rank(model) for model in self._single if not model.least}
-        minima = {model.name: self._rank(model) for model in self._single if model.least}
+        maxima = {_best(model): self._rank(model) for model in self._single if not model.least}
+        minima = {_best(model): self._rank(model) for model in self._single if model.least}
         if not self._multi:
             return self._journeys.so_far(maxima=maxima, minima=minima)
 
+        # Per pool: how many visits are eligible right now, and their weight under each model.
         sums, totals = {pool: f"IF(pool = '{pool}', sign, 0)" for pool in _POOLS}, []
         for name in (model.name for model in self._multi):
             sums |= {f"{pool}_{name}": f"IF(pool = '{pool}', sign * weight_{name}, 0D)" for pool in _POOLS}
@@ -126,11 +116,29 @@ class Attribution:
         worths = {outcome: f"CAST(outcome = '{outcome}' AS INT)" for outcome in _OUTCOMES}
         credits = [f"sign * {outcome} AS {outcome}" for outcome in _OUTCOMES]
         for name in (model.name for model in self._multi):
-            worths |= {f"{measure}_{name}": f"{worth(measure)} / total_{name}" for measure in MEASURES}
+            worths |= {f"{measure}_{name}": f"try_divide({worth(measure)}, total_{name})" for measure in MEASURES}
             credits += [f"sign * weight_{name} * {column} AS {column}" for column in credit_columns(name)]
 
-        sizes = ", ".join(f"'{pool}', {pool}" for pool in _POOLS)
-        goals = self._goals.selectExpr("*", f"stack(2, {sizes}) AS (pool, pool_size)").where("pool_size > 0")
+        pools = stack({pool: [pool] for pool in _POOLS}, "pool", "pool_size")
+        goals = self._goals.select("*", pools).where("pool_size > 0")
         events = union_all([self._journeys.events.where("pool IS NOT NULL"), goals])
         scanned = self._journeys.timeline.running(events, sums=worths, apart_by=["pool"], backwards=True)
         return scanned.where("sign IS NOT NULL AND approved IS NOT NULL").selectExpr("visit_id", *credits)
+
+
+def _best(model: SingleTouch) -> str:
+    return f"best_{model.name}"
+
+
+def _total(measure: str, model: Model) -> Column:
+    """One credit column, as an aggregate over a visit's rows from the choices and from the backward pass."""
+    outcome, value = MEASURES[measure]
+    if isinstance(model, SingleTouch):
+        total = f"{'double' if value == 'amount' else 'bigint'}(sum(IF(model = '{model.name}', {measure}, NULL)))"
+    else:
+        # The exact numbers of conversions decide what is zero, since fractions that cancel can leave a trace.
+        total = f"""CASE
+            WHEN sum({outcome}) > 0 THEN sum({measure}_{model.name})
+            WHEN sum({" + ".join(_OUTCOMES)}) > 0 THEN 0D
+        END"""
+    return F.expr(f"{total} AS {measure}_{model.name}")

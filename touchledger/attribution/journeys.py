@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.dates import sql_literal
-from touchledger.functions.parsing import as_column
+from touchledger.functions.expressions import as_column
 from touchledger.operators.joins import lookup, range_join
 from touchledger.operators.maintenance import union_all
 from touchledger.operators.running import Expressions, Timeline

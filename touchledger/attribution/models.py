@@ -31,27 +31,34 @@ _MAX_HALF_LIVES = 1_600
 
 
 @dataclass(frozen=True, eq=False)
-class SingleTouch:
+class Model:
+    """A way to hand out credit. Its ``name`` becomes part of column names."""
+
+    name: str
+
+    def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"a model's name may hold only letters, digits and underscores, unlike {self.name!r}")
+
+
+@dataclass(frozen=True, eq=False)
+class SingleTouch(Model):
     """All credit goes to the candidate with the greatest ``prefer`` values, nulls being least, then the latest.
 
     With ``least`` the whole order is turned around. The expressions see the visit's columns.
     """
 
-    name: str
     prefer: tuple[Column | str, ...] = ()
     least: bool = False
 
 
 @dataclass(frozen=True, eq=False)
-class MultiTouch:
+class MultiTouch(Model):
     """Eligible visits share the credit in proportion to ``weight``, a positive expression over the visit."""
 
-    name: str
     weight: Column | str
 
 
-Model = SingleTouch | MultiTouch
-
 LAST_CLICK = SingleTouch("last_click")
 FIRST_TOUCH = SingleTouch("first_touch", least=True)
 LAST_SIGNIFICANT = SingleTouch("lsig_touch", prefer=("is_significant",))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.attribution.conversions import CONVERSION_KEY
 from touchledger.attribution.journeys import Journeys
 from touchledger.attribution.models import credited_totals
-from touchledger.functions.parsing import as_column
+from touchledger.functions.expressions import as_column
 from touchledger.operators.maintenance import pick_one
 from touchledger.sources.scratch import settle
 

@@ -7,17 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from touchledger.jobs import daily, marts
+from touchledger.jobs import daily, exports, marts
 from touchledger.plans.tables import StoredTables
 from touchledger.reports import advertising, dashboard, revenue, traffic
 from touchledger.session import build_session
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
 from touchledger.sources.warehouse import Warehouse
-from touchledger.streaming.exports import AD_SPEND, VISIT_EXPORTS
+from touchledger.streaming.exports import spend_stream, visits_stream
 from touchledger.streaming.identity import identity_stream
-from touchledger.streaming.logs import LOG_WATCH
+from touchledger.streaming.logs import log_watch
 from touchledger.streaming.payments import failed_payments_stream
+from touchledger.streaming.state import DEFAULT_BUCKETS
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +47,11 @@ REPORTS = {
     )
 }
 STREAMS = {
-    "visits": lambda settings: VISIT_EXPORTS,
-    "ad_spend": lambda settings: AD_SPEND,
-    "identity": lambda settings: identity_stream(settings.history_start),
+    "visits": lambda settings, buckets: visits_stream(),
+    "ad_spend": lambda settings, buckets: spend_stream(),
+    "identity": lambda settings, buckets: identity_stream(settings.history_start, buckets=buckets),
     "failed_payments": failed_payments_stream,
-    "log_watch": lambda settings: LOG_WATCH,
+    "log_watch": lambda settings, buckets: log_watch(buckets),
 }
 
 
@@ -68,6 +69,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _pending(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Show which days of each daily feed still have to be fetched."""
+    _deliver(exports.pending_requests(warehouse, settings), options.output)
+
+
 def _daily(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Load every feed, rebuild the mart and check quality."""
     daily.run_daily(Landing(warehouse.spark, options.landing), warehouse, settings)
@@ -101,7 +107,7 @@ def _dashboard(options: argparse.Namespace, warehouse: Warehouse, settings: Sett
 
 def _stream(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Keep a table current from newly landed files."""
-    stream = STREAMS[options.name](settings)
+    stream = STREAMS[options.name](settings, options.buckets)
     stream.start(Landing(warehouse.spark, options.landing), warehouse, every=options.every).awaitTermination()
 
 
@@ -124,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (_daily, _publish, _report, _dashboard, _stream):
+    for run in (_pending, _daily, _publish, _report, _dashboard, _stream):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), parents=[common], help=run.__doc__)
         commands[run].set_defaults(command=run)
     for run, choices in ((_publish, DERIVED_TABLES), (_report, REPORTS), (_stream, STREAMS)):
@@ -132,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_daily, _stream):
         commands[run].add_argument("--landing", required=True, help="the folder in which the feeds land")
     commands[_stream].add_argument("--every", help="keep running and look for files at this interval, e.g. '5 minutes'")
-    commands[_report].add_argument("--output", help="a new folder for the result; without it, the top rows are shown")
+    commands[_stream].add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of a new keyed table")
+    for run in (_pending, _report):
+        commands[run].add_argument("--output", help="a new folder for the result; without it, the top rows are shown")
 
     view = commands[_dashboard]
     view.add_argument("--output", required=True, help="a new folder, which gets one Parquet table per dataset")

@@ -38,8 +38,3 @@ def coerce_types(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def stripped(name: str) -> Column:
     """The text without Unicode white space at either end, or null if nothing is left."""
     return F.nullif(F.regexp_replace(name, _OUTER_SPACE, ""), F.lit(""))
-
-
-def as_column(expression: Column | str) -> Column:
-    """Accept an expression either as a column or as SQL text."""
-    return F.expr(expression) if isinstance(expression, str) else expression

@@ -8,12 +8,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.dates import calendar, period_start, sql_literal
 from touchledger.functions.parsing import coerce_types
 from touchledger.operators.maintenance import keep_first, latest_exports, pick_one, union_all
+from touchledger.settings import Settings
 
 # The fields that are not text.
 VISIT_TYPES = {
@@ -65,6 +66,7 @@ class DailyFeed:
     """How the lines of the landed feed ``source`` become the rows of ``table``.
 
     The table's files are laid out by ``grain``: by day for traffic, by month for the far smaller spend.
+    A first request goes back ``reach`` days, or without that to the start of history.
     """
 
     table: str
@@ -73,6 +75,7 @@ class DailyFeed:
     grain: str
     key: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
+    reach: int | None = None
 
     @property
     def keyed_by_id(self) -> bool:
@@ -97,8 +100,8 @@ class DailyFeed:
         return self.without_repeats(latest_exports(self.clean(lines), self.day))
 
 
-VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "day", ("visit_id",), clean_visits)
-HITS = DailyFeed("hits", "tracker_hits", "hit_day", "day", ("hit_id",), clean_hits)
+VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "day", ("visit_id",), clean_visits, reach=360)
+HITS = DailyFeed("hits", "tracker_hits", "hit_day", "day", ("hit_id",), clean_hits, reach=360)
 AD_COSTS = DailyFeed("ad_costs", "ad_cost_reports", "cost_day", "month", ("cost_day", "ad_id"), clean_costs)
 KEYWORD_COSTS = DailyFeed(
     "keyword_costs",
@@ -108,20 +111,25 @@ KEYWORD_COSTS = DailyFeed(
     ("cost_day", "campaign_name", "ad_group_name", "criterion"),
     clean_costs,
 )
+# The feeds that the daily run loads. Nothing in the mart rests on hits.
+DAILY_FEEDS = (VISITS, AD_COSTS, KEYWORD_COSTS)
 
 
-def pending_ranges(typed: DataFrame, day: str, first_run: date, last_run: date, default_start: Column) -> DataFrame:
-    """For each ``run_day``, the days still to request, given the exports delivered by then.
+def pending_ranges(feed: DailyFeed, typed: DataFrame, settings: Settings, since: date | None = None) -> DataFrame:
+    """The days that the run still has to request of a feed, given its stored rows or typed lines.
 
-    The range starts at the latest day on hand, which may be incomplete, or at ``default_start`` if
-    there is none. It ends on the day before the run.
+    The range starts at the latest day on hand, which may be incomplete, and ends on the day before the
+    run. With ``since`` there is a row for every run from that day on, each seeing its own deliveries.
     """
-    delivered = typed.where(f"export_day <= {sql_literal(last_run)}")
-    deliveries = delivered.selectExpr(f"greatest(export_day, {sql_literal(first_run)}) AS run_day", f"{day} AS day")
-    runs = union_all([deliveries, calendar(typed.sparkSession, "run_day", first_run, last_run)])
-    per_run = runs.groupBy("run_day").agg(F.expr("max(day) AS latest_day"))
+    first_run = since or settings.run_day
+    delivered = typed.where(f"export_day <= {sql_literal(settings.run_day)}")
+    deliveries = delivered.selectExpr(f"greatest(export_day, {sql_literal(first_run)}) AS run_day", feed.day)
+    runs = union_all([deliveries, calendar(typed.sparkSession, "run_day", first_run, settings.run_day)])
+    from_scratch = f"date_sub(run_day, {feed.reach})" if feed.reach else sql_literal(settings.history_start)
     return (
-        per_run.withColumn("latest_day", F.max("latest_day").over(Window.orderBy("run_day")))
-        .withColumns({"range_start": F.coalesce("latest_day", default_start), "range_end": F.date_sub("run_day", 1)})
+        runs.groupBy("run_day")
+        .agg(F.max(feed.day).alias("day"))
+        .selectExpr(f"'{feed.table}' AS feed", "run_day", "max(day) OVER (ORDER BY run_day) AS latest_day")
+        .selectExpr("*", f"coalesce(latest_day, {from_scratch}) AS range_start", "date_sub(run_day, 1) AS range_end")
         .selectExpr("*", "range_start < range_end AS is_pending")
     )

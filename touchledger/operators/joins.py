@@ -62,7 +62,8 @@ def range_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -
     )
     grids = grids.where("least(_rows, _columns) > 0 AND greatest(_rows, _columns) > 1")
     # A fixed partition count, since adaptive execution would size tasks by their input, not by their matches.
-    tasks = 2 * left.sparkSession.sparkContext.defaultParallelism
+    spark = left.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tiles(side: DataFrame, dealt: str, copied: str) -> DataFrame:
         whole_row = ", ".join(f"`{name}`" for name in side.columns)

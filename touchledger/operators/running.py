@@ -5,15 +5,13 @@ consecutive slices. Each slice is totalled, and the total of all earlier slices
 row in front. A window per slice then gives exactly what a window over the whole key would.
 """
 
-import json
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from touchledger.functions.parsing import as_column
+from touchledger.functions.expressions import as_column
 
 # Slices have this many rows on average, until there would be more than MAX_CUTS of them in a table.
 ROWS_PER_SLICE = 10_000
@@ -42,7 +40,9 @@ class Timeline:
         self._order = list(order)
         self._position = F.struct(key, *order)
         self._position_type = rows.select(key, *order).schema
-        self._cuts, self.hot_keys = self._choose_cuts(rows)
+        cuts_by_key = self._choose_cuts(rows)
+        self._cuts = [cut for cuts in cuts_by_key.values() for cut in cuts]
+        self.hot_keys = sorted(cuts_by_key)
 
     def running(
         self,
@@ -79,23 +79,21 @@ class Timeline:
         rows = _accumulate(rows, totals, [*group, "_slice"], [F.desc_nulls_last("_carried"), *order], include_own)
         return rows.where("_carried IS NULL").drop("_slice", "_carried")
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[list[dict], list[str]]:
-        """Draw positions by hash, so that each key receives cuts in proportion to its rows."""
+    def _choose_cuts(self, rows: DataFrame) -> dict[str, list[str]]:
+        """The cuts of each hot key, as JSON. They are drawn by hash, so a key gets them in proportion to its rows."""
         drawn = (
-            rows.select(F.xxhash64(self._position).alias("draw"), self._position.alias("position"))
+            rows.select(self._key, F.xxhash64(self._position).alias("draw"), self._position.alias("position"))
             .where(f"pmod(draw, {ROWS_PER_SLICE}) = 0")
-            .select("draw", F.to_json("position", _EXACT_TIMES).alias("cut"))
             .orderBy("draw")
-            .take(MAX_CUTS)
+            .limit(MAX_CUTS)
         )
-        cuts = [json.loads(row.cut) for row in drawn]
-        per_key = Counter(cut[self._key] for cut in cuts)
-        hot_keys = {key for key, count in per_key.items() if count >= MIN_CUTS_PER_KEY}
-        return [cut for cut in cuts if cut[self._key] in hot_keys], sorted(hot_keys)
+        per_key = drawn.groupBy(self._key).agg(F.collect_list(F.to_json("position", _EXACT_TIMES)).alias("cuts"))
+        return dict(per_key.where(f"size(cuts) >= {MIN_CUTS_PER_KEY}").collect())
 
     def _slice_number(self) -> Column:
         """The number of cuts at or before the row, found by binary search."""
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(self._position_type), _EXACT_TIMES))
+        as_json = F.lit(f"[{', '.join(self._cuts)}]")
+        cuts = F.sort_array(F.from_json(as_json, ArrayType(self._position_type), _EXACT_TIMES))
         strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(found: Column, stride: Column) -> Column:

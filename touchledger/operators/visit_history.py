@@ -10,17 +10,20 @@ from touchledger.functions.dates import sql_literal
 from touchledger.operators.running import Timeline
 
 CARRIED_LEVELS = ("source", "campaign", "content", "phrase", "ad_id")
-HISTORY_COLUMNS = (
-    "visit_no",
-    "is_new_user",
-    "first_from",
-    "run_no",
-    *(f"last_significant_{level}" for level in CARRIED_LEVELS),
-)
+
+_PLACE = ("user_key", "visit_ts", "visit_id")
+# Each column that a visit's history can give, and the columns that it is computed from.
+HISTORY_INPUTS = {
+    "visit_no": _PLACE,
+    "is_new_user": (*_PLACE, "visit_day"),
+    "first_from": (*_PLACE, "ref_from"),
+    "run_no": (*_PLACE, "is_significant"),
+    **{f"last_significant_{level}": (*_PLACE, "is_significant", f"last_{level}") for level in CARRIED_LEVELS},
+}
 
 
 def with_history(visits: DataFrame, columns: Collection[str], report_start: date) -> DataFrame:
-    """Add the requested ``HISTORY_COLUMNS`` to stored or settled visits that have a ``user_key``.
+    """Add the requested ``columns`` to stored or settled visits.
 
     * ``visit_no`` numbers the user's visits by time, then by id.
     * ``is_new_user`` marks the user's first visit on or after ``report_start``.

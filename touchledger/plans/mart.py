@@ -1,22 +1,23 @@
 """The visit mart: one row per visit in the reporting window, with its user, channel, cost and credit.
 
-Catalyst cannot drop a lookup whose result goes unused, nor prune columns across a checkpoint. So
-``derive`` is told which columns are wanted and applies only the steps behind them.
+Each visit is first described from its own fields. That narrow table is settled, and then feeds two
+passes: one over each user's history, and attribution.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import TYPE_CHECKING, NamedTuple
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.attribution.credits import Attribution, credit_columns
-from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES, standard_model
+from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES, Model, standard_model
 from touchledger.functions.dates import sql_literal, within
-from touchledger.operators import campaigns, channels, costs, creatives, identity
-from touchledger.operators.visit_history import CARRIED_LEVELS, HISTORY_COLUMNS, with_history
+from touchledger.operators.visit_history import HISTORY_INPUTS, with_history
+from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY
 from touchledger.session import concurrently
+from touchledger.settings import Settings
 from touchledger.sources.scratch import settle
 
 if TYPE_CHECKING:
@@ -38,123 +39,55 @@ DERIVED_COLUMNS = (
     *(column for model in MODEL_NAMES for column in credit_columns(model)),
 )
 
-_HISTORY_INPUTS = {
-    "first_from": ("ref_from",),
-    "run_no": ("is_significant",),
-    **{f"last_significant_{level}": ("is_significant", f"last_{level}") for level in CARRIED_LEVELS},
-}
-
-
-class _Step(NamedTuple):
-    """Adds the columns ``gives``. ``apply`` takes the visits, then the attributes of the tables that it ``uses``."""
-
-    gives: Sequence[str]
-    reads: Sequence[str]
-    uses: Sequence[str]
-    apply: Callable[..., DataFrame]
-
 
 def build_visit_mart(tables: "Tables") -> DataFrame:
-    """The whole mart. The tracker's many pass-through fields join last, so they are shuffled only once."""
-    visits = tables.visits.where(within("visit_day", tables.settings.report_start, tables.settings.report_end))
+    """The whole mart. The tracker's many pass-through fields join last, and stay out of all earlier shuffles."""
+    visits = tables.visits.where(_in_window(tables.settings))
     return visits.join(derive(tables, ["visit_id", *DERIVED_COLUMNS]), "visit_id")
 
 
 def derive(tables: "Tables", columns: Sequence[str], *, whole_history: bool = False) -> DataFrame:
     """The named visit fields and derived columns, for the reporting window or for every dated visit."""
     settings = tables.settings
-    late_steps, needed = _steps_behind([*columns, "visit_id", "visit_day"], _AFTER_HISTORY)
-    history = [name for name in HISTORY_COLUMNS if name in needed]
+    late_steps = AFTER_HISTORY.behind(columns)
+    needed = {"visit_id", "visit_day", *columns, *late_steps.reads}
+    history = [name for name in HISTORY_INPUTS if name in needed]
     models = [standard_model(name, settings) for name in MODEL_NAMES if needed.intersection(credit_columns(name))]
-    touch_columns = [*TOUCH_COLUMNS, *(["is_significant"] if set(models) - {LAST_CLICK, FIRST_TOUCH} else [])]
-    if history or models:
-        needed.update(touch_columns, *(_HISTORY_INPUTS.get(name, ()) for name in history))
-
-    in_window = within("visit_day", settings.report_start, settings.report_end)
-    shown = read = F.isnotnull("visit_day") if whole_history else in_window
-    if not whole_history and set(history) - {"is_new_user"}:
-        read = F.expr(f"visit_day <= {sql_literal(settings.report_end)}")
+    needed.update(_credit_inputs(models), *(HISTORY_INPUTS[name] for name in history))
+    early_steps = BEFORE_HISTORY.behind(needed)
+    relevant = F.isnotnull("visit_day") if whole_history else _bears_on_window(settings, history)
 
-    def own_columns() -> DataFrame:
-        described = _apply(_steps_behind(needed, _BEFORE_HISTORY)[0], tables.visits.where(read), tables)
+    def described_by_own_fields() -> DataFrame:
+        described = early_steps.apply(tables.visits.where(relevant), tables)
         narrowed = described.select([name for name in described.columns if name in needed])
         return settle(narrowed) if history or models else narrowed
 
-    groundwork = [own_columns, partial(tables.prepare, *_used_by(late_steps) - _used_by(_BEFORE_HISTORY))]
+    groundwork = [described_by_own_fields, partial(tables.prepare, *(late_steps.dimensions - early_steps.dimensions))]
     if models:
         groundwork += [lambda: settle(tables.conversions), lambda: settle(tables.members)]
-    visits, _, *converted = concurrently(tables.spark, groundwork)
+    visits, _, *conversions_and_members = concurrently(tables.spark, groundwork)
 
-    described = with_history(visits, history, settings.report_start) if history else visits
-    described = _apply(late_steps, described.where(shown), tables)
+    mart = with_history(visits, history, settings.report_start) if history else visits
+    mart = late_steps.apply(mart if whole_history else mart.where(_in_window(settings)), tables)
     if models:
-        credits = Attribution(visits.where(in_window).select(touch_columns), *converted, models).by_visit()
-        described = described.join(credits, "visit_id", "left").fillna(0, credits.columns[1:])
-    return described.select(*columns)
-
-
-def _steps_behind(columns: Collection[str], steps: Sequence[_Step]) -> tuple[list[_Step], set[str]]:
-    """The steps that ``columns`` rest on, in order, and all columns involved."""
-    chosen, needed = [], set(columns)
-    for step in reversed(steps):
-        if needed.intersection(step.gives):
-            chosen.insert(0, step)
-            needed.update(step.reads)
-    return chosen, needed
-
-
-def _used_by(steps: Sequence[_Step]) -> set[str]:
-    return {name for step in steps for name in step.uses}
-
-
-def _apply(steps: Sequence[_Step], visits: DataFrame, tables: "Tables") -> DataFrame:
-    tables.prepare(*_used_by(steps))
-    for step in steps:
-        visits = step.apply(visits, *(getattr(tables, name) for name in step.uses))
-    return visits
-
-
-def _arrival_steps(side: str, link: str) -> list[_Step]:
-    def sided(*names: str) -> list[str]:
-        return [f"{side}_{name}" for name in names]
-
-    return [
-        _Step(sided("ref_label"), [link], ["referrers"], partial(channels.label_referrals, side=side)),
-        _Step(
-            sided("source"),
-            [*sided("ref_label", *channels.ARRIVAL_CONDITIONS), *channels.VISIT_CONDITIONS],
-            ["rules"],
-            lambda visits, rules: rules.classify(visits, side),
-        ),
-        _Step(
-            sided("campaign"),
-            sided("source", "ref_label", "utm_campaign", "click_campaign_id", "click_campaign_name"),
-            ["campaigns"],
-            partial(campaigns.resolve_campaign, side=side),
-        ),
-        _Step(
-            sided("content", "phrase"),
-            sided("platform_type", "utm_content", "banner_name", "utm_term", "targeting"),
-            [],
-            partial(campaigns.resolve_content_and_phrase, side=side),
-        ),
-        _Step(sided("ad_id"), sided("source", "banner_id"), [], partial(campaigns.resolve_ad_id, side=side)),
-    ]
-
-
-# What can be said about a visit from its own fields. The user comes last: that lookup is the one sure to
-# need a shuffle, and by then the arrival's many fields have been reduced to a few.
-_BEFORE_HISTORY = [
-    *_arrival_steps("last", link="ref_from"),
-    _Step(["is_significant", "is_paid"], ["last_source"], [], channels.flag_channels),
-    _Step(["ad_cost", "cost_basis"], ["is_paid"], ["keyword_cpc", "ad_cpc"], costs.allocate_cost),
-    _Step(["uid", "user_key", "uid_source"], [], ["clients"], identity.identify_visits),
-]
-# The first arrival, which depends on the user's first referral link, and the bulky ad titles.
-_AFTER_HISTORY = [
-    *_arrival_steps("first", link="first_from"),
-    *(
-        _Step([f"{side}_ad_title"], [f"{side}_ad_id"], ["titles"], partial(creatives.attach_titles, side=side))
-        for side in ("last", "first", "last_significant")
-    ),
-]
+        touches = visits.where(_in_window(settings)).select(*_credit_inputs(models))
+        credits = Attribution(touches, *conversions_and_members, models).by_visit()
+        mart = mart.join(credits, "visit_id", "left").fillna(0, credits.drop("visit_id").columns)
+    return mart.select(*columns)
+
+
+def _in_window(settings: Settings) -> Column:
+    return within("visit_day", settings.report_start, settings.report_end)
+
+
+def _bears_on_window(settings: Settings, history: Sequence[str]) -> Column:
+    """Visits before the window matter only to the history columns that look back past its start."""
+    if set(history) <= {"is_new_user"}:
+        return _in_window(settings)
+    return F.expr(f"visit_day <= {sql_literal(settings.report_end)}")
+
+
+def _credit_inputs(models: Sequence[Model]) -> Sequence[str]:
+    if not models:
+        return ()
+    return TOUCH_COLUMNS if set(models) <= {LAST_CLICK, FIRST_TOUCH} else (*TOUCH_COLUMNS, "is_significant")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.jobs import quality
-from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS
+from touchledger.operators.exports import DAILY_FEEDS, HITS, VISITS
 from touchledger.operators.maintenance import union_all
 from touchledger.quality import checks, logs, reconcile
 from touchledger.queries.base import RUN, feeds, landed
@@ -58,8 +58,8 @@ def check_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that come more than once within one export of visits or costs."""
-    landing, keyed = feeds(spark, folder), (VISITS, AD_COSTS, KEYWORD_COSTS)
-    return union_all(checks.key_violations(feed, landing.read(feed.source)) for feed in keyed)
+    landing = feeds(spark, folder)
+    return union_all(checks.key_violations(feed, landing.read(feed.source)) for feed in DAILY_FEEDS)
 
 
 def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,37 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.queries.base import RUN, feeds
 from touchledger.sources.warehouse import Warehouse
-from touchledger.streaming.exports import AD_SPEND, VISIT_EXPORTS
+from touchledger.streaming.exports import spend_stream, visits_stream
 from touchledger.streaming.identity import identity_stream
-from touchledger.streaming.logs import LOG_WATCH
+from touchledger.streaming.logs import log_watch
 from touchledger.streaming.payments import failed_payments_stream
 from touchledger.streaming.runner import Stream
 
 
 def stream_visit_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The main columns of the visits table, kept current as export files land."""
-    visits = _drain(spark, folder, VISIT_EXPORTS)
+    visits = _drain(spark, folder, visits_stream())
     return visits.select("visit_id", "load_seq", "export_day", "visit_ts", "client_id", "page_views", "duration")
 
 
 def stream_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spend per campaign, corrected whenever a later report restates a day."""
-    return _drain(spark, folder, AD_SPEND)
+    return _drain(spark, folder, spend_stream()).drop("cost_month")
 
 
 def stream_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Each browser's unified user, kept current however late a sign-in is reported."""
-    return _drain(spark, folder, identity_stream(RUN.history_start, RUN.run_day))
+    return _drain(spark, folder, identity_stream(RUN.history_start, RUN.run_day)).drop("bucket")
 
 
 def stream_failed_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The truly failed payments, kept current as payments and their status changes arrive."""
-    return _drain(spark, folder, failed_payments_stream(RUN))
+    return _drain(spark, folder, failed_payments_stream(RUN)).drop("bucket")
 
 
 def stream_log_watch(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each loader run that must be aborted."""
-    return _drain(spark, folder, LOG_WATCH)
+    return _drain(spark, folder, log_watch()).drop("bucket")
 
 
 def _drain(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:

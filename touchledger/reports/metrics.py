@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.attribution.models import MEASURES, MODEL_NAMES
+from touchledger.functions.expressions import stack
 from touchledger.plans.mart import LEVELS
 from touchledger.plans.tables import Tables
 
@@ -88,8 +89,8 @@ def filtered(rows: DataFrame, filters: Filters) -> DataFrame:
 
 def under_each(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each row once per ``dimension``, with its ``dim_value`` as text, so that one aggregation serves them all."""
-    pairs = ", ".join(f"'{dimension}', string({dimension_column(dimension)})" for dimension in dimensions)
-    return rows.selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, dim_value)")
+    values = {dimension: [f"string({dimension_column(dimension)})"] for dimension in dimensions}
+    return rows.select("*", stack(values, "dimension", "dim_value"))
 
 
 def _require(name: str, known: Collection[str], what: str) -> str:

@@ -11,7 +11,6 @@ import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,7 +104,7 @@ class Change:
         """Make ``rows`` the whole table.
 
         Args:
-            partition_by: A date column by which to lay the files out.
+            partition_by: A date or integer column by which to lay the files out.
             unique: A key that must not repeat in what was written.
         """
         folder = f"write=w{uuid.uuid4().hex}"
@@ -114,7 +113,7 @@ class Change:
             rows.write.parquet(path)
             folders = [folder]
         else:
-            # Rebalancing spreads a busy day over several tasks and gives quiet days one file each.
+            # Rebalancing spreads a large partition over several tasks and gives small ones a single file each.
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
             folders = [f"{folder}/{name}" for name in Files(rows.sparkSession, path).subfolders(path)]
         self._written[table] = {"schema": rows.schema.toNullable().toDDL(), "columns": rows.columns, "folders": folders}
@@ -122,11 +121,11 @@ class Change:
             require_unique(self.written(table), unique, table)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, old: Collection[date | None], unique: Sequence[str] = ()
+        self, table: str, rows: DataFrame, partition_by: str, old: Collection[object], unique: Sequence[str] = ()
     ) -> None:
         """Put ``rows`` in place of the partitions ``old``. The files of all others stay as they are."""
         self.replace(table, rows, partition_by, unique)
-        self._superseded[table] = {f"{partition_by}={value or _NULL_PARTITION}" for value in old}
+        self._superseded[table] = {f"{partition_by}={_NULL_PARTITION if value is None else value}" for value in old}
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to an unpartitioned table."""

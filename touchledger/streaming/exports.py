@@ -10,21 +10,22 @@ from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
 
 
-def update_visits(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge visit lines into ``visits``, restating the days that they deliver again."""
-    load_lines(warehouse, VISITS, lines)
+def visits_stream() -> Stream:
+    """The stream that merges visit lines into ``visits``, restating the days that they deliver again."""
+    return Stream(VISITS.source, VISITS.table, lambda warehouse, lines: load_lines(warehouse, VISITS, lines))
 
 
-def update_spend(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge report lines into ``ad_costs``, and total their days afresh in ``campaign_spend``."""
-    load_lines(warehouse, AD_COSTS, lines)
-    is_delivered = on_days("cost_day", days_in(AD_COSTS.clean(lines), "cost_day") - {None})
-    sums = (F.expr(f"sum({figure}) AS {figure}") for figure in ("impressions", "click_count", "cost_micros"))
-    delivered = warehouse.read(AD_COSTS.table).where(is_delivered)
-    totals = delivered.groupBy("cost_day", "campaign_id").agg(F.expr("count(*) AS line_count"), *sums)
-    untouched = warehouse.read("campaign_spend", totals.schema.toDDL()).where(~is_delivered)
-    warehouse.replace("campaign_spend", untouched.unionByName(totals))
+def spend_stream() -> Stream:
+    """The stream that merges report lines into ``ad_costs``, and keeps their totals in ``campaign_spend``."""
+    return Stream(AD_COSTS.source, "campaign_spend", _update_spend)
 
 
-VISIT_EXPORTS = Stream(VISITS.source, VISITS.table, update_visits)
-AD_SPEND = Stream(AD_COSTS.source, "campaign_spend", update_spend)
+def _update_spend(warehouse: Warehouse, lines: DataFrame) -> None:
+    load_lines(warehouse, AD_COSTS, lines)
+    month = AD_COSTS.partition
+    months = days_in(AD_COSTS.with_partition(AD_COSTS.clean(lines)), month) - {None}
+    sums = (F.expr(f"sum({figure}) AS {figure}") for figure in ("impressions", "click_count", "cost_micros"))
+    delivered = warehouse.read(AD_COSTS.table).where(on_days(month, months))
+    totals = delivered.groupBy(month, "cost_day", "campaign_id").agg(F.expr("count(*) AS line_count"), *sums)
+    with warehouse.change() as change:
+        change.replace_partitions("campaign_spend", totals, month, months)

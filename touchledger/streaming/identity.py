@@ -6,43 +6,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.jobs.identity import PAIR_KEY, PAIRS_SCHEMA
+from touchledger.jobs.identity import PAIR_KEY
 from touchledger.operators.identity import client_identity, sightings
-from touchledger.operators.joins import lookup
-from touchledger.operators.maintenance import union_all, upsert
-from touchledger.sources.scratch import stage
+from touchledger.operators.maintenance import union_all
+from touchledger.sources.scratch import settle
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
+from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
 
-_TABLE = "browser_users"
-_SCHEMA = "client_id string, uid string, account_count bigint, first_seen_day date, last_seen_day date"
+_SPAN = "first_seen_day date, last_seen_day date"
+_PAIRS = KeyedTable("browser_accounts", "client_id", f"client_id string, account_id string, {_SPAN}")
+_USERS = KeyedTable("browser_users", "client_id", f"client_id string, uid string, account_count bigint, {_SPAN}")
 
 
-def update_identity(warehouse: Warehouse, parameters: DataFrame, first_day: date, last_day: date) -> None:
-    """Insert the unseen pairs, and work out ``browser_users`` again for the browsers in the batch."""
-    seen = stage(
-        sightings(parameters, first_day, last_day)
-        .groupBy(*PAIR_KEY)
-        .agg(
-            F.expr("min(seen_day) AS first_seen_day"),
-            F.expr("max(seen_day) AS last_seen_day"),
-            F.expr("min(arrived_day) AS added_on"),
-        )
-    )
-    mapping, browsers = warehouse.read(_TABLE, _SCHEMA), seen.select("client_id").distinct()
-    known = lookup(warehouse.read("identity_pairs", PAIRS_SCHEMA), browsers, ["client_id"], how="semi")
-    unseen = seen.join(known, PAIR_KEY, "left_anti").selectExpr(*PAIR_KEY, "added_on", "'stream' AS added_by")
-    spans = (
-        union_all([seen, mapping.join(browsers, "client_id", "left_semi")])
-        .groupBy("client_id")
-        .agg(F.expr("min(first_seen_day) AS first_seen_day"), F.expr("max(last_seen_day) AS last_seen_day"))
-    )
-    users = client_identity(union_all([known, seen])).join(spans, "client_id").select(mapping.columns)
-    with warehouse.change() as change:
-        change.append("identity_pairs", unseen)
-        change.replace(_TABLE, upsert(mapping, users, ["client_id"]))
+def identity_stream(first_day: date, last_day: date = date.max, buckets: int = DEFAULT_BUCKETS) -> Stream:
+    """The stream for the sightings from ``first_day`` through ``last_day``."""
+    update = partial(_update, first_day=first_day, last_day=last_day, buckets=buckets)
+    return Stream("visitor_params", _USERS.name, update)
 
 
-def identity_stream(first_day: date, last_day: date = date.max) -> Stream:
-    """The stream for the sightings from ``first_day`` through ``last_day``."""
-    return Stream("visitor_params", _TABLE, partial(update_identity, first_day=first_day, last_day=last_day))
+def _update(warehouse: Warehouse, parameters: DataFrame, first_day: date, last_day: date, buckets: int) -> None:
+    """Add the unseen pairs to ``browser_accounts``, and upsert the batch's browsers into ``browser_users``."""
+    seen = sightings(parameters, first_day, last_day).selectExpr(
+        *PAIR_KEY, "seen_day AS first_seen_day", "seen_day AS last_seen_day"
+    )
+    stored_pairs, stored_users = (table.touch(warehouse, seen, buckets) for table in (_PAIRS, _USERS))
+    span = F.expr("min(first_seen_day) AS first_seen_day"), F.expr("max(last_seen_day) AS last_seen_day")
+    pairs = settle(union_all([stored_pairs.stored(), seen]).groupBy(*PAIR_KEY).agg(*span))
+    with warehouse.change() as change:
+        stored_pairs.replace(change, pairs)
+        stored_users.replace(change, client_identity(pairs).join(pairs.groupBy("client_id").agg(*span), "client_id"))

@@ -1,34 +1,36 @@
 """A stream that watches loader logs and keeps one alert for each run that must be aborted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from touchledger.operators.joins import lookup
 from touchledger.quality.logs import decisive_lines, error_budget
 from touchledger.sources.schemas import FEED_SCHEMAS
+from touchledger.sources.scratch import settle
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
+from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
+
+_LINES = KeyedTable("decisive_log_lines", "log_id", FEED_SCHEMAS["loader_logs"])
+_ALERTS = KeyedTable(
+    "run_alerts", "log_id", "log_id string, run_no bigint, abort_line_no bigint, reason string, line_text string"
+)
+
 
-_LINES = "decisive_log_lines"
-_ALERTS = "run_alerts"
-_ALERT_SCHEMA = "log_id string, run_no bigint, abort_line_no bigint, reason string, line_text string"
+def log_watch(buckets: int = DEFAULT_BUCKETS) -> Stream:
+    """The stream that maintains ``run_alerts``."""
+    return Stream("loader_logs", _ALERTS.name, partial(_update, buckets=buckets))
 
 
-def update_alerts(warehouse: Warehouse, lines: DataFrame) -> None:
+def _update(warehouse: Warehouse, batch: DataFrame, buckets: int) -> None:
     """Store the new markers and errors, and judge their logs afresh.
 
     Counters would not do: a line that arrives out of order can renumber runs or move an abort.
     """
-    stored = warehouse.read(_LINES, FEED_SCHEMAS["loader_logs"])
-    alerts = warehouse.read(_ALERTS, _ALERT_SCHEMA)
+    arrived = decisive_lines(batch)
+    stored_lines, stored_alerts = (table.touch(warehouse, arrived, buckets) for table in (_LINES, _ALERTS))
+    lines = settle(stored_lines.stored().unionByName(arrived).distinct())
+    texts = lines.withColumnRenamed("line_no", "abort_line_no")
     with warehouse.change() as change:
-        change.append(_LINES, decisive_lines(lines).distinct().join(stored, ["log_id", "line_no"], "left_anti"))
-        new = change.written(_LINES)
-        changed_logs = new.select("log_id").distinct()
-        judged = lookup(stored, changed_logs, ["log_id"], how="semi").unionByName(new)
-        texts = judged.withColumnRenamed("line_no", "abort_line_no")
-        aborts = error_budget(judged).join(texts, ["log_id", "abort_line_no"])
-        unchanged = lookup(alerts, changed_logs, ["log_id"], how="anti")
-        change.replace(_ALERTS, unchanged.unionByName(aborts.select(alerts.columns)))
-
-
-LOG_WATCH = Stream("loader_logs", _ALERTS, update_alerts)
+        stored_lines.replace(change, lines)
+        stored_alerts.replace(change, error_budget(lines).join(texts, ["log_id", "abort_line_no"]))

@@ -6,38 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.accounts import flag_payments, flatten_payments
-from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import pick_one, union_all
 from touchledger.settings import Settings
+from touchledger.sources.scratch import settle, stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
+from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
 
-_TABLE = "failed_payments"
-_SCHEMA = "payment_id string, account_id string, status string, amount double, created_local timestamp_ntz"
+_PAYMENT = "payment_id string, account_id string, status string, amount double, created_local timestamp_ntz"
+_STATES = KeyedTable("payment_states", "account_id", f"{_PAYMENT}, dump_day date")
+_FAILURES = KeyedTable("failed_payments", "account_id", _PAYMENT)
 
 
-def update_failures(warehouse: Warehouse, documents: DataFrame, settings: Settings) -> None:
+def failed_payments_stream(settings: Settings, buckets: int = DEFAULT_BUCKETS) -> Stream:
+    """The stream under the clock offset and retry window of ``settings``."""
+    return Stream("payment_docs", _FAILURES.name, partial(_update, settings=settings, buckets=buckets))
+
+
+def _update(warehouse: Warehouse, documents: DataFrame, settings: Settings, buckets: int) -> None:
     """Upsert the documents into ``payment_states``, and judge the accounts that they concern afresh.
 
     A late approval thus withdraws a failure, and an approval that is taken back revives one. A payment
     that moves to another account concerns both accounts.
     """
     arrived = flatten_payments(documents, settings.utc_offset_hours, "dump_day")
-    stored = warehouse.read("payment_states", arrived.schema.toDDL())
-    rivals = union_all([arrived, stored.join(arrived, "payment_id", "left_semi")])
-    winners = pick_one(rivals, ["payment_id"], [F.desc("dump_day")])
-    states = union_all([winners, stored.join(arrived, "payment_id", "left_anti")])
-
-    accounts = rivals.select("account_id").distinct()
-    failures = warehouse.read(_TABLE, _SCHEMA)
+    former = warehouse.read(_STATES.name, _STATES.schema).join(arrived, "payment_id", "left_semi")
+    accounts = stage(union_all([arrived, former]).select("account_id").distinct())
+    stored_states, stored_failures = (table.touch(warehouse, accounts, buckets) for table in (_STATES, _FAILURES))
+    states = settle(pick_one(union_all([stored_states.stored(), arrived]), ["payment_id"], [F.desc("dump_day")]))
     with warehouse.change() as change:
-        change.replace("payment_states", states)
-        concerned = lookup(change.written("payment_states"), accounts, ["account_id"], how="semi")
-        judged = flag_payments(concerned, settings.retry_window).where("outcome = 'failed'")
-        unconcerned = lookup(failures, accounts, ["account_id"], how="anti")
-        change.replace(_TABLE, union_all([unconcerned, judged]).select(failures.columns))
-
-
-def failed_payments_stream(settings: Settings) -> Stream:
-    """The stream under the clock offset and retry window of ``settings``."""
-    return Stream("payment_docs", _TABLE, partial(update_failures, settings=settings))
+        stored_states.replace(change, states)
+        stored_failures.replace(change, flag_payments(states, settings.retry_window).where("outcome = 'failed'"))
