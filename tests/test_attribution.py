@@ -17,7 +17,7 @@ from touchledger.queries.base import RUN, landed
 from touchledger.reports.revenue import attribution_views
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
-from touchledger.sources.scratch import literal_rows, settle_all
+from touchledger.sources.scratch import literal_rows, stage_all
 
 REVENUES = [f"approved_sum_{model}" for model in MODEL_NAMES]
 
@@ -106,7 +106,7 @@ def test_only_an_approval_within_the_following_hour_excuses_an_attempt(spark):
 
 @pytest.fixture(scope="module")
 def inputs(spark, awkward_data):
-    return settle_all(*landed(spark, awkward_data).attribution_inputs("is_significant", "duration"))
+    return stage_all(*landed(spark, awkward_data).attribution_inputs("is_significant", "duration"))
 
 
 def test_every_model_hands_out_the_same_whole_conversions(inputs):

@@ -7,7 +7,7 @@ conversions that it is eligible for, of their worth per unit of weight. A backwa
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.attribution.conversions import CONVERSION_KEY
@@ -15,7 +15,7 @@ from touchledger.attribution.journeys import Journeys
 from touchledger.attribution.models import MEASURES, Model, MultiTouch, SingleTouch, worth
 from touchledger.functions.expressions import as_column, stack
 from touchledger.operators.maintenance import union_all
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import stage
 
 LEDGER_COLUMNS = ("model", *CONVERSION_KEY, "visit_id", "conversion_ts", "visit_ts", "outcome", "amount", "share")
 
@@ -61,10 +61,8 @@ class Attribution:
     def choices(self) -> DataFrame:
         """One row per single-touch ``model`` and credited conversion, with the visit that the model chose."""
         conversion = self._journeys.conversion_columns
-        best = ((F.min if model.least else F.max)(_best(model)).alias(_best(model)) for model in self._single)
-        chosen = self._goals.groupBy(*conversion).agg(*best)
         per_model = stack({model.name: [f"{_best(model)}.visit"] for model in self._single}, "model", "visit")
-        stacked = chosen.select(*conversion, per_model).where("visit IS NOT NULL")
+        stacked = self._goals.where("is_first_copy").select(*conversion, per_model).where("visit IS NOT NULL")
         return stacked.select(*conversion, "model", "visit.*")
 
     def by_visit(self) -> DataFrame:
@@ -91,20 +89,27 @@ class Attribution:
         return union_all(part.select(*LEDGER_COLUMNS) for part in parts)
 
     def _forward_pass(self) -> DataFrame:
-        """Each conversion once per journey, with its best visits there and its total weights overall."""
+        """Each conversion once per journey, with its best visits and its total weights across all of them."""
         maxima = {_best(model): self._rank(model) for model in self._single if not model.least}
         minima = {_best(model): self._rank(model) for model in self._single if model.least}
+        copies = Window.partitionBy(*reversed(CONVERSION_KEY))
+        overall = {
+            "is_first_copy": F.col("journey") == F.min("journey").over(copies),
+            **{name: F.max(name).over(copies) for name in maxima},
+            **{name: F.min(name).over(copies) for name in minima},
+        }
         if not self._multi:
-            return self._journeys.so_far(maxima=maxima, minima=minima)
+            return self._journeys.so_far(maxima=maxima, minima=minima).withColumns(overall)
 
         # Per pool: how many visits are eligible right now, and their weight under each model.
-        sums, totals = {pool: f"IF(pool = '{pool}', sign, 0)" for pool in _POOLS}, []
+        sums = {pool: f"IF(pool = '{pool}', sign, 0)" for pool in _POOLS}
         for name in (model.name for model in self._multi):
             sums |= {f"{pool}_{name}": f"IF(pool = '{pool}', sign * weight_{name}, 0D)" for pool in _POOLS}
             in_journey = " + ".join(f"IF({pool} > 0, {pool}_{name}, 0D)" for pool in _POOLS)
-            totals.append(f"sum({in_journey}) OVER (PARTITION BY {', '.join(CONVERSION_KEY)}) AS total_{name}")
+            overall[f"total_{name}"] = F.sum(F.expr(in_journey)).over(copies)
         reached = self._journeys.so_far(sums, maxima, minima).where("significant + fallback > 0")
-        return settle(reached.selectExpr("*", *totals))
+        kept = ("journey", "at", "turn", *self._journeys.conversion_columns, *_POOLS, *overall)
+        return stage(reached.withColumns(overall).select(*kept))
 
     def _rank(self, model: SingleTouch) -> Column:
         preferences = (as_column(value).alias(f"preference_{place}") for place, value in enumerate(model.prefer))

@@ -16,13 +16,13 @@ from touchledger.functions.expressions import as_column
 from touchledger.operators.joins import lookup, range_join
 from touchledger.operators.maintenance import union_all
 from touchledger.operators.running import Expressions, Timeline
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import stage
 
 MAX_JOURNEYS_PER_CONVERSION = 16
 
 
 class Journeys:
-    """The events of all journeys, settled and ready for running totals.
+    """The events of all journeys, staged and ready for running totals.
 
     Args:
         visits: ``visit_id``, ``visit_ts``, ``user_key`` and whatever the totals will refer to.
@@ -46,7 +46,7 @@ class Journeys:
         touches = _eligibility_events(visits, user_routes) if eligibility else _visit_events(visits, user_routes)
         goals = lookup(conversions, routes.select("account_id", "journey").distinct(), ["account_id"], how="inner")
         # Visits come before conversions of the same instant. Hashing lets a burst at one instant be sliced.
-        self.events = settle(
+        self.events = stage(
             union_all(
                 [
                     touches.selectExpr("* EXCEPT (user_key)", "-1 - pmod(hash(visit_id), 1000000) AS turn"),

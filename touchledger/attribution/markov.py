@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.attribution.conversions import before_day
 from touchledger.operators.joins import lookup
 from touchledger.operators.running import Timeline
-from touchledger.sources.scratch import literal_rows, settle
+from touchledger.sources.scratch import literal_rows, stage
 
 # The step matrix is held in memory and grows with the square of this.
 MAX_CHANNELS = 2_000
@@ -30,7 +30,7 @@ def removal_effects(visits: DataFrame, conversions: DataFrame, members: DataFram
     first_payments = payments.groupBy("account_id").agg(F.expr("min(conversion_ts) AS converted_at"))
     payers = lookup(members, first_payments, ["account_id"], how="inner")
     converters = payers.groupBy("user_key").agg(F.expr("min(converted_at) AS converted_at"))
-    touches = settle(
+    touches = stage(
         lookup(visits.where("is_significant AND user_key IS NOT NULL"), converters, ["user_key"])
         .where("converted_at IS NULL OR visit_ts <= converted_at")
         .selectExpr("user_key", "visit_ts", "visit_id", "last_source AS source", "converted_at IS NOT NULL AS converts")

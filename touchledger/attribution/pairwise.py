@@ -15,7 +15,7 @@ from touchledger.attribution.journeys import Journeys
 from touchledger.attribution.models import credited_totals
 from touchledger.functions.expressions import as_column
 from touchledger.operators.maintenance import pick_one
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import stage
 
 
 def credit_by_weight(visits: DataFrame, conversions: DataFrame, members: DataFrame, weight: Column | str) -> DataFrame:
@@ -27,7 +27,7 @@ def credit_by_weight(visits: DataFrame, conversions: DataFrame, members: DataFra
     journeys = Journeys(visits, conversions, members, eligibility=True)
     weight = as_column(weight).cast("double")
     totals = journeys.eligible_pairs(journeys.goals()).groupBy(*CONVERSION_KEY).agg(F.sum(weight).alias("_total"))
-    goals = settle(journeys.goals().join(totals.where("_total != 0"), list(CONVERSION_KEY)))
+    goals = stage(journeys.goals().join(totals.where("_total != 0"), list(CONVERSION_KEY)))
     shares = journeys.eligible_pairs(goals).withColumn("share", weight / F.col("_total"))
     return shares.groupBy("visit_id").agg(*credited_totals())
 

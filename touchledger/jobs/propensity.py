@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from touchledger.attribution import propensity
 from touchledger.attribution.conversions import before_day
 from touchledger.plans.tables import Tables
-from touchledger.sources.scratch import literal_rows, settle
+from touchledger.sources.scratch import literal_rows, stage
 from touchledger.sources.warehouse import Warehouse
 
 _MODEL = "propensity_model"
@@ -20,7 +20,7 @@ def train(warehouse: Warehouse, tables: Tables, test_from: date, horizon: timede
     """
     features = _features(tables).where(before_day("conversion_ts", tables.settings.run_day - horizon))
     split = f"IF({before_day('conversion_ts', test_from)}, 'train', 'test') AS data_split"
-    examples = settle(propensity.with_labels(features, tables.conversions, horizon).selectExpr("*", split))
+    examples = stage(propensity.with_labels(features, tables.conversions, horizon).selectExpr("*", split))
 
     weights = propensity.fit(examples.where("data_split = 'train'"))
     rows = [{"term": term, "weight": weight} for term, weight in weights.items()]

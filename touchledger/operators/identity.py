@@ -16,6 +16,8 @@ from touchledger.sources.scratch import stage
 
 # The visitor parameter in which the site reports the signed-in account.
 ACCOUNT_PARAMETER = "UserID"
+# A browser with more accounts than this is treated as a public terminal, which affects the plan but not the results.
+MAX_HOUSEHOLD_SIZE = 10_000
 
 
 def sightings(parameters: DataFrame, first_day: date, run_day: date) -> DataFrame:
@@ -34,31 +36,52 @@ def user_key(uid: str) -> Column:
 
 
 def client_identity(pairs: DataFrame) -> DataFrame:
-    """One row per signed-in browser, with its ``uid``, ``account_count`` and ``user_key``.
+    """One row per signed-in browser, with its ``uid``, ``account_count`` and ``user_key``, from distinct pairs.
 
     Linking goes one hop only. Following shared browsers any further would let one public terminal
     merge all its visitors into a single user.
     """
-    return _clients(pairs).drop("accounts")
+    return _households(pairs).drop("accounts").unionByName(_terminals(pairs))
 
 
 def identity_members(pairs: DataFrame) -> DataFrame:
     """Each (``uid``, ``account_id``) once, so that several devices never multiply a payment."""
-    households = _clients(pairs).groupBy("accounts").agg(F.expr("count(*) AS client_count"))
-    return households.selectExpr("array_join(accounts, '|') AS uid", "explode(accounts) AS account_id", "client_count")
+    users = client_identity(pairs).select("user_key", "uid").distinct()
+    links = _seats(pairs).groupBy("user_key", "account_id").agg(F.expr("count(*) AS client_count"))
+    return lookup(links, users, ["user_key"]).select("uid", "account_id", "client_count")
 
 
 def member_keys(pairs: DataFrame) -> DataFrame:
     """The same bridge as ``identity_members`` in its compact form, (``user_key``, ``account_id``)."""
-    return _clients(pairs).selectExpr("user_key", "explode(accounts) AS account_id").distinct()
+    return _seats(pairs).distinct()
 
 
-def _clients(pairs: DataFrame) -> DataFrame:
-    clients = pairs.groupBy("client_id").agg(F.expr("sort_array(collect_set(account_id)) AS accounts"))
-    named = clients.selectExpr("*", "array_join(accounts, '|') AS uid", "bigint(size(accounts)) AS account_count")
+def _seats(pairs: DataFrame) -> DataFrame:
+    """Each pair with the ``user_key`` in place of its browser."""
+    at_home = _households(pairs).selectExpr("user_key", "explode(accounts) AS account_id")
+    in_public = lookup(pairs, _terminals(pairs).select("client_id", "user_key"), ["client_id"], how="inner")
+    return at_home.unionByName(in_public.select(at_home.columns))
+
+
+def _households(pairs: DataFrame) -> DataFrame:
+    """The browsers whose ``accounts`` are few enough to be gathered."""
+    private = lookup(pairs, _terminals(pairs).select("client_id"), ["client_id"], how="anti")
+    gathered = private.groupBy("client_id").agg(F.expr("sort_array(collect_set(account_id)) AS accounts"))
+    named = gathered.selectExpr("*", "array_join(accounts, '|') AS uid", "bigint(size(accounts)) AS account_count")
     return named.withColumn("user_key", user_key("uid"))
 
 
+def _terminals(pairs: DataFrame) -> DataFrame:
+    """The other browsers. Their key is a checksum that needs no order, and the uid is made only if it is selected."""
+    checksums = (f"hex(bit_xor(xxhash64({seed}, account_id)))" for seed in (1, 2))
+    browsers = pairs.groupBy("client_id").agg(
+        F.expr("array_join(sort_array(collect_set(account_id)), '|') AS uid"),
+        F.expr("count(*) AS account_count"),
+        F.expr(f"concat('*', sha2(concat_ws(' ', {', '.join(checksums)}), 256)) AS user_key"),
+    )
+    return browsers.where(f"account_count > {MAX_HOUSEHOLD_SIZE}")
+
+
 def identify_visits(visits: DataFrame, clients: DataFrame) -> DataFrame:
     """Add ``uid``, ``user_key`` and ``uid_source``: by sign-in, else the tracker's guess, else the browser."""
     joined = lookup(visits, clients, ["client_id"], spread_by="visit_id")
@@ -83,8 +106,10 @@ def identity_components(pairs: DataFrame) -> DataFrame:
     A group with several uids is one that one-hop identity splits. Each browser is represented by its
     least account, so a browser with n accounts yields n - 1 links instead of all their pairs.
     """
-    clients = stage(_clients(pairs).selectExpr("user_key", "accounts", "accounts[0] AS low"))
-    seats = clients.selectExpr("user_key", "low", "explode(accounts) AS account_id")
+    pairs = stage(pairs.select("client_id", "account_id"))
+    least = pairs.groupBy("client_id").agg(F.expr("min(account_id) AS low"))
+    browsers = least.join(client_identity(pairs).select("client_id", "user_key"), "client_id")
+    seats = stage(lookup(pairs, browsers, ["client_id"]).drop("client_id"))
     roots = connected_components(seats.where("account_id != low").selectExpr("account_id AS high", "low").distinct())
     placed = lookup(seats, roots, {"node": "account_id"}).selectExpr(
         "account_id",

@@ -44,8 +44,13 @@ def lookup(
     conditions = [f"({route}) = xxhash64({seed}, {', '.join(renamed.values())})"]
     conditions += [f"{value} = {renamed[name]}" for name, value in keys.items()]
     conditions += [f"({where})"] if where else []
-    joined = facts.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*renamed.values())
+    keyed, matches = dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions))
+    if how != "inner":
+        return facts.join(keyed, matches, how).drop(*renamed.values())
+    # An inner join may broadcast the facts, and one task would then emit all rows of a hot key. A left join cannot.
+    name, value = next(iter(keys.items()))
+    joined = facts.where(f"{value} IS NOT NULL").join(keyed, matches, "left")
+    return joined.where(f"{value} <=> {renamed[name]}").drop(*renamed.values())
 
 
 def range_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:

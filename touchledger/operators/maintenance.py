@@ -28,15 +28,20 @@ def pick_one(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Colu
 def keep_first(lines: DataFrame, keys: Sequence[str], sequence: str = "load_seq") -> DataFrame:
     """One line per key, the one loaded first. Lines with a null in the key repeat nothing and all stay."""
     incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
-    return pick_one(lines, [*keys, F.expr(f"IF({incomplete}, {sequence}, NULL)")], [sequence])
+    # With a number in front, the sort seldom has to compare the keys themselves.
+    group = F.expr(f"IF({incomplete}, {sequence}, xxhash64({', '.join(keys)}))")
+    return pick_one(lines, [group, *keys], [sequence])
 
 
-def latest_exports(lines: DataFrame, day: str) -> DataFrame:
-    """For each day, the lines of the latest export that holds it. Lines without a day all stay."""
-    latest = lines.groupBy(F.col(day).alias("_day")).agg(F.expr("max(export_day) AS _latest"))
+def latest_exports(lines: DataFrame, day: str, among: DataFrame | None = None) -> DataFrame:
+    """For each day, the lines of the latest export that holds it. Lines without a day all stay.
+
+    If ``lines`` are only some of the delivered ones, ``among`` must give them all.
+    """
+    delivered = lines if among is None else among
+    latest = delivered.groupBy(F.col(day).alias("_day")).agg(F.expr("max(export_day) AS _latest"))
     # One row per calendar day, however many lines there are.
-    joined = lines.join(F.broadcast(latest), F.expr(f"{day} = _day"), "left")
-    return joined.where("_latest IS NULL OR export_day = _latest").drop("_day", "_latest")
+    return lines.join(F.broadcast(latest), F.expr(f"{day} = _day AND export_day < _latest"), "left_anti")
 
 
 def upsert(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ class Timeline:
     """The order of rows within a key, and the places at which hot keys are cut.
 
     Creating one scans ``rows`` to choose the cuts, and ``running`` scans its input twice if there are
-    any, so both should be given stored or settled tables. The cuts affect speed only, never results.
+    any, so both should be given stored or staged tables. The cuts affect speed only, never results.
 
     Args:
         key: A string column that is never null.
@@ -63,21 +63,24 @@ class Timeline:
             include_own: Whether a row counts towards its own totals.
         """
         kinds = ((F.sum, sums or {}), (F.max, maxima or {}), (F.min, minima or {}))
+        values = {name: as_column(value) for _, named in kinds for name, value in named.items()}
         totals = {name: aggregate(name) for aggregate, named in kinds for name in named}
-        rows = rows.withColumns({name: as_column(value) for _, named in kinds for name, value in named.items()})
         direction = F.desc if backwards else F.asc
         group, order = [self._key, *apart_by], [direction(name) for name in self._order]
         if not self.hot_keys:
-            return _accumulate(rows, totals, group, order, include_own)
+            return _accumulate(rows, values, totals, group, order, include_own)
 
         is_hot = F.col(self._key).isin(self.hot_keys)
-        rows = rows.withColumn("_slice", F.when(is_hot, self._slice_number()).otherwise(0))
+        sliced = rows.withColumn("_slice", F.when(is_hot, self._slice_number()).otherwise(0))
         subtotals = (total.alias(name) for name, total in totals.items())
-        slices = rows.where(is_hot).groupBy(*group, "_slice").agg(*subtotals)
-        carried = _accumulate(slices, totals, group, [direction("_slice")], include_own=False)
-        rows = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
-        rows = _accumulate(rows, totals, [*group, "_slice"], [F.desc_nulls_last("_carried"), *order], include_own)
-        return rows.where("_carried IS NULL").drop("_slice", "_carried")
+        slices = sliced.where(is_hot).withColumns(values).groupBy(*group, "_slice").agg(*subtotals)
+        earlier = _accumulate(slices, {}, totals, group, [direction("_slice")], include_own=False)
+        openings = earlier.select(*group, "_slice", F.struct(*totals).alias("_earlier"), F.lit(False).alias("_is_own"))
+
+        opened = sliced.withColumn("_is_own", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+        values = {name: F.when(F.col("_is_own"), own).otherwise(F.col("_earlier")[name]) for name, own in values.items()}
+        totalled = _accumulate(opened, values, totals, [*group, "_slice"], [F.asc("_is_own"), *order], include_own)
+        return totalled.where("_is_own").drop("_slice", "_earlier", "_is_own")
 
     def _choose_cuts(self, rows: DataFrame) -> dict[str, list[str]]:
         """The cuts of each hot key, as JSON. They are drawn by hash, so a key gets them in proportion to its rows."""
@@ -103,7 +106,14 @@ class Timeline:
 
 
 def _accumulate(
-    rows: DataFrame, totals: Mapping[str, Column], group: Sequence[str], order: Sequence[Column], include_own: bool
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    group: Sequence[str],
+    order: Sequence[Column],
+    include_own: bool,
 ) -> DataFrame:
+    """Add the running ``totals`` of ``values``. Those mostly repeat other columns, so they are made after the sort."""
+    ordered = rows.repartition(*group).sortWithinPartitions(*group, *order)
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    return rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    return ordered.withColumns(dict(values)).withColumns({name: total.over(so_far) for name, total in totals.items()})

@@ -23,7 +23,7 @@ HISTORY_INPUTS = {
 
 
 def with_history(visits: DataFrame, columns: Collection[str], report_start: date) -> DataFrame:
-    """Add the requested ``columns`` to stored or settled visits.
+    """Add the requested ``columns`` to stored or staged visits.
 
     * ``visit_no`` numbers the user's visits by time, then by id.
     * ``is_new_user`` marks the user's first visit on or after ``report_start``.

@@ -1,6 +1,6 @@
 """The visit mart: one row per visit in the reporting window, with its user, channel, cost and credit.
 
-Each visit is first described from its own fields. That narrow table is settled, and then feeds two
+Each visit is first described from its own fields. That narrow table is staged, and then feeds two
 passes: one over each user's history, and attribution.
 """
 
@@ -18,7 +18,7 @@ from touchledger.operators.visit_history import HISTORY_INPUTS, with_history
 from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY
 from touchledger.session import concurrently
 from touchledger.settings import Settings
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import stage
 
 if TYPE_CHECKING:
     from touchledger.plans.tables import Tables
@@ -58,17 +58,16 @@ def derive(tables: "Tables", columns: Sequence[str], *, whole_history: bool = Fa
     relevant = F.isnotnull("visit_day") if whole_history else _bears_on_window(settings, history)
 
     def described_by_own_fields() -> DataFrame:
-        described = early_steps.apply(tables.visits.where(relevant), tables)
-        narrowed = described.select([name for name in described.columns if name in needed])
-        return settle(narrowed) if history or models else narrowed
+        described = early_steps.apply(tables.visits.where(relevant), tables, keep=needed)
+        return stage(described) if history or models else described
 
     groundwork = [described_by_own_fields, partial(tables.prepare, *(late_steps.dimensions - early_steps.dimensions))]
     if models:
-        groundwork += [lambda: settle(tables.conversions), lambda: settle(tables.members)]
+        groundwork += [lambda: stage(tables.conversions), lambda: stage(tables.members)]
     visits, _, *conversions_and_members = concurrently(tables.spark, groundwork)
 
     mart = with_history(visits, history, settings.report_start) if history else visits
-    mart = late_steps.apply(mart if whole_history else mart.where(_in_window(settings)), tables)
+    mart = late_steps.apply(mart if whole_history else mart.where(_in_window(settings)), tables, {'visit_id', *columns})
     if models:
         touches = visits.where(_in_window(settings)).select(*_credit_inputs(models))
         credits = Attribution(touches, *conversions_and_members, models).by_visit()

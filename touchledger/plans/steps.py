@@ -10,6 +10,7 @@ from functools import partial
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchledger.operators import campaigns, channels, costs, creatives, identity
 
@@ -51,12 +52,15 @@ class Steps:
                 needed.update(step.reads)
         return Steps(chosen)
 
-    def apply(self, visits: DataFrame, tables: "Tables") -> DataFrame:
-        """The visits with the columns of all steps added."""
+    def apply(self, visits: DataFrame, tables: "Tables", keep: Collection[str]) -> DataFrame:
+        """Take the visits through all steps, and return those of their columns that are in ``keep``."""
         tables.prepare(*self.dimensions)
+        in_use = [name for name in visits.columns if name in {"visit_id", "visit_day", *self.reads}]
+        idle = [name for name in visits.columns if name in keep and name not in in_use]
+        visits = visits.select(*in_use, F.struct(*idle).alias("_idle"))
         for step in self.steps:
             visits = step.operator(visits, *(getattr(tables, name) for name in step.dimensions))
-        return visits
+        return visits.select(*(name for name in visits.columns if name in keep), "_idle.*")
 
 
 def _arrival_steps(side: str, link: str) -> list[Step]:

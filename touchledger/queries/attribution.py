@@ -11,7 +11,7 @@ from touchledger.attribution.journeys import Journeys
 from touchledger.jobs import marts, propensity
 from touchledger.operators import accounts
 from touchledger.queries.base import RUN, landed
-from touchledger.sources.scratch import settle_all
+from touchledger.sources.scratch import stage_all
 from touchledger.sources.warehouse import Warehouse
 
 _CHOICE = (*CONVERSION_KEY, "conversion_ts", "outcome", "amount", "visit_id", "visit_ts", "last_source AS source")
@@ -74,7 +74,7 @@ def attribute_time_decay(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_custom_weight(spark: SparkSession, folder: str) -> DataFrame:
     """A multi-touch model of one's own: credit per visit by page depth, discounted by age."""
-    inputs = settle_all(*landed(spark, folder).attribution_inputs("is_significant", "page_views"))
+    inputs = stage_all(*landed(spark, folder).attribution_inputs("is_significant", "page_views"))
     return pairwise.credit_by_weight(*inputs, weight="greatest(page_views, 1) / (1 + age_days)")
 
 
@@ -110,5 +110,5 @@ def _choices(spark: SparkSession, folder: str, model: models.SingleTouch, *colum
 
 
 def _credits(spark: SparkSession, folder: str, *chosen: models.Model) -> DataFrame:
-    inputs = settle_all(*landed(spark, folder).attribution_inputs("is_significant"))
+    inputs = stage_all(*landed(spark, folder).attribution_inputs("is_significant"))
     return Attribution(*inputs, chosen).by_model_and_visit()

@@ -13,7 +13,7 @@ from touchledger.functions.dates import period_start, sql_literal, within
 from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import Tables
 from touchledger.reports.metrics import COST_METRICS, Filters, aggregates, dimension_column, facts, filtered
-from touchledger.sources.scratch import settle, settle_all
+from touchledger.sources.scratch import stage, stage_all
 
 # Credit is dated by the credited visit ('touch') or by the conversion ('event'). A share of a conversion
 # only makes sense on its visit's day, so multi-touch models have no view by event.
@@ -62,7 +62,7 @@ def attribution_views(tables: Tables, views: Sequence[tuple[str, str]] = VIEWS)
     for view in views:
         require_view(*view)
     models = [standard_model(name, tables.settings) for name in dict.fromkeys(model for _, model in views)]
-    visits, conversions, members = settle_all(*tables.attribution_inputs("is_significant", "last_source"))
+    visits, conversions, members = stage_all(*tables.attribution_inputs("is_significant", "last_source"))
     visits = visits.withColumnRenamed("last_source", "source")
     attribution = Attribution(visits, conversions, members, models, carry=["source"])
 
@@ -159,7 +159,7 @@ def referral_partners(tables: Tables, model: str = "first_touch") -> DataFrame:
 def cohort_payback(tables: Tables) -> DataFrame:
     """How revenue builds up in the weeks after first touch, against that week's ad cost, per channel."""
     visits, conversions, members = tables.attribution_inputs("visit_day", "last_source", "ad_cost")
-    visits = settle(visits.withColumn("cohort_week", period_start("visit_day", "week")))
+    visits = stage(visits.withColumn("cohort_week", period_start("visit_day", "week")))
     payments = with_first_touch(conversions.where("outcome = 'approved'"), visits, members).where("touch IS NOT NULL")
     earnings = payments.selectExpr(
         "touch.last_source AS source",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,16 +13,21 @@ Result = TypeVar("Result")
 # Results never depend on the settings here; they only save time and space.
 _START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _PREFERRED_SETTINGS = {
     # Wide visit rows give generated methods so long that the JVM compiles them late or never.
-    "spark.sql.codegen.hugeMethodLimit": "3000",
-    # Split a hot key's join partition even where that costs the next step a shuffle.
+    "spark.sql.codegen.hugeMethodLimit": "1500",
+    # Split a hot key's join partition early, and even where that costs the next step a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the facts a sort when every partition of the dimension is measured to fit into a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# A measured size can be trusted further than an estimated one, whose limit is 10 MB.
+_MEASURED_BROADCAST_LIMIT = "64m"
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,7 +38,10 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a session the preferred settings, except those that its owner has set."""
-    for key, value in _PREFERRED_SETTINGS.items():
+    preferred = dict(_PREFERRED_SETTINGS)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        preferred["spark.sql.adaptive.autoBroadcastJoinThreshold"] = _MEASURED_BROADCAST_LIMIT
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -44,5 +53,5 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     Every step runs to its end. The results come back in order, or the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -32,6 +32,10 @@ class Files:
         finally:
             stream.close()
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder with all that it holds. This is only for folders that the current run made itself."""
+        self._system.delete(self._path(path), True)
+
     def create_text(self, path: str, content: str, draft: str) -> None:
         """Make a new file appear whole, by writing it as ``draft`` first. Fails if ``path`` is taken."""
         stream = self._system.create(self._path(draft), False)

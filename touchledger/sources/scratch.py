@@ -3,7 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from touchledger.session import concurrently
+from touchledger.sources.files import Files
+
+# The folders that ``stage`` has made inside the innermost ``temporary_stages`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -18,28 +24,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage, for a result that is about to be scanned several times."""
-    _checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def settle_all(*frames: DataFrame) -> list[DataFrame]:
-    """Settle independent frames at the same time."""
-    return concurrently(frames[0].sparkSession, [partial(settle, frame) for frame in frames])
-
-
 def stage(frame: DataFrame) -> DataFrame:
-    """Like ``settle``, but as a Parquet table, whose real size Spark knows and whose columns it can prune.
+    """Compute ``frame`` once and cut its lineage, for a result that is about to be scanned several times.
 
-    A checkpoint inherits the size estimate of the plan behind it, which after a few joins is far too
-    high. Dimensions that deserve a broadcast, and results that feed a loop, are staged instead.
+    It is written as Parquet rather than checkpointed, so that Spark can prune its columns, and knows its
+    real size when it decides on a broadcast.
     """
     path = scratch_path(frame.sparkSession, "stage")
     frame.write.parquet(path)
+    _made_in_block.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, [partial(stage, frame) for frame in frames])
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends. Frames that rest on it cannot be read afterwards."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            Files(spark, path).remove_folder(path)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A handful of rows as a constant of the query plan, so reading them needs no Python worker."""
     as_json = F.lit(json.dumps(rows, default=str))
@@ -51,9 +65,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], sche
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back on a temporary one."""
-    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchledger-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchledger-"))
+    return context.getCheckpointDir()

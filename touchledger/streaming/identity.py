@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchledger.jobs.identity import PAIR_KEY
 from touchledger.operators.identity import client_identity, sightings
 from touchledger.operators.maintenance import union_all
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
 from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
@@ -32,7 +32,7 @@ def _update(warehouse: Warehouse, parameters: DataFrame, first_day: date, last_d
     )
     stored_pairs, stored_users = (table.touch(warehouse, seen, buckets) for table in (_PAIRS, _USERS))
     span = F.expr("min(first_seen_day) AS first_seen_day"), F.expr("max(last_seen_day) AS last_seen_day")
-    pairs = settle(union_all([stored_pairs.stored(), seen]).groupBy(*PAIR_KEY).agg(*span))
+    pairs = stage(union_all([stored_pairs.stored(), seen]).groupBy(*PAIR_KEY).agg(*span))
     with warehouse.change() as change:
         stored_pairs.replace(change, pairs)
         stored_users.replace(change, client_identity(pairs).join(pairs.groupBy("client_id").agg(*span), "client_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchledger.quality.logs import decisive_lines, error_budget
 from touchledger.sources.schemas import FEED_SCHEMAS
-from touchledger.sources.scratch import settle
+from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
 from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
@@ -29,7 +29,7 @@ def _update(warehouse: Warehouse, batch: DataFrame, buckets: int) -> None:
     """
     arrived = decisive_lines(batch)
     stored_lines, stored_alerts = (table.touch(warehouse, arrived, buckets) for table in (_LINES, _ALERTS))
-    lines = settle(stored_lines.stored().unionByName(arrived).distinct())
+    lines = stage(stored_lines.stored().unionByName(arrived).distinct())
     texts = lines.withColumnRenamed("line_no", "abort_line_no")
     with warehouse.change() as change:
         stored_lines.replace(change, lines)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.accounts import flag_payments, flatten_payments
 from touchledger.operators.maintenance import pick_one, union_all
 from touchledger.settings import Settings
-from touchledger.sources.scratch import settle, stage
+from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
 from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
@@ -33,7 +33,7 @@ def _update(warehouse: Warehouse, documents: DataFrame, settings: Settings, buck
     former = warehouse.read(_STATES.name, _STATES.schema).join(arrived, "payment_id", "left_semi")
     accounts = stage(union_all([arrived, former]).select("account_id").distinct())
     stored_states, stored_failures = (table.touch(warehouse, accounts, buckets) for table in (_STATES, _FAILURES))
-    states = settle(pick_one(union_all([stored_states.stored(), arrived]), ["payment_id"], [F.desc("dump_day")]))
+    states = stage(pick_one(union_all([stored_states.stored(), arrived]), ["payment_id"], [F.desc("dump_day")]))
     with warehouse.change() as change:
         stored_states.replace(change, states)
         stored_failures.replace(change, flag_payments(states, settings.retry_window).where("outcome = 'failed'"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchledger.sources.landing import Landing
-from touchledger.sources.scratch import stage
+from touchledger.sources.scratch import stage, temporary_stages
 from touchledger.sources.warehouse import Warehouse
 
 
@@ -31,8 +31,9 @@ class Stream:
         files, finish = landing.stream(self.feed, files_per_batch)
 
         def apply(batch: DataFrame, _batch_id: int) -> None:
-            # Updates scan the batch several times, and Spark cannot prune the columns of a micro-batch.
-            self.update(warehouse, stage(finish(batch)))
+            with temporary_stages(warehouse.spark):
+                # Updates scan the batch several times, and Spark cannot prune the columns of a micro-batch.
+                self.update(warehouse, stage(finish(batch)))
 
         progress = f"{warehouse.root}/_streams/{self.table}"
         writer = files.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
