@@ -37,7 +37,7 @@ def conversions(flagged_payments: DataFrame, registrations: DataFrame, run_day:
     return paid.unionByName(registered).where(before_day("conversion_ts", run_day))
 
 
-def with_first_touch(converted: DataFrame, visits: DataFrame, members: DataFrame) -> DataFrame:
+def with_first_touch(visits: DataFrame, converted: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``touch``, a struct of the conversion's earliest candidate, or null if it has no candidate.
 
     An account has one earliest visit for all its conversions, so two aggregations find it.
@@ -55,12 +55,12 @@ def with_uid_count(converted: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(converted, counts, ["account_id"]).fillna(0, ["uid_count"])
 
 
-def unattributed(converted: DataFrame, visits: DataFrame, members: DataFrame, report_start: date) -> DataFrame:
+def unattributed(visits: DataFrame, converted: DataFrame, members: DataFrame, report_start: date) -> DataFrame:
     """The conversions that no model can credit, each with the ``reason``."""
     reason = f"""CASE
         WHEN {before_day("conversion_ts", report_start)} THEN 'before_window'
         WHEN uid_count = 0 THEN 'no_identity'
         ELSE 'no_earlier_visit'
     END AS reason"""
-    left_over = with_first_touch(converted, visits, members).where("touch IS NULL")
+    left_over = with_first_touch(visits, converted, members).where("touch IS NULL")
     return with_uid_count(left_over, members).selectExpr(*converted.columns, reason)

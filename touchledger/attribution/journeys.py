@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.attribution.conversions import CONVERSION_KEY, with_uid_count
 from touchledger.functions.dates import sql_literal
 from touchledger.functions.expressions import as_column
 from touchledger.operators.joins import lookup, range_join
 from touchledger.operators.maintenance import union_all
 from touchledger.operators.running import Expressions, Timeline
-from touchledger.sources.scratch import stage
+from touchledger.sources.scratch import stage, stage_all
 
 MAX_JOURNEYS_PER_CONVERSION = 16
 
@@ -89,6 +90,14 @@ class Journeys:
         return self.events.where("sign IS NULL").select("journey", *self.conversion_columns)
 
 
+def count_candidates(visits: DataFrame, conversions: DataFrame, members: DataFrame) -> DataFrame:
+    """Every conversion with its ``uid_count``, its ``candidate_count`` and the ``significant_count`` among those."""
+    conversions, members = stage_all(conversions, members)
+    reached = Journeys(visits, conversions, members).candidate_sums(significant_count="int(is_significant)")
+    key, counts = list(CONVERSION_KEY), ["candidate_count", "significant_count"]
+    return with_uid_count(conversions, members).join(reached.select(*key, *counts), key, "left").fillna(0, counts)
+
+
 def _routes(members: DataFrame) -> DataFrame:
     """For each membership, the journey on which the user's visits meet the account's conversions."""
     shared = members.groupBy("account_id").count().where(f"count > {MAX_JOURNEYS_PER_CONVERSION}")

@@ -1,18 +1,25 @@
 """The command line: the daily run, derived tables, reports and streams over one warehouse."""
 
-import argparse
 import logging
-from collections.abc import Sequence
-from datetime import date
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from touchledger.jobs import daily, exports, marts
+from touchledger.attribution.models import MODEL_NAMES
+from touchledger.functions.dates import GRAINS
+from touchledger.jobs import daily, exports, marts, propensity
+from touchledger.operators.exports import DAILY_FEEDS, HITS
 from touchledger.plans.tables import StoredTables
-from touchledger.reports import advertising, dashboard, revenue, traffic
+from touchledger.reports import dashboard, traffic
+from touchledger.reports.catalog import REPORTS
+from touchledger.reports.metrics import DIMENSIONS, METRICS
+from touchledger.reports.revenue import MODELS_BY_TIME_MODE
 from touchledger.session import build_session
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
+from touchledger.sources.scratch import temporary_stages
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.exports import spend_stream, visits_stream
 from touchledger.streaming.identity import identity_stream
@@ -22,29 +29,12 @@ from touchledger.streaming.state import DEFAULT_BUCKETS
 
 log = logging.getLogger(__name__)
 
+FEEDS = {feed.table: feed for feed in (*DAILY_FEEDS, HITS)}
 DERIVED_TABLES = {
     "credit_ledger": marts.publish_ledger,
     "dashboard_aggregates": marts.publish_aggregates,
     "user_sketches": marts.publish_user_sketches,
-}
-REPORTS = {
-    report.__name__: report
-    for report in (
-        revenue.compare_models,
-        revenue.attribution_views,
-        revenue.revenue_metrics,
-        revenue.utm_drilldown,
-        revenue.conversion_funnel,
-        revenue.referral_partners,
-        revenue.cohort_payback,
-        revenue.conversion_lag,
-        traffic.traffic_metrics,
-        traffic.kpi_sparklines,
-        traffic.rolling_users,
-        traffic.traffic_anomalies,
-        advertising.ad_economics,
-        advertising.masked_cost_metrics,
-    )
+    "propensity_model": propensity.train,
 }
 STREAMS = {
     "visits": lambda settings, buckets: visits_stream(),
@@ -60,55 +50,68 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(message)s")
     logging.getLogger("touchledger").setLevel(logging.INFO)
-    settings = Settings(options.run_day, options.report_start, previous_run_day=options.previous_run_day)
     try:
-        options.command(options, Warehouse(build_session(options.master), options.warehouse), settings)
+        spark = build_session(options.master)
+        with temporary_stages(spark):
+            options.command(options, StoredTables(Warehouse(spark, options.warehouse), _settings(options)))
     except Exception:
         log.exception("The command failed")
         return 1
     return 0
 
 
-def _pending(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+def _pending(options: Namespace, tables: StoredTables) -> None:
     """Show which days of each daily feed still have to be fetched."""
-    _deliver(exports.pending_requests(warehouse, settings), options.output)
+    _deliver(exports.pending_requests(tables.warehouse, tables.settings), options.output)
 
 
-def _daily(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+def _daily(options: Namespace, tables: StoredTables) -> None:
     """Load every feed, rebuild the mart and check quality."""
-    daily.run_daily(Landing(warehouse.spark, options.landing), warehouse, settings)
+    daily.run_daily(Landing(tables.spark, options.landing), tables.warehouse, tables.settings)
+
 
+def _load(options: Namespace, tables: StoredTables) -> None:
+    """Load the new exports of one feed, such as the hits, which the daily run leaves out."""
+    exports.load_landed(tables.warehouse, Landing(tables.spark, options.landing), FEEDS[options.name])
 
-def _publish(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+
+def _publish(options: Namespace, tables: StoredTables) -> None:
     """Rebuild a table that is derived from the mart."""
-    DERIVED_TABLES[options.name](warehouse, StoredTables(warehouse, settings))
+    DERIVED_TABLES[options.name](tables.warehouse, tables)
 
 
-def _report(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+def _report(options: Namespace, tables: StoredTables) -> None:
     """Compute a report from the stored tables."""
-    _deliver(REPORTS[options.name](StoredTables(warehouse, settings)), options.output)
-
-
-def _dashboard(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Compute the dashboard's datasets from the stored tables."""
-    view = dashboard.View(
-        options.first_day or settings.report_start,
-        options.last_day or settings.report_end,
-        options.model,
-        options.time_mode,
-        options.grain,
-        options.metric,
-        options.dimension,
-        {dimension: values for dimension, *values in options.filter},
-    )
-    for name, dataset in dashboard.datasets(StoredTables(warehouse, settings), view).items():
+    _deliver(REPORTS[options.name](tables), options.output)
+
+
+def _dashboard(options: Namespace, tables: StoredTables) -> None:
+    """Compute all the dashboard's datasets from the stored tables."""
+    for name, dataset in dashboard.datasets(tables, _view(options, tables.settings)).items():
         _deliver(dataset.rows, f"{options.output}/{name}")
 
 
-def _stream(options: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+def _chart(options: Namespace, tables: StoredTables) -> None:
+    """Answer one chart from the published dashboard_aggregates."""
+    totals = tables.warehouse.read("dashboard_aggregates")
+    _deliver(dashboard.chart_from_aggregates(totals, _view(options, tables.settings)), options.output)
+
+
+def _users(options: Namespace, tables: StoredTables) -> None:
+    """Estimate unique users per period and channel from the published user_sketches."""
+    sketches = tables.warehouse.read("user_sketches")
+    _deliver(traffic.estimate_users(sketches, tables.settings.report_start), options.output)
+
+
+def _score(options: Namespace, tables: StoredTables) -> None:
+    """Give each registration its chance of paying under the published propensity_model."""
+    _deliver(propensity.score_registrations(tables.warehouse, tables), options.output)
+
+
+def _stream(options: Namespace, tables: StoredTables) -> None:
     """Keep a table current from newly landed files."""
-    stream = STREAMS[options.name](settings, options.buckets)
-    stream.start(Landing(warehouse.spark, options.landing), warehouse, every=options.every).awaitTermination()
+    stream = STREAMS[options.name](tables.settings, options.buckets)
+    stream.start(Landing(tables.spark, options.landing), tables.warehouse, every=options.every).awaitTermination()
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -118,35 +121,84 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    day = date.fromisoformat
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    common.add_argument("--run-day", required=True, type=day, help="reports end with the day before")
-    common.add_argument("--report-start", type=day, default=Settings.report_start)
-    common.add_argument("--previous-run-day", type=day, help="an earlier run to reconstruct if nothing is stored yet")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-
-    parser = argparse.ArgumentParser(prog="touchledger", description=__doc__)
-    subparsers = parser.add_subparsers(required=True)
-    commands = {}
-    for run in (_pending, _daily, _publish, _report, _dashboard, _stream):
-        commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), parents=[common], help=run.__doc__)
-        commands[run].set_defaults(command=run)
-    for run, choices in ((_publish, DERIVED_TABLES), (_report, REPORTS), (_stream, STREAMS)):
-        commands[run].add_argument("name", choices=choices)
-    for run in (_daily, _stream):
-        commands[run].add_argument("--landing", required=True, help="the folder in which the feeds land")
-    commands[_stream].add_argument("--every", help="keep running and look for files at this interval, e.g. '5 minutes'")
-    commands[_stream].add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of a new keyed table")
-    for run in (_pending, _report):
-        commands[run].add_argument("--output", help="a new folder for the result; without it, the top rows are shown")
-
-    view = commands[_dashboard]
-    view.add_argument("--output", required=True, help="a new folder, which gets one Parquet table per dataset")
-    view.add_argument("--first-day", type=day)
-    view.add_argument("--last-day", type=day)
-    for choice in ("model", "time_mode", "grain", "metric", "dimension"):
-        view.add_argument(f"--{choice.replace('_', '-')}", default=getattr(dashboard.View, choice))
-    view.add_argument("--filter", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
+def _settings(options: Namespace) -> Settings:
+    return Settings(
+        run_day=options.run_day,
+        report_start=options.report_start,
+        history_start=options.history_start,
+        previous_run_day=options.previous_run_day,
+        utc_offset_hours=options.utc_offset_hours,
+        retry_window=timedelta(minutes=options.retry_minutes),
+        half_life_days=options.half_life_days,
+    )
+
+
+def _view(options: Namespace, settings: Settings) -> dashboard.View:
+    return dashboard.View(
+        first_day=options.first_day or settings.report_start,
+        last_day=options.last_day or settings.report_end,
+        model=options.model,
+        time_mode=options.time_mode,
+        grain=options.grain,
+        metric=options.metric,
+        dimension=options.dimension,
+        filters={dimension: values for dimension, *values in options.filter},
+    )
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="touchledger", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    landing, output = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    landing.add_argument("--landing", required=True, help="the folder in which the feeds land")
+    output.add_argument("--output", help="a new folder for the result; without it, the top rows are shown")
+
+    def add(name: str, run: Callable[[Namespace, StoredTables], None], *options: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, parents=[_run_options(), *options], help=run.__doc__)
+        command.set_defaults(command=run)
+        return command
+
+    add("pending", _pending, output)
+    add("daily", _daily, landing)
+    add("load", _load, landing).add_argument("name", choices=FEEDS)
+    add("publish", _publish).add_argument("name", choices=DERIVED_TABLES)
+    add("report", _report, output).add_argument("name", choices=REPORTS)
+    add("chart", _chart, _view_options(), output)
+    add("users", _users, output)
+    add("score", _score, output)
+
+    page = add("dashboard", _dashboard, _view_options())
+    page.add_argument("--output", required=True, help="a new folder, which gets one Parquet table per dataset")
+
+    stream = add("stream", _stream, landing)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="the parts of a new keyed table")
     return parser
+
+
+def _run_options() -> ArgumentParser:
+    day, options = date.fromisoformat, ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    options.add_argument("--run-day", required=True, type=day, help="reports end with the day before")
+    options.add_argument("--report-start", type=day, default=Settings.report_start, help="the first day of reports")
+    options.add_argument("--history-start", type=day, default=Settings.history_start, help="the first day of sign-ins")
+    options.add_argument("--previous-run-day", type=day, help="an earlier run to reconstruct if nothing is stored yet")
+    options.add_argument("--utc-offset-hours", type=int, default=Settings.utc_offset_hours)
+    options.add_argument("--retry-minutes", type=float, default=Settings.retry_window / timedelta(minutes=1))
+    options.add_argument("--half-life-days", type=float, default=Settings.half_life_days)
+    options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    return options
+
+
+def _view_options() -> ArgumentParser:
+    default, options = dashboard.View, ArgumentParser(add_help=False)
+    options.add_argument("--first-day", type=date.fromisoformat)
+    options.add_argument("--last-day", type=date.fromisoformat)
+    options.add_argument("--model", choices=MODEL_NAMES, default=default.model)
+    options.add_argument("--time-mode", choices=MODELS_BY_TIME_MODE, default=default.time_mode)
+    options.add_argument("--grain", choices=GRAINS, default=default.grain)
+    options.add_argument("--metric", choices=METRICS, default=default.metric, metavar="METRIC")
+    options.add_argument("--dimension", choices=DIMENSIONS, default=default.dimension)
+    options.add_argument("--filter", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
+    return options

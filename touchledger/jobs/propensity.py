@@ -13,13 +13,16 @@ from touchledger.sources.warehouse import Warehouse
 _MODEL = "propensity_model"
 
 
-def train(warehouse: Warehouse, tables: Tables, test_from: date, horizon: timedelta = timedelta(days=14)) -> DataFrame:
-    """Fit on the registrations before ``test_from``, publish the model, and return all examples scored.
+def train(
+    warehouse: Warehouse, tables: Tables, test_from: date | None = None, horizon: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """Fit and publish the model, and return all examples scored. Those from ``test_from`` on are held out.
 
     Only registrations whose whole ``horizon`` has passed are examples, since the others may yet pay.
     """
-    features = _features(tables).where(before_day("conversion_ts", tables.settings.run_day - horizon))
-    split = f"IF({before_day('conversion_ts', test_from)}, 'train', 'test') AS data_split"
+    undecided_from = tables.settings.run_day - horizon
+    features = _features(tables).where(before_day("conversion_ts", undecided_from))
+    split = f"IF({before_day('conversion_ts', test_from or undecided_from)}, 'train', 'test') AS data_split"
     examples = stage(propensity.with_labels(features, tables.conversions, horizon).selectExpr("*", split))
 
     weights = propensity.fit(examples.where("data_split = 'train'"))

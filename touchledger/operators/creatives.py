@@ -210,5 +210,9 @@ def creative_at_click(visits: DataFrame, creatives: DataFrame) -> DataFrame:
     versions = creatives.selectExpr(
         "CAST(ad_id AS STRING) AS ad_id", "valid_from", "valid_to", "title", "body", "image_hash"
     )
-    valid = "valid_from <= visit_day AND (valid_to IS NULL OR visit_day < valid_to)"
-    return lookup(clicks, versions, ["ad_id"], where=valid).drop("valid_to")
+    return lookup(clicks, versions, ["ad_id"], where=is_valid_on("visit_day")).drop("valid_to")
+
+
+def is_valid_on(day: str) -> str:
+    """SQL that tells whether a version was valid on the date in column ``day``."""
+    return f"valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)"

@@ -4,7 +4,7 @@ An export's last day is incomplete, so the next export delivers that day again.
 replaces the day as a whole, including the lines that it leaves out.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.dates import calendar, period_start, sql_literal
-from touchledger.functions.parsing import coerce_types
+from touchledger.functions.parsing import coerce_types, parse
 from touchledger.operators.maintenance import keep_first, latest_exports, pick_one, union_all
 from touchledger.settings import Settings
 
@@ -40,14 +40,12 @@ COST_TYPES = {
 
 def clean_visits(lines: DataFrame) -> DataFrame:
     """Type the tracker's visit lines and add ``visit_day``. Visit ids exceed a bigint and stay text."""
-    typed = coerce_types(lines, _text_fields(lines, but="visit_id") | VISIT_TYPES)
-    return typed.withColumnRenamed("date_time", "visit_ts").selectExpr("*", "CAST(visit_ts AS DATE) AS visit_day")
+    return _clean_tracker_lines(lines, "visit", VISIT_TYPES)
 
 
 def clean_hits(lines: DataFrame) -> DataFrame:
     """Type the tracker's hit lines and add ``hit_day``."""
-    typed = coerce_types(lines, _text_fields(lines, but="hit_id") | HIT_TYPES)
-    return typed.withColumnRenamed("date_time", "hit_ts").selectExpr("*", "CAST(hit_ts AS DATE) AS hit_day")
+    return _clean_tracker_lines(lines, "hit", HIT_TYPES)
 
 
 def clean_costs(lines: DataFrame) -> DataFrame:
@@ -57,6 +55,12 @@ def clean_costs(lines: DataFrame) -> DataFrame:
     return filled.selectExpr("*", "CAST(cost_micros * 0.000001 AS DECIMAL(19, 6)) AS cost")
 
 
+def _clean_tracker_lines(lines: DataFrame, subject: str, types: Mapping[str, str]) -> DataFrame:
+    dated = lines.withColumn(f"{subject}_day", parse("date_time", "timestamp_ntz").cast("date"))
+    typed = coerce_types(dated, {**_text_fields(lines, but=f"{subject}_id"), **types})
+    return typed.withColumnRenamed("date_time", f"{subject}_ts")
+
+
 def _text_fields(lines: DataFrame, but: str | None = None) -> dict[str, str]:
     return {name: kind for name, kind in lines.dtypes if kind == "string" and name != but}
 
@@ -91,6 +95,10 @@ class DailyFeed:
         """Typed lines with their ``partition`` column."""
         return typed.withColumn(self.partition, period_start(self.day, self.grain))
 
+    def as_stored(self, lines: DataFrame) -> DataFrame:
+        """Landed lines with the columns and types of the stored table."""
+        return self.with_partition(self.clean(lines))
+
     def without_repeats(self, typed: DataFrame) -> DataFrame:
         """One line per key, the one loaded first."""
         return pick_one(typed, self.key, ["load_seq"]) if self.keyed_by_id else keep_first(typed, self.key)

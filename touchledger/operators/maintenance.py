@@ -41,7 +41,7 @@ def latest_exports(lines: DataFrame, day: str, among: DataFrame | None = None) -
     delivered = lines if among is None else among
     latest = delivered.groupBy(F.col(day).alias("_day")).agg(F.expr("max(export_day) AS _latest"))
     # One row per calendar day, however many lines there are.
-    return lines.join(F.broadcast(latest), F.expr(f"{day} = _day AND export_day < _latest"), "left_anti")
+    return lines.join(F.broadcast(latest), F.expr(f"{day} = _day AND NOT export_day <=> _latest"), "left_anti")
 
 
 def upsert(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ passes: one over each user's history, and attribution.
 
 from collections.abc import Sequence
 from functools import partial
-from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +14,12 @@ from touchledger.attribution.credits import Attribution, credit_columns
 from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES, Model, standard_model
 from touchledger.functions.dates import sql_literal, within
 from touchledger.operators.visit_history import HISTORY_INPUTS, with_history
+from touchledger.plans.base_tables import BaseTables
 from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY
 from touchledger.session import concurrently
 from touchledger.settings import Settings
 from touchledger.sources.scratch import stage
 
-if TYPE_CHECKING:
-    from touchledger.plans.tables import Tables
-
 TOUCH_COLUMNS = ("visit_id", "visit_ts", "user_key")
 LEVELS = ("source", "campaign", "content", "phrase", "ad_title", "ad_id")
 DERIVED_COLUMNS = (
@@ -40,15 +37,17 @@ DERIVED_COLUMNS = (
 )
 
 
-def build_visit_mart(tables: "Tables") -> DataFrame:
+def build_visit_mart(tables: BaseTables) -> DataFrame:
     """The whole mart. The tracker's many pass-through fields join last, and stay out of all earlier shuffles."""
     visits = tables.visits.where(_in_window(tables.settings))
     return visits.join(derive(tables, ["visit_id", *DERIVED_COLUMNS]), "visit_id")
 
 
-def derive(tables: "Tables", columns: Sequence[str], *, whole_history: bool = False) -> DataFrame:
+def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool = False) -> DataFrame:
     """The named visit fields and derived columns, for the reporting window or for every dated visit."""
     settings = tables.settings
+
+    # Work backwards from the requested columns to what each earlier phase has to provide.
     late_steps = AFTER_HISTORY.behind(columns)
     needed = {"visit_id", "visit_day", *columns, *late_steps.reads}
     history = [name for name in HISTORY_INPUTS if name in needed]
@@ -67,7 +66,9 @@ def derive(tables: "Tables", columns: Sequence[str], *, whole_history: bool = Fa
     visits, _, *conversions_and_members = concurrently(tables.spark, groundwork)
 
     mart = with_history(visits, history, settings.report_start) if history else visits
-    mart = late_steps.apply(mart if whole_history else mart.where(_in_window(settings)), tables, {'visit_id', *columns})
+    if not whole_history:
+        mart = mart.where(_in_window(settings))
+    mart = late_steps.apply(mart, tables, keep={"visit_id", *columns})
     if models:
         touches = visits.where(_in_window(settings)).select(*_credit_inputs(models))
         credits = Attribution(touches, *conversions_and_members, models).by_visit()

@@ -7,15 +7,13 @@ the steps lets a report that needs three columns of the mart skip the joins behi
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import TYPE_CHECKING, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators import campaigns, channels, costs, creatives, identity
-
-if TYPE_CHECKING:
-    from touchledger.plans.tables import Tables
+from touchledger.plans.base_tables import BaseTables
 
 
 class Step(NamedTuple):
@@ -40,7 +38,7 @@ class Steps:
 
     @property
     def dimensions(self) -> set[str]:
-        """The attributes of ``Tables`` that any of the steps uses."""
+        """The attributes of ``BaseTables`` that any of the steps uses."""
         return {name for step in self.steps for name in step.dimensions}
 
     def behind(self, columns: Collection[str]) -> "Steps":
@@ -52,11 +50,12 @@ class Steps:
                 needed.update(step.reads)
         return Steps(chosen)
 
-    def apply(self, visits: DataFrame, tables: "Tables", keep: Collection[str]) -> DataFrame:
+    def apply(self, visits: DataFrame, tables: BaseTables, keep: Collection[str]) -> DataFrame:
         """Take the visits through all steps, and return those of their columns that are in ``keep``."""
         tables.prepare(*self.dimensions)
         in_use = [name for name in visits.columns if name in {"visit_id", "visit_day", *self.reads}]
         idle = [name for name in visits.columns if name in keep and name not in in_use]
+        # A join copies a struct in one piece, but columns one by one.
         visits = visits.select(*in_use, F.struct(*idle).alias("_idle"))
         for step in self.steps:
             visits = step.operator(visits, *(getattr(tables, name) for name in step.dimensions))

@@ -1,25 +1,22 @@
-"""The base tables that the mart, the checks and the reports read, wherever they come from.
+"""The tables that the checks and the reports read, wherever they come from.
 
 ``StoredTables`` reads what the daily run has published, and is what production reports use.
 ``LandedTables`` derives the same tables from the raw feeds, so any report also runs without a warehouse.
 """
 
 import copy
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from touchledger.attribution.conversions import conversions
 from touchledger.operators import accounts, identity
 from touchledger.operators.campaigns import CAMPAIGN_SCHEMA, latest_campaign_names, merge_campaigns
-from touchledger.operators.channels import ChannelRules
-from touchledger.operators.costs import daily_cpc
-from touchledger.operators.creatives import CREATIVE_SCHEMA, CreativeMerge, title_history
+from touchledger.operators.creatives import CREATIVE_SCHEMA, CreativeMerge
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS, DailyFeed
 from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads, flatten_images, latest_images
+from touchledger.plans.base_tables import BaseTables
 from touchledger.plans.mart import TOUCH_COLUMNS, derive
-from touchledger.session import concurrently
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import literal_rows, stage
@@ -44,37 +41,10 @@ OPTIONAL_SCHEMAS = {
 }
 
 
-def _base_table(name: str) -> cached_property:
-    return cached_property(lambda tables: tables.load(name))
+class Tables(BaseTables):
+    """The base tables together with the visit mart, which is derived on demand unless it is stored or given."""
 
-
-class Tables:
-    """The base tables of one run and the dimensions derived from them, each prepared on first use."""
-
-    visits = _base_table("visits")
-    hits = _base_table("hits")
-    referrers = _base_table("referrers")
-    identity_pairs = _base_table("identity_pairs")
-    payments = _base_table("payments")
-    registrations = _base_table("registrations")
-    ad_costs = _base_table("ad_costs")
-    keyword_costs = _base_table("keyword_costs")
-    campaigns = _base_table("campaigns")
-    creatives = _base_table("creatives")
-    images = _base_table("images")
-
-    def __init__(self, spark: SparkSession, settings: Settings):
-        self.spark = spark
-        self.settings = settings
-        self._mart: DataFrame | None = None
-
-    def load(self, table: str) -> DataFrame:
-        """One base table, by name."""
-        raise NotImplementedError
-
-    def prepare(self, *names: str) -> None:
-        """Get the named attributes ready side by side, since some of them take a few small jobs."""
-        concurrently(self.spark, [partial(getattr, self, name) for name in set(names)])
+    _mart: DataFrame | None = None
 
     def mart(self, *columns: str) -> DataFrame:
         """The named columns of the visit mart."""
@@ -94,48 +64,10 @@ class Tables:
         """The visits, conversions and members that attribution takes, with further mart columns on the visits."""
         return self.mart(*TOUCH_COLUMNS, *visit_columns), self.conversions, self.members
 
-    @cached_property
-    def rules(self) -> ChannelRules:
-        """The channel rules."""
-        return ChannelRules(self.load("channel_rules"))
-
-    @cached_property
-    def clients(self) -> DataFrame:
-        """The unified user of each signed-in browser."""
-        return identity.client_identity(self.identity_pairs)
-
-    @cached_property
-    def members(self) -> DataFrame:
-        """The accounts of each unified user."""
-        return identity.member_keys(self.identity_pairs)
-
-    @cached_property
-    def conversions(self) -> DataFrame:
-        """The payments and registrations to attribute."""
-        flagged = accounts.flag_payments(self.payments, self.settings.retry_window)
-        return conversions(flagged, self.registrations, self.settings.run_day)
-
-    @cached_property
-    def keyword_cpc(self) -> DataFrame:
-        """The daily cost per click of each keyword."""
-        return daily_cpc(self.keyword_costs, "criterion", self.settings.run_day)
-
-    @cached_property
-    def ad_cpc(self) -> DataFrame:
-        """The daily cost per click of each ad."""
-        return daily_cpc(self.ad_costs, "ad_id", self.settings.run_day)
-
-    @cached_property
-    def titles(self) -> DataFrame:
-        """The title history of each ad."""
-        return stage(title_history(self.creatives))
-
 
 class StoredTables(Tables):
     """The tables that the jobs have published in a warehouse."""
 
-    visit_mart = _base_table("visit_mart")
-
     def __init__(self, warehouse: Warehouse, settings: Settings):
         super().__init__(warehouse.spark, settings)
         self.warehouse = warehouse
@@ -143,6 +75,11 @@ class StoredTables(Tables):
     def load(self, table: str) -> DataFrame:
         return self.warehouse.read(table, OPTIONAL_SCHEMAS.get(table))
 
+    @cached_property
+    def visit_mart(self) -> DataFrame:
+        """The published mart with all its columns."""
+        return self.load("visit_mart")
+
     def _read_mart(self, columns: list[str]) -> DataFrame:
         return self.visit_mart.select(columns)
 

@@ -4,10 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.attribution import conversions, markov, models, pairwise, paths
+from touchledger.attribution import conversions, journeys, markov, models, pairwise, paths
 from touchledger.attribution.conversions import CONVERSION_KEY
 from touchledger.attribution.credits import Attribution
-from touchledger.attribution.journeys import Journeys
 from touchledger.jobs import marts, propensity
 from touchledger.operators import accounts
 from touchledger.queries.base import RUN, landed
@@ -26,17 +25,12 @@ def flag_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversion with its number of unified users, and of earlier visits that could get the credit."""
-    visits, converted, members = landed(spark, folder).attribution_inputs("is_significant")
-    counts = ["candidate_count", "significant_count"]
-    reached = Journeys(visits, converted, members).candidate_sums(significant_count="int(is_significant)")
-    linked = conversions.with_uid_count(converted, members)
-    return linked.join(reached.select(*CONVERSION_KEY, *counts), list(CONVERSION_KEY), "left").fillna(0, counts)
+    return journeys.count_candidates(*landed(spark, folder).attribution_inputs("is_significant"))
 
 
 def unattributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """The payments and registrations that no model can credit, with the reason."""
-    visits, converted, members = landed(spark, folder).attribution_inputs()
-    return conversions.unattributed(converted, visits, members, RUN.report_start)
+    return conversions.unattributed(*landed(spark, folder).attribution_inputs(), RUN.report_start)
 
 
 def attribute_last_click(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +40,8 @@ def attribute_last_click(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_first_touch(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversion with its account's earliest visit in the reporting window."""
-    visits, converted, members = landed(spark, folder).attribution_inputs("last_source")
-    touched = conversions.with_first_touch(converted, visits, members).where("touch IS NOT NULL")
-    return touched.selectExpr("*", "touch.*").selectExpr(*_CHOICE)
+    touched = conversions.with_first_touch(*landed(spark, folder).attribution_inputs("last_source"))
+    return touched.where("touch IS NOT NULL").selectExpr("*", "touch.*").selectExpr(*_CHOICE)
 
 
 def attribute_last_significant(spark: SparkSession, folder: str) -> DataFrame:

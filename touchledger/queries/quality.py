@@ -82,7 +82,7 @@ def reconcile_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The clicks that the ad platform bills against the tracker's paid visits, per ad and day."""
     tables = landed(spark, folder)
     clicks = tables.mart("visit_day", "last_ad_id")
-    return reconcile.reconcile_clicks(tables.ad_costs, clicks, RUN.report_start, RUN.report_end)
+    return reconcile.reconcile_clicks(tables.ad_costs, clicks, *RUN.report_days)
 
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:

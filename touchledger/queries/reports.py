@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.dates import within
 from touchledger.jobs import marts
 from touchledger.queries.base import RUN, landed
 from touchledger.reports import advertising, dashboard, revenue, traffic
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 
-_LAST_MONTH = (RUN.report_end.replace(day=1), RUN.report_end)
-
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's revenue and return on ad spend under all five attribution models, side by side."""
@@ -39,7 +36,7 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The last month's headline figures against the equally long period before it."""
-    return revenue.compare_periods(landed(spark, folder), *_LAST_MONTH)
+    return revenue.compare_periods(landed(spark, folder), *RUN.month_to_date)
 
 
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +97,7 @@ def ad_economics(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions, clicks, click-through rate and prices per campaign and week."""
-    tables = landed(spark, folder)
-    reported = tables.ad_costs.where(within("cost_day", RUN.report_start, RUN.report_end))
-    return advertising.ad_delivery(reported, tables.campaigns)
+    return advertising.weekly_delivery(landed(spark, folder))
 
 
 def mask_cost_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +107,12 @@ def mask_cost_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def creative_gallery(spark: SparkSession, folder: str) -> DataFrame:
     """A card for every live ad, marking those to optimise or reactivate."""
-    return advertising.creative_gallery(landed(spark, folder), RUN.report_start, RUN.report_end)
+    return advertising.creative_gallery(landed(spark, folder), *RUN.report_days)
+
+
+def creative_version_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, spend and revenue of each version of each ad, to judge whether an edit paid off."""
+    return advertising.creative_versions(landed(spark, folder), *RUN.report_days)
 
 
 def dashboard_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,14 +120,20 @@ def dashboard_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return marts.publish_aggregates(Warehouse.scratch(spark), landed(spark, folder))
 
 
+def chart_from_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly visits, spend and linear revenue per campaign, answered from the published totals instead of the mart."""
+    view = dashboard.View(*RUN.report_days, model="linear", grain="week", dimension="campaign")
+    return dashboard.chart_from_aggregates(dashboard_aggregates(spark, folder), view)
+
+
 def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """All 23 datasets, cell by cell, as the dashboard opens: last month by week, under last click by touch date."""
-    return _dashboard_cells(spark, folder, dashboard.View(*_LAST_MONTH, grain="week"))
+    return _dashboard_cells(spark, folder, dashboard.View(*RUN.month_to_date, grain="week"))
 
 
 def dashboard_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
     """The same datasets for desktop and phone visits by campaign, with first-touch credit on the day of conversion."""
-    view = dashboard.View(*_LAST_MONTH, "first_touch", "event", dimension="campaign", filters={"device": [1, 2]})
+    view = dashboard.View(*RUN.month_to_date, "first_touch", "event", dimension="campaign", filters={"device": [1, 2]})
     return _dashboard_cells(spark, folder, view)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.dates import period_start, sql_literal, within
+from touchledger.operators.creatives import is_valid_on
 from touchledger.operators.joins import lookup
+from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import Tables
 from touchledger.reports.metrics import aggregates, dimension_column, facts, under_each
 
@@ -54,7 +56,7 @@ def delivery_aggregates() -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
 
 
-def ad_delivery(ad_costs: DataFrame, campaigns: DataFrame, grain: str = "week") -> DataFrame:
+def ad_delivery(ad_costs: DataFrame, campaigns: DataFrame, grain: str) -> DataFrame:
     """The platform's own figures per campaign and period, under the campaign's current name."""
     period = f"{grain}_start"
     totals = ad_costs.groupBy("campaign_id", period_start("cost_day", grain).alias(period)).agg(*delivery_aggregates())
@@ -62,6 +64,12 @@ def ad_delivery(ad_costs: DataFrame, campaigns: DataFrame, grain: str = "week")
     return named.select("campaign_id", period, "campaign_name", *totals.columns[2:])
 
 
+def weekly_delivery(tables: Tables) -> DataFrame:
+    """``ad_delivery`` by week over the reporting window."""
+    reported = tables.ad_costs.where(within("cost_day", *tables.settings.report_days))
+    return ad_delivery(reported, tables.campaigns, "week")
+
+
 def masked_cost_metrics(tables: Tables, model: str = "last_click") -> DataFrame:
     """Slices by channel, paid campaign and device, with cost metrics switched off where there is no spend data."""
     money = ("revenue", "spend", "roas", "cost_per_visit")
@@ -74,6 +82,34 @@ def masked_cost_metrics(tables: Tables, model: str = "last_click") -> DataFrame:
     )
 
 
+def creative_versions(tables: Tables, first_day: date, last_day: date, model: str = "last_click") -> DataFrame:
+    """Each version of an ad that was valid in the period, with its delivery and earnings on its own days.
+
+    Set side by side, the versions of one ad show whether an edit paid off.
+    """
+    billed = tables.ad_costs.selectExpr("ad_id AS ad", "cost_day AS day", "impressions", "click_count", "cost")
+    tracked = facts(tables, ["revenue"], "last_ad_id", "visit_day", model=model).selectExpr(
+        "last_ad_id AS ad", "visit_day AS day", "1 AS visits", "approved_sum AS revenue"
+    )
+    figures = ["impressions", "click_count", "cost", "visits", "revenue"]
+    sums = [F.sum(figure).alias(figure) for figure in figures]
+    in_period = union_all([billed, tracked]).where(F.isnotnull("ad") & within("day", first_day, last_day))
+    daily = in_period.groupBy("ad", "day").agg(*sums)
+
+    described = ["ad_id", "valid_from", "valid_to", "title", "body", "image_hash"]
+    versions = tables.creatives.select(described).where(
+        f"valid_from <= {sql_literal(last_day)} AND (valid_to IS NULL OR valid_to > {sql_literal(first_day)})"
+    )
+    on_own_days = lookup(versions, daily, {"ad": "string(ad_id)"}, where=is_valid_on("day"))
+    totals = on_own_days.groupBy(described).agg(*sums).fillna(0, figures)
+    return totals.selectExpr(
+        "* EXCEPT (cost)",
+        "double(cost) AS spend",
+        "try_divide(click_count, impressions) AS ctr",
+        "try_divide(revenue, double(cost)) AS roas",
+    )
+
+
 def creative_gallery(
     tables: Tables,
     first_day: date,

@@ -160,7 +160,7 @@ def cohort_payback(tables: Tables) -> DataFrame:
     """How revenue builds up in the weeks after first touch, against that week's ad cost, per channel."""
     visits, conversions, members = tables.attribution_inputs("visit_day", "last_source", "ad_cost")
     visits = stage(visits.withColumn("cohort_week", period_start("visit_day", "week")))
-    payments = with_first_touch(conversions.where("outcome = 'approved'"), visits, members).where("touch IS NOT NULL")
+    payments = with_first_touch(visits, conversions.where("outcome = 'approved'"), members).where("touch IS NOT NULL")
     earnings = payments.selectExpr(
         "touch.last_source AS source",
         "touch.cohort_week",
@@ -187,7 +187,7 @@ def cohort_payback(tables: Tables) -> DataFrame:
 def conversion_lag(tables: Tables, accuracy: int = 10_000) -> DataFrame:
     """Seconds from first touch to payment or registration per channel; quantile ranks are within 1 / ``accuracy``."""
     visits, conversions, members = tables.attribution_inputs("last_source")
-    touched = with_first_touch(conversions.where("outcome != 'failed'"), visits, members).where("touch IS NOT NULL")
+    touched = with_first_touch(visits, conversions.where("outcome != 'failed'"), members).where("touch IS NOT NULL")
     lags = touched.selectExpr("outcome", "touch.last_source AS source", "bigint(conversion_ts - touch.visit_ts) AS lag")
     quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {accuracy})"
     return lags.groupBy("outcome", "source").agg(

@@ -35,6 +35,16 @@ class Settings:
         """The last complete day, which is the last one that reports cover."""
         return self.run_day - timedelta(days=1)
 
+    @property
+    def report_days(self) -> tuple[date, date]:
+        """The first and the last day that reports cover."""
+        return self.report_start, self.report_end
+
+    @property
+    def month_to_date(self) -> tuple[date, date]:
+        """The first and the last complete day of the latest month that reports cover."""
+        return self.report_end.replace(day=1), self.report_end
+
     @property
     def run_at(self) -> datetime:
         """The local time of the run."""

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on whichever file system the cluster uses."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -32,10 +36,6 @@ class Files:
         finally:
             stream.close()
 
-    def remove_folder(self, path: str) -> None:
-        """Remove a folder with all that it holds. This is only for folders that the current run made itself."""
-        self._system.delete(self._path(path), True)
-
     def create_text(self, path: str, content: str, draft: str) -> None:
         """Make a new file appear whole, by writing it as ``draft`` first. Fails if ``path`` is taken."""
         stream = self._system.create(self._path(draft), False)
@@ -44,4 +44,14 @@ class Files:
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(path)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"cannot rename {draft} to {path}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name inside ``parent``, and remove that one folder when the block ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -15,8 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 from touchledger.session import concurrently
 from touchledger.sources.files import Files
 
-# The folders that ``stage`` has made inside the innermost ``temporary_stages`` block.
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+# The folder of the innermost ``temporary_stages`` block.
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -30,10 +30,10 @@ def stage(frame: DataFrame) -> DataFrame:
     It is written as Parquet rather than checkpointed, so that Spark can prune its columns, and knows its
     real size when it decides on a broadcast.
     """
-    path = scratch_path(frame.sparkSession, "stage")
+    spark = frame.sparkSession
+    path = f"{_temporary_folder.get() or _checkpoint_folder(spark)}/stage-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    _made_in_block.get([]).append(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -44,14 +44,13 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends. Frames that rest on it cannot be read afterwards."""
-    made: list[str] = []
-    token = _made_in_block.set(made)
-    try:
-        yield
-    finally:
-        _made_in_block.reset(token)
-        for path in made:
-            Files(spark, path).remove_folder(path)
+    shared = _checkpoint_folder(spark)
+    with Files(spark, shared).temporary_folder(shared) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:

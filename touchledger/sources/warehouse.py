@@ -7,6 +7,7 @@ Nothing is ever deleted; ``live_folders`` tells a retention job what it has to k
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
@@ -18,18 +19,26 @@ from touchledger.operators.maintenance import require_unique
 from touchledger.sources.files import Files
 from touchledger.sources.scratch import literal_rows, scratch_path
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """The tables and job state below one folder. Any number may read; one process at a time writes."""
+    """The tables and job state below one folder.
+
+    Any number of processes may read, and one at a time may write a given table. Writers of different tables
+    can overlap only where renaming a file is atomic and refuses to overwrite, as on HDFS.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._committing = threading.Lock()
+        latest = self._files.last_name(f"{self.root}/_manifests/*.json")
+        self._version_seen = int(latest.removesuffix(".json")) if latest else 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -64,14 +73,8 @@ class Warehouse:
         change = Change(self)
         yield change
         with self._committing:
-            manifest = self._manifest()
-            change.apply_to(manifest)
-            manifest["version"] += 1
-            self._files.create_text(
-                f"{self.root}/_manifests/{manifest['version']:012d}.json",
-                json.dumps(manifest),
-                draft=f"{self.root}/_manifests/{uuid.uuid4().hex}.draft",
-            )
+            while not self._commit(change):
+                log.info("Another writer has published first; committing on top of its change")
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish ``rows`` in place of the whole table, and return the table as stored."""
@@ -84,11 +87,29 @@ class Warehouse:
         with self.change() as change:
             change.remember(key, value)
 
+    def _commit(self, change: "Change") -> bool:
+        """Write the next manifest, unless its number has been taken in the meantime."""
+        manifest = self._manifest()
+        change.apply_to(manifest)
+        manifest["version"] += 1
+        draft = f"{self.root}/_manifests/{uuid.uuid4().hex}.draft"
+        try:
+            self._files.create_text(self._manifest_path(manifest["version"]), json.dumps(manifest), draft)
+        except FileExistsError:
+            return False
+        return True
+
     def _manifest(self) -> dict:
-        latest = self._files.last_name(f"{self.root}/_manifests/*.json")
-        if latest is None:
+        version = self._version_seen
+        while self._files.exists(self._manifest_path(version + 1)):
+            version += 1
+        self._version_seen = version
+        if version == 0:
             return {"version": 0, "tables": {}, "state": {}}
-        return json.loads(self._files.read_text(f"{self.root}/_manifests/{latest}"))
+        return json.loads(self._files.read_text(self._manifest_path(version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
 
 
 class Change:
@@ -104,7 +125,7 @@ class Change:
         """Make ``rows`` the whole table.
 
         Args:
-            partition_by: A date or integer column by which to lay the files out.
+            partition_by: A column of dates, integers or plain names by which to lay the files out.
             unique: A key that must not repeat in what was written.
         """
         folder = f"write=w{uuid.uuid4().hex}"

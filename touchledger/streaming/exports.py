@@ -23,7 +23,7 @@ def spend_stream() -> Stream:
 def _update_spend(warehouse: Warehouse, lines: DataFrame) -> None:
     load_lines(warehouse, AD_COSTS, lines)
     month = AD_COSTS.partition
-    months = days_in(AD_COSTS.with_partition(AD_COSTS.clean(lines)), month) - {None}
+    months = days_in(AD_COSTS.as_stored(lines), month) - {None}
     sums = (F.expr(f"sum({figure}) AS {figure}") for figure in ("impressions", "click_count", "cost_micros"))
     delivered = warehouse.read(AD_COSTS.table).where(on_days(month, months))
     totals = delivered.groupBy(month, "cost_day", "campaign_id").agg(F.expr("count(*) AS line_count"), *sums)
