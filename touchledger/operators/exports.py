@@ -103,9 +103,13 @@ class DailyFeed:
         """One line per key, the one loaded first."""
         return pick_one(typed, self.key, ["load_seq"]) if self.keyed_by_id else keep_first(typed, self.key)
 
+    def current_lines(self, lines: DataFrame) -> DataFrame:
+        """The typed lines that no later export has restated, repeats included."""
+        return latest_exports(self.clean(lines), self.day)
+
     def current_rows(self, lines: DataFrame) -> DataFrame:
         """The table that results from loading all of ``lines``, in whatever order."""
-        return self.without_repeats(latest_exports(self.clean(lines), self.day))
+        return self.without_repeats(self.current_lines(lines))
 
 
 VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "day", ("visit_id",), clean_visits, reach=360)

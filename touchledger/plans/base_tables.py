@@ -1,6 +1,7 @@
 """The loaded tables of one run, and the dimensions that the mart looks visits up in."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,10 @@ class BaseTables(ABC):
     def load(self, table: str) -> DataFrame:
         """One loaded table, by name."""
 
+    def map_visits(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The visits after ``describe``, which must treat each row by itself and keep its id and ``load_seq``."""
+        return describe(self.visits)
+
     def prepare(self, *names: str) -> None:
         """Get the named attributes ready side by side, since some of them take a few small jobs."""
         concurrently(self.spark, [partial(getattr, self, name) for name in set(names)])

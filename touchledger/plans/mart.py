@@ -15,7 +15,7 @@ from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES,
 from touchledger.functions.dates import sql_literal, within
 from touchledger.operators.visit_history import HISTORY_INPUTS, with_history
 from touchledger.plans.base_tables import BaseTables
-from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY
+from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY, CHANNEL
 from touchledger.session import concurrently
 from touchledger.settings import Settings
 from touchledger.sources.scratch import stage
@@ -57,7 +57,9 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
     relevant = F.isnotnull("visit_day") if whole_history else _bears_on_window(settings, history)
 
     def described_by_own_fields() -> DataFrame:
-        described = early_steps.apply(tables.visits.where(relevant), tables, keep=needed)
+        inputs = {"load_seq", *needed, *early_steps.reads}
+        classified = tables.map_visits(partial(CHANNEL.behind(inputs).apply, tables=tables, keep=inputs))
+        described = early_steps.apply(classified.where(relevant), tables, keep=needed)
         return stage(described) if history or models else described
 
     groundwork = [described_by_own_fields, partial(tables.prepare, *(late_steps.dimensions - early_steps.dimensions))]
@@ -77,7 +79,7 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
 
 
 def _in_window(settings: Settings) -> Column:
-    return within("visit_day", settings.report_start, settings.report_end)
+    return within("visit_day", *settings.report_days)
 
 
 def _bears_on_window(settings: Settings, history: Sequence[str]) -> Column:

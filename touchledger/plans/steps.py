@@ -1,7 +1,7 @@
 """The lookups that describe a visit, each with the columns that it gives and reads.
 
-Catalyst cannot drop a lookup whose result goes unused, nor prune columns across a checkpoint. Listing
-the steps lets a report that needs three columns of the mart skip the joins behind all the others.
+Catalyst cannot prune across a staged table. Listing the steps lets a report that needs three columns of
+the mart skip the feeds and joins behind all the others.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -52,6 +52,8 @@ class Steps:
 
     def apply(self, visits: DataFrame, tables: BaseTables, keep: Collection[str]) -> DataFrame:
         """Take the visits through all steps, and return those of their columns that are in ``keep``."""
+        if not self.steps:
+            return visits.select([name for name in visits.columns if name in keep])
         tables.prepare(*self.dimensions)
         in_use = [name for name in visits.columns if name in {"visit_id", "visit_day", *self.reads}]
         idle = [name for name in visits.columns if name in keep and name not in in_use]
@@ -62,10 +64,12 @@ class Steps:
         return visits.select(*(name for name in visits.columns if name in keep), "_idle.*")
 
 
-def _arrival_steps(side: str, link: str) -> list[Step]:
-    def sided(*names: str) -> list[str]:
-        return [f"{side}_{name}" for name in names]
+def _of_side(side: str, *fields: str) -> list[str]:
+    return [f"{side}_{field}" for field in fields]
 
+
+def _channel_steps(side: str, link: str) -> list[Step]:
+    sided = partial(_of_side, side)
     return [
         Step(sided("ref_label"), [link], ["referrers"], partial(channels.label_referrals, side=side)),
         Step(
@@ -74,6 +78,12 @@ def _arrival_steps(side: str, link: str) -> list[Step]:
             ["rules"],
             lambda visits, rules: rules.classify(visits, side),
         ),
+    ]
+
+
+def _ad_steps(side: str) -> list[Step]:
+    sided = partial(_of_side, side)
+    return [
         Step(
             sided("campaign"),
             sided("source", "ref_label", "utm_campaign", "click_campaign_id", "click_campaign_name"),
@@ -94,12 +104,13 @@ def _title_step(side: str) -> Step:
     return Step([f"{side}_ad_title"], [f"{side}_ad_id"], ["titles"], partial(creatives.attach_titles, side=side))
 
 
-# What a visit's own fields tell. The user comes last: that lookup is the one sure to need a shuffle, and
-# by then the arrival's many fields have been reduced to a few.
+# The visit's channel. It comes first because it reduces many fields to one before anything is shuffled.
+CHANNEL = Steps(_channel_steps("last", link="ref_from"))
+# What else a visit's own fields tell. The user comes last, since that lookup is the one sure to need a shuffle.
 BEFORE_HISTORY = Steps(
     [
-        *_arrival_steps("last", link="ref_from"),
         Step(["is_significant", "is_paid"], ["last_source"], [], channels.flag_channels),
+        *_ad_steps("last"),
         Step(
             ["ad_cost", "cost_basis"],
             ["is_paid", "last_targeting", "last_banner_id"],
@@ -111,5 +122,9 @@ BEFORE_HISTORY = Steps(
 )
 # The first arrival, which depends on the user's first referral link, and the bulky ad titles.
 AFTER_HISTORY = Steps(
-    [*_arrival_steps("first", link="first_from"), *map(_title_step, ("last", "first", "last_significant"))]
+    [
+        *_channel_steps("first", link="first_from"),
+        *_ad_steps("first"),
+        *map(_title_step, ("last", "first", "last_significant")),
+    ]
 )

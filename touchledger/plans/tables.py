@@ -5,6 +5,7 @@
 """
 
 import copy
+from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
@@ -116,6 +117,10 @@ class LandedTables(Tables):
         }
         return recipes[table]()
 
+    def map_visits(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Describe the lines first, so that only the resulting columns are shuffled to remove repeats."""
+        return VISITS.without_repeats(describe(VISITS.current_lines(self.landing.read(VISITS.source))))
+
     @cached_property
     def sightings(self) -> DataFrame:
         """Every report of an account on a browser."""

@@ -32,7 +32,8 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{_temporary_folder.get() or _checkpoint_folder(spark)}/stage-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    # Without dictionaries the write is faster, and the file size says more about the size in memory.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
