@@ -4,7 +4,7 @@ Each visit is first described from its own fields. That narrow table is staged,
 passes: one over each user's history, and attribution.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -53,16 +53,14 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
     history = [name for name in HISTORY_INPUTS if name in needed]
     models = [standard_model(name, settings) for name in MODEL_NAMES if needed.intersection(credit_columns(name))]
     needed.update(_credit_inputs(models), *(HISTORY_INPUTS[name] for name in history))
-    early_steps = BEFORE_HISTORY.behind(needed)
     relevant = F.isnotnull("visit_day") if whole_history else _bears_on_window(settings, history)
 
-    def described_by_own_fields() -> DataFrame:
-        inputs = {"load_seq", *needed, *early_steps.reads}
-        classified = tables.map_visits(partial(CHANNEL.behind(inputs).apply, tables=tables, keep=inputs))
-        described = early_steps.apply(classified.where(relevant), tables, keep=needed)
+    def describe() -> DataFrame:
+        described = _described_by_own_fields(tables, relevant, needed)
         return stage(described) if history or models else described
 
-    groundwork = [described_by_own_fields, partial(tables.prepare, *(late_steps.dimensions - early_steps.dimensions))]
+    needed_only_later = late_steps.dimensions - CHANNEL.dimensions - BEFORE_HISTORY.dimensions
+    groundwork = [describe, partial(tables.prepare, *needed_only_later)]
     if models:
         groundwork += [lambda: stage(tables.conversions), lambda: stage(tables.members)]
     visits, _, *conversions_and_members = concurrently(tables.spark, groundwork)
@@ -78,6 +76,16 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
     return mart.select(*columns)
 
 
+def _described_by_own_fields(tables: BaseTables, relevant: Column, needed: Collection[str]) -> DataFrame:
+    """The relevant visits with those of the ``needed`` columns that depend on no other visit."""
+    steps = BEFORE_HISTORY.behind(needed)
+    inputs = {"load_seq", *needed, *steps.reads}
+    classify = partial(CHANNEL.behind(inputs).apply, tables=tables, keep=inputs)
+    groundwork = [partial(tables.map_visits, classify), partial(tables.prepare, *steps.dimensions)]
+    classified, _ = concurrently(tables.spark, groundwork)
+    return steps.apply(classified.where(relevant), tables, keep=needed)
+
+
 def _in_window(settings: Settings) -> Column:
     return within("visit_day", *settings.report_days)
 

@@ -86,21 +86,26 @@ class StoredTables(Tables):
 
 
 class LandedTables(Tables):
-    """The tables that loading all landed feeds into an empty warehouse would give."""
+    """The tables that loading all landed feeds into an empty warehouse would give.
 
-    def __init__(self, landing: Landing, settings: Settings):
+    Args:
+        stage_visits: Compute the visits table once with all its columns, for work that needs most of them.
+    """
+
+    def __init__(self, landing: Landing, settings: Settings, *, stage_visits: bool = False):
         super().__init__(landing.spark, settings)
         self.landing = landing
+        self._stage_visits = stage_visits
 
     def previous_run(self) -> "LandedTables":
         """The tables as the run of ``settings.previous_run_day`` saw them."""
         run = self.settings.previous_run()
-        return LandedTables(self.landing.as_known_to(run), run)
+        return LandedTables(self.landing.as_known_to(run), run, stage_visits=self._stage_visits)
 
     def load(self, table: str) -> DataFrame:
         read, settings = self.landing.read, self.settings
         recipes = {
-            "visits": lambda: self._current_rows(VISITS),
+            "visits": lambda: stage(self._current_rows(VISITS)) if self._stage_visits else self._current_rows(VISITS),
             "hits": lambda: self._current_rows(HITS),
             "ad_costs": lambda: self._current_rows(AD_COSTS),
             "keyword_costs": lambda: self._current_rows(KEYWORD_COSTS),
@@ -119,6 +124,8 @@ class LandedTables(Tables):
 
     def map_visits(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Describe the lines first, so that only the resulting columns are shuffled to remove repeats."""
+        if self._stage_visits:
+            return describe(self.visits)
         return VISITS.without_repeats(describe(VISITS.current_lines(self.landing.read(VISITS.source))))
 
     @cached_property

@@ -17,6 +17,6 @@ def feeds(spark: SparkSession, folder: str) -> Landing:
     return Landing(tuned(spark), folder)
 
 
-def landed(spark: SparkSession, folder: str) -> LandedTables:
+def landed(spark: SparkSession, folder: str, *, stage_visits: bool = False) -> LandedTables:
     """The tables that the feeds in ``folder`` give for ``RUN``."""
-    return LandedTables(feeds(spark, folder), RUN)
+    return LandedTables(feeds(spark, folder), RUN, stage_visits=stage_visits)

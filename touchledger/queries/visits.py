@@ -68,12 +68,13 @@ def report_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_visit_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The published mart: every visit in the window with its user, dimensions, cost and 25 credit measures."""
-    return marts.publish_mart(Warehouse.scratch(spark), mart.build_visit_mart(landed(spark, folder)))
+    tables = landed(spark, folder, stage_visits=True)
+    return marts.publish_mart(Warehouse.scratch(spark), mart.build_visit_mart(tables))
 
 
 def restate_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The visits of the previous run's mart that late data has added, removed or changed since."""
-    warehouse, tables = Warehouse.scratch(spark), landed(spark, folder)
+    warehouse, tables = Warehouse.scratch(spark), landed(spark, folder, stage_visits=True)
     built = concurrently(spark, [partial(mart.build_visit_mart, run) for run in (tables.previous_run(), tables)])
     earlier, restated = (marts.publish_mart(warehouse, rows) for rows in built)
     return marts.mart_changes(earlier, restated.where(f"visit_day < {sql_literal(RUN.previous_run_day)}"))
