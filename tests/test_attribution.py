@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.made_up_feeds import write_feeds
 from tests.sql_results import assert_same_rows
 from touchledger.attribution.credits import Attribution
-from touchledger.attribution.models import MEASURES, MODEL_NAMES, SingleTouch, standard_model, time_decay
+from touchledger.attribution.models import LINEAR, MEASURES, MODEL_NAMES, SingleTouch, standard_model, time_decay
 from touchledger.attribution.pairwise import choose_by_order, credit_by_weight
 from touchledger.operators.accounts import flag_payments
 from touchledger.plans.tables import LandedTables
@@ -84,6 +84,28 @@ def test_a_household_without_significant_visits_shares_in_the_credit(spark, tmp_
     ]
 
 
+def test_each_payment_is_shared_among_the_visits_eligible_at_its_own_time(spark):
+    """The direct visit has the first payment to itself, and no part in those after a significant visit."""
+    arrivals = {"direct": (1, False), "A": (3, True), "B": (4, True), "C": (6, True)}
+    visits = [
+        {"visit_id": name, "visit_ts": datetime(2025, 9, day), "user_key": "u", "is_significant": is_significant}
+        for name, (day, is_significant) in arrivals.items()
+    ]
+    payments = [
+        {"conversion_id": f"p{day}", "conversion_ts": datetime(2025, 9, day), "amount": amount}
+        for day, amount in ((2, 7), (5, 100), (7, 30))
+    ]
+    credits = Attribution(
+        literal_rows(spark, visits, "visit_id string, visit_ts timestamp_ntz, user_key string, is_significant boolean"),
+        literal_rows(spark, payments, "conversion_id string, conversion_ts timestamp_ntz, amount double").selectExpr(
+            "*", "'payment' AS kind", "'approved' AS outcome", "'a' AS account_id"
+        ),
+        literal_rows(spark, [{"user_key": "u", "account_id": "a"}], "user_key string, account_id string"),
+        [LINEAR],
+    ).by_model_and_visit()
+    assert dict(credits.select("visit_id", "approved_sum").collect()) == {"direct": 7, "A": 60, "B": 60, "C": 10}
+
+
 def test_only_an_approval_within_the_following_hour_excuses_an_attempt(spark):
     cases = {
         "exactly an hour later": ("declined", "10:00:00", "11:00:00", "retried"),

@@ -3,6 +3,18 @@
 A forward pass over each journey brings every conversion the best candidate so far and the total weight
 of its eligible visits. A visit's multi-touch credit is its own weight times the sum, over the
 conversions that it is eligible for, of their worth per unit of weight. A backward pass yields that sum.
+
+For example, under the linear model, where every visit weighs 1::
+
+    event       forwards: weight so far   worth per weight   backwards: credit
+    visit A     1                                            50 + 10 = 60
+    visit B     2                                            50 + 10 = 60
+    pays 100    2                         100 / 2 = 50
+    visit C     3                                            10
+    pays 30     3                         30 / 3 = 10
+
+Significant and fallback visits are totalled apart, as two *pools*. A fallback visit that stops being
+eligible appears again with ``sign`` -1, which takes back its weight and its credit from then on.
 """
 
 from collections.abc import Sequence

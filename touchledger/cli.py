@@ -72,7 +72,7 @@ def _daily(options: Namespace, tables: StoredTables) -> None:
 
 def _load(options: Namespace, tables: StoredTables) -> None:
     """Load the new exports of one feed, such as the hits, which the daily run leaves out."""
-    exports.load_landed(tables.warehouse, Landing(tables.spark, options.landing), FEEDS[options.name])
+    daily.load_feed(tables.warehouse, Landing(tables.spark, options.landing), FEEDS[options.name])
 
 
 def _publish(options: Namespace, tables: StoredTables) -> None:

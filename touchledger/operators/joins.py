@@ -47,7 +47,8 @@ def lookup(
     keyed, matches = dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions))
     if how != "inner":
         return facts.join(keyed, matches, how).drop(*renamed.values())
-    # An inner join may broadcast the facts, and one task would then emit all rows of a hot key. A left join cannot.
+    # An inner join may broadcast the facts, and one task would then emit all rows of a hot key. A left join cannot,
+    # and dropping its unmatched rows by a null-safe test keeps Catalyst from turning it back into an inner one.
     name, value = next(iter(keys.items()))
     joined = facts.where(f"{value} IS NOT NULL").join(keyed, matches, "left")
     return joined.where(f"{value} <=> {renamed[name]}").drop(*renamed.values())

@@ -78,7 +78,8 @@ class Timeline:
         openings = earlier.select(*group, "_slice", F.struct(*totals).alias("_earlier"), F.lit(False).alias("_is_own"))
 
         opened = sliced.withColumn("_is_own", F.lit(True)).unionByName(openings, allowMissingColumns=True)
-        values = {name: F.when(F.col("_is_own"), own).otherwise(F.col("_earlier")[name]) for name, own in values.items()}
+        for name, own in values.items():
+            values[name] = F.when(F.col("_is_own"), own).otherwise(F.col("_earlier")[name])
         totalled = _accumulate(opened, values, totals, [*group, "_slice"], [F.asc("_is_own"), *order], include_own)
         return totalled.where("_is_own").drop("_slice", "_earlier", "_is_own")
 

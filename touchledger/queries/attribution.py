@@ -10,7 +10,7 @@ from touchledger.attribution.credits import Attribution
 from touchledger.jobs import marts, propensity
 from touchledger.operators import accounts
 from touchledger.queries.base import RUN, landed
-from touchledger.sources.scratch import stage_all
+from touchledger.sources.scratch import stage_all, temporary_stages
 from touchledger.sources.warehouse import Warehouse
 
 _CHOICE = (*CONVERSION_KEY, "conversion_ts", "outcome", "amount", "visit_id", "visit_ts", "last_source AS source")
@@ -78,7 +78,8 @@ def visit_credits(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The published ledger of every share of every conversion under the five standard models."""
-    return marts.publish_ledger(Warehouse.scratch(spark), landed(spark, folder))
+    with temporary_stages(spark):
+        return marts.publish_ledger(Warehouse.scratch(spark), landed(spark, folder))
 
 
 def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
