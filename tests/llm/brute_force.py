@@ -1,9 +1,11 @@
 """What the operators must return, computed in the plainest way from lists of rows."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import groupby
+from itertools import combinations, groupby
+from operator import mul
 
 from pyspark.sql import DataFrame
 
@@ -82,3 +84,78 @@ def url_verdict(url: str | None, rules: list[tuple], default: str) -> tuple:
     ]
     *_, verdict, rule = max(fitting, default=(default, None))
     return host, path, rule, verdict
+
+
+def repeated_bytes(docs: list[tuple], length: int) -> list[tuple]:
+    """Per document: id, kept bytes, bytes, removed bytes and removed spans."""
+    least_ids: dict[tuple, float] = {}
+    for doc_id, text in sorted(docs, key=lambda doc: -rank(doc[0])):
+        least_ids |= dict.fromkeys(windows((text or "").encode(), length), rank(doc_id))
+    results = []
+    for doc_id, text in docs:
+        data = (text or "").encode()
+        repeated = (first for first, string in enumerate(windows(data, length)) if least_ids[string] < rank(doc_id))
+        removed = {byte for first in repeated for byte in range(first, first + length)}
+        kept = bytes(byte for place, byte in enumerate(data) if place not in removed)
+        results.append((doc_id, kept, len(data), len(removed), spans(removed)))
+    return results
+
+
+def rank(row_id: int | None) -> float:
+    return math.inf if row_id is None else row_id
+
+
+def similar(first: set, second: set, percent: int) -> bool:
+    return bool(first) and 100 * len(first & second) >= percent * len(first | second)
+
+
+def similar_lines(docs_in_order: list[tuple], percent: int) -> list[tuple]:
+    """Per document: id, cut text, lines and the numbers of the removed ones."""
+    earlier, results = set(), []
+    for doc_id, text in docs_in_order:
+        lines, removed = text.split("\n") if text else [], []
+        for number, line in enumerate(lines):
+            own = frozenset(words(lower(line)))
+            if any(similar(own, other, percent) for other in earlier):
+                removed.append(number)
+            earlier.add(own)
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        results.append((doc_id, text and kept, len(lines), removed))
+    return results
+
+
+def shingles(text: str | None, length: int) -> set[tuple]:
+    own = words(lower(text))
+    return set(windows(own, min(length, len(own)))) if own else set()
+
+
+def first_of_components(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
+    """For each of ``count`` rows, the least row number that links lead to."""
+    firsts = list(range(count))
+    for one, other in links:
+        if firsts[one] != firsts[other]:
+            low, high = sorted((firsts[one], firsts[other]))
+            firsts = [low if first == high else first for first in firsts]
+    return firsts
+
+
+def shingle_groups(docs_in_order: list[tuple], length: int, percent: int) -> list[tuple]:
+    """Per document: id, text, shingles, component and whether it is the component's first."""
+    sets = [shingles(text, length) for _, text in docs_in_order]
+    links = (pair for pair in combinations(range(len(sets)), 2) if similar(sets[pair[0]], sets[pair[1]], percent))
+    firsts = enumerate(first_of_components(len(sets), links))
+    return [(*docs_in_order[row], len(sets[row]), docs_in_order[first][0], row == first) for row, first in firsts]
+
+
+def vector_groups(rows_in_order: list[tuple], threshold: float) -> list[tuple]:
+    """Per vector: id, links, component and whether it is the component's first."""
+    units = {
+        row: [x / math.hypot(*vector) for x in vector]
+        for row, (_, vector) in enumerate(rows_in_order)
+        if vector and None not in vector and all(map(math.isfinite, vector)) and any(vector)
+    }
+    comparable = (pair for pair in combinations(units, 2) if len(units[pair[0]]) == len(units[pair[1]]))
+    links = [(one, other) for one, other in comparable if sum(map(mul, units[one], units[other])) >= threshold]
+    degrees = Counter(row for link in links for row in link)
+    firsts = enumerate(first_of_components(len(rows_in_order), links))
+    return [(rows_in_order[row][0], degrees[row], rows_in_order[first][0], row == first) for row, first in firsts]

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,11 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCS) ->
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
 
 
+def in_order(rows: DataFrame) -> list[tuple]:
+    """Rows of an id and a content in the operators' order: by id with nulls last, then by the hash of both."""
+    return [tuple(row) for row in rows.orderBy(rows[0].asc_nulls_last(), F.xxhash64(*rows.columns)).collect()]
+
+
 def prose(chance: random.Random, words: int, vocabulary: int = 3000) -> str:
     """Invented words of which a few are very frequent, in lines of about twenty."""
     drawn = (f"w{int(vocabulary ** chance.random())}" + chance.choice(["", "", "é", "X"]) for _ in range(words))

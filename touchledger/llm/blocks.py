@@ -54,7 +54,7 @@ def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
     return matrix.view(layout).ravel()
 
 
-def records_of(layout: np.dtype, length: int, **fields: np.ndarray | int) -> np.ndarray:
+def records_of(layout: np.dtype, length: int, /, **fields: np.ndarray | int) -> np.ndarray:
     """Records with the given fields, and zero in the others."""
     records = np.zeros(length, layout)
     for name, values in fields.items():

@@ -1,16 +1,23 @@
 """What the operators share on the DataFrame side: row keys, intermediate tables and checked broadcasts."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.functions.expressions import as_column
+from touchledger.llm.arrays import rebatched
+from touchledger.operators.joins import lookup
 from touchledger.sources import scratch
 
 # A join side that is measured to be larger than this is shuffled.
 BROADCAST_BYTES = 32 << 20
+# How much of a table a Python task works on at once.
+BATCH_BYTES = 4 << 20
 # A run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,8 +38,9 @@ class Renamed:
         self._names = {by_place.get(place, f"extra_{place}"): name for place, name in enumerate(table.columns)}
         self.rows = table.toDF(*self._names)
 
-    def restore(self, rows: DataFrame, results: Mapping[str, Column | str]) -> DataFrame:
+    def restore(self, rows: DataFrame, results: Mapping[str, Column | str] | None = None) -> DataFrame:
         """The caller's columns under their own names, then the results. A result replaces a column of its name."""
+        results = results or {}
         taken = {name.lower() for name in results}
         own = [F.col(working).alias(name) for working, name in self._names.items() if name.lower() not in taken]
         return rows.select(*own, *(as_column(result).alias(name) for name, result in results.items()))
@@ -47,7 +55,8 @@ class Keyed(Renamed):
 
     def __init__(self, table: DataFrame, **roles: str):
         super().__init__(table, **roles)
-        if self.rows.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
+        self._ids_are_keys = self.rows.groupBy("id").count().where("id IS NULL OR count > 1").count() == 0
+        if self._ids_are_keys:
             self.rows = self.rows.withColumn("key", F.col("id").cast("long"))
         else:
             # The last term lets a row that is repeated very often spread over several tasks.
@@ -55,6 +64,13 @@ class Keyed(Renamed):
             numbered = stage(self.rows.withColumn("key", F.monotonically_increasing_id()))
             self.rows = stage(numbered.orderBy(*order).withColumn("key", F.monotonically_increasing_id()))
 
+    def keys_to_ids(self, frame: DataFrame, column: str) -> DataFrame:
+        """Replace the keys in a column by the ids of their rows."""
+        if self._ids_are_keys:
+            return frame
+        ids = self.rows.selectExpr("key", "bigint(id) AS id_of_key")
+        return lookup(frame, ids, {"key": column}).withColumn(column, F.col("id_of_key")).drop("id_of_key")
+
 
 def stage(frame: DataFrame) -> DataFrame:
     """Store an intermediate result in the shared checkpoint folder, and free the shuffle files that led to it."""
@@ -77,6 +93,34 @@ def broadcast_if_small(frame: DataFrame, variable_bytes: str = "0") -> DataFrame
     return F.broadcast(frame) if (size or 0) <= BROADCAST_BYTES else frame
 
 
+def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
+    """Pass costly columns through a generator, so that Catalyst cannot copy their expressions into a later filter."""
+    return frame.select(*(name for name in frame.columns if name not in columns), F.inline(F.array(F.struct(*columns))))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def as_ratio(threshold: float) -> Fraction:
+    """A similarity threshold as a ratio of small whole numbers, so that a pair exactly on it is not lost to rounding."""
+    if not 0.01 <= threshold <= 1:
+        raise ValueError("a similarity threshold must lie between 0.01 and 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def with_computed(rows: DataFrame, columns: str, start: Callable[[], Callable[[pa.RecordBatch], tuple]]) -> DataFrame:
+    """Append ``columns``, given in DDL, that Python computes in Arrow batches of bounded size.
+
+    Each task calls ``start`` once, and what that returns with every batch, for one array per new column.
+    """
+    schema, batch_bytes = StructType([*rows.schema, *StructType.fromDDL(columns)]), BATCH_BYTES
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = None
+        for batch in rebatched(batches, batch_bytes):
+            compute = compute or start()
+            yield pa.record_batch([*batch.columns, *compute(batch)], schema.names)
+
+    return rows.mapInArrow(extend, schema)

@@ -1,14 +1,32 @@
-"""Each operator applied with its production parameters to a whole table in a folder, and summed up per row."""
+"""Each operator applied with its production parameters to a whole table in a folder, and summed up per row.
 
+Tokenizer files are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
+
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.llm.decontamination import find_contamination
+from touchledger.llm.embedding_dedup import group_similar_vectors
 from touchledger.llm.frames import WORD
+from touchledger.llm.jaccard_join import JaccardJoin
+from touchledger.llm.language_id import identify_languages, train_language_model
+from touchledger.llm.line_dedup import remove_similar_lines
+from touchledger.llm.sentence_pieces import decode_pieces, encode_pieces
 from touchledger.llm.substring_dedup import remove_repeated_passages
+from touchledger.llm.suffix_dedup import remove_repeated_bytes
+from touchledger.llm.token_files import read_token_files, write_token_files
 from touchledger.llm.url_filter import judge_urls
-from touchledger.sources.scratch import literal_rows
+from touchledger.llm.word_cache import as_arrays
+from touchledger.sources.scratch import literal_rows, scratch_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 URL_RULES = (
     {"verdict": "allow", "host": "org", "path": "/"},
     {"verdict": "block", "host": "example.org", "path": "/es/"},
@@ -23,8 +41,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+def tokenizer_path(name: str) -> str:
+    """The path of a tokenizer file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +59,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose words have a Jaccard similarity of 0.8 or more with an earlier line's."""
+    cut = remove_similar_lines(_documents(spark, folder), threshold=0.8)
+    return cut.selectExpr("doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 50-byte strings of earlier documents, and a digest of those that stay."""
+    cut = remove_repeated_bytes(_documents(spark, folder), length=50)
+    spans, digest = "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of those that stay."""
     cut = remove_repeated_passages(_documents(spark, folder), window=35)
@@ -51,3 +83,50 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed under ``URL_RULES``. Pages that no rule fits are."""
     rules = literal_rows(spark, URL_RULES, "verdict string, host string, path string")
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of links with a cosine of 0.95 or more, its component, and whether it is the first."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return group_similar_vectors(vectors, threshold=0.95).drop("embedding")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids to ORC files, and read back each one's place, length and checksum."""
+    target = scratch_path(spark, "tokens")
+    write_token_files(_documents(spark, folder), target, tokenizer_path(WORD_TOKENIZER), end_id=2)
+    checksum = F.arrow_udf(_checksums, "long")
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language under a model that has learned from four fifths of them, and whether it was held out."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.expr("crc32(binary(string(doc_id))) % 5 = 0"))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece ids with the end id, and digests of the ids and of their decoding."""
+    model = tokenizer_path(PIECE_MODEL)
+    decoded = decode_pieces(encode_pieces(_documents(spark, folder), model).drop("text"), model)
+    return decoded.selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of distinct 4-word shingles, and its group under a Jaccard similarity of 0.85 or more."""
+    groups = JaccardJoin(_documents(spark, folder), shingle_words=4, threshold=0.85).groups()
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _checksums(token_ids: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(np.asarray(ids, "<i4")) for ids in as_arrays(token_ids)], pa.int64())
