@@ -70,8 +70,8 @@ def test_snapshots_give_the_same_history_in_any_portions(spark, warehouse, tmp_p
 
 
 def test_images_are_overwritten_but_never_deleted(spark, warehouse, caplog):
-    def sync(body: dict) -> dict:
-        page = {"page_id": 0, "snapshot_day": date(2025, 9, 1), "body": json.dumps(body)}
+    def sync(body: dict, day: int = 5) -> dict:
+        page = {"page_id": 0, "snapshot_day": date(2025, 9, day), "body": json.dumps(body)}
         sync_images(warehouse, feed_frame(spark, "image_pages", [page]))
         return dict(warehouse.read("images").select("image_hash", "image_name").collect())
 
@@ -79,6 +79,19 @@ def test_images_are_overwritten_but_never_deleted(spark, warehouse, caplog):
     assert sync({"result": {"AdImages": [{"AdImageHash": "b"}]}}) == {"a": "first", "b": None}
     assert sync({"error": {"error_code": 503}}) == {"a": "first", "b": None}
     assert "failed page" in caplog.text
+    late = {"result": {"AdImages": [{"AdImageHash": "a", "Name": "outdated"}, {"AdImageHash": "c", "Name": "late"}]}}
+    assert sync(late, day=3) == {"a": "first", "b": None, "c": "late"}
+
+
+def test_late_snapshots_give_what_loading_all_at_once_gives(spark, warehouse, tmp_path):
+    landing = Landing(spark, write_feeds(tmp_path, awkward_feeds(seed=5)))
+    for so_far in ("snapshot_day > DATE '2025-11-01'", "true"):
+        pages, lookups = (landing.read(feed).where(so_far) for feed in ("ad_pages", "ad_lookups"))
+        sync_creatives(warehouse, pages, lookups, BACKFILL)
+        sync_images(warehouse, landing.read("image_pages").where(so_far))
+    sql = SqlResults(landing.folder)
+    assert_same_rows(warehouse.read("creatives"), sql["sync_creatives"])
+    assert_same_rows(warehouse.read("images").drop("listed_on"), sql["sync_images"])
 
 
 def test_merging_campaigns_again_changes_nothing(spark, warehouse, awkward_data):

@@ -9,6 +9,7 @@ import pytest
 
 from tests.made_up_feeds import awkward_feeds, feed_frame
 from tests.sql_results import assert_same_rows, rows_of
+from touchledger.jobs.deliveries import delivery_report
 from touchledger.jobs.exports import load_landed, load_lines
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS
 from touchledger.sources.landing import Landing
@@ -37,9 +38,17 @@ def stored_hits(warehouse) -> dict[str, tuple]:
     return {row.hit_id: (str(row.hit_day)[5:], row.is_page_view) for row in warehouse.read("hits").collect()}
 
 
+def outcomes(warehouse, feed) -> dict[str, tuple]:
+    return {str(row.export_day)[5:]: tuple(row)[2:] for row in delivery_report(warehouse, feed).collect()}
+
+
+def assert_like_a_fresh_load(warehouse, landing: Landing, feed) -> None:
+    assert_same_rows(warehouse.read(feed.table), feed.with_partition(feed.current_rows(landing.read(feed.source))))
+
+
 def test_parts_load_in_numeric_order_and_repeats_are_counted(landing, warehouse):
-    export(landing, HITS.source, "09-03", 10, HIT_HEADER, hit("a", "09-01", "10"), hit("b", "09-01", "oops"))
-    export(landing, HITS.source, "09-03", 2, HIT_HEADER, hit("a", "09-01", "2.0"), hit("a", "09-01", "3"))
+    export(landing, HITS.source, "09-03", 100_000, HIT_HEADER, hit("a", "09-01", "10"), hit("b", "09-01", "oops"))
+    export(landing, HITS.source, "09-03", 20_000, HIT_HEADER, hit("a", "09-01", "2.0"), hit("a", "09-01", "3"))
     assert load_landed(warehouse, landing, HITS) == 2
     assert stored_hits(warehouse) == {"a": ("09-01", 2), "b": ("09-01", None)}
 
@@ -64,10 +73,74 @@ def test_a_repeat_returns_when_the_day_of_its_winner_is_restated_without_it(land
     assert stored_hits(warehouse) == {"a": ("09-02", 1)}
 
     export(landing, HITS.source, "09-04", 0, HIT_HEADER, hit("b", "09-02"))
-    load_lines(warehouse, HITS, landing.read(HITS.source, since=date(2025, 9, 4)))
+    load_landed(warehouse, landing, HITS)
     assert stored_hits(warehouse) == {"a": ("09-01", 1), "b": ("09-02", 1)}
 
 
+def test_a_late_export_is_applied_without_undoing_newer_ones(landing, warehouse):
+    export(landing, HITS.source, "09-05", 0, HIT_HEADER, hit("new", "09-04"), hit("restated", "09-02"))
+    load_landed(warehouse, landing, HITS)
+    export(landing, HITS.source, "09-03", 0, HIT_HEADER, hit("late", "09-01"), hit("outdated", "09-02"))
+    load_landed(warehouse, landing, HITS)
+    assert stored_hits(warehouse).keys() == {"late", "restated", "new"}
+    assert outcomes(warehouse, HITS) == {"09-03": ("applied", 2, 1), "09-05": ("unchanged", 2, 2)}
+
+
+def test_a_refetched_export_replaces_its_lines_and_uncovers_a_day_that_it_drops(landing, warehouse):
+    export(landing, HITS.source, "09-02", 0, HIT_HEADER, hit("covered", "09-01"))
+    export(landing, HITS.source, "09-03", 0, HIT_HEADER, hit("a", "09-02"), hit("b", "09-01"), hit("undated", "?"))
+    load_landed(warehouse, landing, HITS)
+    export(landing, HITS.source, "09-03", 0, HIT_HEADER, hit("c", "09-02"), hit("a", "09-02", "0"))
+    load_landed(warehouse, landing, HITS)
+    assert stored_hits(warehouse) == {"covered": ("09-01", 1), "c": ("09-02", 1), "a": ("09-02", 0)}
+    assert_like_a_fresh_load(warehouse, landing, HITS)
+
+    folders = warehouse.live_folders("hits")
+    export(landing, HITS.source, "09-03", 0, HIT_HEADER, hit("c", "09-02"), hit("a", "09-02", "0"))
+    load_landed(warehouse, landing, HITS)
+    assert warehouse.live_folders("hits") == folders
+
+
+def test_a_later_export_may_bring_a_new_field(landing, warehouse):
+    export(landing, HITS.source, "09-02", 0, HIT_HEADER, hit("a", "09-01"))
+    load_landed(warehouse, landing, HITS)
+    export(landing, HITS.source, "09-03", 0, f"ym:pv:title\t{HIT_HEADER}", "Home\t" + hit("b", "09-02"))
+    load_landed(warehouse, landing, HITS)
+    assert dict(warehouse.read("hits").select("hit_id", "title").collect()) == {"a": None, "b": "Home"}
+    assert_like_a_fresh_load(warehouse, landing, HITS)
+
+
+def test_part_numbers_end_the_name_and_must_be_distinct_and_in_range(landing):
+    def land_as(day: str, *names: str):
+        folder = Path(landing.folder, HITS.source, f"export_day=2025-{day}")
+        folder.mkdir(parents=True)
+        for name in names:
+            (folder / name).write_text(f"{HIT_HEADER}\n{hit(name, '09-01')}\n")
+        lines = landing.read(HITS.source, [date.fromisoformat(f"2025-{day}")])
+        return [line.hit_id for line in sorted(lines.collect())]
+
+    names = ["hits-2025-09-05-part-9.tsv", "hits [2025-09-05] 10.tsv"]
+    assert land_as("09-05", *names) == names
+    with pytest.raises(ValueError, match="repeated key"):
+        land_as("09-06", "a.tsv", "b.tsv")
+    with pytest.raises(Exception, match="too high a part number"):
+        land_as("09-07", "part-99999999.tsv")
+
+
+def test_a_broken_cost_report_blocks_no_later_one_and_is_tried_again(landing, warehouse, caplog):
+    line = "2025-09-0{}\t42\tAutumn\tShoes\t7\t10\t3\t500"
+    # Made up: a report that is cut off in its second line.
+    export(landing, AD_COSTS.source, "09-03", 0, COST_HEADER, line.format(1), line.format(2)[:15])
+    export(landing, AD_COSTS.source, "09-04", 0, COST_HEADER, line.format(3))
+    load_landed(warehouse, landing, AD_COSTS)
+    assert outcomes(warehouse, AD_COSTS) == {"09-03": ("rejected", 0, 0), "09-04": ("applied", 1, 1)}
+    assert "2025-09-03 cannot be read" in caplog.text
+
+    export(landing, AD_COSTS.source, "09-03", 0, COST_HEADER, line.format(1), line.format(2))
+    load_landed(warehouse, landing, AD_COSTS)
+    assert outcomes(warehouse, AD_COSTS) == {"09-03": ("applied", 2, 2), "09-04": ("unchanged", 1, 1)}
+
+
 # The broken parts are made up: a line that is cut off, and a header with its fields in another order.
 @pytest.mark.parametrize(
     "broken", [[HIT_HEADER, "b\t2025-09"], ["\t".join(reversed(HIT_HEADER.split())), hit("b", "09-01")]]
@@ -104,7 +177,7 @@ def test_an_empty_cost_report_changes_nothing(landing, warehouse):
     assert [(row["impressions"], row["click_count"], row["cost"]) for row in before] == [(0, 3, Decimal("12.500001"))]
 
     export(landing, AD_COSTS.source, "09-03", 0, COST_HEADER)
-    load_lines(warehouse, AD_COSTS, landing.read(AD_COSTS.source, since=date(2025, 9, 3)))
+    load_landed(warehouse, landing, AD_COSTS)
     assert_same_rows(warehouse.read("ad_costs"), before)
 
 

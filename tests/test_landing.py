@@ -89,15 +89,16 @@ def classify(spark, rules, **fields: str) -> str | None:
 @pytest.mark.parametrize(
     ("fields", "channel"),
     [
-        ({"ref_label": "CODE1", "platform_type": "Search"}, "referral_program"),
-        ({"utm_source": "vk", "utm_medium": "paid", "platform_type": "Search"}, "vk_paid"),
-        ({"utm_source": "vk", "utm_medium": "social", "platform_type": "Search"}, "ad_platform_search"),
-        ({"utm_source": "ya", "utm_medium": "cpc"}, "ad_platform"),
-        ({"utm_source": "VK"}, None),
+        ({"ref_label": "CODE1", "platform_type": "Search"}, "ad_platform_search"),
+        ({"ref_label": "CODE1", "traffic_type": "direct"}, "invitation"),
+        ({"utm_medium": "email", "traffic_type": "direct"}, "email"),
+        ({"traffic_type": "direct"}, "direct"),
+        ({"utm_medium": "EMAIL"}, None),
     ],
 )
-def test_the_starter_rules_apply_without_a_rule_table(spark, tmp_path, fields, channel):
+def test_the_starter_rules_apply_without_a_rule_table(spark, tmp_path, caplog, fields, channel):
     assert classify(spark, Landing(spark, str(tmp_path)).channel_rules(), **fields) == channel
+    assert "the starter rules apply" in caplog.text
 
 
 def test_a_rule_table_can_be_kept_as_csv(spark, tmp_path):

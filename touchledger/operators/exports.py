@@ -70,7 +70,8 @@ class DailyFeed:
     """How the lines of the landed feed ``source`` become the rows of ``table``.
 
     The table's files are laid out by ``grain``: by day for traffic, by month for the far smaller spend.
-    A first request goes back ``reach`` days, or without that to the start of history.
+    A first request goes back ``reach`` days, or without that to the start of history. With
+    ``skips_unreadable`` a broken delivery is left out and tried again later, instead of failing the load.
     """
 
     table: str
@@ -80,6 +81,7 @@ class DailyFeed:
     key: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
     reach: int | None = None
+    skips_unreadable: bool = False
 
     @property
     def keyed_by_id(self) -> bool:
@@ -91,6 +93,10 @@ class DailyFeed:
         """The column by which the stored table is laid out."""
         return self.day.replace("day", self.grain)
 
+    def partition_of(self, day: date | None) -> date | None:
+        """The partition that holds the lines of a day."""
+        return day.replace(day=1) if day and self.grain == "month" else day
+
     def with_partition(self, typed: DataFrame) -> DataFrame:
         """Typed lines with their ``partition`` column."""
         return typed.withColumn(self.partition, period_start(self.day, self.grain))
@@ -114,7 +120,9 @@ class DailyFeed:
 
 VISITS = DailyFeed("visits", "tracker_visits", "visit_day", "day", ("visit_id",), clean_visits, reach=360)
 HITS = DailyFeed("hits", "tracker_hits", "hit_day", "day", ("hit_id",), clean_hits, reach=360)
-AD_COSTS = DailyFeed("ad_costs", "ad_cost_reports", "cost_day", "month", ("cost_day", "ad_id"), clean_costs)
+AD_COSTS = DailyFeed(
+    "ad_costs", "ad_cost_reports", "cost_day", "month", ("cost_day", "ad_id"), clean_costs, skips_unreadable=True
+)
 KEYWORD_COSTS = DailyFeed(
     "keyword_costs",
     "keyword_cost_reports",
@@ -122,6 +130,7 @@ KEYWORD_COSTS = DailyFeed(
     "month",
     ("cost_day", "campaign_name", "ad_group_name", "criterion"),
     clean_costs,
+    skips_unreadable=True,
 )
 # The feeds that the daily run loads. Nothing in the mart rests on hits.
 DAILY_FEEDS = (VISITS, AD_COSTS, KEYWORD_COSTS)

@@ -26,7 +26,7 @@ IMAGE_FIELDS = {
     "OriginalUrl": "original_url",
     "PreviewUrl": "preview_url",
 }
-IMAGE_SCHEMA = ", ".join(f"{column} string" for column in IMAGE_FIELDS.values())
+IMAGE_SCHEMA = ", ".join(f"{column} string" for column in IMAGE_FIELDS.values()) + ", listed_on date"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -68,9 +68,9 @@ def flatten_images(pages: DataFrame) -> DataFrame:
 
 
 def latest_images(mentions: DataFrame) -> DataFrame:
-    """One row per image hash, from its first mention in the latest listing that holds it."""
+    """One row per image hash, from its first mention in the latest listing that holds it, ``listed_on``."""
     latest = pick_one(mentions, ["image_hash"], [F.desc("snapshot_day"), "page_id", "position"])
-    return latest.select(*IMAGE_FIELDS.values())
+    return latest.selectExpr(*IMAGE_FIELDS.values(), "snapshot_day AS listed_on")
 
 
 def _is_success(body: str) -> Column:

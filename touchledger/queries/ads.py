@@ -31,7 +31,7 @@ def sync_images(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad image ever listed, as its latest listing describes it."""
     warehouse = Warehouse.scratch(spark)
     advertising.sync_images(warehouse, feeds(spark, folder).read("image_pages"))
-    return warehouse.read("images", IMAGE_SCHEMA)
+    return warehouse.read("images", IMAGE_SCHEMA).drop("listed_on")
 
 
 def flatten_ad_pages(spark: SparkSession, folder: str) -> DataFrame:

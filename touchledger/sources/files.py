@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system the cluster uses."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,9 @@ class Files:
     """Access to the Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java, self._configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = self._java.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(self._configuration)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -28,6 +30,23 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def version(self, path: str) -> str:
+        """A digest of the names, sizes and times of the entries at ``path``, which changes when any is rewritten."""
+        entries = self._system.listStatus(self._path(path))
+        listing = sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+        return hashlib.sha256(repr((path, listing)).encode()).hexdigest()[:16]
+
+    def first_line(self, path: str) -> str:
+        """The first line of a text file, which may be compressed."""
+        codecs = self._java.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
+        codec, stream = codecs.getCodec(self._path(path)), self._system.open(self._path(path))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            characters = self._java.java.io.InputStreamReader(stream, "UTF-8")
+            return (self._java.java.io.BufferedReader(characters).readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(path))

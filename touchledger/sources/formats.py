@@ -4,6 +4,9 @@ Reading has two halves so that batch and streaming jobs can share it. ``open`` d
 works with either kind of reader. ``finish`` turns one batch of scanned rows into the feed's schema.
 """
 
+import csv
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -11,18 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.operators.joins import lookup
-from touchledger.operators.maintenance import require_unique
+from touchledger.operators.maintenance import require_unique, union_all
 from touchledger.sources import schemas
+from touchledger.sources.files import Files
 from touchledger.sources.headers import column_name
-from touchledger.sources.scratch import stage
+from touchledger.sources.scratch import literal_rows, stage
 
 Reader = DataFrameReader | DataStreamReader
 
 TSV_DIALECT = {"sep": "\t", "header": "true", "escape": '"', "multiLine": "true"}
 
 _ORIGIN = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
-# The first number in a file's name orders the parts of one delivery.
-_PART = r"coalesce(try_cast(regexp_extract(_metadata.file_name, r'\d{1,5}', 0) AS BIGINT), 0)"
+# A file's place in its delivery is the number after "part" or "page", else the last one before its extensions, else 0.
+_PART = r"""bigint(coalesce(
+    nullif(regexp_extract(_metadata.file_name, r'(?:part|page)[-_]?(\d+)'), ''),
+    nullif(regexp_extract(_metadata.file_name, r'(\d+)(?:\.[a-z]\w*)*\z'), ''),
+    '0'
+))"""
+# A line's load_seq holds its export day, its part and its number, the last two in so many bits.
+_PART_BITS, _LINE_BITS = 20, 27
+_SEGMENT = r"\.from-(\d+)\z"
 
 
 class Format:
@@ -53,31 +64,49 @@ class Plain(Format):
 class TabSeparated(Format):
     """Exports in numbered parts with a header each, as ``export_day=<day>/part-<n>.tsv``.
 
-    Every field is read as text, and fields beyond the declared ones pass through. A part with another
-    header or a line of the wrong length fails the read. Fields may hold quoted line breaks, so one
-    task reads one part.
+    Every field is read as text. Each delivery has its own header, and fields beyond the declared ones pass
+    through. A part with another header than its delivery's, a line of the wrong length, or two parts with
+    one number fail the read. Fields may hold quoted line breaks, so one task reads one part.
     """
 
     fields: tuple[str, ...]
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
-        found = spark.read.options(**TSV_DIALECT).csv(path).columns if spark.read.text(path).inputFiles() else []
-        header = [field for field in found if field != "export_day"] or self.fields
-        columns = {field: column_name(field) for field in header}
-        if missing := [field for field in self.fields if field not in columns.values()]:
-            raise ValueError(f"the exports in {path} lack the fields {', '.join(missing)}")
-        all_text = ", ".join([*(f"`{field}` string" for field in header), "export_day date"])
-        lines = reader.schema(all_text).options(**TSV_DIALECT, mode="FAILFAST", enforceSchema="false").csv(path)
-        return lines.selectExpr("*", *_ORIGIN, f"{_PART} AS _part").withColumnsRenamed(columns)
+        """Only lists the parts, since their schemas are not known before their headers are read."""
+        listing = "path string, modificationTime timestamp, length long, content binary, export_day date"
+        return reader.schema(listing).load(path, "binaryFile").select("export_day", "path")
 
     def finish(self, scanned: DataFrame) -> DataFrame:
-        lines = _number_lines(scanned.fillna(""))
+        spark, headers, by_header = scanned.sparkSession, {}, defaultdict(list)
+        for day, path in sorted(scanned.collect()):
+            if day not in headers:
+                headers[day] = Files(spark, path).first_line(path)
+            by_header[headers[day]].append(path)
+        if not by_header:
+            return literal_rows(spark, [], schemas.export_schema(self.fields))
+
+        read = union_all(self._read(spark, header, paths) for header, paths in by_header.items())
+        lines = _number_lines(read.fillna(""))
         parts = lines.select("export_day", "_part", "_file").distinct()
         require_unique(parts, ["export_day", "_part"], "the list of export parts")
-        load_seq = "(unix_date(export_day) * 100000L + _part) * 1000000000L + line_no AS load_seq"
-        further = [name for name in scanned.columns if name not in ("export_day", *self.fields) and name[0] != "_"]
+        load_seq = f"""IF(
+            _part < {2**_PART_BITS} AND line_no < {2**_LINE_BITS},
+            (unix_date(export_day) * {2**_PART_BITS}L + _part) * {2**_LINE_BITS} + line_no,
+            raise_error(concat('too high a part number, or too many lines: ', _file))
+        ) AS load_seq"""
+        further = [name for name in read.columns if name not in ("export_day", *self.fields) and name[0] != "_"]
         return lines.selectExpr(load_seq, "export_day", *self.fields, *(f"`{name}`" for name in further))
 
+    def _read(self, spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
+        columns = {field: column_name(field) for field in next(csv.reader([header], delimiter="\t"))}
+        if missing := [field for field in self.fields if field not in columns.values()]:
+            raise ValueError(f"the export {paths[0]} lacks the fields {', '.join(missing)}")
+        all_text = ", ".join([*(f"`{field}` string" for field in columns), "export_day date"])
+        strict = {"mode": "FAILFAST", "enforceSchema": "false", "basePath": paths[0].rpartition("/export_day=")[0]}
+        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        lines = spark.read.schema(all_text).options(**TSV_DIALECT, **strict).csv(literal_paths)
+        return lines.selectExpr("*", *_ORIGIN, f"{_PART} AS _part").withColumnsRenamed(columns)
+
 
 @dataclass(frozen=True)
 class Documents(Format):
@@ -98,18 +127,31 @@ class Responses(Format):
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
         pages = reader.schema("value string, snapshot_day date").text(path, wholetext=True)
-        page_id = f"unix_date(snapshot_day) * 100000L + {_PART} AS page_id"
+        number = f"IF({_PART} < {2**32}, {_PART}, raise_error(concat('too high a page number: ', _metadata.file_name)))"
+        page_id = f"unix_date(snapshot_day) * {2**32} + {number} AS page_id"
         return pages.selectExpr(page_id, "snapshot_day", *self.columns)
 
+    def finish(self, scanned: DataFrame) -> DataFrame:
+        require_unique(scanned, ["snapshot_day", "page_id"], "the list of pages")
+        return scanned
+
 
 class LogFiles(Format):
-    """Plain log files, each known by its name."""
+    """Plain log files, each known by its name.
+
+    A stream reads a file only once, so a log that is still being written is handed over in segments: the file
+    ``<name>.from-<n>`` continues the log ``<name>`` with its line number n. Segments may overlap or come late.
+    """
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
-        return reader.text(path).selectExpr("_metadata.file_name AS log_id", "value AS line_text", *_ORIGIN)
+        return reader.text(path).selectExpr("_metadata.file_name AS _name", "value AS line_text", *_ORIGIN)
 
     def finish(self, scanned: DataFrame) -> DataFrame:
-        return _number_lines(scanned).select("log_id", "line_no", "line_text")
+        return _number_lines(scanned).selectExpr(
+            f"regexp_replace(_name, r'{_SEGMENT}', '') AS log_id",
+            f"line_no - 1 + coalesce(bigint(nullif(regexp_extract(_name, r'{_SEGMENT}'), '')), 1) AS line_no",
+            "line_text",
+        )
 
 
 def _number_lines(scanned: DataFrame) -> DataFrame:

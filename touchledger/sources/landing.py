@@ -1,20 +1,23 @@
 """The folder in which the raw feeds land."""
 
 import csv
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.dates import sql_literal
+from touchledger.functions.dates import on_days, sql_literal
 from touchledger.settings import Settings
 from touchledger.sources.files import Files
 from touchledger.sources.formats import NATIVE_FORMATS, Format, Plain
 from touchledger.sources.schemas import DELIVERY_DAYS, FEED_SCHEMAS
 from touchledger.sources.scratch import literal_rows
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -32,12 +35,25 @@ class Landing:
         """Whether the feed has landed in either form."""
         return Files(self.spark, self.folder).exists(self._locate(feed)[1])
 
-    def read(self, feed: str, since: date | None = None) -> DataFrame:
-        """The feed's rows under its declared schema; with ``since``, those delivered on or after that day."""
+    def versions(self, feed: str) -> dict[date | None, str]:
+        """For each delivery day with a folder of its own, a value that changes whenever one of its files does.
+
+        A feed that is not divided into such folders has one value for all its files, under None.
+        """
+        path, prefix = self._locate(feed)[1], f"{DELIVERY_DAYS[feed]}="
+        files, last_day = Files(self.spark, path), self.known_to.run_day if self.known_to else date.max
+        names = [name for name in files.subfolders(path) if name.startswith(prefix)]
+        if not names:
+            return {None: f"{files.version(path)} through {last_day}"}
+        days = {date.fromisoformat(name.removeprefix(prefix)): name for name in names}
+        return {day: files.version(f"{path}/{name}") for day, name in days.items() if day <= last_day}
+
+    def read(self, feed: str, days: Collection[date] | None = None) -> DataFrame:
+        """The feed's rows under its declared schema; with ``days``, those delivered on one of them."""
         form, path = self._locate(feed)
         scanned = form.open(self.spark, self.spark.read, path)
-        if since:
-            scanned = scanned.where(f"{DELIVERY_DAYS[feed]} >= {sql_literal(since)}")
+        if days is not None:
+            scanned = scanned.where(on_days(DELIVERY_DAYS[feed], days))
         if self.known_to and feed in DELIVERY_DAYS:
             scanned = scanned.where(f"{DELIVERY_DAYS[feed]} <= {sql_literal(self.known_to.run_day)}")
         if self.known_to and feed == "user_docs":
@@ -62,8 +78,11 @@ class Landing:
         return literal_rows(self.spark, [], FEED_SCHEMAS[feed])
 
     def channel_rules(self) -> DataFrame:
-        """The site's own rule table, or the starter rules if it keeps none."""
-        return self.read("channel_rules") if self.has("channel_rules") else starter_rules(self.spark)
+        """The site's own rule table, or with a warning the starter rules if it keeps none."""
+        if self.has("channel_rules"):
+            return self.read("channel_rules")
+        log.warning("There are no channel rules in %s; the starter rules apply", self.folder)
+        return starter_rules(self.spark)
 
     def _locate(self, feed: str) -> tuple[Format, str]:
         parquet = f"{self.folder}/{feed}.parquet"
@@ -73,7 +92,7 @@ class Landing:
 
 
 def starter_rules(spark: SparkSession) -> DataFrame:
-    """The rule table shipped with the library: common tags and domains, then the tracker's traffic types."""
+    """The rule table shipped with the library: it knows no site, only what the tracker says of any visit."""
     text = resources.files(__package__).joinpath("starter_channel_rules.csv").read_text(encoding="utf-8")
     rules = [
         {name: value for name, value in rule.items() if value}

@@ -50,15 +50,16 @@ AD_COST_FIELDS = (*_PLACEMENT, "ad_id", *_DELIVERY)
 KEYWORD_COST_FIELDS = (*_PLACEMENT, "criterion", "criterion_type", *_DELIVERY)
 
 
-def _export(fields: tuple[str, ...]) -> str:
+def export_schema(fields: tuple[str, ...]) -> str:
+    """The schema of export lines with the given text fields."""
     return ", ".join(["load_seq bigint", "export_day date", *(f"{field} string" for field in fields)])
 
 
 FEED_SCHEMAS = {
-    "tracker_visits": _export(VISIT_FIELDS),
-    "tracker_hits": _export(HIT_FIELDS),
-    "ad_cost_reports": _export(AD_COST_FIELDS),
-    "keyword_cost_reports": _export(KEYWORD_COST_FIELDS),
+    "tracker_visits": export_schema(VISIT_FIELDS),
+    "tracker_hits": export_schema(HIT_FIELDS),
+    "ad_cost_reports": export_schema(AD_COST_FIELDS),
+    "keyword_cost_reports": export_schema(KEYWORD_COST_FIELDS),
     "visitor_params": "client_id string, param_key string, param_value string, seen_day date, arrived_day date",
     "user_docs": """
         account_id string, created_at timestamp_ntz, platform string, referrer string,
