@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.made_up_feeds import write_feeds
 from tests.sql_results import assert_same_rows
 from touchledger.attribution.credits import Attribution
+from touchledger.attribution.journeys import Journeys
+from touchledger.attribution.markov import removal_effects
 from touchledger.attribution.models import LINEAR, MEASURES, MODEL_NAMES, SingleTouch, standard_model, time_decay
 from touchledger.attribution.pairwise import choose_by_order, credit_by_weight
 from touchledger.operators.accounts import flag_payments
@@ -158,9 +160,57 @@ def test_conversions_with_no_weight_credit_nobody(inputs):
     assert registrations == 0 and visits > 0
 
 
-def test_a_half_life_too_short_for_the_window_is_rejected():
-    with pytest.raises(ValueError, match="half-lives"):
-        time_decay(replace(RUN, half_life_days=0.01))
+def numbered_visits(spark, count: int, user_key: str):
+    """Significant visits a minute apart from the start of the reporting window."""
+    at = "TIMESTAMP_NTZ '2025-09-01 00:00:00' + id * INTERVAL 1 MINUTE AS visit_ts"
+    visits = spark.range(count).selectExpr("string(id) AS visit_id", at, f"{user_key} AS user_key")
+    return visits.withColumn("is_significant", F.lit(True))
+
+
+def payments_of_100(spark, count: int, account_id: str, day: str = "'2025-11-30'"):
+    return spark.range(count).selectExpr(
+        *("'payment' AS kind", "string(id) AS conversion_id", f"{account_id} AS account_id"),
+        *(f"to_timestamp_ntz({day}) AS conversion_ts", "'approved' AS outcome", "100D AS amount"),
+    )
+
+
+def test_no_visit_is_too_old_however_short_the_half_life(spark):
+    """Two visits an hour apart share a payment 1 to 2: across the end of a band, and two thousand half-lives ago."""
+    hours = {"0": "old", "1": "old", "899": "across", "900": "across", "2": "mixed", "2100": "mixed"}
+    users = ", ".join(f"{int(hour) * 60}, '{user}'" for hour, user in hours.items())
+    visits = numbered_visits(spark, 130_000, f"decode(id, {users})").where("user_key IS NOT NULL")
+    members = visits.selectExpr("user_key", "user_key AS account_id").distinct()
+    payments = payments_of_100(spark, 3, "array('old', 'across', 'mixed')[id]")
+    attribution = Attribution(visits, payments, members, [time_decay(replace(RUN, half_life_days=1 / 24))])
+    revenue = {int(row.visit_id) // 60: row.approved_sum for row in attribution.by_model_and_visit().collect()}
+    shares = {int(row.visit_id) // 60: 100 * row.share for row in attribution.ledger().collect()}
+    expected = {0: 100 / 3, 1: 200 / 3, 899: 100 / 3, 900: 200 / 3, 2100: 100}
+    assert (revenue, shares) == (pytest.approx(expected), pytest.approx(expected | {2: 0}))
+
+
+def test_a_shared_terminal_is_not_copied_for_each_of_its_accounts(spark):
+    """200 accounts with 17 users each share one terminal with 5,000 visits, and each pays once."""
+    visits = numbered_visits(spark, 8_200, "IF(id < 5000, 'terminal', string(id))")
+    own = spark.range(5_000, 8_200).selectExpr("string(id) AS user_key", "string(id % 200) AS account_id")
+    members = own.union(spark.range(200).selectExpr("'terminal'", "string(id)"))
+    payments = payments_of_100(spark, 200, "string(id)")
+    assert Journeys(visits, payments, members).events.count() == 8_200 + 200 * 17
+
+
+def test_an_account_with_many_users_and_payments_gets_one_journey(spark):
+    visits, payments = numbered_visits(spark, 400, "string(id % 200)"), payments_of_100(spark, 300, "'a'")
+    members = spark.range(200).selectExpr("string(id) AS user_key", "'a' AS account_id")
+    assert Journeys(visits, payments, members).events.count() == 400 + 300
+    credits = Attribution(visits, payments, members, [LINEAR]).by_model_and_visit()
+    assert [row.approved_sum for row in credits.collect()] == [pytest.approx(300 * 100 / 400)] * 400
+
+
+def test_removal_effects_take_any_number_of_channels(spark):
+    visits = numbered_visits(spark, 2_001, "string(id)").withColumn("last_source", F.col("visit_id"))
+    members = spark.range(2).selectExpr("string(id) AS user_key", "string(id) AS account_id")
+    effects = removal_effects(visits, payments_of_100(spark, 2, "string(id)"), members, RUN.report_start).collect()
+    assert len(effects) == 2_001
+    assert {row.source: row.removal_effect for row in effects if row.removal_effect} == {"0": 0.5, "1": 0.5}
 
 
 def test_multi_touch_models_have_no_view_by_event_date(spark, awkward_data):

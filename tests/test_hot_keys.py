@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from tests.all_queries import assert_right, running
 from tests.made_up_feeds import awkward_feeds, write_feeds
 from tests.sql_results import SqlResults, assert_same_rows
-from touchledger.attribution import journeys
-from touchledger.operators import channels, joins
+from touchledger.operators import joins
 from touchledger.operators import running as running_totals
 from touchledger.operators.joins import lookup, range_join
 from touchledger.operators.running import Timeline
@@ -30,7 +29,7 @@ SIZE_DEPENDENT = (
 
 
 class TestWithTinyThresholds:
-    """With every size threshold near zero, small feeds go through slicing, tiling, shared journeys and joined rules."""
+    """With every size threshold near zero, small feeds go through slicing and tiling."""
 
     @pytest.fixture(scope="class", params=[2, 3])
     @classmethod
@@ -38,10 +37,8 @@ class TestWithTinyThresholds:
         folder = write_feeds(tmp_path_factory.mktemp("hot"), awkward_feeds(seed=request.param))
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(running_totals, "ROWS_PER_SLICE", 3)
-            patch.setattr(running_totals, "MIN_CUTS_PER_KEY", 2)
+            patch.setattr(running_totals, "MIN_SLICES_PER_KEY", 2)
             patch.setattr(joins, "TILE_ROWS", 4)
-            patch.setattr(journeys, "MAX_JOURNEYS_PER_CONVERSION", request.param - 1)
-            patch.setattr(channels, "MAX_INLINE_RULES", 0 if request.param == 2 else channels.MAX_INLINE_RULES)
             with running(spark, folder, SIZE_DEPENDENT) as futures:
                 yield futures, SqlResults(folder)
 
@@ -70,7 +67,7 @@ def test_sliced_totals_equal_a_plain_window(spark, monkeypatch, backwards, inclu
     monkeypatch.setattr(running_totals, "ROWS_PER_SLICE", 50)
     rows = skewed_rows(spark, 6_000).selectExpr("*", "nullif(pmod(hash(id, 1), 50), 7) AS value", "id % 2 AS side")
     timeline = Timeline(rows, "key", ["instant", "id"])
-    assert timeline.hot_keys == ["hot"]
+    assert [row.key for row in timeline.hot_keys.collect()] == ["hot"]
 
     order = [(F.desc if backwards else F.asc)(name) for name in ("instant", "id")]
     whole = Window.partitionBy("key", "side").orderBy(*order).rowsBetween(Window.unboundedPreceding, include_own - 1)

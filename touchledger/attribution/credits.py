@@ -18,14 +18,16 @@ eligible appears again with ``sign`` -1, which takes back its weight and its cre
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.attribution.conversions import CONVERSION_KEY
 from touchledger.attribution.journeys import Journeys
-from touchledger.attribution.models import MEASURES, Model, MultiTouch, SingleTouch, worth
+from touchledger.attribution.models import BAND_BITS, MEASURES, Model, MultiTouch, SingleTouch, worth
 from touchledger.functions.expressions import as_column, stack
+from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import union_all
 from touchledger.sources.scratch import stage
 
@@ -67,14 +69,17 @@ class Attribution:
         self._multi = [model for model in models if isinstance(model, MultiTouch)]
         self._carry = list(carry)
         weights = {f"weight_{model.name}": as_column(model.weight).cast("double") for model in self._multi}
+        weights |= {f"band_{model.name}": as_column(model.band).cast("int") for model in self._multi}
         self._journeys = Journeys(visits.withColumns(weights), conversions, members, eligibility=bool(self._multi))
-        self._goals = self._forward_pass()
+        self._reached = self._forward_pass()
 
     def choices(self) -> DataFrame:
         """One row per single-touch ``model`` and credited conversion, with the visit that the model chose."""
         conversion = self._journeys.conversion_columns
         per_model = stack({model.name: [f"{_best(model)}.visit"] for model in self._single}, "model", "visit")
-        stacked = self._goals.where("is_first_copy").select(*conversion, per_model).where("visit IS NOT NULL")
+        overall = ((F.min if model.least else F.max)(_best(model)).alias(_best(model)) for model in self._single)
+        best = self._reached.groupBy(*conversion).agg(*overall)
+        stacked = best.select(*conversion, per_model).where("visit IS NOT NULL")
         return stacked.select(*conversion, "model", "visit.*")
 
     def by_visit(self) -> DataFrame:
@@ -95,33 +100,33 @@ class Attribution:
         parts = [self.choices().selectExpr("*", "1D AS share")] if self._single else []
         if self._multi:
             names = [model.name for model in self._multi]
-            goals = self._goals.select("journey", *self._journeys.conversion_columns, *(f"total_{n}" for n in names))
-            shares = stack({name: [f"try_divide(weight_{name}, total_{name})"] for name in names}, "model", "share")
-            parts.append(self._journeys.eligible_pairs(goals).select("*", shares))
+            goals = self._goals().select("journey", *self._journeys.conversion_columns, *(f"total_{n}" for n in names))
+            shares = {name: [f"try_divide(weight_{name}, total_{name}[band_{name}])"] for name in names}
+            parts.append(self._journeys.eligible_pairs(goals).select("*", stack(shares, "model", "share")))
         return union_all(part.select(*LEDGER_COLUMNS) for part in parts)
 
     def _forward_pass(self) -> DataFrame:
-        """Each conversion once per journey, with its best visits and its total weights across all of them."""
+        """Each conversion once per journey, with its best visits and the weight of its eligible ones there."""
         maxima = {_best(model): self._rank(model) for model in self._single if not model.least}
         minima = {_best(model): self._rank(model) for model in self._single if model.least}
-        copies = Window.partitionBy(*reversed(CONVERSION_KEY))
-        overall = {
-            "is_first_copy": F.col("journey") == F.min("journey").over(copies),
-            **{name: F.max(name).over(copies) for name in maxima},
-            **{name: F.min(name).over(copies) for name in minima},
-        }
         if not self._multi:
-            return self._journeys.so_far(maxima=maxima, minima=minima).withColumns(overall)
-
-        # Per pool: how many visits are eligible right now, and their weight under each model.
-        sums = {pool: f"IF(pool = '{pool}', sign, 0)" for pool in _POOLS}
-        for name in (model.name for model in self._multi):
-            sums |= {f"{pool}_{name}": f"IF(pool = '{pool}', sign * weight_{name}, 0D)" for pool in _POOLS}
-            in_journey = " + ".join(f"IF({pool} > 0, {pool}_{name}, 0D)" for pool in _POOLS)
-            overall[f"total_{name}"] = F.sum(F.expr(in_journey)).over(copies)
+            return self._journeys.so_far(maxima=maxima, minima=minima)
+
+        # Per pool: how many visits are eligible right now, and their weight in each band of each model.
+        sums, weights = {pool: f"IF(pool = '{pool}', sign, 0)" for pool in _POOLS}, []
+        for name, band in ((model.name, band) for model in self._multi for band in range(model.bands)):
+            signed = f"IF(band_{name} = {band}, sign * weight_{name}, 0D)"
+            sums |= {f"{pool}_{name}_{band}": f"IF(pool = '{pool}', {signed}, 0D)" for pool in _POOLS}
+            in_journey = " + ".join(f"IF({pool} > 0, {pool}_{name}_{band}, 0D)" for pool in _POOLS)
+            weights.append(f"{in_journey} AS reached_{name}_{band}")
         reached = self._journeys.so_far(sums, maxima, minima).where("significant + fallback > 0")
-        kept = ("journey", "at", "turn", *self._journeys.conversion_columns, *_POOLS, *overall)
-        return stage(reached.withColumns(overall).select(*kept))
+        kept = ("journey", "at", "turn", *self._journeys.conversion_columns, *_POOLS, *maxima, *minima)
+        return stage(reached.selectExpr(*kept, *weights))
+
+    def _goals(self) -> DataFrame:
+        """The forward pass with ``total_<model>``: the conversion's weight on all journeys, in each band's unit."""
+        totals = self._reached.groupBy(*CONVERSION_KEY).agg(*map(_total_weight, self._multi))
+        return lookup(self._reached, totals, CONVERSION_KEY)
 
     def _rank(self, model: SingleTouch) -> Column:
         preferences = (as_column(value).alias(f"preference_{place}") for place, value in enumerate(model.prefer))
@@ -132,12 +137,14 @@ class Attribution:
         """Per visit event, its signed credit from all later conversions in its pool, and their numbers."""
         worths = {outcome: f"CAST(outcome = '{outcome}' AS INT)" for outcome in _OUTCOMES}
         credits = [f"sign * {outcome} AS {outcome}" for outcome in _OUTCOMES]
-        for name in (model.name for model in self._multi):
-            worths |= {f"{measure}_{name}": f"try_divide({worth(measure)}, total_{name})" for measure in MEASURES}
-            credits += [f"sign * weight_{name} * {column} AS {column}" for column in credit_columns(name)]
+        for model, measure in product(self._multi, MEASURES):
+            name, bands, whole = model.name, range(model.bands), worth(measure)
+            per_band = {f"{measure}_{name}_{band}": f"try_divide({whole}, total_{name}[{band}])" for band in bands}
+            worths |= per_band
+            credits.append(f"sign * weight_{name} * array({', '.join(per_band)})[band_{name}] AS {measure}_{name}")
 
         pools = stack({pool: [pool] for pool in _POOLS}, "pool", "pool_size")
-        goals = self._goals.select("*", pools).where("pool_size > 0")
+        goals = self._goals().select("*", pools).where("pool_size > 0")
         events = union_all([self._journeys.events.where("pool IS NOT NULL"), goals])
         scanned = self._journeys.timeline.running(events, sums=worths, apart_by=["pool"], backwards=True)
         return scanned.where("sign IS NOT NULL AND approved IS NOT NULL").selectExpr("visit_id", *credits)
@@ -147,6 +154,17 @@ def _best(model: SingleTouch) -> str:
     return f"best_{model.name}"
 
 
+def _total_weight(model: MultiTouch) -> Column:
+    """A weight two bands up makes the total infinite and the share 0; one two bands down is lost in rounding."""
+    sums = [f"greatest(sum(reached_{model.name}_{band}), 0D)" for band in range(model.bands)]
+
+    def in_unit_of(band: int) -> str:
+        terms = list(enumerate(sums))[max(band - 1, 0) :]
+        return " + ".join(f"IF({term} > 0, {term} * pow(2, {BAND_BITS * (own - band)}), 0D)" for own, term in terms)
+
+    return F.expr(f"array({', '.join(map(in_unit_of, range(model.bands)))}) AS total_{model.name}")
+
+
 def _total(measure: str, model: Model) -> Column:
     """One credit column, as an aggregate over a visit's rows from the choices and from the backward pass."""
     outcome, value = MEASURES[measure]

@@ -1,9 +1,9 @@
 """Visits and conversions on shared timelines, so that no conversion is joined to all its visits.
 
 A *journey* is a timeline on which every visit is a candidate for every later conversion. Normally it
-holds one user's visits, and a conversion is placed on the journey of each user of its account. An
-account that belongs to many users gets a journey of its own with copies of their visits instead. A
-conversion thus appears at most ``MAX_JOURNEYS_PER_CONVERSION`` times, and meets each candidate once.
+holds one user's visits, and a conversion is placed on the journey of each user of its account. Where
+that would make more copies of an account's conversions than its users have visits, the account gets a
+journey of its own with copies of those visits instead. Either way a conversion meets each candidate once.
 """
 
 from datetime import datetime
@@ -19,18 +19,16 @@ from touchledger.operators.maintenance import union_all
 from touchledger.operators.running import Expressions, Timeline
 from touchledger.sources.scratch import stage, stage_all
 
-MAX_JOURNEYS_PER_CONVERSION = 16
-
 
 class Journeys:
-    """The events of all journeys, staged and ready for running totals.
+    """The events of all journeys, staged and ready for running totals. The inputs are read more than once.
 
     Args:
         visits: ``visit_id``, ``visit_ts``, ``user_key`` and whatever the totals will refer to.
         conversions: One row per conversion.
         members: The distinct (``user_key``, ``account_id``) pairs.
         eligibility: Also work out when each visit may share in multi-touch credit. The visits then need
-            ``is_significant``, and are read twice.
+            ``is_significant``.
 
     Attributes:
         events: Rows with a ``sign``, which is 1 for a visit and null for a conversion. With eligibility,
@@ -42,7 +40,7 @@ class Journeys:
     def __init__(self, visits: DataFrame, conversions: DataFrame, members: DataFrame, *, eligibility: bool = False):
         self.conversion_columns = conversions.columns
         self._visit_columns = [name for name in visits.columns if name != "user_key"]
-        routes = _routes(members)
+        routes = stage(_routes(visits, conversions, members))
         user_routes = routes.select("user_key", "journey").distinct()
         touches = _eligibility_events(visits, user_routes) if eligibility else _visit_events(visits, user_routes)
         goals = lookup(conversions, routes.select("account_id", "journey").distinct(), ["account_id"], how="inner")
@@ -92,17 +90,20 @@ class Journeys:
 
 def count_candidates(visits: DataFrame, conversions: DataFrame, members: DataFrame) -> DataFrame:
     """Every conversion with its ``uid_count``, its ``candidate_count`` and the ``significant_count`` among those."""
-    conversions, members = stage_all(conversions, members)
+    visits, conversions, members = stage_all(visits, conversions, members)
     reached = Journeys(visits, conversions, members).candidate_sums(significant_count="int(is_significant)")
     key, counts = list(CONVERSION_KEY), ["candidate_count", "significant_count"]
     return with_uid_count(conversions, members).join(reached.select(*key, *counts), key, "left").fillna(0, counts)
 
 
-def _routes(members: DataFrame) -> DataFrame:
-    """For each membership, the journey on which the user's visits meet the account's conversions."""
-    shared = members.groupBy("account_id").count().where(f"count > {MAX_JOURNEYS_PER_CONVERSION}")
-    journey = "IF(count IS NULL, concat('u', user_key), concat('a', account_id)) AS journey"
-    return lookup(members, shared, ["account_id"]).selectExpr("user_key", "account_id", journey)
+def _routes(visits: DataFrame, conversions: DataFrame, members: DataFrame) -> DataFrame:
+    """For each membership with both visits and conversions, the journey on which they meet."""
+    converting = lookup(members, conversions.groupBy("account_id").agg(F.count("*").alias("goals")), ["account_id"])
+    sized = lookup(converting, visits.groupBy("user_key").agg(F.count("*").alias("visits")), ["user_key"])
+    active = sized.where("coalesce(goals, 0) > 0 AND coalesce(visits, 0) > 0")
+    choices = active.groupBy("account_id").agg(F.expr("sum(visits) < sum(goals) - max(goals) AS copies_visits"))
+    journey = "IF(copies_visits, concat('a', account_id), concat('u', user_key)) AS journey"
+    return lookup(active, choices.where("copies_visits"), ["account_id"]).selectExpr("user_key", "account_id", journey)
 
 
 def _visit_events(visits: DataFrame, user_routes: DataFrame) -> DataFrame:

@@ -15,9 +15,6 @@ from touchledger.operators.joins import lookup
 from touchledger.operators.running import Timeline
 from touchledger.sources.scratch import literal_rows, stage
 
-# The step matrix is held in memory and grows with the square of this.
-MAX_CHANNELS = 2_000
-
 _EFFECTS_SCHEMA = "source string, journeys bigint, base_rate double, rate_without double, removal_effect double"
 
 
@@ -36,10 +33,7 @@ def removal_effects(visits: DataFrame, conversions: DataFrame, members: DataFram
         .selectExpr("user_key", "visit_ts", "visit_id", "last_source AS source", "converted_at IS NOT NULL AS converts")
     )
 
-    channels = touches.groupBy("source").agg(F.expr("count(DISTINCT user_key) AS journeys")).take(MAX_CHANNELS + 1)
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"the chain is limited to {MAX_CHANNELS} channels")
-    channels.sort()
+    channels = sorted(touches.groupBy("source").agg(F.expr("count(DISTINCT user_key) AS journeys")).collect())
     base_rate, losses = _solve(*_count_steps(touches, [channel.source for channel in channels]))
     effects = [
         {

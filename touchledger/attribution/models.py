@@ -26,8 +26,8 @@ MEASURES = {
 SINGLE_TOUCH_NAMES = ("last_click", "first_touch", "lsig_touch")
 MODEL_NAMES = (*SINGLE_TOUCH_NAMES, "linear", "timedecay")
 
-# Doubles span about two thousand powers of two; this leaves room for sums and amounts.
-_MAX_HALF_LIVES = 1_600
+# The powers of two in one band of weights. Doubles reach to 1,023, which leaves room for sums and amounts.
+BAND_BITS = 900
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,9 +54,15 @@ class SingleTouch(Model):
 
 @dataclass(frozen=True, eq=False)
 class MultiTouch(Model):
-    """Eligible visits share the credit in proportion to ``weight``, a positive expression over the visit."""
+    """Eligible visits share the credit in proportion to ``weight``, a positive expression over the visit.
+
+    Weights that lie further apart than doubles reach are given in ``bands``: each step of a visit's ``band``,
+    counted from 0, multiplies its weight by two to the power of ``BAND_BITS``.
+    """
 
     weight: Column | str
+    band: Column | str = "0"
+    bands: int = 1
 
 
 LAST_CLICK = SingleTouch("last_click")
@@ -69,13 +75,13 @@ def time_decay(settings: Settings) -> MultiTouch:
     """The model under which a visit counts half for every half-life that it lies before the conversion.
 
     The conversion's time scales all its weights alike and cancels out of the shares. So ages are
-    measured from the middle of the reporting window, and each visit has one weight for all conversions.
+    measured from the start of the reporting window, and each visit has one weight for all conversions.
     """
-    window = settings.run_day - settings.report_start
-    if window.days > _MAX_HALF_LIVES * settings.half_life_days:
-        raise ValueError(f"the reporting window spans more than {_MAX_HALF_LIVES} half-lives; use pairwise weights")
-    middle = datetime.combine(settings.report_start, time.min) + window / 2
-    return MultiTouch("timedecay", F.pow(0.5, days_between("visit_ts", sql_literal(middle)) / settings.half_life_days))
+    start = sql_literal(datetime.combine(settings.report_start, time.min))
+    half_lives = days_between(start, "visit_ts") / settings.half_life_days
+    bands = int((settings.run_day - settings.report_start).days / settings.half_life_days) // BAND_BITS + 1
+    band = F.greatest(F.least(F.floor(half_lives / BAND_BITS), F.lit(bands - 1)), F.lit(0))
+    return MultiTouch("timedecay", F.pow(2.0, half_lives - band * BAND_BITS), band, max(bands, 1))
 
 
 def standard_model(name: str, settings: Settings) -> Model:

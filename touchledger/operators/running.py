@@ -9,40 +9,42 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from touchledger.functions.expressions import as_column
+from touchledger.operators.joins import lookup
+from touchledger.sources.scratch import stage
 
-# Slices have this many rows on average, until there would be more than MAX_CUTS of them in a table.
+# One row in this many is drawn to find the hot keys, and a slice has at least as many on average.
 ROWS_PER_SLICE = 10_000
-MAX_CUTS = 10_000
-# A key is left whole unless at least this many cuts fall into it.
-MIN_CUTS_PER_KEY = 5
-
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# A key is left whole unless it has rows for at least this many slices.
+MIN_SLICES_PER_KEY = 5
 
 Expressions = Mapping[str, Column | str]
 
 
 class Timeline:
-    """The order of rows within a key, and the places at which hot keys are cut.
+    """The order of rows within a key, and the keys that are hot enough to be sliced.
 
-    Creating one scans ``rows`` to choose the cuts, and ``running`` scans its input twice if there are
-    any, so both should be given stored or staged tables. The cuts affect speed only, never results.
+    Creating one scans ``rows`` to find those keys, and ``running`` scans its input again if there are
+    any, so both should be given stored or staged tables. Slicing affects speed only, never results.
 
     Args:
         key: A string column that is never null.
         order: The columns that order the rows of one key.
+
+    Attributes:
+        hot_keys: A table of the hot keys, or None if there are none.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self._key = key
         self._order = list(order)
-        self._position = F.struct(key, *order)
-        self._position_type = rows.select(key, *order).schema
-        cuts_by_key = self._choose_cuts(rows)
-        self._cuts = [cut for cuts in cuts_by_key.values() for cut in cuts]
-        self.hot_keys = sorted(cuts_by_key)
+        drawn = rows.where(F.pmod(F.xxhash64(key, *order), F.lit(ROWS_PER_SLICE)) == 0)
+        hot = drawn.groupBy(key).count().where(f"count >= {MIN_SLICES_PER_KEY}")
+        # More slices than twice the window's tasks would not spread the work any further.
+        tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._slices = min(tasks, sum(found["count"] for found in hot.orderBy(F.desc("count")).take(tasks)))
+        self.hot_keys = stage(hot.select(key)) if self._slices else None
 
     def running(
         self,
@@ -67,13 +69,16 @@ class Timeline:
         totals = {name: aggregate(name) for aggregate, named in kinds for name in named}
         direction = F.desc if backwards else F.asc
         group, order = [self._key, *apart_by], [direction(name) for name in self._order]
-        if not self.hot_keys:
+        if self.hot_keys is None:
             return _accumulate(rows, values, totals, group, order, include_own)
 
-        is_hot = F.col(self._key).isin(self.hot_keys)
-        sliced = rows.withColumn("_slice", F.when(is_hot, self._slice_number()).otherwise(0))
+        hot, others = (lookup(rows, self.hot_keys, [self._key], how=how) for how in ("semi", "anti"))
+        hot = hot.repartitionByRange(self._slices, *group, *self._order)
+        # Staging fixes the slices, whose bounds Spark would otherwise draw anew for each reading.
+        hot = stage(hot.withColumn("_slice", F.spark_partition_id()))
+        sliced = hot.unionByName(others.withColumn("_slice", F.lit(0)))
         subtotals = (total.alias(name) for name, total in totals.items())
-        slices = sliced.where(is_hot).withColumns(values).groupBy(*group, "_slice").agg(*subtotals)
+        slices = hot.withColumns(values).groupBy(*group, "_slice").agg(*subtotals)
         earlier = _accumulate(slices, {}, totals, group, [direction("_slice")], include_own=False)
         openings = earlier.select(*group, "_slice", F.struct(*totals).alias("_earlier"), F.lit(False).alias("_is_own"))
 
@@ -83,28 +88,6 @@ class Timeline:
         totalled = _accumulate(opened, values, totals, [*group, "_slice"], [F.asc("_is_own"), *order], include_own)
         return totalled.where("_is_own").drop("_slice", "_earlier", "_is_own")
 
-    def _choose_cuts(self, rows: DataFrame) -> dict[str, list[str]]:
-        """The cuts of each hot key, as JSON. They are drawn by hash, so a key gets them in proportion to its rows."""
-        drawn = (
-            rows.select(self._key, F.xxhash64(self._position).alias("draw"), self._position.alias("position"))
-            .where(f"pmod(draw, {ROWS_PER_SLICE}) = 0")
-            .orderBy("draw")
-            .limit(MAX_CUTS)
-        )
-        per_key = drawn.groupBy(self._key).agg(F.collect_list(F.to_json("position", _EXACT_TIMES)).alias("cuts"))
-        return dict(per_key.where(f"size(cuts) >= {MIN_CUTS_PER_KEY}").collect())
-
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row, found by binary search."""
-        as_json = F.lit(f"[{', '.join(self._cuts)}]")
-        cuts = F.sort_array(F.from_json(as_json, ArrayType(self._position_type), _EXACT_TIMES))
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, found + stride - 1) <= self._position, found + stride).otherwise(found)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
 
 def _accumulate(
     rows: DataFrame,

@@ -99,7 +99,7 @@ def payment_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _choices(spark: SparkSession, folder: str, model: models.SingleTouch, *columns: str) -> DataFrame:
-    inputs = landed(spark, folder).attribution_inputs("last_source", *columns)
+    inputs = stage_all(*landed(spark, folder).attribution_inputs("last_source", *columns))
     return Attribution(*inputs, [model], carry=["last_source"]).choices().selectExpr(*_CHOICE)
 
 
