@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from touchledger.attribution.models import MEASURES
 from touchledger.jobs import marts
 from touchledger.operators.joins import lookup
+from touchledger.plans import mart
 from touchledger.plans.tables import StoredTables
 from touchledger.queries import attribution, visits
 from touchledger.queries.base import RUN, landed
@@ -51,6 +53,16 @@ def test_rows_never_pass_through_python_a_cross_join_or_one_task(spark, awkward_
     assert set(re.findall(r"Input \[(\d+)\]: \[(\w+).*\nArguments: SinglePartition", plans)) == {("1", "max")}
 
 
+def test_without_broadcasts_six_lookups_shuffle_the_visits(spark, awkward_data, configure, explained_writes, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    described = [name for name in mart.DERIVED_COLUMNS if not name.startswith(tuple(MEASURES))]
+    plans = plan_of(landed(spark, awkward_data).mart("visit_id", *described))
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((.*)", plans)
+    of_visits = [(columns, keys) for columns, keys in shuffles if "visit_id#" in columns]
+    assert sum("xxhash64" in keys for _, keys in of_visits) == 6
+    assert [bool(re.search(r"\buid#", columns)) for columns, keys in of_visits if "_person" in keys] == [False]
+
+
 def test_a_few_mart_columns_need_only_their_own_fields_and_feeds(spark, awkward_data, plan_of):
     plan = plan_of(landed(spark, awkward_data).mart("visit_day", "uid"))
     of_visits = {"load_seq", "export_day", "visit_id", "date_time", "client_id", "user_hash"}

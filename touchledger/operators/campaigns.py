@@ -11,6 +11,8 @@ from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import union_all
 
 CAMPAIGN_SCHEMA = "campaign_id bigint, campaign_name string, updated_on date"
+# How reports name a campaign of the directory.
+CAMPAIGN_LABEL = "concat(campaign_name, ' (', campaign_id, ')')"
 
 # The tracker's platform types that mark a click on one of the ad platform's ads.
 AD_CLICK_PLATFORMS = ("Search", "Context")
@@ -50,21 +52,24 @@ def campaigns_to_fetch(directory: DataFrame, ad_costs: DataFrame, snapshots: Dat
     )
 
 
-def resolve_campaign(visits: DataFrame, directory: DataFrame, side: str) -> DataFrame:
-    """Add ``<side>_campaign``: the referral partner, the current name of a paid campaign, or the tag."""
-    paid, tag = is_paid(f"{side}_source"), f"{side}_utm_campaign"
+def name_paid_campaign(clicks: DataFrame, directory: DataFrame, side: str) -> DataFrame:
+    """Add ``<side>_paid_campaign`` to paid arrivals: the campaign's current name, else the tag, else its name then."""
+    tag = f"{side}_utm_campaign"
     ids = {
         "_by_click": f"{side}_click_campaign_id",
         "_by_tag": f"nullif(regexp_extract({tag}, r'{_TAGGED_CAMPAIGN_ID}'), '')",
     }
     for label, campaign_id in ids.items():
-        labels = directory.selectExpr(
-            "CAST(campaign_id AS STRING) AS id", f"concat(campaign_name, ' (', campaign_id, ')') AS {label}"
-        )
-        keyed = visits.withColumn("_id", F.expr(f"IF({paid}, {campaign_id}, NULL)"))
-        visits = lookup(keyed, labels, {"id": "_id"}, spread_by="visit_id")
-    campaign = f"coalesce({side}_ref_label, _by_click, _by_tag, {tag}, IF({paid}, {side}_click_campaign_name, NULL))"
-    return visits.withColumn(f"{side}_campaign", F.expr(campaign)).drop("_id", *ids)
+        labels = directory.selectExpr("CAST(campaign_id AS STRING) AS id", f"{CAMPAIGN_LABEL} AS {label}")
+        clicks = lookup(clicks, labels, {"id": campaign_id})
+    campaign = f"coalesce(_by_click, _by_tag, {tag}, {side}_click_campaign_name)"
+    return clicks.withColumn(f"{side}_paid_campaign", F.expr(campaign)).drop(*ids)
+
+
+def resolve_campaign(visits: DataFrame, side: str) -> DataFrame:
+    """Add ``<side>_campaign``: the referral partner, the paid campaign, or the tag."""
+    names = (f"{side}_{name}" for name in ("ref_label", "paid_campaign", "utm_campaign"))
+    return visits.withColumn(f"{side}_campaign", F.coalesce(*names))
 
 
 def resolve_content_and_phrase(visits: DataFrame, side: str) -> DataFrame:

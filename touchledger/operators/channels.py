@@ -23,9 +23,6 @@ PAID_PREFIX = "ad_platform"
 # Channels that say nothing about what brought the visitor.
 INSIGNIFICANT_CHANNELS = ("direct", "internal")
 
-# Rule tables up to this size travel inside the query plan; larger ones are joined.
-MAX_INLINE_RULES = 1_000
-
 
 class _Shape(NamedTuple):
     """The conditions that a rule sets. All rules of one shape are tested by a single exact lookup."""
@@ -46,11 +43,10 @@ def is_paid(source: str) -> str:
     return f"coalesce(startswith({source}, '{PAID_PREFIX}'), false)"
 
 
-def label_referrals(visits: DataFrame, referrers: DataFrame, side: str) -> DataFrame:
-    """Add ``<side>_ref_label``: the partner behind the visit's own referral link, or behind the user's first."""
-    labels = referrers.selectExpr("identifier", f"ref_label AS {side}_ref_label")
-    link = "ref_from" if side == "last" else "first_from"
-    return lookup(visits, labels, {"identifier": link}, spread_by="visit_id")
+def label_referrals(visits: DataFrame, referrers: DataFrame) -> DataFrame:
+    """Add ``last_ref_label``, the partner behind the visit's own referral link."""
+    labels = referrers.selectExpr("identifier", "ref_label AS last_ref_label")
+    return lookup(visits, labels, {"identifier": "ref_from"}, spread_by="visit_id")
 
 
 def flag_channels(visits: DataFrame) -> DataFrame:
@@ -63,30 +59,29 @@ def flag_channels(visits: DataFrame) -> DataFrame:
 
 
 class ChannelRules:
-    """A rule table, ready to be applied. A null condition matches anything; the lowest priority wins."""
+    """A rule table, ready to be applied. A null condition matches anything; the lowest priority wins.
+
+    The table is kept by hand and does not grow with the traffic, so it travels inside the query plan.
+    """
 
     def __init__(self, rules: DataFrame):
         self._table = rules
-        rows = rules.take(MAX_INLINE_RULES + 1)
-        self._inline = len(rows) <= MAX_INLINE_RULES
-        if not self._inline:
-            # One row per shape, of which there are at most 2 ** 9.
-            which_are_set = (f"IF({name} IS NULL, NULL, true) AS {name}" for name in CONDITIONS)
-            rows = rules.selectExpr("needs_referrer", *which_are_set).distinct().collect()
+        self._rules = rules.collect()
         self._by_shape = defaultdict(list)
-        for row in rows:
-            self._by_shape[_Shape.of(row)].append(row)
+        for rule in self._rules:
+            self._by_shape[_Shape.of(rule)].append(rule)
+
+    @property
+    def paid_channels(self) -> list[str]:
+        """The ad platform's channels that the rules can give, or its plain name if they give none."""
+        return sorted({rule.channel for rule in self._rules if rule.channel.startswith(PAID_PREFIX)}) or [PAID_PREFIX]
 
     def classify(self, visits: DataFrame, side: str) -> DataFrame:
         """Add ``<side>_source``, null where no rule matches. The visits need ``<side>_ref_label``."""
         matched = self._with_matches(visits, side)
-        if not self._inline:
-            channels = self._table.selectExpr("priority", f"channel AS {side}_source")
-            return lookup(matched, channels, {"priority": "array_min(matches)"}, spread_by="visit_id").drop("matches")
-        rules = [rule for same_shape in self._by_shape.values() for rule in same_shape]
         channels = F.map_from_arrays(
-            _constant([rule.priority for rule in rules], "array<bigint>"),
-            _constant([rule.channel for rule in rules], "array<string>"),
+            _constant([rule.priority for rule in self._rules], "array<bigint>"),
+            _constant([rule.channel for rule in self._rules], "array<string>"),
         )
         return matched.withColumn(f"{side}_source", F.try_element_at(channels, F.array_min("matches"))).drop("matches")
 
@@ -117,26 +112,14 @@ class ChannelRules:
 
     def _with_matches(self, visits: DataFrame, side: str) -> DataFrame:
         """Add ``matches``: for each shape, the best priority among its matching rules, or null."""
-        matches, joined = [], []
+        matches = []
         for shape, rules in self._by_shape.items():
-            if self._inline:
-                best = _inline_match(shape, rules, side)
-            else:
-                joined.append(f"_match_{len(joined)}")
-                visits, best = self._joined_match(visits, shape, side, joined[-1]), F.col(joined[-1])
+            best = _best_match(shape, rules, side)
             matches.append(F.when(F.isnotnull(f"{side}_ref_label"), best) if shape.needs_referrer else best)
-        return visits.withColumn("matches", F.array(*matches).cast("array<bigint>")).drop(*joined)
-
-    def _joined_match(self, visits: DataFrame, shape: _Shape, side: str, column: str) -> DataFrame:
-        tests = [f"({name} IS NOT NULL) = {name in shape.conditions}" for name in CONDITIONS]
-        rules = self._table.where(" AND ".join([f"coalesce(needs_referrer, false) = {shape.needs_referrer}", *tests]))
-        best = rules.groupBy(*shape.conditions).agg(F.min("priority").alias(column))
-        if not shape.conditions:
-            return visits.withColumn(column, best.scalar())
-        return lookup(visits, best, shape.fields(side), spread_by="visit_id")
+        return visits.withColumn("matches", F.array(*matches).cast("array<bigint>"))
 
 
-def _inline_match(shape: _Shape, rules: list[Row], side: str) -> Column:
+def _best_match(shape: _Shape, rules: list[Row], side: str) -> Column:
     """Look a visit up in nested constant maps, with one level per condition and priorities as leaves."""
     depth = len(shape.conditions)
     found = _constant(_nested(rules, shape.conditions), "map<string," * depth + "bigint" + ">" * depth)

@@ -35,8 +35,8 @@ def daily_cpc(costs: DataFrame, key: str, before: date) -> DataFrame:
     )
 
 
-def allocate_cost(visits: DataFrame, keyword_cpc: DataFrame, ad_cpc: DataFrame) -> DataFrame:
-    """Add ``ad_cost`` and ``cost_basis``: a paid visit costs one click of its keyword, else one of its ad."""
+def allocate_cost(clicks: DataFrame, keyword_cpc: DataFrame, ad_cpc: DataFrame) -> DataFrame:
+    """Add ``ad_cost`` and ``cost_basis`` to paid arrivals: the day's price of the keyword, else of the ad."""
     keyword = f"""IF(
         last_targeting = '{TRACKER_AUTOTARGETING}',
         '{PLATFORM_AUTOTARGETING}',
@@ -44,11 +44,10 @@ def allocate_cost(visits: DataFrame, keyword_cpc: DataFrame, ad_cpc: DataFrame)
     )"""
     for price, table, key in (("_keyword_cpc", keyword_cpc, keyword), ("_ad_cpc", ad_cpc, "last_banner_id")):
         prices = table.where("cpc IS NOT NULL").selectExpr("cost_day", "cost_key", f"cpc AS {price}")
-        keyed = visits.withColumn("_clicked", F.expr(f"IF(is_paid, {key}, NULL)"))
-        visits = lookup(keyed, prices, {"cost_day": "visit_day", "cost_key": "_clicked"}, spread_by="visit_id")
-    priced = visits.selectExpr(
+        clicks = lookup(clicks, prices, {"cost_day": "visit_day", "cost_key": key})
+    priced = clicks.selectExpr(
         "*",
         "coalesce(_keyword_cpc, _ad_cpc) AS ad_cost",
         "CASE WHEN _keyword_cpc IS NOT NULL THEN 'keyword' WHEN _ad_cpc IS NOT NULL THEN 'ad' END AS cost_basis",
     )
-    return priced.drop("_clicked", "_keyword_cpc", "_ad_cpc")
+    return priced.drop("_keyword_cpc", "_ad_cpc")

@@ -198,10 +198,10 @@ def title_history(creatives: DataFrame) -> DataFrame:
     )
 
 
-def attach_titles(visits: DataFrame, titles: DataFrame, side: str) -> DataFrame:
-    """Add ``<side>_ad_title``, the whole title history of ``<side>_ad_id``."""
+def attach_titles(rows: DataFrame, titles: DataFrame, side: str, ad_id: str, spread_by: str | None = None) -> DataFrame:
+    """Add ``<side>_ad_title``, the whole title history of the ad that the SQL expression ``ad_id`` names."""
     labels = titles.selectExpr("CAST(ad_id AS STRING) AS ad_id", f"title_history AS {side}_ad_title")
-    return lookup(visits, labels, {"ad_id": f"{side}_ad_id"}, spread_by="visit_id")
+    return lookup(rows, labels, {"ad_id": ad_id}, spread_by=spread_by)
 
 
 def creative_at_click(visits: DataFrame, creatives: DataFrame) -> DataFrame:

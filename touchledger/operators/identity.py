@@ -30,7 +30,11 @@ def sightings(parameters: DataFrame, first_day: date, run_day: date) -> DataFram
 
 def user_key(uid: str) -> Column:
     """A key of at most 65 characters for a uid. Digests are longer than any uid kept as it is."""
-    return F.expr(f"IF(octet_length({uid}) <= 64, {uid}, concat('#', sha2({uid}, 256)))")
+    return F.expr(f"IF({_is_long(uid)}, concat('#', sha2({uid}, 256)), {uid})")
+
+
+def _is_long(uid: str) -> str:
+    return f"octet_length({uid}) > 64"
 
 
 def client_identity(pairs: DataFrame) -> DataFrame:
@@ -60,8 +64,11 @@ def _clients(pairs: DataFrame) -> DataFrame:
 
 
 def identify_visits(visits: DataFrame, clients: DataFrame) -> DataFrame:
-    """Add ``uid``, ``user_key`` and ``uid_source``: by sign-in, else the tracker's guess, else the browser."""
-    joined = lookup(visits, clients, ["client_id"], spread_by="visit_id")
+    """Add ``user_key`` and ``uid_source``: by sign-in, else the tracker's guess, else the browser.
+
+    ``long_uid`` keeps the uid of a visit without sign-in if it is too long to be its own key, for ``spell_out_uids``.
+    """
+    joined = lookup(visits, clients.drop("uid"), ["client_id"], spread_by="visit_id")
     anonymous = "coalesce(concat('h_', user_hash), concat('c_', client_id))"
     origin = """CASE
         WHEN account_count > 1 THEN 'household'
@@ -70,13 +77,21 @@ def identify_visits(visits: DataFrame, clients: DataFrame) -> DataFrame:
         ELSE 'client_id'
     END"""
     identity = {
-        "uid": F.expr(f"coalesce(uid, {anonymous})"),
+        "long_uid": F.expr(f"IF(user_key IS NULL AND {_is_long(anonymous)}, {anonymous}, NULL)"),
         "user_key": F.coalesce("user_key", user_key(anonymous)),
         "uid_source": F.expr(origin),
     }
     return joined.withColumns(identity).drop("account_count")
 
 
+def spell_out_uids(visits: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add ``uid`` to identified visits. Most uids are their own keys, so only the few long ones are looked up."""
+    spellings = clients.where(_is_long("uid")).select("user_key", "uid").distinct()
+    digest = f"IF({_is_long('user_key')}, user_key, NULL)"
+    spelled = lookup(visits, spellings, {"user_key": digest}, spread_by="visit_id")
+    return spelled.withColumn("uid", F.coalesce("uid", "long_uid", "user_key"))
+
+
 def identity_components(pairs: DataFrame) -> DataFrame:
     """Group the accounts that any chain of shared browsers connects, and size up each group.
 

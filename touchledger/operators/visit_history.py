@@ -17,6 +17,7 @@ HISTORY_INPUTS = {
     "visit_no": _PLACE,
     "is_new_user": (*_PLACE, "visit_day"),
     "first_from": (*_PLACE, "ref_from"),
+    "first_ref_label": (*_PLACE, "last_ref_label"),
     "run_no": (*_PLACE, "is_significant"),
     **{f"last_significant_{level}": (*_PLACE, "is_significant", f"last_{level}") for level in CARRIED_LEVELS},
 }
@@ -27,7 +28,7 @@ def with_history(visits: DataFrame, columns: Collection[str], report_start: date
 
     * ``visit_no`` numbers the user's visits by time, then by id.
     * ``is_new_user`` marks the user's first visit on or after ``report_start``.
-    * ``first_from`` is the referral value of the user's first visit, even if that had none.
+    * ``first_from`` and ``first_ref_label`` are the referral of the user's first visit, even if that had none.
     * ``run_no`` counts the user's significant visits so far.
     * ``last_significant_<level>`` copies ``last_<level>`` from the latest of those, or keeps the visit's
       own if there is none. The levels travel together, so an older value never fills a null.
@@ -40,9 +41,9 @@ def with_history(visits: DataFrame, columns: Collection[str], report_start: date
     minima, maxima, finished = {}, {}, {}
     if "is_new_user" in columns:
         finished["is_new_user"] = f"is_new_user = 1 AND {in_report}"
-    if "first_from" in columns:
-        minima["first_from"] = "struct(visit_ts, visit_id, ref_from)"
-        finished["first_from"] = "first_from.ref_from"
+    for first, own in (("first_from", "ref_from"), ("first_ref_label", "last_ref_label")):
+        if first in columns:
+            minima[first], finished[first] = f"struct(visit_ts, visit_id, {own})", f"{first}.{own}"
     if levels := [level for level in CARRIED_LEVELS if f"last_significant_{level}" in columns]:
         arrival = ", ".join(f"last_{level}" for level in levels)
         maxima["_donor"] = f"IF(is_significant, struct(visit_ts, visit_id, {arrival}), NULL)"

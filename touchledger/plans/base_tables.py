@@ -1,5 +1,6 @@
 """The loaded tables of one run, and the dimensions that the mart looks visits up in."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, partial
@@ -38,6 +39,7 @@ class BaseTables(ABC):
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
+        self._preparing: dict[str, threading.Lock] = {}
 
     @abstractmethod
     def load(self, table: str) -> DataFrame:
@@ -47,9 +49,18 @@ class BaseTables(ABC):
         """The visits after ``describe``, which must treat each row by itself and keep its id and ``load_seq``."""
         return describe(self.visits)
 
+    def visit_lines(self) -> DataFrame:
+        """Rows with the fields of every visit, and perhaps of more, from wherever they are cheapest to scan."""
+        return self.visits
+
     def prepare(self, *names: str) -> None:
         """Get the named attributes ready side by side, since some of them take a few small jobs."""
-        concurrently(self.spark, [partial(getattr, self, name) for name in set(names)])
+
+        def once(name: str) -> None:
+            with self._preparing.setdefault(name, threading.Lock()):
+                getattr(self, name)
+
+        concurrently(self.spark, [partial(once, name) for name in set(names)])
 
     @cached_property
     def rules(self) -> ChannelRules:

@@ -15,7 +15,7 @@ from touchledger.attribution.models import FIRST_TOUCH, LAST_CLICK, MODEL_NAMES,
 from touchledger.functions.dates import sql_literal, within
 from touchledger.operators.visit_history import HISTORY_INPUTS, with_history
 from touchledger.plans.base_tables import BaseTables
-from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY, CHANNEL
+from touchledger.plans.steps import AFTER_HISTORY, BEFORE_HISTORY, CHANNEL, FIRST_CHANNEL
 from touchledger.session import concurrently
 from touchledger.settings import Settings
 from touchledger.sources.scratch import stage
@@ -49,7 +49,9 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
 
     # Work backwards from the requested columns to what each earlier phase has to provide.
     late_steps = AFTER_HISTORY.behind(columns)
-    needed = {"visit_id", "visit_day", *columns, *late_steps.reads}
+    needed_late = {"visit_id", *columns, *late_steps.reads}
+    first_channel = FIRST_CHANNEL.behind(needed_late)
+    needed = {"visit_day", *needed_late, *first_channel.reads}
     history = [name for name in HISTORY_INPUTS if name in needed]
     models = [standard_model(name, settings) for name in MODEL_NAMES if needed.intersection(credit_columns(name))]
     needed.update(_credit_inputs(models), *(HISTORY_INPUTS[name] for name in history))
@@ -59,16 +61,15 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
         described = _described_by_own_fields(tables, relevant, needed)
         return stage(described) if history or models else described
 
-    needed_only_later = late_steps.dimensions - CHANNEL.dimensions - BEFORE_HISTORY.dimensions
-    groundwork = [describe, partial(tables.prepare, *needed_only_later)]
+    groundwork = [describe, partial(late_steps.prepared, tables, {"visit_id", *columns})]
     if models:
         groundwork += [lambda: stage(tables.conversions), lambda: stage(tables.members)]
-    visits, _, *conversions_and_members = concurrently(tables.spark, groundwork)
+    visits, finish, *conversions_and_members = concurrently(tables.spark, groundwork)
 
     mart = with_history(visits, history, settings.report_start) if history else visits
     if not whole_history:
         mart = mart.where(_in_window(settings))
-    mart = late_steps.apply(mart, tables, keep={"visit_id", *columns})
+    mart = finish(first_channel.prepared(tables, needed_late)(mart))
     if models:
         touches = visits.where(_in_window(settings)).select(*_credit_inputs(models))
         credits = Attribution(touches, *conversions_and_members, models).by_visit()
@@ -80,10 +81,12 @@ def _described_by_own_fields(tables: BaseTables, relevant: Column, needed: Colle
     """The relevant visits with those of the ``needed`` columns that depend on no other visit."""
     steps = BEFORE_HISTORY.behind(needed)
     inputs = {"load_seq", *needed, *steps.reads}
-    classify = partial(CHANNEL.behind(inputs).apply, tables=tables, keep=inputs)
-    groundwork = [partial(tables.map_visits, classify), partial(tables.prepare, *steps.dimensions)]
-    classified, _ = concurrently(tables.spark, groundwork)
-    return steps.apply(classified.where(relevant), tables, keep=needed)
+
+    def classify() -> DataFrame:
+        return tables.map_visits(CHANNEL.behind(inputs).prepared(tables, inputs))
+
+    classified, describe = concurrently(tables.spark, [classify, partial(steps.prepared, tables, needed)])
+    return describe(classified.where(relevant))
 
 
 def _in_window(settings: Settings) -> Column:

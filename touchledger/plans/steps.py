@@ -13,28 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators import campaigns, channels, costs, creatives, identity
+from touchledger.operators.joins import lookup
 from touchledger.plans.base_tables import BaseTables
+from touchledger.sources.scratch import stage
 
 
 class Step(NamedTuple):
-    """Adds the columns ``gives``. The ``operator`` takes the visits, then the ``dimensions`` of the run's tables."""
+    """Adds the columns ``gives``. The ``operator`` takes the visits, then the ``dimensions`` of the run's tables.
+
+    A step ``on_clicks`` concerns paid arrivals only and reads just the tracker's fields. All such steps are applied
+    to the distinct combinations of those fields, and cost the visits a single join together.
+    """
 
     gives: Sequence[str]
     reads: Sequence[str]
     dimensions: Sequence[str]
     operator: Callable[..., DataFrame]
+    on_clicks: bool = False
 
 
 @dataclass(frozen=True)
 class Steps:
-    """Steps in the order in which they apply."""
+    """Steps in the order in which they apply, those on clicks first. These describe the arrival ``side``."""
 
+    side: str
     steps: Sequence[Step]
 
     @property
     def reads(self) -> set[str]:
-        """The columns that any of the steps reads."""
-        return {name for step in self.steps for name in step.reads}
+        """The columns that any of the steps reads, and the channel if that has to tell which arrivals are paid."""
+        channel = {f"{self.side}_source" for step in self.steps if step.on_clicks}
+        return channel.union(*(step.reads for step in self.steps))
 
     @property
     def dimensions(self) -> set[str]:
@@ -48,46 +57,63 @@ class Steps:
             if needed.intersection(step.gives):
                 chosen.insert(0, step)
                 needed.update(step.reads)
-        return Steps(chosen)
+        return Steps(self.side, chosen)
 
-    def apply(self, visits: DataFrame, tables: BaseTables, keep: Collection[str]) -> DataFrame:
-        """Take the visits through all steps, and return those of their columns that are in ``keep``."""
-        if not self.steps:
-            return visits.select([name for name in visits.columns if name in keep])
+    def prepared(self, tables: BaseTables, keep: Collection[str]) -> Callable[[DataFrame], DataFrame]:
+        """Get the dimensions ready, and return what takes visits through all steps to their columns in ``keep``."""
         tables.prepare(*self.dimensions)
-        in_use = [name for name in visits.columns if name in {"visit_id", "visit_day", *self.reads}]
-        idle = [name for name in visits.columns if name in keep and name not in in_use]
-        # A join copies a struct in one piece, but columns one by one.
-        visits = visits.select(*in_use, F.struct(*idle).alias("_idle"))
-        for step in self.steps:
-            visits = step.operator(visits, *(getattr(tables, name) for name in step.dimensions))
-        return visits.select(*(name for name in visits.columns if name in keep), "_idle.*")
+        on_clicks = [step for step in self.steps if step.on_clicks]
+        fields = sorted({name for step in on_clicks for name in step.reads})
+        click, clicks = f"struct({', '.join(fields)})", None
+        if on_clicks:
+            described = _through(on_clicks, tables.visit_lines().select(fields).distinct(), tables)
+            clicks = stage(described.selectExpr(f"{click} AS click", "*").drop(*fields))
+
+        def apply(visits: DataFrame) -> DataFrame:
+            if not self.steps:
+                return visits.select([name for name in visits.columns if name in keep])
+            in_use = [name for name in visits.columns if name in {"visit_id", "visit_day", *self.reads}]
+            idle = [name for name in visits.columns if name in keep and name not in in_use]
+            # A join copies a struct in one piece, but columns one by one.
+            visits = visits.select(*in_use, F.struct(*idle).alias("_idle"))
+            if clicks is not None:
+                paid_click = f"IF({channels.is_paid(f'{self.side}_source')}, {click}, NULL)"
+                visits = lookup(visits, clicks, {"click": paid_click}, spread_by="visit_id")
+            visits = _through([step for step in self.steps if not step.on_clicks], visits, tables)
+            return visits.select(*(name for name in visits.columns if name in keep), "_idle.*")
+
+        return apply
+
+
+def _through(steps: Sequence[Step], rows: DataFrame, tables: BaseTables) -> DataFrame:
+    for step in steps:
+        rows = step.operator(rows, *(getattr(tables, name) for name in step.dimensions))
+    return rows
 
 
 def _of_side(side: str, *fields: str) -> list[str]:
     return [f"{side}_{field}" for field in fields]
 
 
-def _channel_steps(side: str, link: str) -> list[Step]:
-    sided = partial(_of_side, side)
-    return [
-        Step(sided("ref_label"), [link], ["referrers"], partial(channels.label_referrals, side=side)),
-        Step(
-            sided("source"),
-            [*sided("ref_label", *channels.ARRIVAL_CONDITIONS), *channels.VISIT_CONDITIONS],
-            ["rules"],
-            lambda visits, rules: rules.classify(visits, side),
-        ),
-    ]
+def _channel_step(side: str) -> Step:
+    reads = [*_of_side(side, "ref_label", *channels.ARRIVAL_CONDITIONS), *channels.VISIT_CONDITIONS]
+    return Step([f"{side}_source"], reads, ["rules"], lambda visits, rules: rules.classify(visits, side))
 
 
 def _ad_steps(side: str) -> list[Step]:
     sided = partial(_of_side, side)
     return [
         Step(
-            sided("campaign"),
-            sided("source", "ref_label", "utm_campaign", "click_campaign_id", "click_campaign_name"),
+            sided("paid_campaign"),
+            sided("utm_campaign", "click_campaign_id", "click_campaign_name"),
             ["campaigns"],
+            partial(campaigns.name_paid_campaign, side=side),
+            on_clicks=True,
+        ),
+        Step(
+            sided("campaign"),
+            sided("ref_label", "paid_campaign", "utm_campaign"),
+            [],
             partial(campaigns.resolve_campaign, side=side),
         ),
         Step(
@@ -100,31 +126,53 @@ def _ad_steps(side: str) -> list[Step]:
     ]
 
 
-def _title_step(side: str) -> Step:
-    return Step([f"{side}_ad_title"], [f"{side}_ad_id"], ["titles"], partial(creatives.attach_titles, side=side))
+def _carried_title(visits: DataFrame, titles: DataFrame) -> DataFrame:
+    return creatives.attach_titles(visits, titles, "last_significant", "last_significant_ad_id", spread_by="visit_id")
+
+
+def _last_title(visits: DataFrame, titles: DataFrame) -> DataFrame:
+    """A visit with an ad is paid and hence significant, so a title that was looked up for the carried ad serves."""
+    if "last_significant_ad_title" in visits.columns:
+        return visits.selectExpr("*", "IF(last_ad_id IS NULL, NULL, last_significant_ad_title) AS last_ad_title")
+    return creatives.attach_titles(visits, titles, "last", "last_ad_id", spread_by="visit_id")
 
 
 # The visit's channel. It comes first because it reduces many fields to one before anything is shuffled.
-CHANNEL = Steps(_channel_steps("last", link="ref_from"))
+CHANNEL = Steps(
+    "last", [Step(["last_ref_label"], ["ref_from"], ["referrers"], channels.label_referrals), _channel_step("last")]
+)
 # What else a visit's own fields tell. The user comes last, since that lookup is the one sure to need a shuffle.
 BEFORE_HISTORY = Steps(
+    "last",
     [
-        Step(["is_significant", "is_paid"], ["last_source"], [], channels.flag_channels),
-        *_ad_steps("last"),
         Step(
             ["ad_cost", "cost_basis"],
-            ["is_paid", "last_targeting", "last_banner_id"],
+            ["visit_day", "last_targeting", "last_banner_id"],
             ["keyword_cpc", "ad_cpc"],
             costs.allocate_cost,
+            on_clicks=True,
         ),
-        Step(["uid", "user_key", "uid_source"], ["client_id", "user_hash"], ["clients"], identity.identify_visits),
-    ]
+        *_ad_steps("last"),
+        Step(["is_significant", "is_paid"], ["last_source"], [], channels.flag_channels),
+        Step(["user_key", "uid_source", "long_uid"], ["client_id", "user_hash"], ["clients"], identity.identify_visits),
+    ],
 )
-# The first arrival, which depends on the user's first referral link, and the bulky ad titles.
+# The channel of the first arrival depends on the user's first referral link.
+FIRST_CHANNEL = Steps("first", [_channel_step("first")])
+# The rest of the first arrival, and what is too bulky to go through the windows: ad titles and the uid.
 AFTER_HISTORY = Steps(
+    "first",
     [
-        *_channel_steps("first", link="first_from"),
+        Step(
+            ["first_ad_title"],
+            ["first_banner_id"],
+            ["titles"],
+            partial(creatives.attach_titles, side="first", ad_id="nullif(first_banner_id, '0')"),
+            on_clicks=True,
+        ),
         *_ad_steps("first"),
-        *map(_title_step, ("last", "first", "last_significant")),
-    ]
+        Step(["last_significant_ad_title"], ["last_significant_ad_id"], ["titles"], _carried_title),
+        Step(["last_ad_title"], ["last_ad_id"], ["titles"], _last_title),
+        Step(["uid"], ["user_key", "long_uid"], ["clients"], identity.spell_out_uids),
+    ],
 )

@@ -16,6 +16,7 @@ from touchledger.operators.campaigns import CAMPAIGN_SCHEMA, latest_campaign_nam
 from touchledger.operators.creatives import CREATIVE_SCHEMA, CreativeMerge
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS, DailyFeed
 from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads, flatten_images, latest_images
+from touchledger.operators.maintenance import latest_exports
 from touchledger.plans.base_tables import BaseTables
 from touchledger.plans.mart import TOUCH_COLUMNS, derive
 from touchledger.settings import Settings
@@ -119,7 +120,14 @@ class LandedTables(Tables):
 
     def map_visits(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Describe the lines first, so that only the resulting columns are shuffled to remove repeats."""
-        return VISITS.without_repeats(describe(VISITS.current_lines(self.landing.read(VISITS.source))))
+        return VISITS.without_repeats(describe(latest_exports(self.visit_lines(), VISITS.day)))
+
+    def visit_lines(self) -> DataFrame:
+        return self._typed_visit_lines
+
+    @cached_property
+    def _typed_visit_lines(self) -> DataFrame:
+        return VISITS.clean(self.landing.read(VISITS.source))
 
     @cached_property
     def sightings(self) -> DataFrame:

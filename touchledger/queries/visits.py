@@ -34,13 +34,13 @@ def classify_channels(spark: SparkSession, folder: str) -> DataFrame:
 def channel_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each channel rule matches and wins, which exposes dead and shadowed rules."""
     tables = landed(spark, folder)
-    return tables.rules.audit(label_referrals(tables.visits.where("visit_day IS NOT NULL"), tables.referrers, "last"))
+    return tables.rules.audit(label_referrals(tables.visits.where("visit_day IS NOT NULL"), tables.referrers))
 
 
 def compare_rule_tables(spark: SparkSession, folder: str) -> DataFrame:
     """How many visits go from each of the site's channels to each channel of the shipped starter rules."""
     tables = landed(spark, folder)
-    visits = label_referrals(tables.visits.where("visit_day IS NOT NULL"), tables.referrers, "last")
+    visits = label_referrals(tables.visits.where("visit_day IS NOT NULL"), tables.referrers)
     return tables.rules.compare(ChannelRules(starter_rules(spark)), visits)
 
 
