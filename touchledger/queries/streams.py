@@ -6,7 +6,7 @@ from touchledger.queries.base import RUN, feeds
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.exports import spend_stream, visits_stream
 from touchledger.streaming.identity import identity_stream
-from touchledger.streaming.logs import log_watch
+from touchledger.streaming.logs import log_watch, run_board
 from touchledger.streaming.payments import failed_payments_stream
 from touchledger.streaming.runner import Stream
 
@@ -24,17 +24,22 @@ def stream_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Each browser's unified user, kept current however late a sign-in is reported."""
-    return _drain(spark, folder, identity_stream(RUN.history_start, RUN.run_day)).drop("bucket")
+    return _drain(spark, folder, identity_stream(RUN.history_start, RUN.run_day))
 
 
 def stream_failed_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The truly failed payments, kept current as payments and their status changes arrive."""
-    return _drain(spark, folder, failed_payments_stream(RUN)).drop("bucket")
+    return _drain(spark, folder, failed_payments_stream(RUN))
 
 
 def stream_log_watch(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each loader run that must be aborted."""
-    return _drain(spark, folder, log_watch()).drop("bucket")
+    return _drain(spark, folder, log_watch())
+
+
+def stream_run_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """A board of every loader run, kept current while the logs grow: open, ended or aborted, and when it last wrote."""
+    return _drain(spark, folder, run_board())
 
 
 def _drain(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:

@@ -12,27 +12,26 @@ from touchledger.operators.maintenance import union_all
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
-from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
+from touchledger.streaming.state import KeyedTable
 
 _SPAN = "first_seen_day date, last_seen_day date"
 _PAIRS = KeyedTable("browser_accounts", "client_id", f"client_id string, account_id string, {_SPAN}")
 _USERS = KeyedTable("browser_users", "client_id", f"client_id string, uid string, account_count bigint, {_SPAN}")
 
 
-def identity_stream(first_day: date, last_day: date = date.max, buckets: int = DEFAULT_BUCKETS) -> Stream:
+def identity_stream(first_day: date, last_day: date = date.max) -> Stream:
     """The stream for the sightings from ``first_day`` through ``last_day``."""
-    update = partial(_update, first_day=first_day, last_day=last_day, buckets=buckets)
-    return Stream("visitor_params", _USERS.name, update)
+    return Stream("visitor_params", _USERS, partial(_update, first_day=first_day, last_day=last_day))
 
 
-def _update(warehouse: Warehouse, parameters: DataFrame, first_day: date, last_day: date, buckets: int) -> None:
+def _update(warehouse: Warehouse, parameters: DataFrame, first_day: date, last_day: date) -> None:
     """Add the unseen pairs to ``browser_accounts``, and upsert the batch's browsers into ``browser_users``."""
     seen = sightings(parameters, first_day, last_day).selectExpr(
         *PAIR_KEY, "seen_day AS first_seen_day", "seen_day AS last_seen_day"
     )
-    stored_pairs, stored_users = (table.touch(warehouse, seen, buckets) for table in (_PAIRS, _USERS))
     span = F.expr("min(first_seen_day) AS first_seen_day"), F.expr("max(last_seen_day) AS last_seen_day")
-    pairs = stage(union_all([stored_pairs.stored(), seen]).groupBy(*PAIR_KEY).agg(*span))
+    pairs = stage(union_all([_PAIRS.rows_of(warehouse, seen), seen]).groupBy(*PAIR_KEY).agg(*span))
+    users = client_identity(pairs).join(pairs.groupBy("client_id").agg(*span), "client_id")
     with warehouse.change() as change:
-        stored_pairs.replace(change, pairs)
-        stored_users.replace(change, client_identity(pairs).join(pairs.groupBy("client_id").agg(*span), "client_id"))
+        _PAIRS.replace(warehouse, change, seen, pairs)
+        _USERS.replace(warehouse, change, seen, users)

@@ -1,36 +1,60 @@
-"""A stream that watches loader logs and keeps one alert for each run that must be aborted."""
+"""Streams that follow loader logs as they grow: one alert for each run that must be aborted, and a board of all runs.
 
-from functools import partial
+Both keep the lines that they have seen, and judge the logs that a batch touches afresh. Counters would not do,
+since a line that arrives out of order can renumber runs or move an abort.
+"""
 
 from pyspark.sql import DataFrame
 
-from touchledger.quality.logs import decisive_lines, error_budget
+from touchledger.quality.logs import decisive_lines, error_budget, flag_lines, run_progress
 from touchledger.sources.schemas import FEED_SCHEMAS
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
-from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
+from touchledger.streaming.state import KeyedTable
 
-_LINES = KeyedTable("decisive_log_lines", "log_id", FEED_SCHEMAS["loader_logs"])
+_DECISIVE_LINES = KeyedTable("decisive_log_lines", "log_id", FEED_SCHEMAS["loader_logs"])
 _ALERTS = KeyedTable(
     "run_alerts", "log_id", "log_id string, run_no bigint, abort_line_no bigint, reason string, line_text string"
 )
+_FLAGGED_LINES = KeyedTable(
+    "flagged_log_lines",
+    "log_id",
+    """log_id string, line_no bigint, logged_at timestamp_ntz, started_at string,
+    is_warning boolean, is_error boolean, is_critical boolean""",
+)
+_BOARD = KeyedTable(
+    "run_board",
+    "log_id",
+    """log_id string, run_no bigint, run_state string, judged_lines bigint, last_line_no bigint, errors_seen bigint,
+    last_seen_at timestamp_ntz""",
+)
 
 
-def log_watch(buckets: int = DEFAULT_BUCKETS) -> Stream:
+def log_watch() -> Stream:
     """The stream that maintains ``run_alerts``."""
-    return Stream("loader_logs", _ALERTS.name, partial(_update, buckets=buckets))
+    return Stream("loader_logs", _ALERTS, _update_alerts)
+
+
+def run_board() -> Stream:
+    """The stream that maintains ``run_board``: every run as open, ended or aborted, and when it last wrote."""
+    return Stream("loader_logs", _BOARD, _update_board)
 
 
-def _update(warehouse: Warehouse, batch: DataFrame, buckets: int) -> None:
-    """Store the new markers and errors, and judge their logs afresh.
+def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
+    lines = _whole_logs(warehouse, _DECISIVE_LINES, decisive_lines(batch))
+    alerts = error_budget(lines).join(lines.withColumnRenamed("line_no", "abort_line_no"), ["log_id", "abort_line_no"])
+    with warehouse.change() as change:
+        _DECISIVE_LINES.replace(warehouse, change, lines, lines)
+        _ALERTS.replace(warehouse, change, lines, alerts)
+
 
-    Counters would not do: a line that arrives out of order can renumber runs or move an abort.
-    """
-    arrived = decisive_lines(batch)
-    stored_lines, stored_alerts = (table.touch(warehouse, arrived, buckets) for table in (_LINES, _ALERTS))
-    lines = stage(stored_lines.stored().unionByName(arrived).distinct())
-    texts = lines.withColumnRenamed("line_no", "abort_line_no")
+def _update_board(warehouse: Warehouse, batch: DataFrame) -> None:
+    lines = _whole_logs(warehouse, _FLAGGED_LINES, flag_lines(batch))
     with warehouse.change() as change:
-        stored_lines.replace(change, lines)
-        stored_alerts.replace(change, error_budget(lines).join(texts, ["log_id", "abort_line_no"]))
+        _FLAGGED_LINES.replace(warehouse, change, lines, lines)
+        _BOARD.replace(warehouse, change, lines, run_progress(lines))
+
+
+def _whole_logs(warehouse: Warehouse, stored: KeyedTable, arrived: DataFrame) -> DataFrame:
+    return stage(stored.rows_of(warehouse, arrived).unionByName(arrived).distinct())

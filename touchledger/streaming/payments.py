@@ -11,29 +11,31 @@ from touchledger.settings import Settings
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
-from touchledger.streaming.state import DEFAULT_BUCKETS, KeyedTable
+from touchledger.streaming.state import KeyedTable
 
 _PAYMENT = "payment_id string, account_id string, status string, amount double, created_local timestamp_ntz"
 _STATES = KeyedTable("payment_states", "account_id", f"{_PAYMENT}, dump_day date")
+_OWNERS = KeyedTable("payment_accounts", "payment_id", "payment_id string, account_id string")
 _FAILURES = KeyedTable("failed_payments", "account_id", _PAYMENT)
 
 
-def failed_payments_stream(settings: Settings, buckets: int = DEFAULT_BUCKETS) -> Stream:
+def failed_payments_stream(settings: Settings) -> Stream:
     """The stream under the clock offset and retry window of ``settings``."""
-    return Stream("payment_docs", _FAILURES.name, partial(_update, settings=settings, buckets=buckets))
+    return Stream("payment_docs", _FAILURES, partial(_update, settings=settings))
 
 
-def _update(warehouse: Warehouse, documents: DataFrame, settings: Settings, buckets: int) -> None:
+def _update(warehouse: Warehouse, documents: DataFrame, settings: Settings) -> None:
     """Upsert the documents into ``payment_states``, and judge the accounts that they concern afresh.
 
     A late approval thus withdraws a failure, and an approval that is taken back revives one. A payment
     that moves to another account concerns both accounts.
     """
     arrived = flatten_payments(documents, settings.utc_offset_hours, "dump_day")
-    former = warehouse.read(_STATES.name, _STATES.schema).join(arrived, "payment_id", "left_semi")
-    accounts = stage(union_all([arrived, former]).select("account_id").distinct())
-    stored_states, stored_failures = (table.touch(warehouse, accounts, buckets) for table in (_STATES, _FAILURES))
-    states = stage(pick_one(union_all([stored_states.stored(), arrived]), ["payment_id"], [F.desc("dump_day")]))
+    accounts = stage(union_all([arrived, _OWNERS.rows_of(warehouse, arrived)]).select("account_id").distinct())
+    known = union_all([_STATES.rows_of(warehouse, accounts), arrived])
+    states = stage(pick_one(known, ["payment_id"], [F.desc("dump_day")]))
+    failures = flag_payments(states, settings.retry_window).where("outcome = 'failed'")
     with warehouse.change() as change:
-        stored_states.replace(change, states)
-        stored_failures.replace(change, flag_payments(states, settings.retry_window).where("outcome = 'failed'"))
+        _OWNERS.replace(warehouse, change, states, states)
+        _STATES.replace(warehouse, change, accounts, states)
+        _FAILURES.replace(warehouse, change, accounts, failures)

@@ -14,16 +14,26 @@ from pyspark.sql.streaming import StreamingQuery
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import stage, temporary_stages
 from touchledger.sources.warehouse import Warehouse
+from touchledger.streaming.state import KeyedTable
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A job that applies each batch of ``feed`` with ``update``, and so maintains ``table``."""
+    """A job that applies each batch of ``feed`` with ``update``, and so maintains ``target``."""
 
     feed: str
-    table: str
+    target: str | KeyedTable
     update: Callable[[Warehouse, DataFrame], object]
 
+    @property
+    def table(self) -> str:
+        """The name of the maintained table."""
+        return self.target if isinstance(self.target, str) else self.target.name
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The maintained table as it is now."""
+        return warehouse.read(self.target) if isinstance(self.target, str) else self.target.read(warehouse)
+
     def start(
         self, landing: Landing, warehouse: Warehouse, *, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
@@ -44,4 +54,4 @@ class Stream:
         self.start(landing, warehouse, files_per_batch=files_per_batch).awaitTermination()
         if not warehouse.has(self.table):
             self.update(warehouse, landing.empty(self.feed))
-        return warehouse.read(self.table)
+        return self.read(warehouse)

@@ -1,50 +1,86 @@
-"""Keyed tables that a stream updates without rewriting the parts that a batch does not concern."""
+"""Keyed tables to which a batch writes only the rows of its own keys.
+
+A batch appends those rows under a new version number, which supersedes what the keys had before. Once the appended
+rows are a fair share of the table, it is compacted. So over time a batch writes a small multiple of its own size.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.operators.joins import lookup
+from touchledger.operators.maintenance import union_all
 from touchledger.sources.warehouse import Change, Warehouse
 
-DEFAULT_BUCKETS = 8
+# A table is compacted when its recent changes have this share of the rows that it had the last time.
+COMPACT_AT = 0.5
+# Until then, the files of the recent changes are merged after every so many batches.
+MERGE_EVERY = 32
+
+# Compacted rows are ordered by one of so many hashes of their key, so that reading a few keys skips most of the table.
+_SLOTS = 4096
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table laid out in hash buckets of ``key``, in which all rows of a key are replaced together."""
+    """A table in which all rows of a ``key`` are replaced together. It is stored as ``name`` and ``<name>_changes``."""
 
     name: str
     key: str
     schema: str
 
-    def touch(self, warehouse: Warehouse, rows: DataFrame, buckets: int) -> "TouchedKeys":
-        """Open the part of the table that has the keys of ``rows``. ``buckets`` counts only for a new table."""
-        return TouchedKeys(self, warehouse, rows.select(self.key).distinct(), buckets)
-
-
-class TouchedKeys:
-    """Some keys of a ``KeyedTable``. Only their buckets are read and rewritten."""
-
-    def __init__(self, table: KeyedTable, warehouse: Warehouse, keys: DataFrame, buckets: int):
-        self._table = table
-        self._keys = keys
-        self._layout = f"{table.name}.buckets"
-        self._bucket_count = warehouse.state(self._layout) or buckets
-        self._bucket = F.expr(f"pmod(hash({table.key}), {self._bucket_count}) AS bucket")
-        in_use = keys.select(self._bucket).distinct().collect() if warehouse.has(table.name) else []
-        self._buckets = [row.bucket for row in in_use]
-        whole = warehouse.read(table.name, f"{table.schema}, bucket int")
-        self._nearby = whole.where(F.col("bucket").isin(self._buckets)).drop("bucket")
-
-    def stored(self) -> DataFrame:
-        """The rows that the keys have now."""
-        return lookup(self._nearby, self._keys, [self._table.key], how="semi")
-
-    def replace(self, change: Change, rows: DataFrame) -> None:
-        """Put ``rows``, which must all have one of the keys, in place of the stored ones."""
-        others = lookup(self._nearby, self._keys, [self._table.key], how="anti")
-        merged = others.unionByName(rows.select(others.columns)).select("*", self._bucket)
-        change.replace_partitions(self._table.name, merged, "bucket", self._buckets)
-        change.remember(self._layout, self._bucket_count)
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows."""
+        return self._current(warehouse, F.lit(True))
+
+    def rows_of(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        keys = keys.select(self.key).distinct()
+        slots = [row.slot for row in keys.select(self._slot).distinct().collect()] if warehouse.has(self.name) else []
+        return lookup(self._current(warehouse, F.col("slot").isin(slots)), keys, [self.key], how="semi")
+
+    def replace(self, warehouse: Warehouse, change: Change, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows of the keys in ``keys``, which must include their own."""
+        changes, version = self._changes(warehouse), (warehouse.state(self._changes_name) or 0) + 1
+        rows, keys = rows.select(self._columns), keys.select(self.key).distinct()
+        change.remember(self._changes_name, version)
+        if not warehouse.has(self.name) or changes.count() >= COMPACT_AT * warehouse.read(self.name).count():
+            merged = lookup(self.read(warehouse), keys, [self.key], how="anti").unionByName(rows)
+            slotted = merged.select("*", self._slot)
+            change.replace(self.name, slotted.hint("rebalance", "slot").sortWithinPartitions("slot"))
+            if warehouse.has(self._changes_name):
+                change.replace(self._changes_name, changes.where("false"))
+            return
+        # Every key gets a marker, so that one left without rows loses its old ones too.
+        marked = union_all([rows.withColumn("is_marker", F.lit(False)), keys.withColumn("is_marker", F.lit(True))])
+        batch = marked.select("*", self._slot, F.lit(version).cast("bigint").alias("version"))
+        if version % MERGE_EVERY:
+            change.append(self._changes_name, batch)
+        else:
+            change.replace(self._changes_name, changes.unionByName(batch).hint("rebalance", "slot"))
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def _changes_name(self) -> str:
+        return f"{self.name}_changes"
+
+    @property
+    def _slot(self) -> Column:
+        return F.expr(f"pmod(hash({self.key}), {_SLOTS}) AS slot")
+
+    def _changes(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.read(self._changes_name, f"{self.schema}, is_marker boolean, slot int, version bigint")
+
+    def _current(self, warehouse: Warehouse, in_slots: Column) -> DataFrame:
+        compacted = warehouse.read(self.name, f"{self.schema}, slot int").where(in_slots).select(self._columns)
+        if not warehouse.has(self._changes_name):
+            return compacted
+        changes = self._changes(warehouse).where(in_slots)
+        latest = changes.where("is_marker").groupBy(self.key).agg(F.max("version").alias("version"))
+        changed = lookup(changes.where("NOT is_marker"), latest, [self.key, "version"], how="semi")
+        return lookup(compacted, latest, [self.key], how="anti").unionByName(changed.select(self._columns))
