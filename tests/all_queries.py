@@ -87,6 +87,23 @@ def _check_restatement(rows: Rows, sql: SqlResults) -> None:
     assert_same_rows(rows, changes)
 
 
+def _check_refreshed_tables(rows: Rows, sql: SqlResults) -> None:
+    select = """
+        SELECT 'dashboard_aggregates' AS table_name, visit_day AS report_day, count(*) AS row_count,
+               (sum(visits) FILTER (dimension = 'source'))::BIGINT AS visits,
+               sum(revenue_last_click) FILTER (dimension = 'source') AS revenue
+        FROM dashboard_aggregates GROUP BY 2
+        UNION ALL
+        SELECT 'credit_ledger', conversion_ts::DATE, count(*), NULL,
+               coalesce(sum(amount) FILTER (model = 'last_click' AND outcome = 'approved'), 0)
+        FROM credit_ledger GROUP BY 2
+        UNION ALL
+        SELECT 'user_summaries', visit_day, count(DISTINCT [last_source]), count(*), NULL
+        FROM report_visits GROUP BY 2"""
+    runs = {RUN.previous_run_day: sql.a_week_ago(), RUN.run_day: sql}
+    assert_same_rows(rows, [{"run_day": day, **row} for day, run in runs.items() for row in run.select(select)])
+
+
 def _check_removal_effects(rows: Rows, sql: SqlResults) -> None:
     """Push probability through the chain step by step, once for every channel that is taken out."""
     journeys = sql["channel_journeys"]
@@ -187,6 +204,7 @@ _CHECKS: dict[str, Callable[[Rows, SqlResults], None]] = {
     "daily_sync": _check_daily_sync,
     "quality_report": _check_quality_report,
     "restate_mart": _check_restatement,
+    "refresh_dashboard_tables": _check_refreshed_tables,
     "attribute_markov": _check_removal_effects,
     "approx_unique_users": _check_user_estimates,
     "approx_conversion_lag": _check_lag_quantiles,

@@ -144,6 +144,16 @@ class _Maker(random.Random):
         return lines
 
     def visit(self, moment: str) -> dict:
+        visit = self._visit_without_goals(moment)
+        chance = random.Random(repr(visit))
+        times = [f"'{time}'" for time in (moment, "2025-10-01 00:00:07", *_BAD_TIMES[:3])]
+        goals = ",".join(chance.choices(["1", "1", "2", " 2", ""], k=chance.randrange(4)))
+        reached = ",".join(chance.choices([*times, *times[:2], moment, f"'{moment}'\n"], k=chance.randrange(5)))
+        odd = chance.choice([None, "[", "1,2", "[1"])
+        visit["goal_ids"] = f"[{goals}]" if chance.random() < 0.9 else odd
+        return visit | {"goal_times": f"[{reached}]" if reached else odd}
+
+    def _visit_without_goals(self, moment: str) -> dict:
         return {
             "visit_id": self.usually([str(self.randrange(2000))], ["", "nan", "18446744073709551615"], 0.02),
             "date_time": self.usually([moment], _BAD_TIMES + _UNSET, 0.05),

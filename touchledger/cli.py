@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from touchledger.attribution.models import MODEL_NAMES
 from touchledger.functions.dates import GRAINS
-from touchledger.jobs import daily, exports, marts, propensity
+from touchledger.jobs import daily, deliveries, exports, marts, propensity
 from touchledger.operators.exports import DAILY_FEEDS, HITS
+from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import StoredTables
 from touchledger.reports import dashboard, traffic
 from touchledger.reports.catalog import REPORTS
@@ -23,25 +24,20 @@ from touchledger.sources.scratch import temporary_stages
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.exports import spend_stream, visits_stream
 from touchledger.streaming.identity import identity_stream
-from touchledger.streaming.logs import log_watch
+from touchledger.streaming.logs import log_watch, run_board
 from touchledger.streaming.payments import failed_payments_stream
-from touchledger.streaming.state import DEFAULT_BUCKETS
 
 log = logging.getLogger(__name__)
 
 FEEDS = {feed.table: feed for feed in (*DAILY_FEEDS, HITS)}
-DERIVED_TABLES = {
-    "credit_ledger": marts.publish_ledger,
-    "dashboard_aggregates": marts.publish_aggregates,
-    "user_sketches": marts.publish_user_sketches,
-    "propensity_model": propensity.train,
-}
+DERIVED_TABLES = marts.DASHBOARD_TABLES | {"propensity_model": propensity.train}
 STREAMS = {
-    "visits": lambda settings, buckets: visits_stream(),
-    "ad_spend": lambda settings, buckets: spend_stream(),
-    "identity": lambda settings, buckets: identity_stream(settings.history_start, buckets=buckets),
+    "visits": lambda settings: visits_stream(),
+    "ad_spend": lambda settings: spend_stream(),
+    "identity": lambda settings: identity_stream(settings.history_start),
     "failed_payments": failed_payments_stream,
-    "log_watch": lambda settings, buckets: log_watch(buckets),
+    "log_watch": lambda settings: log_watch(),
+    "run_board": lambda settings: run_board(),
 }
 
 
@@ -53,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = build_session(options.master)
         with temporary_stages(spark):
-            options.command(options, StoredTables(Warehouse(spark, options.warehouse), _settings(options)))
+            warehouse = Warehouse(spark, options.warehouse)
+            options.command(options, StoredTables(warehouse, _settings(options)) if "run_day" in options else warehouse)
     except Exception:
         log.exception("The command failed")
         return 1
@@ -66,10 +63,21 @@ def _pending(options: Namespace, tables: StoredTables) -> None:
 
 
 def _daily(options: Namespace, tables: StoredTables) -> None:
-    """Load every feed, rebuild the mart and check quality."""
+    """Load every feed, rebuild the mart, check quality and refresh the dashboard's tables."""
     daily.run_daily(Landing(tables.spark, options.landing), tables.warehouse, tables.settings)
 
 
+def _status(options: Namespace, warehouse: Warehouse) -> None:
+    """Show how the last run ended, beside the stored quality report."""
+    _deliver(daily.run_status(warehouse), options.output)
+
+
+def _deliveries(options: Namespace, warehouse: Warehouse) -> None:
+    """Show what became of each export in the last load, the latest first."""
+    report = union_all(deliveries.delivery_report(warehouse, feed) for feed in FEEDS.values())
+    _deliver(report.orderBy(report.export_day.desc(), "feed"), options.output)
+
+
 def _load(options: Namespace, tables: StoredTables) -> None:
     """Load the new exports of one feed, such as the hits, which the daily run leaves out."""
     daily.load_feed(tables.warehouse, Landing(tables.spark, options.landing), FEEDS[options.name])
@@ -87,19 +95,20 @@ def _report(options: Namespace, tables: StoredTables) -> None:
 
 def _dashboard(options: Namespace, tables: StoredTables) -> None:
     """Compute all the dashboard's datasets from the stored tables."""
-    for name, dataset in dashboard.datasets(tables, _view(options, tables.settings)).items():
+    events = tables.load("event_credits") if marts.is_current(tables.warehouse, "event_credits") else None
+    for name, dataset in dashboard.datasets(tables, _view(options, tables.settings), events).items():
         _deliver(dataset.rows, f"{options.output}/{name}")
 
 
 def _chart(options: Namespace, tables: StoredTables) -> None:
     """Answer one chart from the published dashboard_aggregates."""
-    totals = tables.warehouse.read("dashboard_aggregates")
+    totals = _derived(tables.warehouse, "dashboard_aggregates")
     _deliver(dashboard.chart_from_aggregates(totals, _view(options, tables.settings)), options.output)
 
 
 def _users(options: Namespace, tables: StoredTables) -> None:
     """Estimate unique users per period and channel from the published user_sketches."""
-    sketches = tables.warehouse.read("user_sketches")
+    sketches = _derived(tables.warehouse, "user_sketches")
     _deliver(traffic.estimate_users(sketches, tables.settings.report_start), options.output)
 
 
@@ -110,10 +119,22 @@ def _score(options: Namespace, tables: StoredTables) -> None:
 
 def _stream(options: Namespace, tables: StoredTables) -> None:
     """Keep a table current from newly landed files."""
-    stream = STREAMS[options.name](tables.settings, options.buckets)
+    stream = STREAMS[options.name](tables.settings)
     stream.start(Landing(tables.spark, options.landing), tables.warehouse, every=options.every).awaitTermination()
 
 
+def _streamed(options: Namespace, tables: StoredTables) -> None:
+    """Show the table that a stream maintains."""
+    _deliver(STREAMS[options.name](tables.settings).read(tables.warehouse), options.output)
+
+
+def _derived(warehouse: Warehouse, table: str) -> DataFrame:
+    rows = warehouse.read(table)
+    if not marts.is_current(warehouse, table):
+        log.warning("%s describes an earlier mart; publish it again", table)
+    return rows
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -173,13 +194,23 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, landing)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="the parts of a new keyed table")
+    add("streamed", _streamed, output).add_argument("name", choices=STREAMS)
+
+    for name, run in (("status", _status), ("deliveries", _deliveries)):
+        command = commands.add_parser(name, parents=[_warehouse_options(), output], help=run.__doc__)
+        command.set_defaults(command=run)
     return parser
 
 
-def _run_options() -> ArgumentParser:
-    day, options = date.fromisoformat, ArgumentParser(add_help=False)
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
     options.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    return options
+
+
+def _run_options() -> ArgumentParser:
+    day, options = date.fromisoformat, _warehouse_options()
     options.add_argument("--run-day", required=True, type=day, help="reports end with the day before")
     options.add_argument("--report-start", type=day, default=Settings.report_start, help="the first day of reports")
     options.add_argument("--history-start", type=day, default=Settings.history_start, help="the first day of sign-ins")
@@ -187,7 +218,6 @@ def _run_options() -> ArgumentParser:
     options.add_argument("--utc-offset-hours", type=int, default=Settings.utc_offset_hours)
     options.add_argument("--retry-minutes", type=float, default=Settings.retry_window / timedelta(minutes=1))
     options.add_argument("--half-life-days", type=float, default=Settings.half_life_days)
-    options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return options
 
 

@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from touchledger.jobs.daily import run_daily
 from touchledger.plans.tables import LandedTables
 from touchledger.session import tuned
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
+from touchledger.sources.warehouse import Warehouse
 
 RUN = Settings(run_day=date(2025, 12, 1), previous_run_day=date(2025, 11, 24))
 
@@ -20,3 +22,11 @@ def feeds(spark: SparkSession, folder: str) -> Landing:
 def landed(spark: SparkSession, folder: str) -> LandedTables:
     """The tables that the feeds in ``folder`` give for ``RUN``."""
     return LandedTables(feeds(spark, folder), RUN)
+
+
+def after_two_runs(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse after the previous run, which saw only what had been delivered by then, and after ``RUN``."""
+    warehouse, landing, earlier = Warehouse.scratch(spark), feeds(spark, folder), RUN.previous_run()
+    run_daily(landing.as_known_to(earlier), warehouse, earlier)
+    run_daily(landing, warehouse, RUN)
+    return warehouse

@@ -1,11 +1,14 @@
 """Marketing reports and the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchledger.jobs import marts
+from touchledger.operators.maintenance import union_all
+from touchledger.plans.mart import build_visit_mart
 from touchledger.queries.base import RUN, landed
-from touchledger.reports import advertising, dashboard, revenue, traffic
-from touchledger.sources.scratch import stage, temporary_stages
+from touchledger.reports import advertising, dashboard, goals, revenue, traffic
+from touchledger.sources.scratch import stage, stage_all, temporary_stages
 from touchledger.sources.warehouse import Warehouse
 
 
@@ -84,6 +87,11 @@ def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.traffic_anomalies(landed(spark, folder))
 
 
+def goal_completions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how fast each channel's visitors reach each goal."""
+    return goals.goal_completions(landed(spark, folder))
+
+
 def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated unique users per period and channel, answered from stored daily sketches."""
     sketches = marts.publish_user_sketches(Warehouse.scratch(spark), landed(spark, folder))
@@ -110,6 +118,21 @@ def creative_gallery(spark: SparkSession, folder: str) -> DataFrame:
     return advertising.creative_gallery(landed(spark, folder), *RUN.report_days)
 
 
+def guard_ad_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Last month's ad cards and totals under four selections, with revenue and spend always filtered alike."""
+    tables = landed(spark, folder)
+    columns = ("visit_day", "is_paid", "last_source", "last_ad_id", "device", "ad_cost", "approved_sum_last_click")
+    tables.ad_costs, tables.creatives = stage_all(tables.ad_costs, tables.creatives)
+    selections = {
+        "all_paid": {"source": tables.rules.paid_channels},
+        "campaign": {"campaign": advertising.costliest_campaigns(tables.ad_costs, *RUN.month_to_date, count=1)},
+        "device": {"device": [1]},
+        "direct": {"source": ["direct"]},
+    }
+    tables = tables.with_mart(stage(tables.mart(*columns)))
+    return advertising.compare_selections(tables, *RUN.month_to_date, selections)
+
+
 def creative_version_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks, spend and revenue of each version of each ad, to judge whether an edit paid off."""
     return advertising.creative_versions(landed(spark, folder), *RUN.report_days)
@@ -121,6 +144,17 @@ def dashboard_aggregates(spark: SparkSession, folder: str) -> DataFrame:
         return marts.publish_aggregates(Warehouse.scratch(spark), landed(spark, folder))
 
 
+def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily totals of the stored dashboard tables after last week's rebuild of the mart, and after today's."""
+    warehouse, tables, readings = Warehouse.scratch(spark), landed(spark, folder), []
+    for run in (tables.previous_run(), tables):
+        with temporary_stages(spark):
+            mart = marts.publish_mart(warehouse, build_visit_mart(run))
+            marts.refresh_dashboard_tables(warehouse, run.with_mart(mart))
+        readings.append(marts.stored_daily_totals(warehouse).select(F.lit(run.settings.run_day).alias("run_day"), "*"))
+    return union_all(readings)
+
+
 def chart_from_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly visits, spend and linear revenue per campaign, answered from the published totals instead of the mart."""
     view = dashboard.View(*RUN.report_days, model="linear", grain="week", dimension="campaign")

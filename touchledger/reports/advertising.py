@@ -1,6 +1,6 @@
 """Reports on what ads cost and what they bring in."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,8 @@ from touchledger.operators.creatives import is_valid_on
 from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import Tables
-from touchledger.reports.metrics import aggregates, dimension_column, facts, under_each
+from touchledger.reports.ad_slices import AdSlice
+from touchledger.reports.metrics import Filters, aggregates, dimension_column, facts, under_each
 
 ECONOMICS_METRICS = (
     "visits",
@@ -30,6 +31,7 @@ ECONOMICS_METRICS = (
     "cost_per_registration",
     "cost_per_payment",
 )
+MIN_ROAS, IDLE_DAYS = 1.0, 14
 GALLERY_MODES = {"all": "true", "optimise": "to_optimise", "reactivate": "to_reactivate"}
 
 
@@ -117,41 +119,58 @@ def creative_gallery(
     mode: str = "all",
     *,
     model: str = "last_click",
-    min_roas: float = 1.0,
-    idle_days: int = 14,
+    filters: Filters | None = None,
+    min_roas: float = MIN_ROAS,
+    idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """A card for each live ad with its text, image, history, and spend and revenue in the period.
 
     Args:
         mode: 'all', 'optimise' for ads that return less than ``min_roas``, or 'reactivate' for ads that
             were last shown at least ``idle_days`` before the run.
+        filters: Dashboard filters, which apply as ``AdSlice`` describes.
     """
     if mode not in GALLERY_MODES:
         raise ValueError(f"unknown gallery mode {mode!r}; choose from {', '.join(GALLERY_MODES)}")
-    run_day = sql_literal(tables.settings.run_day)
-    spending = tables.ad_costs.groupBy("ad_id").agg(
-        F.sum(F.when(within("cost_day", first_day, last_day), F.col("cost"))).cast("double").alias("spend"),
-        F.expr(f"max(IF(impressions > 0 AND cost_day < {run_day}, cost_day, NULL)) AS last_active_day"),
-    )
-    earnings = (
-        facts(tables, ["revenue"], "visit_day", "last_ad_id", model=model)
-        .where(within("visit_day", first_day, last_day))
-        .groupBy("last_ad_id")
-        .agg(*aggregates(["revenue"]))
+    cards = _judged_ads(tables, AdSlice(tables, first_day, last_day, model, filters), min_roas, idle_days)
+    shown = lookup(cards.join(tables.titles, "ad_id", "left"), tables.images, ["image_hash"], spread_by="ad_id")
+    return shown.where(GALLERY_MODES[mode]).selectExpr(
+        *("ad_id", "ad_state", "title", "body", "href", "preview_url", "title_history", "version_count"),
+        *("spend", "revenue", "roas", "IF(spend > 0, (revenue - spend) / spend, NULL) AS efficiency"),
+        *("last_active_day", "to_optimise", "to_reactivate"),
     )
 
+
+def compare_selections(
+    tables: Tables, first_day: date, last_day: date, selections: Mapping[str, Filters], model: str = "last_click"
+) -> DataFrame:
+    """Under each named set of filters, the figures and marks of every live ad, and a total without an ``ad_id``."""
+    figures = ("impressions", "click_count", "spend", "revenue", "roas", "to_optimise", "to_reactivate")
+
+    def under(name: str) -> DataFrame:
+        ads = AdSlice(tables, first_day, last_day, model, selections[name])
+        rows = union_all([_judged_ads(tables, ads, MIN_ROAS, IDLE_DAYS), ads.total()])
+        return rows.select(F.lit(name).alias("selection"), "ad_id", *figures)
+
+    return union_all(map(under, selections))
+
+
+def costliest_campaigns(ad_costs: DataFrame, first_day: date, last_day: date, count: int) -> list[int]:
+    """The ids of the ``count`` campaigns with the greatest spend in the period; of equals, the least ids."""
+    billed = ad_costs.where(within("cost_day", first_day, last_day) & F.isnotnull("campaign_id"))
+    ranked = billed.groupBy("campaign_id").agg(F.sum("cost").alias("spend")).orderBy(F.desc("spend"), "campaign_id")
+    return [campaign.campaign_id for campaign in ranked.take(count)]
+
+
+def _judged_ads(tables: Tables, ads: AdSlice, min_roas: float, idle_days: int) -> DataFrame:
+    """The open version of each selected ad with its figures and marks. Whether an ad is idle depends on no filter."""
+    run_day = sql_literal(tables.settings.run_day)
+    served = tables.ad_costs.where(f"impressions > 0 AND cost_day < {run_day}")
+    last_active = served.groupBy("ad_id").agg(F.max("cost_day").alias("last_active_day"))
     counted = tables.creatives.selectExpr("*", "count(*) OVER (PARTITION BY ad_id) AS version_count")
-    cards = counted.where("valid_to IS NULL").join(tables.titles, "ad_id", "left")
-    cards = lookup(cards, tables.images, ["image_hash"], spread_by="ad_id")
-    cards = lookup(cards, spending, {"ad_id": "string(ad_id)"})
-    cards = lookup(cards, earnings, {"last_ad_id": "string(ad_id)"}).fillna(0, ["spend", "revenue"])
-    return cards.selectExpr(
-        *("ad_id", "ad_state", "title", "body", "href", "preview_url", "title_history", "version_count"),
-        "spend",
-        "revenue",
-        "IF(spend > 0, revenue / spend, NULL) AS roas",
-        "IF(spend > 0, (revenue - spend) / spend, NULL) AS efficiency",
-        "last_active_day",
-        f"IF(spend > 0, revenue / spend < {min_roas}, false) AS to_optimise",
+    live = ads.with_figures(ads.of_selected_ads(counted.where("valid_to IS NULL")))
+    return lookup(live, last_active, {"ad_id": "string(ad_id)"}).selectExpr(
+        "*",
+        f"coalesce(roas < {min_roas}, false) AS to_optimise",
         f"coalesce(datediff({run_day}, last_active_day) >= {idle_days}, false) AS to_reactivate",
-    ).where(GALLERY_MODES[mode])
+    )

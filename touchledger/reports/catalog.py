@@ -12,7 +12,7 @@ from touchledger.operators.creatives import creative_at_click
 from touchledger.operators.identity import identity_components
 from touchledger.plans.tables import Tables
 from touchledger.quality import reconcile
-from touchledger.reports import advertising, revenue, traffic
+from touchledger.reports import advertising, goals, revenue, traffic
 
 _CHANNEL = ("is_significant", "last_source")
 
@@ -22,6 +22,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "kpi_sparklines": traffic.kpi_sparklines,
     "rolling_users": traffic.rolling_users,
     "traffic_anomalies": traffic.traffic_anomalies,
+    "goal_completions": goals.goal_completions,
     "identity_components": lambda tables: identity_components(tables.identity_pairs),
     # Revenue
     "compare_models": revenue.compare_models,
