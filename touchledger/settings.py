@@ -13,8 +13,8 @@ class Settings:
         report_start: The first day that reports and attribution see.
         history_start: The day from which costs and sign-ins are collected, and to which the first
             version of an ad is dated back.
-        previous_run_day: An earlier run to reconstruct from the landed feeds when nothing is stored
-            yet, so that the campaign directory and the quality checks have a past to compare with.
+        previous_run_day: An earlier run to reconstruct from the landed feeds where nothing recent is
+            stored, so that the campaign directory and the quality checks have a past to compare with.
         run_time: The local time at which a run takes its extracts and checks freshness.
         utc_offset_hours: Local time minus UTC. The tracker reports local time, the app database UTC.
         retry_window: How soon an approval must follow a failed attempt to excuse it.
