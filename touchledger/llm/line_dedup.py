@@ -18,9 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import changes, list_array, offsets_of, portions, ranges, rebatched, runs
+from touchledger.llm.arrays import changes, list_array, offsets_of, owners, portions, ranges, rebatched, runs
 from touchledger.llm.blocks import PACKETS, Blocks, Counts, Features, pack, records_of, unpack
-from touchledger.llm.frames import WORD, Keyed, as_ratio, ascii_lower, broadcast_if_small, computed_once, stage
+from touchledger.llm.frames import (
+    BATCH_BYTES,
+    WORD,
+    Keyed,
+    as_ratio,
+    ascii_lower,
+    broadcast_if_small,
+    computed_once,
+    stage,
+)
 from touchledger.llm.texts import Texts, mix
 from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import pick_one, union_all
@@ -46,7 +55,6 @@ _POSTING = np.dtype(
 )
 _CANDIDATES = "key long, line int, other_key long, other_line int"
 _PAIRS_AT_ONCE = 1 << 18
-_POSTING_BYTES = 16 << 20
 
 
 def remove_similar_lines(
@@ -121,51 +129,61 @@ def _describe_lines(ratio: Fraction, per_slice: int, _block: int, rows: pa.Table
 
 def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, buckets: int) -> Iterator[DataFrame]:
     """Pass by pass, the ``key`` and ``line`` of lines found to have an earlier match, until no line is in doubt."""
-    tries = FIRST_TRIES
-    postings = _probes(_prefixes(lines, ratio), tries).withColumn("listed", F.expr("step = 0"))
+    tries, senders = FIRST_TRIES, lines.selectExpr("*", "true AS listed", "true AS probing")
     while True:
-        candidates = stage(_candidates(postings, ratio, tries, buckets))
+        candidates = stage(_candidates(senders, ratio, tries, buckets))
         matched = stage(_verified(candidates.where("other_key IS NOT NULL"), texts, ratio))
         yield matched
         in_doubt = candidates.where("other_key IS NULL").join(matched, ["key", "line"], "left_anti")
         in_doubt = stage(in_doubt.select("key", "line"))
         if in_doubt.isEmpty():
             return
-        tries *= MORE_TRIES
-        asking = stage(_prefixes(lines.join(broadcast_if_small(in_doubt), ["key", "line"], "left_semi"), ratio))
-        asked_words = broadcast_if_small(asking.select("word").distinct())
-        asked = lookup(_prefixes(lines, ratio), asked_words, ["word"], how="semi")
-        listed = asked.selectExpr("*", "0 AS step", "false AS probing", "false AS has_more", "true AS listed")
-        postings = listed.unionByName(_probes(asking, tries).withColumn("listed", F.lit(False)))
-
-
-def _prefixes(lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """A row per prefix word. Its ``reach`` is the size of the largest line that can match if it shares no rarer word."""
-    entries = lines.select("key", "line", "size", "unique", *_BITMAPS, F.posexplode(F.arrays_zip("words", "slices")))
-    reach = f"(size - unique - pos) * {ratio.numerator + ratio.denominator}L DIV {ratio.numerator} - size"
-    return entries.selectExpr("key", "line", "size", *_BITMAPS, "col.words AS word", "col.slices", f"{reach} AS reach")
+        asking = stage(lines.join(broadcast_if_small(in_doubt), ["key", "line"], "left_semi"))
+        asked = _entries_for(asking, lines).selectExpr("*", "true AS listed", "false AS probing")
+        tries, senders = tries * MORE_TRIES, asked.unionByName(asking.selectExpr("*", "false listed", "true probing"))
 
 
-def _probes(prefixes: DataFrame, tries: int) -> DataFrame:
-    """Each prefix word once for every slice of its list that it searches, ``step`` slices after the line's own."""
-    steps = f"explode(sequence(0, least(slices, {tries}L) - 1)) AS step"
-    return prefixes.selectExpr("*", steps, "true AS probing", f"slices > {tries}L AS has_more")
+def _entries_for(asking: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line once for every prefix word that an asking line has too, as if that word were its whole prefix."""
+    wanted = broadcast_if_small(asking.selectExpr("explode(words) AS word").distinct())
+    entries = lines.selectExpr("* EXCEPT (words, slices)", "posexplode(arrays_zip(words, slices))")
+    return lookup(entries, wanted, {"word": "col.words"}, how="semi").selectExpr(
+        "* EXCEPT (pos, col, unique)", "unique + pos AS unique", "array(col.words) words", "array(col.slices) slices"
+    )
 
 
-def _candidates(postings: DataFrame, ratio: Fraction, tries: int, buckets: int) -> DataFrame:
-    """Lines with earlier lines that pass all filters. A row with no other line says that more were left untried."""
-    placed = postings.withColumn("list", F.expr("hash(word, pmod(bigint(hash(key, line, word)) + step, slices))"))
-    packets = placed.select(*_POSTING.names).mapInArrow(partial(_send_postings, buckets), PACKETS)
+def _candidates(senders: DataFrame, ratio: Fraction, tries: int, buckets: int) -> DataFrame:
+    """Probing lines with earlier listed ones that pass all filters. A row with no other says that more are untried."""
+    packets = senders.mapInArrow(partial(_send_postings, ratio, tries, buckets), PACKETS)
     found = packets.groupBy("address").applyInArrow(lambda bucket: _search_lists(ratio, tries, bucket), _CANDIDATES)
     return found.distinct()
 
 
-def _send_postings(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rebatched(batches, _POSTING_BYTES):
+def _send_postings(
+    ratio: Fraction, tries: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each prefix word to the line's own slice of its list, and a probe to the next slices as well.
+
+    A posting's ``reach`` is the size of the largest line that can still match if it shares no rarer word.
+    """
+    for batch in rebatched(batches, BATCH_BYTES):
         # In order of size, the zeros that short lines have for wide bitmaps compress to nothing.
         batch = batch.sort_by("size")
-        fields = {name: batch[name].to_numpy(zero_copy_only=False) for name in _POSTING.names}
-        postings = records_of(_POSTING, len(batch), **fields)
+        shared = (name for name in _POSTING.names if name in batch.column_names)
+        lines = records_of(_POSTING, len(batch), **{name: np.asarray(batch[name]) for name in shared})
+        words, slices = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("words", "slices"))
+        lengths = batch["words"].value_lengths().to_numpy()
+        line, position = owners(lengths), ranges(batch["unique"].to_numpy(), lengths)
+        visited = np.where(lines["probing"][line], np.minimum(slices, tries), 1)
+        entry, step = owners(visited), ranges(0, visited)
+        line, position, words, slices = line[entry], position[entry], words[entry], slices[entry]
+
+        postings, sizes = lines.take(line), lines["size"].astype(np.int64)[line]
+        own_slice = mix(mix(lines["key"].astype(np.uint64)) + lines["line"]).view(np.int64)[line] ^ words
+        postings["list"] = mix((words << 32 | (own_slice % slices + step) % slices).view(np.uint64))
+        postings["reach"] = (sizes - position) * (ratio.numerator + ratio.denominator) // ratio.numerator - sizes
+        postings["listed"] &= step == 0
+        postings["has_more"] = slices > tries
         yield from pack(postings["list"] % buckets, postings).to_batches()
 
 
