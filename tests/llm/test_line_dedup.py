@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.brute_force import assert_rows
 from tests.llm.made_up import CORPORA, edited, in_order, table
-from touchledger.llm import line_dedup
+from touchledger.llm import blocks, line_dedup, packets
 from touchledger.llm.line_dedup import remove_similar_lines
 
 
@@ -25,6 +25,8 @@ def test_the_threshold_is_inclusive_and_removed_lines_remove_others(spark):
 def test_sliced_lists_later_passes_and_very_long_lines_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "OCCURRENCES_PER_SLICE", 20)
     monkeypatch.setattr(line_dedup, "FIRST_TRIES", 1)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(packets, "MOST_DIRECT_ADDRESSES", 1)
     chance = random.Random(3)
     lines = [" ".join(chance.sample("abcdefghijklmnopqrst", chance.randrange(1, 12))) for _ in range(500)]
     for size in (70, 79, 80, 90, 700, 20_000):

@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.brute_force import assert_rows
 from tests.llm.made_up import CORPORA, prose, table
-from touchledger.llm import blocks
+from touchledger.llm import blocks, packets
 from touchledger.llm.substring_dedup import remove_repeated_passages
 
 
@@ -27,8 +27,9 @@ def test_touching_windows_merge_and_white_space_stays(spark):
     assert_rows(remove_repeated_passages(table(spark, docs), window=2), expected)
 
 
-def test_many_small_blocks_and_a_very_long_text(spark, monkeypatch):
+def test_many_small_blocks_reached_in_two_steps_and_a_very_long_text(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(packets, "MOST_DIRECT_ADDRESSES", 1)
     long = prose(random.Random(1), 100_000)
     docs = [*CORPORA["sound"], (9000, long), (9001, long[-500:])]
     assert_rows(remove_repeated_passages(table(spark, docs), window=5), brute_force.repeated_passages(docs, 5))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.brute_force import assert_rows
 from tests.llm.made_up import CORPORA, prose, table
-from touchledger.llm import suffix_dedup
+from touchledger.llm import blocks, packets, suffix_dedup
 from touchledger.llm.suffix_dedup import remove_repeated_bytes
 from touchledger.llm.suffix_sort import sort_suffixes
 
@@ -35,8 +35,10 @@ def test_cuts_equal_those_of_looking_up_every_string(spark, name):
     assert_rows(remove_repeated_bytes(table(spark, docs)).drop("text"), brute_force.repeated_bytes(docs, 50))
 
 
-def test_hot_anchors_and_a_very_long_text(spark, monkeypatch):
+def test_hot_anchors_many_blocks_and_a_very_long_text(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR", 6)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(packets, "MOST_DIRECT_ADDRESSES", 1)
     long = prose(random.Random(1), 30_000)
     docs = [*CORPORA["sound"], (9001, long), (9000, long[55_000:75_000])]
     assert_rows(remove_repeated_bytes(table(spark, docs), length=21).drop("text"), brute_force.repeated_bytes(docs, 21))

@@ -1,10 +1,8 @@
 """Exact corpus-wide counts of words, shingles or windows, brought back to the documents that hold them.
 
-A corpus has about as many such features as words, and a Spark row for each would weigh several times the text.
-So documents are grouped into blocks of bounded size, and features into as many buckets. A block counts its own
-features first and sends each bucket a single row, a packet. A feature that a third of all documents share thus
-arrives once per block. Nothing is broadcast, and since a row's block depends on its key alone, a task that is run
-again after a failure sends the same packets.
+Documents are grouped into blocks of bounded size, and features into as many buckets. A block counts its own
+features before it sends them, so one that a third of all documents share arrives once per block. Nothing is
+broadcast, and since a row's block depends on its key alone, a task that is run again sends the same packets.
 """
 
 from collections.abc import Callable
@@ -14,54 +12,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchledger.llm.arrays import changes, owners, runs
+from touchledger.llm.packets import PACKETS, Post, addressee, records_of, unpack
 
 # The text in one block. A task needs about twenty times as much memory while it works on the block.
 BLOCK_BYTES = 8 << 20
-PACKETS = "address int, records int, payload binary"
 
 _TALLY = np.dtype([("feature", "u8"), ("count", "u4"), ("block", "u4")])
 _TOTAL = np.dtype([("feature", "u8"), ("count", "i8")])
 
 
-def pack(addresses: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One packet per address, holding its records in their given order."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    addresses, matrix = addresses[order], records.view(np.uint8).reshape(-1, records.itemsize)
-    firsts, lengths = runs(changes(addresses))
-    codec = pa.Codec("zstd", compression_level=1)
-    # With the first bytes of all records together, then the second and so on, only what varies takes room.
-    payloads = [
-        codec.compress(matrix.take(order[first : first + length], axis=0).T.tobytes(), asbytes=True)
-        for first, length in zip(firsts, lengths, strict=True)
-    ]
-    columns = addresses[firsts].astype(np.int32), lengths.astype(np.int32), pa.array(payloads, pa.binary())
-    return pa.table(list(columns), ["address", "records", "payload"])
-
-
-def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of all packets."""
-    lengths, codec = packets["records"].to_pylist(), pa.Codec("zstd")
-    matrix, filled = np.empty((sum(lengths), layout.itemsize), np.uint8), 0
-    for length, payload in zip(lengths, packets["payload"], strict=True):
-        planes = np.frombuffer(codec.decompress(payload.as_buffer(), length * layout.itemsize), np.uint8)
-        matrix[filled : filled + length] = planes.reshape(-1, length).T
-        filled += length
-    return matrix.view(layout).ravel()
-
-
-def records_of(layout: np.dtype, length: int, /, **fields: np.ndarray | int) -> np.ndarray:
-    """Records with the given fields, and zero in the others."""
-    records = np.zeros(length, layout)
-    for name, values in fields.items():
-        records[name] = values
-    return records
-
-
 class Features(NamedTuple):
     """The 64-bit hash of every occurrence of a feature in a block.
 
@@ -111,23 +75,24 @@ class Blocks:
     However often the blocks are visited within one Spark query, the texts are shuffled once.
 
     Attributes:
-        count: The number of blocks, which is also a fitting number of buckets.
+        post: Serves the blocks, and equally many buckets.
     """
 
     def __init__(self, rows: DataFrame):
         size = rows.selectExpr("sum(64L + coalesce(octet_length(text), 0))").first()[0] or 0
-        self.count = max(ceil(size / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(self.count)).cast("int"))
+        count = max(ceil(size / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count)).cast("int"))
+        self.post = Post.serving(count)
 
     def with_packets(
-        self, packets: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
+        self, packets: GroupedData, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call ``work`` with each block's number, its rows in the order of their keys, and the packets sent to it."""
 
         def visit(block: tuple, rows: pa.Table, received: pa.Table) -> pa.Table:
             return work(block[0].as_py(), rows.drop_columns("block").sort_by("key"), received)
 
-        return self._rows.groupBy("block").cogroup(packets.groupBy("address")).applyInArrow(visit, schema)
+        return self._rows.groupBy("block").cogroup(packets).applyInArrow(visit, schema)
 
     def with_counts(
         self,
@@ -136,17 +101,18 @@ class Blocks:
         schema: StructType | str,
     ) -> DataFrame:
         """Count the ``features`` of all blocks, then call ``work`` with each block's number, rows and counts."""
-        buckets = self.count
+        post = self.post
 
         def tally(block: tuple, rows: pa.Table) -> pa.Table:
-            return _tally(block[0].as_py(), features(rows), buckets)
+            return _tally(block[0].as_py(), features(rows), post)
 
         tallies = self._rows.groupBy("block").applyInArrow(tally, PACKETS)
-        totals = tallies.groupBy("address").applyInArrow(_total, PACKETS)
-        return self.with_packets(totals, lambda block, rows, packets: work(block, rows, Counts(packets)), schema)
+        totals = post.deliver(tallies, _TALLY).applyInArrow(lambda packets: _total(packets, post), PACKETS)
+        replies = post.deliver(totals, _TOTAL)
+        return self.with_packets(replies, lambda block, rows, packets: work(block, rows, Counts(packets)), schema)
 
 
-def _tally(block: int, features: Features, buckets: int) -> pa.Table:
+def _tally(block: int, features: Features, post: Post) -> pa.Table:
     """A block's own count of each feature, sent to the feature's bucket."""
     if features.routes is None:
         hashes = routes = np.sort(features.hashes)
@@ -155,10 +121,10 @@ def _tally(block: int, features: Features, buckets: int) -> pa.Table:
         hashes, routes = features.hashes[order], features.routes[order]
     firsts, counts = runs(changes(hashes))
     tallies = records_of(_TALLY, len(firsts), feature=hashes[firsts], count=counts, block=block)
-    return pack((routes[firsts] >> 32) * buckets >> 32, tallies)
+    return post.pack(block, post.address_of(routes[firsts]), tallies)
 
 
-def _total(packets: pa.Table) -> pa.Table:
+def _total(packets: pa.Table, post: Post) -> pa.Table:
     """Add up a bucket's tallies, and tell each block the totals of those of its features that repeat."""
     tallies = unpack(packets, _TALLY)
     tallies = tallies.take(np.argsort(tallies["feature"].copy()))
@@ -166,7 +132,7 @@ def _total(packets: pa.Table) -> pa.Table:
     counts = np.repeat(np.add.reduceat(tallies["count"], firsts, dtype=np.int64), senders)
     repeated = np.flatnonzero(counts > 1)
     totals = records_of(_TOTAL, len(repeated), feature=tallies["feature"][repeated], count=counts[repeated])
-    return pack(tallies["block"][repeated], totals)
+    return post.pack(addressee(packets), tallies["block"][repeated], totals)
 
 
 def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:

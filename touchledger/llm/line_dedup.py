@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import changes, list_array, offsets_of, owners, portions, ranges, rebatched, runs
-from touchledger.llm.blocks import PACKETS, Blocks, Counts, Features, pack, records_of, unpack
+from touchledger.llm.blocks import Blocks, Counts, Features
 from touchledger.llm.frames import (
     BATCH_BYTES,
     WORD,
@@ -30,6 +30,7 @@ from touchledger.llm.frames import (
     computed_once,
     stage,
 )
+from touchledger.llm.packets import PACKETS, Post, records_of, unpack
 from touchledger.llm.texts import Texts, mix
 from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import pick_one, union_all
@@ -77,9 +78,9 @@ def remove_similar_lines(
     corpus = Keyed(docs, id=id_col, text=text_col)
     texts = corpus.rows.select("key", "text")
     blocks = Blocks(texts)
-    lines = blocks.with_counts(_word_features, partial(_describe_lines, ratio, OCCURRENCES_PER_SLICE), _LINES)
+    lines = blocks.with_counts(_word_features, partial(_describe_lines, ratio), _LINES)
     distinct = stage(pick_one(lines, ["digest", "second_digest"], ["key", "line"]).drop("digest", "second_digest"))
-    matched = union_all(_matched_lines(distinct, texts, ratio, blocks.count))
+    matched = union_all(_matched_lines(distinct, texts, ratio, blocks.post))
     kept = distinct.join(matched, ["key", "line"], "left_anti").groupBy("key").agg(F.collect_list("line").alias("kept"))
 
     split = lookup(corpus.rows, kept, ["key"]).selectExpr("*", "IF(text != '', split(text, '\\n'), array()) AS lines")
@@ -97,7 +98,7 @@ def _word_features(rows: pa.Table) -> Features:
     return Features(texts.hashes(*texts.words()))
 
 
-def _describe_lines(ratio: Fraction, per_slice: int, _block: int, rows: pa.Table, counts: Counts) -> pa.Table:
+def _describe_lines(ratio: Fraction, _block: int, rows: pa.Table, counts: Counts) -> pa.Table:
     """Each line's size, digest, bitmaps and prefix. The ``unique`` words that lead the prefix are only counted."""
     texts = Texts(pc.ascii_lower(rows["text"]))
     starts, stops = texts.words()
@@ -121,17 +122,17 @@ def _describe_lines(ratio: Fraction, per_slice: int, _block: int, rows: pa.Table
         "second_digest": np.add.reduceat(mix(words), firsts).view(np.int64),
         "unique": unique.astype(np.int32),
         "words": list_array(words[prefix].astype(np.int32), posted),
-        "slices": list_array((-(-occurrences[prefix] // per_slice)).astype(np.int32), posted),
+        "slices": list_array((-(-occurrences[prefix] // OCCURRENCES_PER_SLICE)).astype(np.int32), posted),
         "narrow": np.bitwise_xor.reduce(wide),
     }
     return pa.table(columns | {name: part * (sizes >= _WIDE_FROM) for name, part in zip(_WIDE, wide, strict=True)})
 
 
-def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, buckets: int) -> Iterator[DataFrame]:
+def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, post: Post) -> Iterator[DataFrame]:
     """Pass by pass, the ``key`` and ``line`` of lines found to have an earlier match, until no line is in doubt."""
     tries, senders = FIRST_TRIES, lines.selectExpr("*", "true AS listed", "true AS probing")
     while True:
-        candidates = stage(_candidates(senders, ratio, tries, buckets))
+        candidates = stage(_candidates(senders, ratio, tries, post))
         matched = stage(_verified(candidates.where("other_key IS NOT NULL"), texts, ratio))
         yield matched
         in_doubt = candidates.where("other_key IS NULL").join(matched, ["key", "line"], "left_anti")
@@ -152,15 +153,15 @@ def _entries_for(asking: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(senders: DataFrame, ratio: Fraction, tries: int, buckets: int) -> DataFrame:
+def _candidates(senders: DataFrame, ratio: Fraction, tries: int, post: Post) -> DataFrame:
     """Probing lines with earlier listed ones that pass all filters. A row with no other says that more are untried."""
-    packets = senders.mapInArrow(partial(_send_postings, ratio, tries, buckets), PACKETS)
-    found = packets.groupBy("address").applyInArrow(lambda bucket: _search_lists(ratio, tries, bucket), _CANDIDATES)
-    return found.distinct()
+    packets = senders.mapInArrow(partial(_send_postings, ratio, tries, post), PACKETS)
+    buckets = post.deliver(packets, _POSTING)
+    return buckets.applyInArrow(lambda bucket: _search_lists(ratio, tries, bucket), _CANDIDATES).distinct()
 
 
 def _send_postings(
-    ratio: Fraction, tries: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    ratio: Fraction, tries: int, post: Post, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each prefix word to the line's own slice of its list, and a probe to the next slices as well.
 
@@ -179,12 +180,13 @@ def _send_postings(
         line, position, words, slices = line[entry], position[entry], words[entry], slices[entry]
 
         postings, sizes = lines.take(line), lines["size"].astype(np.int64)[line]
-        own_slice = mix(mix(lines["key"].astype(np.uint64)) + lines["line"]).view(np.int64)[line] ^ words
-        postings["list"] = mix((words << 32 | (own_slice % slices + step) % slices).view(np.uint64))
+        line_hashes = mix(mix(lines["key"].astype(np.uint64)) + lines["line"]).view(np.int64)
+        own_slice = (line_hashes[line] ^ words) % slices
+        postings["list"] = mix((words << 32 | (own_slice + step) % slices).view(np.uint64))
         postings["reach"] = (sizes - position) * (ratio.numerator + ratio.denominator) // ratio.numerator - sizes
         postings["listed"] &= step == 0
         postings["has_more"] = slices > tries
-        yield from pack(postings["list"] % buckets, postings).to_batches()
+        yield from post.pack(int(line_hashes[0]), postings["list"] % post.addresses, postings).to_batches()
 
 
 def _search_lists(ratio: Fraction, tries: int, packets: pa.Table) -> pa.Table:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from touchledger.llm.arrays import changes, merge_spans, owners, portions, ranges, runs, span_lists
-from touchledger.llm.blocks import PACKETS, Blocks, Counts, Features, pack, records_of, unpack
+from touchledger.llm.blocks import Blocks, Counts, Features
 from touchledger.llm.frames import Keyed
+from touchledger.llm.packets import PACKETS, Post, addressee, records_of, unpack
 from touchledger.llm.suffix_sort import sort_suffixes
 from touchledger.llm.texts import MULTIPLIERS, Texts, mix
 
@@ -48,11 +49,12 @@ def remove_repeated_bytes(
         raise ValueError("repeated strings must have at least 8 bytes")
     corpus = Keyed(docs, id=id_col, text=text_col)
     blocks = Blocks(corpus.rows)
-    send = partial(_send_pieces, length, HOT_ANCHOR, blocks.count)
-    pieces = blocks.with_counts(partial(_anchor_features, length), send, PACKETS)
-    spans = pieces.groupBy("address").applyInArrow(lambda packets: _sort_bucket(length, packets), PACKETS)
+    post = blocks.post
+    pieces = blocks.with_counts(partial(_anchor_features, length), partial(_send_pieces, length, post), PACKETS)
+    buckets = post.deliver(pieces, _piece_layout(length))
+    spans = buckets.applyInArrow(lambda packets: _sort_bucket(length, post, packets), PACKETS)
     schema = StructType([*corpus.rows.drop("text").schema, *StructType.fromDDL(_FINDINGS)])
-    cut = blocks.with_packets(spans, _cut_block, schema)
+    cut = blocks.with_packets(post.deliver(spans, _SPAN), _cut_block, schema)
     return corpus.restore(
         cut.selectExpr("*", "IF(had_text, make_valid_utf8(string(kept)), NULL) AS text"),
         {"kept_bytes": "kept", "n_bytes": "n_bytes", "n_removed": "n_bytes - length(kept)", "removed_spans": "spans"},
@@ -98,13 +100,13 @@ def _anchor_features(length: int, rows: pa.Table) -> Features:
     return Features(_anchor_runs(Texts(rows["text"]), length)[2])
 
 
-def _send_pieces(length: int, hot_anchor: int, buckets: int, block: int, rows: pa.Table, counts: Counts) -> pa.Table:
+def _send_pieces(length: int, post: Post, block: int, rows: pa.Table, counts: Counts) -> pa.Table:
     """Send the suffixes whose anchor repeats to their buckets, less those that the block itself shows to be repeats."""
     texts, layout = Texts(rows["text"]), _piece_layout(length)
     width = layout["bytes"].itemsize
     starts, suffixes, anchors = _anchor_runs(texts, length)
     occurrences = counts.of(anchors)
-    is_hot = occurrences > hot_anchor
+    is_hot = occurrences > HOT_ANCHOR
     most = np.where(is_hot, 1, width - length + 1)
     parts = np.where(occurrences > 1, -(-suffixes // most), 0)
     run = owners(parts)
@@ -126,8 +128,8 @@ def _send_pieces(length: int, hot_anchor: int, buckets: int, block: int, rows: p
     pieces = records_of(layout, len(sent), id=ids[row[sent]], anchor=anchors[sent] >> 16, bytes=content[sent], **place)
     row, starts, stops = merge_spans(row[is_settled], starts[is_settled], (starts + suffixes)[is_settled])
     settled = records_of(layout, len(row), settled=True, block=block, row=row, start=starts, suffixes=stops - starts)
-    addresses = np.append(((anchors[sent] >> 32) * buckets >> 32).astype(np.int64), np.full(len(row), block))
-    return pack(addresses, np.concatenate([pieces, settled]))
+    addresses = np.append(post.address_of(anchors[sent]), np.full(len(row), block))
+    return post.pack(block, addresses, np.concatenate([pieces, settled]))
 
 
 def _first_equal_rows(matrix: np.ndarray) -> np.ndarray:
@@ -137,7 +139,7 @@ def _first_equal_rows(matrix: np.ndarray) -> np.ndarray:
     return np.unique(codes, return_index=True)[1][codes]
 
 
-def _sort_bucket(length: int, packets: pa.Table) -> pa.Table:
+def _sort_bucket(length: int, post: Post, packets: pa.Table) -> pa.Table:
     """Sort the suffixes of a bucket, a few anchors at a time, and tell the blocks which bytes to remove."""
     pieces = unpack(packets, _piece_layout(length))
     settled, order = np.flatnonzero(pieces["settled"]), np.flatnonzero(~pieces["settled"])
@@ -150,7 +152,8 @@ def _sort_bucket(length: int, packets: pa.Table) -> pa.Table:
         found.append((chosen[piece], starts, stops))
     piece, starts, stops = (np.concatenate(column) for column in zip(*found, strict=True))
     place = {"row": pieces["row"][piece], "start": pieces["start"][piece] + starts}
-    return pack(pieces["block"][piece], records_of(_SPAN, len(piece), length=stops - starts + length - 1, **place))
+    spans = records_of(_SPAN, len(piece), length=stops - starts + length - 1, **place)
+    return post.pack(addressee(packets), pieces["block"][piece], spans)
 
 
 def _repeated_suffixes(pieces: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
