@@ -46,7 +46,7 @@ def find_contamination(
         raise ValueError("windows and grams need at least one word")
     corpus = Keyed(docs, id=id_col, text=text_col)
     texts = corpus.rows.select("key", "text")
-    windows = stage(_item_windows(Renamed(benchmark, item=item_id_col, text=item_text_col).rows, window, gram))
+    windows = stage(_item_windows(Renamed(benchmark, item=item_id_col, text=item_text_col).rows, window))
     findings = stage(_findings(_extend(texts, _shared_fingerprints(texts, windows, gram), windows)))
 
     counted = corpus.rows.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)))
@@ -67,47 +67,58 @@ def _words() -> Column:
     return F.regexp_extract_all(ascii_lower("text"), F.lit(_WORD), 0).alias("words")
 
 
-def _sliding(array: str, length: str, summary: str) -> str:
-    """SQL for the function ``summary`` of every ``length`` consecutive elements; null if there are too few."""
-    firsts = f"IF(size({array}) >= {length}, sequence(1, size({array}) - ({length}) + 1), NULL)"
-    return f"transform({firsts}, first -> {summary}(slice({array}, first, {length})))"
+def _sliding(array: str, length: int, summary: str) -> str:
+    """SQL for the function ``summary`` of every ``length`` consecutive elements; null if there are too few.
+
+    The elements are named one by one, because inside a loop ``slice`` copies the whole array every time.
+    """
+    firsts = f"IF(size({array}) >= {length}, sequence(0, size({array}) - {length}), NULL)"
+    elements = [f"{array}[first]", *(f"{array}[first + {later}]" for later in range(1, length))]
+    return f"transform({firsts}, first -> {summary}({', '.join(elements if length > 1 else elements * 2)}))"
+
+
+def _excerpt(first: str, length: str) -> str:
+    return f"transform(sequence({first}, {first} + {length} - 1), word -> words[word])"
 
 
-def _winnow(rows: DataFrame, gram: int) -> DataFrame:
-    """Add ``minima``: for each run of ``reach`` consecutive ``words``, the least hash of a gram inside it."""
-    hashed = rows.withColumn("grams", F.expr(_sliding("words", f"least(reach, {gram})", "xxhash64")))
-    return hashed.withColumn("minima", F.expr(_sliding("grams", f"greatest(reach - {gram}, 0) + 1", "array_min")))
+def _winnow(rows: DataFrame, reaches: list[int], gram: int) -> DataFrame:
+    """Add ``minima_<reach>``: for each run of that many ``words``, the least hash of a gram inside it."""
+    grams = {reach: min(reach, gram) for reach in reaches}
+    hashes = {f"grams_{words}": F.expr(_sliding("words", words, "xxhash64")) for words in grams.values()}
+    minima = {f"minima_{reach}": _sliding(f"grams_{words}", reach - words + 1, "least") for reach, words in grams.items()}
+    return rows.withColumns(hashes).withColumns({name: F.expr(sql) for name, sql in minima.items()})
 
 
-def _item_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each window of each item, with the fingerprint of its first ``reach`` words.
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """The ``words`` of each window of each item. Its fingerprint will cover the first ``reach`` of them.
 
     Documents are winnowed once per reach. Short items use a power of two, so that there are few.
     """
     worded = items.select("item", _words()).withColumn("length", F.expr(f"least(size(words), {window})"))
-    placed = worded.where("size(words) > 0").selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS first")
-    windows = placed.selectExpr(
-        "item",
-        "length",
-        "slice(words, first, length) AS words",
-        f"IF(length = {window}, length, shiftleft(1, length(bin(length)) - 1)) AS reach",
-    )
-    return _winnow(windows, gram).selectExpr(
-        "item", "length", "reach", "minima[0] AS fingerprint", "array_join(words, ' ') AS passage"
-    )
+    windows = f"transform(sequence(0, size(words) - length), first -> {_excerpt('first', 'length')})"
+    reach = f"IF(length = {window}, length, shiftleft(1, length(bin(length)) - 1)) AS reach"
+    exploded = worded.selectExpr("item", "length", reach, f"explode_outer(IF(length > 0, {windows}, NULL)) AS words")
+    return exploded.where("words IS NOT NULL")
 
 
 def _shared_fingerprints(texts: DataFrame, windows: DataFrame, gram: int) -> DataFrame:
     """Per document, its ``leads``: the runs of windows whose fingerprint an item window of some length has too."""
-    reaches = sorted(row.reach for row in windows.select("reach").distinct().collect())
-    worded = texts.select("key", _words()).withColumn("reach", F.explode(F.lit(reaches).cast("array<int>")))
-    changes = "filter(sequence(0, size(minima) - 1), at -> at = 0 OR get(minima, at) != get(minima, at - 1))"
-    last = "coalesce(get(changes, run + 1), size(minima)) - 1"
-    runs = f"transform(changes, (first, run) -> struct(first, {last} AS last, minima[first] AS fingerprint))"
-    placed = _winnow(worded, gram).withColumn("changes", F.expr(changes))
+    reaches = sorted(row.reach for row in windows.select("reach").distinct().collect()) or [gram]
+    changes, runs = {}, []
+    for reach in reaches:
+        minima, firsts = f"minima_{reach}", f"changes_{reach}"
+        is_change = f"at = 0 OR {minima}[at] != {minima}[at - 1]"
+        changes[firsts] = F.expr(f"filter(sequence(0, array_size({minima}) - 1), at -> {is_change})")
+        last = f"coalesce(get({firsts}, run + 1), size({minima})) - 1"
+        fields = f"{reach} AS reach, first, {last} AS last, {minima}[first] AS fingerprint"
+        runs.append(f"coalesce(transform({firsts}, (first, run) -> struct({fields})), array())")
+    placed = _winnow(texts.select("key", _words()), reaches, gram).withColumns(changes)
     # An inner explode lets Catalyst infer a filter, which would compute the arrays again inside each other's loops.
-    fingerprints = placed.selectExpr("key", "reach", f"inline_outer({runs})")
-    wanted = broadcast_if_small(windows.select("reach", "fingerprint", "length").distinct())
+    fingerprints = placed.selectExpr("key", f"inline_outer(concat({', '.join(runs)}))")
+
+    own = " ".join(f"WHEN {reach} THEN minima_{reach}[0]" for reach in reaches)
+    windows = _winnow(windows, reaches, gram).withColumn("fingerprint", F.expr(f"CASE reach {own} END"))
+    wanted = broadcast_if_small(stage(windows.select("reach", "fingerprint", "length").distinct()))
     shared = lookup(fingerprints, wanted, ["fingerprint", "reach"], how="inner")
     return stage(shared.groupBy("key").agg(F.expr("collect_list(struct(first, last, length)) AS leads")))
 
@@ -115,12 +126,12 @@ def _shared_fingerprints(texts: DataFrame, windows: DataFrame, gram: int) -> Dat
 def _extend(texts: DataFrame, leads: DataFrame, windows: DataFrame) -> DataFrame:
     """The windows behind the leads that equal an item's window: ``key``, ``start``, ``length`` and ``item``."""
     suspects = texts.join(broadcast_if_small(leads, "40 * size(leads)"), "key").select("key", "leads", _words())
-    window = "struct(start, lead.length, array_join(slice(words, start + 1, lead.length), ' ') AS passage)"
+    window = f"struct(start, lead.length, array_join({_excerpt('start', 'lead.length')}, ' ') AS passage)"
     extended = f"flatten(transform(leads, lead -> transform(sequence(lead.first, lead.last), start -> {window})))"
     # Named only once, the words would be inlined into the loop and split again for every window.
     passages = suspects.selectExpr("key", f"inline_outer(IF(size(words) > 0, {extended}, NULL))")
-    known = broadcast_if_small(windows.select("passage", "length", "item").distinct(), "64 + octet_length(passage)")
-    return lookup(passages, known, ["length", "passage"], how="inner")
+    known = windows.selectExpr("array_join(words, ' ') AS passage", "length", "item").distinct()
+    return lookup(passages, broadcast_if_small(known, "64 + octet_length(passage)"), ["length", "passage"], how="inner")
 
 
 def _findings(matches: DataFrame) -> DataFrame:
