@@ -73,8 +73,11 @@ class TabSeparated(Format):
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
         """Only lists the parts, since their schemas are not known before their headers are read."""
-        listing = "path string, modificationTime timestamp, length long, content binary, export_day date"
-        return reader.schema(listing).load(path, "binaryFile").select("export_day", "path")
+        listing = reader.schema("path string, modificationTime timestamp, length long, content binary")
+        # A stream may start before there is any folder of a day, so it cannot take the days for partitions.
+        parts = listing.load(path, "binaryFile", recursiveFileLookup=isinstance(reader, DataStreamReader))
+        day = "export_day" if "export_day" in parts.columns else "regexp_extract(path, '.*/export_day=([^/]*)/')"
+        return parts.selectExpr(f"date({day}) AS export_day", "path")
 
     def finish(self, scanned: DataFrame) -> DataFrame:
         spark, headers, by_header = scanned.sparkSession, {}, defaultdict(list)
