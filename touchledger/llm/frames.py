@@ -22,6 +22,7 @@ BATCH_BYTES = 4 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Renamed:
@@ -114,7 +115,10 @@ def with_computed(rows: DataFrame, columns: str, start: Callable[[], Callable[[p
     """Append ``columns``, given in DDL, that Python computes in Arrow batches of bounded size.
 
     Each task calls ``start`` once, and what that returns with every batch, for one array per new column.
+    Unless the session's owner has limited Arrow batches, this does: ten thousand documents are too many at once.
     """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
     schema, batch_bytes = StructType([*rows.schema, *StructType.fromDDL(columns)]), BATCH_BYTES
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from touchledger.llm.frames import WORD
 from touchledger.llm.jaccard_join import JaccardJoin
 from touchledger.llm.language_id import identify_languages, train_language_model
 from touchledger.llm.line_dedup import remove_similar_lines
-from touchledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from touchledger.llm.sentence_pieces import encode_pieces
 from touchledger.llm.substring_dedup import remove_repeated_passages
 from touchledger.llm.suffix_dedup import remove_repeated_bytes
 from touchledger.llm.token_files import read_token_files, write_token_files
@@ -108,8 +108,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids with the end id, and digests of the ids and of their decoding."""
-    model = tokenizer_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(_documents(spark, folder), model).drop("text"), model)
+    decoded = encode_pieces(_documents(spark, folder), tokenizer_path(PIECE_MODEL), decode=True)
     return decoded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",

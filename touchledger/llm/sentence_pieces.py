@@ -31,7 +31,9 @@ class EncodingMismatch(RuntimeError):
     """The library encodes some text differently, so the model is not a plain merge-type vocabulary."""
 
 
-def encode_pieces(docs: DataFrame, model_path: str, *, add_end: bool = True, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, *, add_end: bool = True, decode: bool = False, text_col: str = "text"
+) -> DataFrame:
     """Encode each text exactly as the sentencepiece library does without sampling.
 
     A text starts as its characters. An agenda holds every adjacent pair that spells a piece; the pair with the best
@@ -42,19 +44,27 @@ def encode_pieces(docs: DataFrame, model_path: str, *, add_end: bool = True, tex
 
     Args:
         model_path: A model file that the driver can read. It is broadcast; its size depends on the vocabulary only.
+        decode: Also do what ``decode_pieces`` does, in the same pass and Python process.
 
     Returns:
-        The input columns and ``token_ids``, which replaces an input column of that name.
+        The input columns, ``token_ids`` and, if asked for, ``decoded``. These replace input columns of their names.
     """
     model = Path(model_path).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast((model, tuple(merges_of(_library(model)))))
 
     def start() -> Callable[[pa.RecordBatch], tuple]:
-        encoder = PieceEncoder(_library(shared.value[0]), Merges(*shared.value[1]))
-        return lambda batch: (encoder.encode(batch["text"], add_end),)
+        library = _library(shared.value[0])
+        encoder = PieceEncoder(library, Merges(*shared.value[1]))
+
+        def compute(batch: pa.RecordBatch) -> tuple:
+            token_ids = encoder.encode(batch["text"], add_end)
+            return token_ids, _decode(library, token_ids) if decode else pa.nulls(len(batch), pa.string())
+
+        return compute
 
     table = Renamed(docs, text=text_col)
-    return table.restore(with_computed(table.rows, "token_ids array<int>", start), {"token_ids": "token_ids"})
+    results = {"token_ids": "token_ids"} | ({"decoded": "decoded"} if decode else {})
+    return table.restore(with_computed(table.rows, "token_ids array<int>, decoded string", start), results)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, *, ids_col: str = "token_ids") -> DataFrame:
