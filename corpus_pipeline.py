@@ -13,7 +13,7 @@ from touchledger.llm.jaccard_join import JaccardJoin
 from touchledger.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from touchledger.llm.line_dedup import remove_similar_lines
 from touchledger.llm.queries import PIECE_MODEL, read_table, tokenizer_path
-from touchledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from touchledger.llm.sentence_pieces import encode_pieces
 
 LEAST_LANGUAGE_SCORE = 0.5
 SHINGLE_WORDS = 5
@@ -57,10 +57,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids`` with the end id, ``n_tokens``, and whether they ``round_trip`` to its text."""
-    table, model = Renamed(docs, text="text"), tokenizer_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(table.rows, model), model)
-    results = {"token_ids": "token_ids", "n_tokens": "bigint(size(token_ids))", "round_trip": "decoded = ifnull(text, '')"}
-    return table.restore(decoded, results)
+    table = Renamed(docs, text="text")
+    decoded = encode_pieces(table.rows, tokenizer_path(PIECE_MODEL), decode=True)
+    results = {"token_ids": "token_ids", "n_tokens": "bigint(size(token_ids))"}
+    return table.restore(decoded, results | {"round_trip": "decoded = coalesce(text, '')"})
 
 
 STAGES = [
