@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from touchledger.llm.frames import Keyed, Renamed, ascii_lower, broadcast_if_small, stage
 from touchledger.operators.joins import lookup
 
-# ASCII letters and digits, and all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and characters beyond ASCII. Java tests a list of characters faster than ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def find_contamination(
