@@ -1,4 +1,4 @@
-"""Every operator takes columns of any name, hands on the others untouched, and replaces those named like its results."""
+"""Every operator takes columns of any name, hands on the others, and replaces those named like its results."""
 
 import pytest
 from pyspark.sql import functions as F

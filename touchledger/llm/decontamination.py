@@ -85,8 +85,8 @@ def _winnow(rows: DataFrame, reaches: list[int], gram: int) -> DataFrame:
     """Add ``minima_<reach>``: for each run of that many ``words``, the least hash of a gram inside it."""
     grams = {reach: min(reach, gram) for reach in reaches}
     hashes = {f"grams_{words}": F.expr(_sliding("words", words, "xxhash64")) for words in grams.values()}
-    minima = {f"minima_{reach}": _sliding(f"grams_{words}", reach - words + 1, "least") for reach, words in grams.items()}
-    return rows.withColumns(hashes).withColumns({name: F.expr(sql) for name, sql in minima.items()})
+    minima = {reach: _sliding(f"grams_{words}", reach - words + 1, "least") for reach, words in grams.items()}
+    return rows.withColumns(hashes).withColumns({f"minima_{reach}": F.expr(sql) for reach, sql in minima.items()})
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:

@@ -28,6 +28,7 @@ CHUNK_VECTORS = 768
 
 _LEAST_CODE_BITS = 256
 _COMPONENTS_AT_ONCE = 1 << 20
+_CODED = "code binary, factors array<float>, cells array<long>"
 _TILE = ["dimension", "band", "cell", "low_chunk", "high_chunk"]
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> (abs(x) < double('infinity')) IS TRUE)"
 
@@ -62,7 +63,7 @@ def group_similar_vectors(
     copies = table.rows.where(_USABLE).groupBy("vector")
     distinct = copies.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     search = _Search.sized_for(table.rows.count(), threshold, recall, deviations, seed)
-    coded = stage(with_computed(distinct, "code binary, factors array<float>, cells array<long>", lambda: search.encode))
+    coded = stage(with_computed(distinct, _CODED, lambda: search.encode))
 
     tiles = _tiles(coded)
     shortlisted = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.shortlist(tile), tiles.schema)
@@ -81,12 +82,16 @@ def group_similar_vectors(
 
 def _tiles(coded: DataFrame) -> DataFrame:
     """Each code once per band, and in a crowded cell once for every chunk that its own chunk must meet."""
-    members = coded.selectExpr("key", "code", "factors", "size(vector) AS dimension", "posexplode(cells) AS (band, cell)")
+    members = coded.selectExpr(
+        "key", "code", "factors", "size(vector) AS dimension", "posexplode(cells) AS (band, cell)"
+    )
     cell = _TILE[:3]
     sizes = members.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {CHUNK_VECTORS}) AS chunks"))
     sized = lookup(members, broadcast_if_small(stage(sizes.where("chunks > 1"))), cell).fillna({"chunks": 1})
     met = sized.selectExpr("*", "pmod(xxhash64(key), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS other")
-    return met.selectExpr(*members.columns, "chunk", "least(chunk, other) low_chunk", "greatest(chunk, other) high_chunk")
+    return met.selectExpr(
+        *members.columns, "chunk", "least(chunk, other) AS low_chunk", "greatest(chunk, other) AS high_chunk"
+    )
 
 
 class Quantiser:
@@ -173,7 +178,7 @@ class _Search:
         factors = tile["factors"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
 
         left, right = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
-        cosines = quantiser.estimates(bits[left], factors[left], 0) @ quantiser.estimates(bits[right], factors[right], 1).T
+        cosines = quantiser.estimates(bits, factors, 0)[left] @ quantiser.estimates(bits, factors, 1)[right].T
         errors = self.deviations * quantiser.deviation(factors[left, :1], factors[right, 1], self.threshold)
         undecided = (cosines + errors >= self.threshold) & ((low != high) | (keys[left, None] < keys[right]))
         for earlier in self._cells(bits).T[: band if undecided.any() else 0]:

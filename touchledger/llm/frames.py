@@ -105,7 +105,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def as_ratio(threshold: float) -> Fraction:
-    """A similarity threshold as a ratio of small whole numbers, so that a pair exactly on it is not lost to rounding."""
+    """A threshold as a ratio of small whole numbers, so that a pair exactly on it is not lost to rounding."""
     if not 0.01 <= threshold <= 1:
         raise ValueError("a similarity threshold must lie between 0.01 and 1")
     return Fraction(threshold).limit_denominator(10_000)

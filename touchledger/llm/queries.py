@@ -95,13 +95,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids to ORC files, and read back each one's place, length and checksum."""
     target = scratch_path(spark, "tokens")
     write_token_files(_documents(spark, folder), target, tokenizer_path(WORD_TOKENIZER), end_id=2)
-    checksum = F.arrow_udf(_checksums, "long")
-    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32"))
+    checksum = F.arrow_udf(_checksums, "long")("token_ids").alias("ids_crc32")
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", checksum)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language under a model that has learned from four fifths of them, and whether it was held out."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", F.expr("crc32(binary(string(doc_id))) % 5 = 0"))
+    docs = read_table(spark, folder, "documents").selectExpr("*", "crc32(binary(string(doc_id))) % 5 = 0 AS held_out")
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 

@@ -142,8 +142,8 @@ class PieceEncoder:
         return with_end(token_ids, self._library.eos_id()) if add_end else token_ids
 
     def _encode_texts(self, texts: list[str]) -> pa.ListArray:
-        normalised = Texts(pa.array([self._library.normalize(text).replace(_SPACE, " ") for text in texts], pa.string()))
-        data, offsets = np.delete(normalised.data, normalised.starts + normalised.lengths), offsets_of(normalised.lengths)
+        normal = Texts(pa.array([self._library.normalize(text).replace(_SPACE, " ") for text in texts], pa.string()))
+        data, offsets = np.delete(normal.data, normal.starts + normal.lengths), offsets_of(normal.lengths)
         begins_word = np.ones(len(data) + 1, bool)
         begins_word[1:-1] = self._merges.is_boundary[data[:-1].astype(np.uint16) << 8 | data[1:]]
         begins_word[offsets] = True
@@ -206,7 +206,7 @@ class PieceEncoder:
         return symbols.reshape(count, -1)[:, :-1], stands.reshape(count, -1)[:, :-1]
 
     def _merge_with_heap(self, symbols: list[int]) -> tuple[list[int], list[bool]]:
-        """The same for one word of any length. Entries that a later merge has outdated are skipped when they come up."""
+        """The same for one word of any length. Entries that a merge has outdated are skipped when they come up."""
         symbols, stands, agenda = [*symbols, -1], [True] * len(symbols), []
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
 

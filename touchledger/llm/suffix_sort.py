@@ -15,7 +15,9 @@ SHALLOW_DEPTH = 16
 LARGEST_TRIE = 32
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes of ``data`` at ``starts`` by group number, then by their first ``depth`` bytes (8 or more).
 
     Returns:

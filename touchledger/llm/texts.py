@@ -62,7 +62,7 @@ class Texts:
         return hashes
 
     def without(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArray:
-        """The texts less some sorted, disjoint spans of ``data``, each of which lies in the text that ``rows`` names."""
+        """The texts less some sorted, disjoint spans of ``data``, each inside the text that ``rows`` names."""
         edges = np.concatenate([[0], np.column_stack([starts, stops]).ravel(), [len(self.data)]])
         kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         kept[self.starts + self.lengths] = False
