@@ -71,9 +71,9 @@ class JaccardJoin:
             ``component_id`` (the group's least id) and ``kept``, which is true for the group's first row.
         """
         prefixes = self._prefixes()
-        early = connected_components(self._links(self._leader_matches(_entries(prefixes))))
+        early = connected_components(self._links(self._leader_candidates(prefixes)))
         placed = lookup(prefixes, early, {"node": "key"}).withColumn("part", F.coalesce("root", "key"))
-        late = stage(self._links(self._matches_across_parts(_entries(placed))).select("high", "low"))
+        late = stage(self._links(self._candidates_across_parts(placed)).select("high", "low"))
         roots = early if late.isEmpty() else connected_components(late.union(early))
 
         firsts = lookup(self._distinct, roots, {"node": "key"}).selectExpr(*_DIGEST, "coalesce(root, key) AS root")
@@ -87,65 +87,78 @@ class JaccardJoin:
 
         Unlike ``groups``, this grows with the square of a group of near copies; the work is spread over tiles.
         """
-        entries = _entries(self._prefixes().withColumn("part", F.col("key")))
-        links = self._links(self._matches_across_parts(entries))
+        links = self._links(self._candidates_across_parts(self._prefixes().withColumn("part", F.col("key"))))
         named = self._corpus.keys_to_ids(self._corpus.keys_to_ids(links, "low"), "high")
         return named.selectExpr("low AS low_id", "high AS high_id", "jaccard")
 
     def _suffices(self, overlap: str, sizes: str) -> str:
         """SQL for whether an overlap reaches the threshold between sets whose sizes add up to ``sizes``."""
-        return f"({overlap}) * {self._ratio.numerator + self._ratio.denominator}L >= ({sizes}) * {self._ratio.numerator}"
+        return f"({overlap}) * {sum(self._ratio.as_integer_ratio())}L >= ({sizes}) * {self._ratio.numerator}"
+
+    def _slack(self) -> str:
+        """SQL for the number of a set's shingles that a similar set may lack."""
+        return f"size * {self._ratio.denominator - self._ratio.numerator} DIV {self._ratio.denominator}"
 
     def _prefixes(self) -> DataFrame:
-        slack = f"size * {self._ratio.denominator - self._ratio.numerator} DIV {self._ratio.denominator}"
-        prefix = f"slice(shared, 1, int({slack} + level - unique)) AS prefix"
+        prefix = f"slice(shared, 1, int({self._slack()} + level - unique)) AS prefix"
         return self._distinct.selectExpr("key", "size", "level", "unique", prefix)
 
-    def _in_reach(self) -> str:
-        """SQL for whether two entries of a list can be among the first shared shingles of a similar pair."""
-        later = "least(size - position, other_size - other_position) + least(level, other_level) - 1"
-        return self._suffices(f"least(size - unique, other_size - other_unique, {later})", "size + other_size")
-
-    def _leader_matches(self, entries: DataFrame) -> DataFrame:
-        """Each entry with its list's leader: the document with the fewest rarer shingles, and so the most typical."""
+    def _leader_candidates(self, prefixes: DataFrame) -> DataFrame:
+        """Documents with those that lead enough of their lists. A leader has the fewest rarer shingles of its list."""
+        entries = _entries(prefixes)
         leader = F.min(F.struct("position", "key", "size", "level", "unique")).alias("leader")
         lists = entries.groupBy("shingle").agg(leader, F.expr("count(*) AS length")).where("length > 1")
         leaders = lists.selectExpr("shingle", *(f"leader.{name} AS other_{name}" for name in _ENTRY))
-        return lookup(entries, leaders, ["shingle"], how="inner", where=f"key != other_key AND {self._in_reach()}")
+        may_link = self._suffices("least(size - unique, other_size - other_unique)", "size + other_size")
+        matches = lookup(entries, leaders, ["shingle"], how="inner", where=f"key != other_key AND {may_link}")
+        pairs = _pairs(matches)
+        return pairs.groupBy(*pairs.columns).count().where("count >= level")
+
+    def _candidates_across_parts(self, prefixes: DataFrame) -> DataFrame:
+        """All pairs from different connected parts that share as many prefix shingles as the lower level asks."""
+        pairs = _pairs(self._first_matches(_entries(prefixes).where(f"position <= {self._slack()}"))).distinct()
+        return _with_overlap(pairs, self._prefixes(), "prefix").where("overlap >= level")
 
-    def _matches_across_parts(self, entries: DataFrame) -> DataFrame:
-        """All pairs of entries in a list whose documents lie in different connected parts, the smaller set first.
+    def _first_matches(self, entries: DataFrame) -> DataFrame:
+        """The pairs of entries in a list that leave room for a link if theirs is the rarest shared shingle.
 
         At least one of the two lies outside the list's largest part, so pairs inside that part are never formed.
         """
         parts = entries.groupBy("shingle", "part").count().groupBy("shingle")
         lists = parts.agg(F.expr("max(struct(count, part)).part AS largest"), F.expr("count(*) AS parts"))
         contested = stage(lookup(entries, lists.where("parts > 1").drop("parts"), ["shingle"], how="inner"))
-        smaller = contested.where(self._suffices("size - greatest(unique, position - level + 1)", "2 * size"))
+        smaller = contested.where(self._suffices("size - position", "2 * size"))
         left = smaller.selectExpr("xxhash64(shingle, part = largest) AS list", "part", *_ENTRY)
         meets = "IF(part = largest, array(false), array(false, true))"
         right = contested.selectExpr("*", f"explode({meets}) AS inside").selectExpr(
             "xxhash64(shingle, inside) AS list", *(f"{name} AS other_{name}" for name in ("part", *_ENTRY))
         )
         ordered = "(size < other_size OR size = other_size AND key < other_key)"
-        return range_join(left, right, "list", F.expr(f"part != other_part AND {ordered} AND {self._in_reach()}"))
-
-    def _links(self, matches: DataFrame) -> DataFrame:
-        """Verify the pairs that match in as many lists as the lower of their levels asks."""
-        pairs = matches.selectExpr(
-            "greatest(key, other_key) AS high",
-            "least(key, other_key) AS low",
-            "size + other_size AS sizes",
-            "least(level, other_level) AS level",
-        )
-        candidates = pairs.groupBy(*pairs.columns).count().where("count >= level")
-        for end in ("high", "low"):
-            candidates = lookup(candidates, self._distinct.selectExpr("key", f"shared AS {end}_shared"), {"key": end})
-        measured = candidates.withColumn("overlap", F.size(F.array_intersect("high_shared", "low_shared")))
-        linked = computed_once(measured, "overlap").where(self._suffices("overlap", "sizes"))
+        has_room = self._suffices("least(size - position, other_size - other_position)", "size + other_size")
+        return range_join(left, right, "list", F.expr(f"part != other_part AND {ordered} AND {has_room}"))
+
+    def _links(self, candidates: DataFrame) -> DataFrame:
+        linked = _with_overlap(candidates, self._distinct, "shared").where(self._suffices("overlap", "sizes"))
         return linked.selectExpr("high", "low", "overlap / (sizes - overlap) AS jaccard")
 
 
+def _pairs(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr(
+        "greatest(key, other_key) AS high",
+        "least(key, other_key) AS low",
+        "size + other_size AS sizes",
+        "least(level, other_level) AS level",
+    )
+
+
+def _with_overlap(pairs: DataFrame, sets: DataFrame, shingles: str) -> DataFrame:
+    """Each pair with the ``overlap`` of the arrays that its two keys have in the column ``shingles`` of ``sets``."""
+    for end in ("high", "low"):
+        pairs = lookup(pairs, sets.selectExpr("key", f"{shingles} AS of_{end}"), {"key": end})
+    measured = pairs.selectExpr("high", "low", "sizes", "level", "size(array_intersect(of_high, of_low)) AS overlap")
+    return computed_once(measured, "overlap")
+
+
 def _entries(prefixes: DataFrame) -> DataFrame:
     """The inverted lists: a row for each shingle of each prefix, with its position in the whole set."""
     exploded = prefixes.selectExpr("*", "posexplode(prefix) AS (position, shingle)").drop("prefix")
