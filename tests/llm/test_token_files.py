@@ -33,7 +33,7 @@ def test_files_hold_the_ids_of_whole_texts(spark, tmp_path, name):
 def test_small_batches_a_full_cache_and_a_very_long_text(spark, tmp_path, monkeypatch, tokenizer_name):
     monkeypatch.setattr(frames, "BATCH_BYTES", 2_000)
     monkeypatch.setattr(word_cache, "CAPACITY", 300)
-    more = [(9000, prose(random.Random(1), 40_000)), (9001, "it's <|endoftext|> and a<|startoftext|>b, ΟΔΟΣ x")]
+    more = [(9000, prose(random.Random(1), 40_000)), (9001, "it's <|endoftext|> and a<|startoftext|>b, ΟΔΟΣ \x01 x")]
     round_trip(spark, tmp_path, [*CORPORA["sound"], *more], tokenizer_name)
 
 

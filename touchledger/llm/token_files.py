@@ -6,6 +6,7 @@ a reader skip the files, stripes and row groups without the ids it wants. ``<fol
 starts in the whole sequence of tokens. It is written last, so a folder that has it is complete.
 """
 
+import os
 from collections.abc import Callable
 from functools import partial
 from itertools import chain
@@ -29,7 +30,9 @@ SHARD_BYTES = 256 << 20
 
 _DOCUMENTS = "doc_id long, shard int, start_in_shard long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, shard_start long, n_documents long, n_tokens long, first_doc_id long, last_doc_id long"
-_TEXTS_AT_ONCE = 1_000
+_WORDS_AT_ONCE = 500
+# A word that texts hardly ever hold.
+_SEPARATOR = "\x01"
 
 
 def write_token_files(
@@ -104,11 +107,13 @@ class _ShardEncoder:
     """Encodes the batches of one shard in order, and counts the tokens so far."""
 
     def __init__(self, tokenizer: tokenizers.Tokenizer, end_id: int):
+        # The task has one core, on which the library's threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._encode: Callable[[pa.Array], pa.ListArray] = partial(_encode_each, tokenizer)
+        self._encode: Callable[[pa.Array], pa.ListArray] = partial(_encode_whole, tokenizer)
         if _ignores_white_space(tokenizer):
-            self._encode = partial(_encode_by_words, WordCache(self._encode))
+            self._encode = partial(_encode_by_words, WordCache(partial(_encode_words, tokenizer)))
         self._end_id, self._written = end_id, 0
 
     def __call__(self, batch: pa.RecordBatch) -> tuple:
@@ -121,11 +126,7 @@ class _ShardEncoder:
 
 def _ignores_white_space(tokenizer: tokenizers.Tokenizer) -> bool:
     """Whether the vocabulary marks the ends of words and drops the space between them, so that each stands alone."""
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    marks_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+    ids, marks_ends = partial(_ids, tokenizer), bool(getattr(tokenizer.model, "end_of_word_suffix", None))
     return marks_ends and all(ids(f"{space}of{space}the{space}") == ids("of") + ids("the") for space in " \t\n\v\f\r")
 
 
@@ -134,9 +135,24 @@ def _encode_by_words(cache: WordCache, texts: pa.Array) -> pa.ListArray:
     return cache.token_ids(words.flatten(), words.value_lengths().to_numpy())
 
 
-def _encode_each(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.ListArray:
-    texts, lists = texts.to_numpy(zero_copy_only=False).tolist(), []
-    for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        encodings = tokenizer.encode_batch_fast(texts[first : first + _TEXTS_AT_ONCE], add_special_tokens=False)
-        lists += [encoding.ids for encoding in encodings]
+def _encode_words(tokenizer: tokenizers.Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Encode many words in one call, with a separator after each. Where its id turns up more often, go one by one."""
+    separator, parts = _ids(tokenizer, _SEPARATOR), []
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[first : first + _WORDS_AT_ONCE]
+        ids = np.array(_ids(tokenizer, f" {_SEPARATOR} ".join([*some.to_numpy(zero_copy_only=False), ""])), np.int32)
+        ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
+        if len(ends) == len(some):
+            parts.append(list_array(ids[ids != separator[0]], np.diff(ends, prepend=-1) - 1))
+        else:
+            parts.append(_encode_whole(tokenizer, some))
+    return pa.concat_arrays(parts)
+
+
+def _encode_whole(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.ListArray:
+    lists = [_ids(tokenizer, text) for text in texts.to_pylist()]
     return list_array(np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64))
+
+
+def _ids(tokenizer: tokenizers.Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
