@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from tests.llm.brute_force import assert_rows, rank
-from tests.llm.made_up import CORPORA, prose, table
+from tests.llm.brute_force import assert_rows
+from tests.llm.made_up import CORPORA, in_order, prose, table
 from touchledger.llm import frames, word_cache
 from touchledger.llm.queries import WORD_TOKENIZER, tokenizer_path
 from touchledger.llm.token_files import read_token_files, write_token_files
@@ -17,7 +17,7 @@ from touchledger.llm.token_files import read_token_files, write_token_files
 def round_trip(spark, folder, docs: list[tuple], tokenizer_name: str) -> None:
     write_token_files(table(spark, docs), str(folder), tokenizer_path(tokenizer_name), end_id=2)
     tokenizer, expected, start = Tokenizer.from_file(tokenizer_path(tokenizer_name)), [], 0
-    for doc_id, text in sorted(docs, key=lambda doc: (rank(doc[0]), (doc[1] or "").encode())):
+    for doc_id, text in in_order(table(spark, docs)):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.append((doc_id, start, len(ids), ids))
         start += len(ids)

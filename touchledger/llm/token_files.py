@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from touchledger.llm.arrays import list_array, offsets_of
 from touchledger.llm.frames import Renamed, broadcast_if_small, with_computed
 from touchledger.llm.word_cache import WordCache, with_end
-from touchledger.sources.scratch import literal_rows
 
 # The most text that goes into one shard, if ids are spread evenly.
 SHARD_BYTES = 256 << 20
@@ -49,7 +48,7 @@ def write_token_files(
     """Encode every text with the tokenizers library, append ``end_id``, and write the ids to a new ``folder``.
 
     No special tokens are added otherwise. Every input row is written, and other columns are not. A null text
-    counts as empty. Null ids come last, and rows with the same id are ordered by their text.
+    counts as empty. Null ids come last, and rows with the same id are ordered by the hash of their text.
 
     Args:
         tokenizer_path: A tokenizer file that the driver can read. It is broadcast; its size depends on the
@@ -57,9 +56,12 @@ def write_token_files(
         index_stride: The documents in a row group, the least unit that a reader can skip; 1,000 or more.
     """
     spark = docs.sparkSession
-    texts = Renamed(docs, id=id_col, text=text_col).rows.selectExpr("bigint(id) AS doc_id", "ifnull(text, '') AS text")
-    size, cores = texts.selectExpr("sum(64L + octet_length(text))").first()[0] or 1, spark.sparkContext.defaultParallelism
-    order = F.asc_nulls_last("doc_id"), "text"
+    texts = Renamed(docs, id=id_col, text=text_col).rows.selectExpr(
+        "bigint(id) AS doc_id", "xxhash64(id, text) AS tie", "coalesce(text, '') AS text"
+    )
+    size = texts.selectExpr("sum(64L + octet_length(text))").first()[0] or 1
+    cores = spark.sparkContext.defaultParallelism
+    order = F.asc_nulls_last("doc_id"), "tie"
     shards = texts.repartitionByRange(cores * ceil(size / SHARD_BYTES / cores), *order).sortWithinPartitions(*order)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     encoded = with_computed(
@@ -75,7 +77,7 @@ def write_token_files(
         "orc.row.index.stride": index_stride,
         "orc.bloom.filter.columns": "doc_id",
     }
-    encoded.drop("text").write.options(**layout).orc(f"{folder}/documents")
+    encoded.drop("tie", "text").write.options(**layout).orc(f"{folder}/documents")
     _shard_table(_stored_documents(spark, folder)).write.orc(f"{folder}/shards")
 
 
@@ -94,13 +96,11 @@ def _stored_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shard_table(documents: DataFrame) -> DataFrame:
-    """One row per file, so the driver holds no more than it does to list the files."""
+    """One row per file, which is all that the running total has to bring together."""
     totals = "count(*) AS n_documents", "sum(n_tokens) AS n_tokens"
     bounds = "min(doc_id) AS first_doc_id", "max(doc_id) AS last_doc_id"
-    shards = sorted(documents.groupBy("shard").agg(*map(F.expr, totals + bounds)).collect())
-    starts = offsets_of(np.array([shard.n_tokens for shard in shards], np.int64))[:-1].tolist()
-    rows = [shard.asDict() | {"shard_start": start} for shard, start in zip(shards, starts, strict=True)]
-    return literal_rows(documents.sparkSession, rows, _SHARDS)
+    shards = documents.groupBy("shard").agg(*map(F.expr, totals + bounds))
+    return shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS shard_start")
 
 
 class _ShardEncoder:
