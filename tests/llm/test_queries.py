@@ -77,7 +77,8 @@ def test_held_out_languages_are_recognised_and_their_labels_never_seen(spark, sa
     docs = queries.read_table(spark, str(sample_data / "sf0.01"), "documents")
     languages = dict(docs.select("doc_id", "lang").collect())
     held_out = [doc_id for doc_id in languages if zlib.crc32(str(doc_id).encode()) % 5 == 0]
-    hidden = docs.selectExpr("doc_id", "text", f"IF(doc_id IN {tuple(held_out)}, 'hidden', lang) AS lang")
+    labels = f"IF(doc_id IN {tuple(held_out)}, 'hidden', lang) AS lang"
+    hidden = docs.selectExpr("doc_id", "text", labels, "'a column of its own' AS held_out")
     hidden.write.parquet(str(tmp_path / "documents.parquet"))
 
     rows = queries.document_languages(spark, str(tmp_path)).collect()

@@ -100,8 +100,12 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language under a model that has learned from four fifths of them, and whether it was held out."""
-    docs = read_table(spark, folder, "documents").selectExpr("*", "crc32(binary(string(doc_id))) % 5 = 0 AS held_out")
+    """Each document's language under a model that has learned from four fifths of them, and whether it was held out.
+
+    A document without an id is in neither part: ``held_out`` is null, and nothing is learned from it.
+    """
+    held_out = "crc32(binary(string(doc_id))) % 5 = 0 AS held_out"
+    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "text", "lang", held_out)
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
