@@ -1,7 +1,10 @@
 """From raw documents to token ids: name languages, remove repeated lines, near copies and leaked benchmarks, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names.
+
+Every row is a document of its own, even if its id is null or repeated, and null ids count as the latest. Null and
+empty texts go in the language stage; any other stage lets them pass. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.llm.decontamination import find_contamination
 from touchledger.llm.frames import WORD, Renamed, stage
 from touchledger.llm.jaccard_join import JaccardJoin
-from touchledger.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from touchledger.llm.language_id import UNDETERMINED, has_letter, identify_languages, train_language_model
 from touchledger.llm.line_dedup import remove_similar_lines
 from touchledger.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 from touchledger.llm.sentence_pieces import encode_pieces
@@ -23,10 +26,14 @@ SIMILARITY = 0.8
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or in which no language has half of the probability.
 
-    The model learns from the documents' own ``lang``, which is left as it is. If none has one, none is recognised.
+    The model learns from the documents' own ``lang``, which is left as it is. If there is no label to learn from,
+    nothing speaks against any language, and every document with a letter stays.
     """
     table = Renamed(docs, doc_id="doc_id", text="text", lang="lang")
-    judged = identify_languages(table.rows, train_language_model(table.rows))
+    model = train_language_model(table.rows)
+    if not model.languages:
+        return table.restore(table.rows.where(has_letter("text")))
+    judged = identify_languages(table.rows, model)
     return table.restore(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
 
 

@@ -2,13 +2,14 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.made_up import table
-from touchledger.llm.queries import PIECE_MODEL, tokenizer_path
+from touchledger.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 
 # The last columns have names that the operators use for their own results.
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, kept int, key long"
@@ -58,6 +59,31 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path, monkeypatch):
         assert (row.n_chars, row.round_trip, row.score, row.kept, row.key) == (len(row.text), True, "own", None, 7)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 1, None, None]),
+        ("line_dedup", [1, 2, 3, None, None]),
+        ("jaccard_join", [1, 2, 3, None, None]),
+        ("decontamination", [1, 1, 2, 3, None, None]),
+        ("sentencepiece", [1, 1, 2, 3, None, None, None]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_and_repeated_rows(spark, tmp_path, name, kept):
+    copied, leaked = sentence(1), sentence(2)
+    texts = [(1, copied, "ka"), (1, copied, "ka"), (None, copied, None), (None, leaked, "ka")]
+    texts += [(2, None, "ka"), (3, "", None), (None, None, None)]
+    folder = write_inputs(spark, tmp_path, texts, [(None, leaked), (1, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
+def test_a_corpus_without_labels_keeps_its_texts_with_letters(spark):
+    rows = [(1, sentence(1), None), (2, "12 34", None), (3, None, None)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == rows[:1]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], []))
     assert result.isEmpty() and result.columns[-3:] == ["token_ids", "n_tokens", "round_trip"]

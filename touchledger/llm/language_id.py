@@ -88,13 +88,14 @@ def identify_languages(
     table = Renamed(docs, text=text_col)
     columns = "best string, score double, spans array<struct<start: long, stop: long, lang: string>>"
     scored = with_computed(table.rows, columns, lambda: partial(_classify, model, with_spans))
-    judged = scored.withColumn("has_letter", _has_letter())
+    judged = scored.withColumn("has_letter", has_letter("text"))
     results = {"lang_pred": f"IF(has_letter, best, '{UNDETERMINED}')", "score": "IF(has_letter, least(score, 1D), 0D)"}
     return table.restore(judged, results | ({"lang_spans": "spans"} if with_spans else {}))
 
 
-def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
+def has_letter(text: str) -> Column:
+    """Whether the column holds a letter of any script, without which a text has no language."""
+    return F.col(text).rlike(r"\p{L}")
 
 
 def _excerpts(rows: DataFrame, sample_size: int, seed: int) -> list:
@@ -103,7 +104,7 @@ def _excerpts(rows: DataFrame, sample_size: int, seed: int) -> list:
     # Bounded by the sample size, of which each language gets at least one place.
     largest = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(sample_size))
     drawn = lookup(rows.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text")), largest, ["lang"])
-    chosen = drawn.where(F.expr(f"pmod(draw, count) < {share}") & _has_letter())
+    chosen = drawn.where(F.expr(f"pmod(draw, count) < {share}") & has_letter("text"))
     first = f"int(pmod(hash(draw), greatest(length(text) - {EXCERPT_CHARACTERS}, 0) + 1)) + 1"
     excerpts = chosen.selectExpr("draw", "lang", f"substring(text, {first}, {EXCERPT_CHARACTERS}) AS excerpt")
     return excerpts.orderBy("draw", "lang").limit(sample_size).collect()
