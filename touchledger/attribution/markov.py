@@ -73,7 +73,7 @@ def _solve(starts: np.ndarray, moves: np.ndarray, wins: np.ndarray) -> tuple[flo
     if not wins.any():
         return 0.0, np.zeros_like(wins)
     entries = starts + moves.sum(axis=0)
-    expected_stays = np.linalg.inv(np.eye(len(entries)) - moves / entries[:, None])
+    expected_stays = _expected_stays(moves / entries[:, None])
     converts_from = np.where(_can_reach(moves, wins > 0), expected_stays @ (wins / entries), 0.0)
     start_shares = starts / starts.sum()
     ever_entered = start_shares @ expected_stays / expected_stays.diagonal()
@@ -82,6 +82,17 @@ def _solve(starts: np.ndarray, moves: np.ndarray, wins: np.ndarray) -> tuple[flo
     return base_rate, np.where(np.isclose(losses, base_rate, rtol=1e-12, atol=0), base_rate, losses)
 
 
+def _expected_stays(chances: np.ndarray) -> np.ndarray:
+    """The sum of all powers of ``chances``, by repeated squaring. It is finite, since every journey ends.
+
+    NumPy's threaded matrix inverse can hang in a process that has forked, as one that started Spark has.
+    """
+    total = np.eye(len(chances))
+    while chances.max() > 1e-24:
+        total, chances = total + total @ chances, chances @ chances
+    return total
+
+
 def _can_reach(moves: np.ndarray, targets: np.ndarray) -> np.ndarray:
     while ((wider := targets | (moves @ targets > 0)) != targets).any():
         targets = wider
