@@ -7,7 +7,7 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NullType, StructType
 
 from touchledger.functions.expressions import as_column
 from touchledger.llm.arrays import rebatched
@@ -51,11 +51,12 @@ class Keyed(Renamed):
     """Adds a ``key`` that tells all rows apart and orders them like their integer ``id``.
 
     Sound ids serve as keys themselves. If any is null or repeated, the rows are numbered in a stored copy:
-    by id with nulls last, and rows of one id by the hash of their content.
+    by id with nulls last, and rows of one id by the hash of their content. Ids of another type are refused.
     """
 
     def __init__(self, table: DataFrame, **roles: str):
         super().__init__(table, **roles)
+        require_integer_ids(self.rows, "id")
         self._ids_are_keys = self.rows.groupBy("id").count().where("id IS NULL OR count > 1").count() == 0
         if self._ids_are_keys:
             self.rows = self.rows.withColumn("key", F.col("id").cast("long"))
@@ -73,6 +74,12 @@ class Keyed(Renamed):
         return lookup(frame, ids, {"key": column}).withColumn(column, F.col("id_of_key")).drop("id_of_key")
 
 
+def require_integer_ids(rows: DataFrame, column: str) -> None:
+    """Refuse other ids at once, instead of failing on one of them inside a task."""
+    if not isinstance(kind := rows.schema[column].dataType, IntegralType | NullType):
+        raise TypeError(f"ids must be integers, not {kind.simpleString()}; number the rows, or hash their ids")
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Store an intermediate result in the shared checkpoint folder, and free the shuffle files that led to it."""
     settings = frame.sparkSession.conf
