@@ -17,14 +17,17 @@ from touchledger.llm.frames import WORD
 from touchledger.llm.jaccard_join import JaccardJoin
 from touchledger.llm.language_id import identify_languages, train_language_model
 from touchledger.llm.line_dedup import remove_similar_lines
+from touchledger.llm.quality_classifier import score_quality, train_quality_model
 from touchledger.llm.sentence_pieces import encode_pieces
 from touchledger.llm.substring_dedup import remove_repeated_passages
 from touchledger.llm.suffix_dedup import remove_repeated_bytes
+from touchledger.llm.token_alignment import LinkCounts, align_tokens
 from touchledger.llm.token_files import read_token_files, write_token_files
 from touchledger.llm.url_filter import judge_urls
 from touchledger.llm.word_cache import as_arrays
 from touchledger.sources.scratch import literal_rows, scratch_path
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 URL_RULES = (
@@ -34,6 +37,8 @@ URL_RULES = (
     {"verdict": "allow", "host": "com", "path": "/fr/"},
     {"verdict": "block", "host": "com", "path": "/de/"},
 )
+# Whether a document is in the fifth that models do not learn from. Without an id it is in neither part.
+_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,8 +109,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
     A document without an id is in neither part: ``held_out`` is null, and nothing is learned from it.
     """
-    held_out = "crc32(binary(string(doc_id))) % 5 = 0 AS held_out"
-    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "text", "lang", held_out)
+    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "text", "lang", f"{_HELD_OUT} AS held_out")
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
@@ -127,6 +131,27 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual the pairs that end together are."""
+    paths = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL)
+    sizes = {"n_a": "size(a_ids)", "n_b": "size(b_ids)", "n_groups": "n_groups", "n_links": "size(a_linked)"}
+    aligned = align_tokens(_documents(spark, folder), *paths, link="end").selectExpr(
+        "doc_id",
+        *(f"bigint({size}) AS {name}" for name, size in sizes.items()),
+        "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256",
+        "id_pairs",
+    )
+    return LinkCounts(aligned).documents().select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score under a model that has learned from the labels of four fifths of them."""
+    docs = _documents(spark, folder)
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(f"NOT ({_HELD_OUT})"))
+    scored = score_quality(docs, model, threshold=0.3)
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
