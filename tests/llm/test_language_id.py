@@ -1,12 +1,16 @@
 """The network's gradients are right, and a trained model names the languages of texts that it has not seen."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 
 from tests.llm.brute_force import assert_rows
 from tests.llm.made_up import table
+from touchledger.llm import gru
 from touchledger.llm.gru import PADDING, Network
-from touchledger.llm.language_id import identify_languages, train_language_model
+from touchledger.llm.language_id import LanguageModel, identify_languages, train_language_model
 
 LABELLED = "doc_id long, text string, lang string"
 # Two invented languages with the same letters, which only their order tells apart.
@@ -54,11 +58,61 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, mo
 
 def test_spans_follow_a_change_of_language(spark, model):
     docs = table(spark, [(1, RISING * 64 + FALLING * 128), (2, None)])
-    spans = [{"start": 0, "stop": 320, "lang": "rising"}, {"start": 320, "stop": 960, "lang": "falling"}]
-    assert_rows(identify_languages(docs, model, with_spans=True).select("lang_spans"), [(spans,), ([],)])
+    (first, second), none = (row.lang_spans for row in identify_languages(docs, model, with_spans=True).collect())
+    # The languages meet at byte 320, in the two-byte letter with which one ends and the other begins.
+    assert (first, second, none) == ((0, first.stop, "rising"), (first.stop, 960, "falling"), [])
+    assert 318 <= first.stop <= 322
 
 
 def test_empty_tables(spark, model):
     assert_rows(identify_languages(table(spark, []), model), [])
     untrained = train_language_model(table(spark, [], LABELLED))
     assert_rows(identify_languages(table(spark, [(1, "abc")]), untrained), [(1, "abc", "und", 0.0)])
+
+
+def plain_forward_pass(network: Network, text: str) -> np.ndarray:
+    """Read a whole text byte by byte from each end, and pool the probabilities of all positions."""
+
+    def softsign(values: np.ndarray) -> np.ndarray:
+        return values / (1 + np.abs(values))
+
+    data = text.encode().lower()
+    logits = np.zeros((len(data), network.outputs.shape[1]))
+    for direction, positions in enumerate((range(len(data)), reversed(range(len(data))))):
+        state = np.zeros(network.outputs.shape[2])
+        for position in positions:
+            given, recalled = network.inputs[direction, :, data[position]], state @ network.recurrent[direction]
+            update, reset = (softsign(given[:2] + recalled[:2]) + 1) / 2
+            state = (1 - update) * state + update * softsign(given[2] + reset * recalled[2])
+            logits[position] += network.outputs[direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("memory", ["learned", "endless"])
+def test_scores_equal_those_of_a_plain_pass_over_the_whole_text(spark, model, monkeypatch, memory):
+    monkeypatch.setattr(gru, "SEGMENTS_PER_READER", 3)
+    inputs = model.network.inputs.copy()
+    inputs[:, 0] -= 2_000 * (memory == "endless")
+    network, chance = Network(inputs, model.network.recurrent, model.network.outputs), random.Random(0)
+    texts = ["".join(chance.choices([RISING * 9, FALLING * 9, "X", "é"], k=size)) for size in (1, 2, 4, 30, 400)]
+    judged = identify_languages(table(spark, enumerate(texts)).coalesce(1), LanguageModel(model.languages, network))
+    for row in judged.collect():
+        pooled = plain_forward_pass(network, row.text)
+        assert (row.lang_pred, row.score) == (model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_and_has_no_lead(spark, model):
+    undecided = Network(model.network.inputs, model.network.recurrent, 0 * model.network.outputs)
+    judged = identify_languages(table(spark, [(1, RISING)]), LanguageModel(model.languages, undecided), with_lead=True)
+    assert_rows(judged, [(1, RISING, "falling", 0.5, 0.0)])
+
+
+def test_training_reaches_the_ends_of_long_texts_and_every_language_with_a_usable_row(spark):
+    opening = "0123456789" * 300
+    rows = [(1, opening + "up " * 600, "rising"), (2, opening + "down " * 600, "falling")]
+    for name in string.ascii_lowercase[20:]:
+        rows += [(3, name * 80, name), *((number, "12 34", name) for number in range(200))]
+    trained = train_language_model(table(spark, rows, LABELLED), sample_size=4, steps=80)
+    assert trained.languages == ("falling", "rising", *"uvwxyz")
+    judged = identify_languages(table(spark, [(1, "up " * 20), (2, "down " * 20)]), trained)
+    assert_rows(judged.select("doc_id", "lang_pred"), [(1, "rising"), (2, "falling")])

@@ -1,17 +1,28 @@
 """A bidirectional gated recurrent network that labels every byte, and its training by backpropagation through time.
 
 Gates and candidates use the softsign x / (1 + |x|), which NumPy computes several times faster than the exponential.
-Arrays of symbols have the shape (time, sequence).
+Arrays of symbols have the shape (time, sequence). A sequence may be a segment of a longer text: ``states``, of the
+shape (direction, sequence, hidden), then tell what each direction has gathered before it enters the segment.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 
+from touchledger.llm.arrays import changes, ranges, runs
+
 # The symbol after the end of a short sequence. It shuts the update gate, so it leaves the state as it is.
 PADDING = 256
+# A long text gets one reader for so many of its segments; see ``Network.entry_states``.
+SEGMENTS_PER_READER = 32
+# States that differ by no more than this, a few roundings in single precision, count as the same.
+_SAME_STATE = 1e-6
+_SEQUENCES_AT_ONCE = 2_048
 
 
 class _Step(NamedTuple):
@@ -46,13 +57,38 @@ class Network:
         network.inputs[:, 0, PADDING] = -1e30
         return network
 
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each label at each position: (time, labels, sequence)."""
-        return self._read_out(symbols, [self._steps(direction, symbols) for direction in (0, 1)])
+    def blank_states(self, sequences: int) -> np.ndarray:
+        """The states with which both directions enter a text."""
+        return np.zeros((2, sequences, self.recurrent.shape[-1]), self.recurrent.dtype)
 
-    def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """The mean cross-entropy of all positions against their sequence's label, and its gradient for each weight."""
-        steps = [list(self._steps(direction, symbols)) for direction in (0, 1)]
+    def probabilities(self, symbols: np.ndarray, states: np.ndarray | None = None) -> np.ndarray:
+        """The probability of each label at each position: (time, labels, sequence)."""
+        states = self.blank_states(symbols.shape[1]) if states is None else states
+        return self._read_out(symbols, [self._steps(direction, symbols, states[direction]) for direction in (0, 1)])
+
+    def entry_states(self, segments: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The states in which reading each whole text from either end enters each of its segments.
+
+        Byte after byte, NumPy would need seconds for one long text. So many readers set in along the text, each
+        with a blank state, and move on side by side. One that reaches segments that another has read overwrites
+        their states, and stops where it brings the state that is there already. In the end every segment is
+        entered in the state in which the one before it is left, which is all that a single reader would ensure.
+
+        Args:
+            segments: The symbols of consecutive segments, one per row.
+            texts: The number of each segment's text.
+        """
+        states = np.full_like(self.blank_states(len(texts)), np.nan)
+        for direction, order in enumerate((np.s_[:], np.s_[::-1])):
+            self._settle(direction, segments[order], texts[order], states[direction, order])
+        return states
+
+    def gradients(
+        self, symbols: np.ndarray, labels: np.ndarray, states: np.ndarray | None = None
+    ) -> tuple[float, list[np.ndarray], np.ndarray]:
+        """The mean cross-entropy of all positions against their sequence's label, its gradients, and last states."""
+        states = self.blank_states(symbols.shape[1]) if states is None else states
+        steps = [list(self._steps(direction, symbols, states[direction])) for direction in (0, 1)]
         errors = self._read_out(symbols, steps)
         weights = ((symbols != PADDING) / np.count_nonzero(symbols != PADDING)).astype(errors.dtype)
         right = np.s_[:, labels, np.arange(len(labels))]
@@ -61,20 +97,44 @@ class Network:
         errors = errors.transpose(0, 2, 1) * weights[..., None]
         forwards = self._propagate_back(0, symbols, steps[0], errors)
         backwards = self._propagate_back(1, symbols[::-1], steps[1], errors[::-1])
-        return loss, [np.stack(pair) for pair in zip(forwards, backwards, strict=True)]
+        slopes = [np.stack(pair) for pair in zip(forwards, backwards, strict=True)]
+        return loss, slopes, np.stack([own[-1].after for own in steps])
+
+    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
+        """Take one step of Adam for each batch, at the matching learning rate.
 
-    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
-        """Take one step of Adam for each batch of symbols and labels, at the matching learning rate."""
-        weights = self.inputs, self.recurrent, self.outputs
+        A batch holds symbols, labels, and whether each sequence carries on from the states in which the batch before
+        left it. Gradients stop there, but the network learns to read with what it has gathered over a long text.
+        """
+        weights, states = (self.inputs, self.recurrent, self.outputs), self.blank_states(1)
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
-        for step, (batch, rate) in enumerate(zip(batches, rates, strict=True), 1):
-            for weight, mean, square, slope in zip(weights, means, squares, self.gradients(*batch)[1], strict=True):
+        for step, ((symbols, labels, carries_on), rate) in enumerate(zip(batches, rates, strict=True), 1):
+            _, slopes, states = self.gradients(symbols, labels, states * carries_on[:, None])
+            for weight, mean, square, slope in zip(weights, means, squares, slopes, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 weight -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
-    def _steps(self, direction: int, symbols: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((symbols.shape[1], self.recurrent.shape[-1]), self.recurrent.dtype)
+    def _settle(self, direction: int, segments: np.ndarray, texts: np.ndarray, states: np.ndarray) -> None:
+        """Fill in one direction's ``states``. Segments are in the order in which that direction reads them."""
+        begins = changes(texts)
+        is_due = ranges(0, runs(begins)[1]) % SEGMENTS_PER_READER == 0
+        states[is_due], has_next = 0, np.append(~begins[1:], False)
+        for turn in count():
+            due = np.flatnonzero(is_due & has_next)
+            if not len(due):
+                return
+            if turn > 8 * SEGMENTS_PER_READER:
+                # A network that never forgets would keep all readers going, so only each text's first one goes on.
+                due = due[changes(texts[due])]
+            is_due[due] = False
+            for some in np.array_split(due, ceil(len(due) / _SEQUENCES_AT_ONCE)):
+                steps = self._steps(direction, np.ascontiguousarray(segments[some].T), states[some])
+                left_in = deque(steps, maxlen=1)[0].after
+                differs = ~(np.abs(left_in - states[some + 1]) <= _SAME_STATE).all(axis=1)
+                states[some[differs] + 1], is_due[some[differs] + 1] = left_in[differs], True
+
+    def _steps(self, direction: int, symbols: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
         for column in symbols[::-1] if direction else symbols:
             sums, recalled = self.inputs[direction].take(column, axis=1), state @ self.recurrent[direction]
             gates, candidate = sums[:2], sums[2]

@@ -1,7 +1,9 @@
 """Learn the languages of a corpus from its own labels, and name the language of every byte and every document."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import changes, list_array, owners, ranges, runs
-from touchledger.llm.frames import Renamed, with_computed
+from touchledger.llm.frames import Renamed, ascii_lower, stage, with_computed
 from touchledger.llm.gru import PADDING, Network
 from touchledger.llm.texts import Texts
-from touchledger.operators.joins import lookup
+from touchledger.operators.maintenance import pick_one
 
 UNDETERMINED = "und"
-# The network reads a text in consecutive segments of this many bytes, each from both ends, many side by side.
+# Texts are laid out in segments of this many bytes, so that many can be read side by side. The state runs on from
+# each segment into the next; only the gradients in training stop at its ends.
 SEGMENT_BYTES = 64
-# How much of each sampled document the training sees, from a place chosen by hash.
-EXCERPT_CHARACTERS = 1_000
 
 _SEGMENTS_AT_ONCE = 1_024
-_TRAINING_BATCH = 48
+_LOTS = 1_024
+# Training reads in lanes, two per language within these bounds. With every segment a lane turns to another language,
+# and apart from that starts afresh, once in so many times.
+_LEAST_LANES, _MOST_LANES, _CHANGE_EVERY = 48, 512, 3
 
 
 @dataclass(frozen=True)
@@ -45,51 +49,66 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Fit the network on the driver, on excerpts of at most ``sample_size`` documents.
+    """Fit the network on the driver, on segments from anywhere in at most ``sample_size`` documents.
 
-    The sample is drawn by hash, about equally from each language, so it does not depend on the order or the
-    partitioning of the rows. Ids only enter that hash, and may be null or repeated. Rows without a label or
-    without a letter are not used.
+    Rows without a label or without a letter are not used. Every language that has any other row gets an equal share
+    of the sample, and at least one place. The sample is drawn by hash, so it does not depend on the order or the
+    partitioning of the rows. Ids only enter that hash; they may be of any type, null or repeated. The executors
+    cut the segments out, so the driver holds only about as many as training reads, however long the texts are.
     """
-    rows = Renamed(labelled, id=id_col, text=text_col, lang=lang_col).rows.where("lang IS NOT NULL")
-    sample = _excerpts(rows, sample_size, seed)
-    if not sample:
+    rows = Renamed(labelled, id=id_col, text=text_col, lang=lang_col).rows
+    usable = rows.where(F.isnotnull("lang") & has_letter("text"))
+    drawn = usable.select("lang", "text", F.xxhash64(F.lit(seed), "id", "text").alias("draw"))
+    draws = stage(drawn.drop("text").distinct())
+    if not (language_count := draws.select("lang").distinct().count()):
         return LanguageModel()
-    languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
-    texts, chance = Texts(pc.ascii_lower([row.excerpt for row in sample])), np.random.default_rng(seed)
-    segments = _segment_view(texts)
-    # Languages are drawn equally often, and within one, excerpts by their length.
-    odds = texts.lengths / np.bincount(labels, texts.lengths)[labels] / len(languages)
-
-    def batch() -> tuple[np.ndarray, np.ndarray]:
-        drawn = chance.choice(len(sample), _TRAINING_BATCH, p=odds)
-        # Some segments are cut short, as those of short texts are.
-        lengths = np.minimum(texts.lengths[drawn], chance.integers(4, 4 * SEGMENT_BYTES, len(drawn)))
-        starts = texts.starts[drawn] + chance.integers(texts.lengths[drawn] - lengths + 1)
-        return _symbols(segments, starts, lengths), labels[drawn]
+    lanes, chance = min(max(2 * language_count, _LEAST_LANES), _MOST_LANES), np.random.default_rng(seed)
+    chosen = _sample(draws, max(1, sample_size // language_count))
+    cut = _cut_segments(drawn, chosen, ceil(steps * lanes / language_count))
+    languages, firsts, sizes = np.unique(cut["lang"].to_numpy(), return_index=True, return_counts=True)
+    texts = Texts(cut["segment"])
+    segments = _segments(texts, texts.starts, texts.lengths)
+
+    def batches() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        labels = np.arange(lanes) % len(languages)
+        for _ in range(steps):
+            keeps_language, carries_on = chance.integers(_CHANGE_EVERY, size=(2, lanes)) > 0
+            labels = np.where(keeps_language, labels, chance.integers(len(languages), size=lanes))
+            symbols = segments[firsts[labels] + chance.integers(sizes[labels])].T.copy()
+            # Some segments are cut short, as those of short texts are.
+            symbols[np.arange(SEGMENT_BYTES)[:, None] >= chance.integers(4, 4 * SEGMENT_BYTES, lanes)] = PADDING
+            yield symbols, labels, carries_on
 
     network = Network.untrained(len(languages), hidden, chance)
-    network.train((batch() for _ in range(steps)), np.linspace(0.08, 0.005, steps).tolist())
+    network.train(batches(), np.linspace(0.08, 0.005, steps).tolist())
     return LanguageModel(tuple(languages), network)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, *, with_spans: bool = False, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, *, with_lead: bool = False, with_spans: bool = False, text_col: str = "text"
 ) -> DataFrame:
     """Name each document's language from its text alone: the one with the highest mean probability over all bytes.
 
-    A to Z are read in lower case. Every input row gives one output row, and a tie goes to the language that sorts
-    first. A text that is null or has no letter is 'und' with score 0, as is every text under an untrained model.
+    The network reads a text of any length whole, from each end to the other, with A to Z in lower case. Every input
+    row gives one output row, and a tie goes to the language that sorts first. A text that is null or has no letter
+    is 'und' with score and lead 0, as is every text under an untrained model.
+
+    Args:
+        with_lead: Add ``lead``, the share of the score that the second language lacks. Unlike the score, it does
+            not sink as more languages divide the probability among them, so it is the better ground for rejecting.
+        with_spans: Add ``lang_spans``, the half-open runs of bytes with the same label.
 
     Returns:
-        The input columns and these, which replace input columns of the same names: ``lang_pred`` and its mean
-        probability ``score``. ``with_spans`` adds ``lang_spans``, the half-open runs of bytes with the same label.
+        The input columns and these, which replace input columns of the same names: ``lang_pred``, its mean
+        probability ``score``, and what was asked for.
     """
     table = Renamed(docs, text=text_col)
-    columns = "best string, score double, spans array<struct<start: long, stop: long, lang: string>>"
+    columns = "best string, score double, second double, spans array<struct<start: long, stop: long, lang: string>>"
     scored = with_computed(table.rows, columns, lambda: partial(_classify, model, with_spans))
     judged = scored.withColumn("has_letter", has_letter("text"))
     results = {"lang_pred": f"IF(has_letter, best, '{UNDETERMINED}')", "score": "IF(has_letter, least(score, 1D), 0D)"}
+    if with_lead:
+        results["lead"] = "IF(has_letter AND score > 0, 1 - second / score, 0D)"
     return table.restore(judged, results | ({"lang_spans": "spans"} if with_spans else {}))
 
 
@@ -98,44 +117,51 @@ def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _excerpts(rows: DataFrame, sample_size: int, seed: int) -> list:
-    sizes = rows.groupBy("lang").count()
-    share = max(1, sample_size // max(1, sizes.count()))
-    # Bounded by the sample size, of which each language gets at least one place.
-    largest = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(sample_size))
-    drawn = lookup(rows.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text")), largest, ["lang"])
-    chosen = drawn.where(F.expr(f"pmod(draw, count) < {share}") & has_letter("text"))
-    first = f"int(pmod(hash(draw), greatest(length(text) - {EXCERPT_CHARACTERS}, 0) + 1)) + 1"
-    excerpts = chosen.selectExpr("draw", "lang", f"substring(text, {first}, {EXCERPT_CHARACTERS}) AS excerpt")
-    return excerpts.orderBy("draw", "lang").limit(sample_size).collect()
+def _sample(draws: DataFrame, share: int) -> DataFrame:
+    """The ``share`` least draws of each language, each with the number ``taken`` of its language."""
+    # A frequent language is first narrowed down in many separate lots, so that its draws never meet in one task.
+    for group in (f"lang, pmod(draw, {_LOTS})", "lang"):
+        ranked = draws.selectExpr("lang", "draw", f"row_number() OVER (PARTITION BY {group} ORDER BY draw) AS place")
+        draws = ranked.where(f"place <= {share}")
+    return draws.selectExpr("lang", "draw", "count(*) OVER (PARTITION BY lang) AS taken")
 
 
-def _segment_view(texts: Texts) -> np.ndarray:
-    return sliding_window_view(np.pad(texts.data, (0, SEGMENT_BYTES)), SEGMENT_BYTES)
+def _cut_segments(drawn: DataFrame, chosen: DataFrame, per_language: int) -> pa.Table:
+    """At least so many segments of each language, from places all over its chosen texts, ordered by language."""
+    # The broadcast side is the sample.
+    texts = pick_one(drawn.join(F.broadcast(chosen), ["lang", "draw"]), ["lang", "draw"], ["draw"])
+    data = texts.select("lang", "draw", "taken", ascii_lower("text").cast("binary").alias("data"))
+    first = f"int(pmod(xxhash64(draw, turn), greatest(length(data) - {SEGMENT_BYTES}, 0) + 1)) + 1"
+    cuts = f"transform(sequence(1, ceil({per_language} / taken)), turn -> substring(data, {first}, {SEGMENT_BYTES}))"
+    segments = data.selectExpr("lang", f"explode_outer({cuts}) AS segment")
+    return segments.toArrow().sort_by([("lang", "ascending"), ("segment", "ascending")])
 
 
-def _symbols(segments: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    symbols = segments[starts].T.astype(np.int16, order="C")
-    symbols[np.arange(SEGMENT_BYTES)[:, None] >= lengths] = PADDING
+def _segments(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row of symbols for each start, padded where fewer bytes than a segment's are left."""
+    symbols = sliding_window_view(np.pad(texts.data, (0, SEGMENT_BYTES)), SEGMENT_BYTES)[starts].astype(np.int16)
+    symbols[np.arange(SEGMENT_BYTES) >= lengths[:, None]] = PADDING
     return symbols
 
 
 def _classify(model: LanguageModel, with_spans: bool, batch: pa.RecordBatch) -> tuple:
-    """The best language, its pooled probability and, if asked for, the spans of each text."""
+    """Each text's best language, the pooled probabilities of that and the second, and if asked for its spans."""
     texts, names = Texts(pc.ascii_lower(batch["text"])), pa.array(model.languages or [UNDETERMINED])
     per_text = -(-texts.lengths // SEGMENT_BYTES) * (model.network is not None)
-    text, skipped, segments = owners(per_text), SEGMENT_BYTES * ranges(0, per_text), _segment_view(texts)
+    text, skipped = owners(per_text), SEGMENT_BYTES * ranges(0, per_text)
+    segments = _segments(texts, texts.starts[text] + skipped, texts.lengths[text] - skipped)
+    states = model.network.entry_states(segments, text) if len(text) else None
     pooled, labels = np.zeros((len(batch), len(names))), [np.empty(0, np.int16)]
-    for first in range(0, len(text), _SEGMENTS_AT_ONCE):
-        own, offsets = text[first : first + _SEGMENTS_AT_ONCE], skipped[first : first + _SEGMENTS_AT_ONCE]
-        symbols = _symbols(segments, texts.starts[own] + offsets, texts.lengths[own] - offsets)
-        probabilities, inside = model.network.probabilities(symbols), symbols != PADDING
+    for some in (slice(first, first + _SEGMENTS_AT_ONCE) for first in range(0, len(text), _SEGMENTS_AT_ONCE)):
+        symbols = np.ascontiguousarray(segments[some].T)
+        probabilities, inside = model.network.probabilities(symbols, states[:, some]), symbols != PADDING
         probabilities *= inside[:, None]
-        np.add.at(pooled, own, probabilities.sum(axis=0).T)
+        np.add.at(pooled, text[some], probabilities.sum(axis=0).T)
         if with_spans:
             labels.append(probabilities.argmax(axis=1).astype(np.int16).T[inside.T])
     spans = _spans(np.concatenate(labels), texts.lengths * (per_text > 0) * with_spans, names)
-    return names.take(pooled.argmax(axis=1)), pooled.max(axis=1) / np.maximum(texts.lengths, 1), spans
+    ranked = np.sort(np.pad(pooled, ((0, 0), (1, 0))), axis=1) / np.maximum(texts.lengths, 1)[:, None]
+    return names.take(pooled.argmax(axis=1)), ranked[:, -1], ranked[:, -2], spans
 
 
 def _spans(labels: np.ndarray, lengths: np.ndarray, names: pa.Array) -> pa.ListArray:
