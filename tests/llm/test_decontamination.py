@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.brute_force import assert_rows
 from tests.llm.made_up import CORPORA, prose, table
-from touchledger.llm import frames
+from touchledger.llm import decontamination, frames
 from touchledger.llm.decontamination import find_contamination
 
 ITEMS = "item_id long, text string"
@@ -43,3 +43,14 @@ def test_a_benchmark_too_large_to_broadcast_and_a_very_long_text(spark, monkeypa
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(table(spark, [(1, "a b c")]), table(spark, [], ITEMS))
     assert_rows(found, [(1, "a b c", 3, 0, [], [], False)])
+
+
+def test_a_page_that_repeats_what_all_items_share_is_joined_to_them_once(spark, monkeypatch):
+    instruction = "answer the following question with one of the four given letters"
+    items = [(number, f"{instruction} question{number}") for number in range(2_000)]
+    matched, findings = [], decontamination._findings
+    monkeypatch.setattr(decontamination, "_findings", lambda *sides: matched.append(sides[0]) or findings(*sides))
+    found = find_contamination(table(spark, [(1, f"{instruction} x " * 2_000)]), table(spark, items, ITEMS))
+    spans = [{"start": 12 * turn, "stop": 12 * turn + 11} for turn in range(2_000)]
+    assert_rows(found.drop("text"), [(1, 24_000, 22_000, spans, list(range(2_000)), True)])
+    assert matched[0].count() == 2

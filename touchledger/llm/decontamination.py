@@ -33,7 +33,8 @@ def find_contamination(
     benchmark is extended to the windows that it stands for, and these are compared word by word, so the result
     is exact and does not depend on ``gram``. Longer grams give fewer false leads but more fingerprints.
 
-    Every input row gives one output row and is judged by its own text, even if its id is null or repeated.
+    Every input row gives one output row and is judged by its own whole text, however long, even if its id is null or
+    repeated. Document ids must be integers; item ids may be of any type.
     Null and empty texts have no words. Items that share an id are listed once, and an item without an id
     hits words but is not listed. An empty benchmark hits nothing.
 
@@ -47,7 +48,8 @@ def find_contamination(
     corpus = Keyed(docs, id=id_col, text=text_col)
     texts = corpus.rows.select("key", "text")
     windows = stage(_item_windows(Renamed(benchmark, item=item_id_col, text=item_text_col).rows, window))
-    findings = stage(_findings(_extend(texts, _shared_fingerprints(texts, windows, gram), windows)))
+    known = windows.selectExpr("array_join(words, ' ') AS passage", "item")
+    findings = stage(_findings(_extend(texts, _shared_fingerprints(texts, windows, gram), known), known))
 
     counted = corpus.rows.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)))
     judged = lookup(counted, broadcast_if_small(findings, "32 * size(spans) + 64 * size(items)"), ["key"])
@@ -123,21 +125,29 @@ def _shared_fingerprints(texts: DataFrame, windows: DataFrame, gram: int) -> Dat
     return stage(shared.groupBy("key").agg(F.expr("collect_list(struct(first, last, length)) AS leads")))
 
 
-def _extend(texts: DataFrame, leads: DataFrame, windows: DataFrame) -> DataFrame:
-    """The windows behind the leads that equal an item's window: ``key``, ``start``, ``length`` and ``item``."""
+def _extend(texts: DataFrame, leads: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per document and ``passage`` behind its leads that some item has too, with all its ``places`` there."""
     suspects = texts.join(broadcast_if_small(leads, "40 * size(leads)"), "key").select("key", "leads", _words())
     window = f"struct(start, lead.length, array_join({_excerpt('start', 'lead.length')}, ' ') AS passage)"
     extended = f"flatten(transform(leads, lead -> transform(sequence(lead.first, lead.last), start -> {window})))"
     # Named only once, the words would be inlined into the loop and split again for every window.
     passages = suspects.selectExpr("key", f"inline_outer(IF(size(words) > 0, {extended}, NULL))")
-    known = windows.selectExpr("array_join(words, ' ') AS passage", "length", "item").distinct()
-    return lookup(passages, broadcast_if_small(known, "64 + octet_length(passage)"), ["length", "passage"], how="inner")
+    wanted = broadcast_if_small(known.select("passage").distinct(), "64 + octet_length(passage)")
+    occurrences = lookup(passages, wanted, ["passage"], how="semi").groupBy("key", "passage")
+    return occurrences.agg(F.expr("collect_list(struct(start, length)) AS places"))
 
 
-def _findings(matches: DataFrame) -> DataFrame:
-    """One row per contaminated document. Its lists are bounded by its own length and by the number of items."""
-    gathered = matches.groupBy("key").agg(
-        F.expr("collect_set(struct(start, length)) AS places"), F.expr("sort_array(collect_set(item)) AS items")
+def _findings(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per contaminated document. Its lists are bounded by its own length and by the number of items.
+
+    Many items may share an instruction, and a page may repeat it. Each passage of a document meets the list of its
+    items once, so the work is their sum and not their product.
+    """
+    owners = known.groupBy("passage").agg(F.expr("sort_array(collect_set(item)) AS items"))
+    with_items = lookup(matches, broadcast_if_small(owners, "octet_length(passage) + 64 * size(items)"), ["passage"])
+    gathered = with_items.groupBy("key").agg(
+        F.expr("flatten(collect_list(places)) AS places"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS items"),
     )
     covered = "flatten(transform(places, place -> sequence(bigint(place.start), place.start + place.length - 1)))"
     hit = gathered.selectExpr("key", "items", f"sort_array(array_distinct({covered})) AS hit")
