@@ -1,7 +1,11 @@
 """The filtered join removes exactly the lines that comparing each line with all earlier ones removes."""
 
 import random
+import tracemalloc
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -35,3 +39,39 @@ def test_sliced_lists_later_passes_and_very_long_lines_lose_no_match(spark, monk
     chance.shuffle(lines)
     docs = [(number, "\n".join(lines[number::40])) for number in range(40)]
     assert_rows(remove_similar_lines(table(spark, docs), threshold=0.7), brute_force.similar_lines(docs, 70))
+
+
+def described_lines(count: int) -> list[pa.RecordBatch]:
+    """Made-up lines of twelve words, drawn from one vocabulary whatever their number, ready to be posted."""
+    vocabulary = np.array([f"w{number}" for number in range(5_000)], object)
+    drawn = vocabulary[(len(vocabulary) ** np.random.default_rng(0).random((count, 12))).astype(int)]
+    rows, post = pa.table({"key": np.arange(count), "text": list(map(" ".join, drawn))}), packets.Post.serving(1)
+    counts = blocks.Counts(blocks._total(blocks._tally(0, line_dedup._word_features(rows), post), post))
+    lines, everyone = line_dedup._describe_lines(Fraction(4, 5), 0, rows, counts), [np.ones(count, bool)]
+    return lines.append_column("listed", everyone).append_column("probing", everyone).to_batches()
+
+
+def test_screened_pairs_grow_about_like_the_lines(monkeypatch):
+    screened, screen = [], line_dedup._screen
+
+    def counting_screen(field, ratio, own, other):
+        screened[-1] += len(own)
+        return screen(field, ratio, own, other)
+
+    monkeypatch.setattr(line_dedup, "_screen", counting_screen)
+    for count in (25_000, 50_000, 100_000):
+        screened.append(0)
+        sent = line_dedup._send_postings(Fraction(4, 5), 4, packets.Post.serving(1), described_lines(count))
+        line_dedup._search_lists(Fraction(4, 5), 4, pa.Table.from_batches(sent))
+    assert screened[1] <= 2.5 * screened[0] and screened[2] <= 2.5 * screened[1]
+
+
+def test_probing_a_thousand_slices_takes_bounded_memory():
+    lines = described_lines(2_000)[0]
+    slices = pa.ListArray.from_arrays(lines["slices"].offsets, np.full(len(lines["slices"].values), 1_024, np.int32))
+    lines = lines.set_column(lines.column_names.index("slices"), "slices", slices)
+    tracemalloc.start()
+    sent = line_dedup._send_postings(Fraction(4, 5), 1_024, packets.Post.serving(8), [lines])
+    postings, peak = sum(sum(packet["records"].to_pylist()) for packet in sent), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert postings == 1_024 * len(slices.values) > 2_000_000 and peak < 80 << 20

@@ -4,6 +4,9 @@ The join is PPJoin (Xiao, Wang, Lin and Yu, 2008). With words ordered by rarity,
 first few, the prefix, and how late that word stands bounds the size of a partner. Pairs that pass are screened by
 parity bitmaps (Sandes, Teodoro and Melo, 2020), which cannot reject a true match, and then verified on their words.
 
+The list of lines that share a common word grows with the corpus, and so would the work of reading it. But similar lines
+also share two words of a prefix that is one longer, so short lines are listed under such a word and a second one.
+
 A line needs just one earlier match. So it first gets a few candidates, and many more only if none of those held
 and there were others. A large group of near copies is thus settled without listing its pairs, and no match is lost.
 """
@@ -39,14 +42,20 @@ from touchledger.operators.maintenance import pick_one, union_all
 OCCURRENCES_PER_SLICE = 200_000
 # The candidates, and slices, that a line tries per prefix word at first, and how many times more in each later pass.
 FIRST_TRIES, MORE_TRIES = 4, 256
+# A word is paired in lines of so many words for each doubling of its occurrences. Longer ones have too many pairs.
+PAIRED_SIZE_PER_DOUBLING = 3
+# A task builds no more postings than this at a time, however many slices its lines have to probe.
+POSTINGS_AT_ONCE = 1 << 18
 
 # Lines with at least this many words would fill a bitmap of 64 bits, and carry one of 256 as well.
 _WIDE_FROM = 80
 _WIDE = [f"wide_{part}" for part in range(4)]
 _BITMAPS = ["narrow", *_WIDE]
+# A line's entries: the hash of a word or a pair of words, the place of that word or the rarer one, and its slices.
+_ENTRY = ("words", "positions", "slices")
 _LINES = (
-    "key long, line int, size int, digest long, second_digest long, unique int, words array<int>, slices array<int>, "
-    + ", ".join(f"{name} long" for name in _BITMAPS)
+    "key long, line int, size int, digest long, second_digest long, "
+    + ", ".join([*(f"{name} array<int>" for name in _ENTRY), *(f"{name} long" for name in _BITMAPS)])
 )
 _POSTING = np.dtype(
     [(name, "i8") for name in ("key", *_BITMAPS)]
@@ -67,8 +76,9 @@ def remove_similar_lines(
     than ASCII white space, with A to Z in lower case. Lines are judged on the input: a removed line still removes
     later ones. Lines without words always stay. Equal sets are recognised by a 128-bit digest.
 
-    Every input row gives one output row. Null ids come last, and rows with the same id are ordered by the hash
-    of their text, so of repeated rows one keeps its lines. A null text stays null; it has no lines, nor has ''.
+    Every input row gives one output row, and texts and lines of any length are compared whole. Ids must be integers.
+    Null ids come last, and rows with the same id are ordered by the hash of their text, so of repeated rows one keeps
+    its lines. A null text stays null; it has no lines, nor has ''.
 
     Returns:
         The input columns with the remaining lines as text, and these, which replace input columns of the same
@@ -99,7 +109,7 @@ def _word_features(rows: pa.Table) -> Features:
 
 
 def _describe_lines(ratio: Fraction, _block: int, rows: pa.Table, counts: Counts) -> pa.Table:
-    """Each line's size, digest, bitmaps and prefix. The ``unique`` words that lead the prefix are only counted."""
+    """Each line's size, digest, entries and bitmaps."""
     texts = Texts(pc.ascii_lower(rows["text"]))
     starts, stops = texts.words()
     line_ends = np.flatnonzero(texts.data == ord("\n"))
@@ -108,10 +118,6 @@ def _describe_lines(ratio: Fraction, _block: int, rows: pa.Table, counts: Counts
     words, occurrences, sizes = counts.rarest_first(texts.hashes(starts, stops), lengths[worded])
     firsts = offsets_of(sizes)[:-1]
 
-    unique = np.add.reduceat(occurrences == 1, firsts, dtype=np.int64)
-    least_overlap = -(-sizes * ratio.numerator // ratio.denominator)
-    posted = np.maximum(sizes - least_overlap + 1 - unique, 0)
-    prefix = ranges(firsts + unique, posted)
     bits, quarters = np.uint64(1) << (words >> 58), (words >> 56).astype(np.uint8) & 3
     wide = [np.bitwise_xor.reduceat(bits * (quarters == part), firsts).view(np.int64) for part in range(4)]
     columns = {
@@ -120,14 +126,44 @@ def _describe_lines(ratio: Fraction, _block: int, rows: pa.Table, counts: Counts
         "size": sizes.astype(np.int32),
         "digest": np.add.reduceat(words, firsts).view(np.int64),
         "second_digest": np.add.reduceat(mix(words), firsts).view(np.int64),
-        "unique": unique.astype(np.int32),
-        "words": list_array(words[prefix].astype(np.int32), posted),
-        "slices": list_array((-(-occurrences[prefix] // OCCURRENCES_PER_SLICE)).astype(np.int32), posted),
+        **_entries(ratio, words, occurrences, sizes),
         "narrow": np.bitwise_xor.reduce(wide),
     }
     return pa.table(columns | {name: part * (sizes >= _WIDE_FROM) for name, part in zip(_WIDE, wide, strict=True)})
 
 
+def _entries(ratio: Fraction, words: np.ndarray, occurrences: np.ndarray, sizes: np.ndarray) -> dict[str, pa.ListArray]:
+    """The lists in which each line stands, given its words by rarity. A word that occurs once needs none.
+
+    Two similar lines meet under their two rarest shared words if neither is larger than the first word's limit,
+    and otherwise under that word alone. A line that could have partners of both kinds is listed in both ways.
+    """
+    firsts = offsets_of(sizes)[:-1]
+    unique = np.add.reduceat(occurrences == 1, firsts, dtype=np.int64)
+    prefixes = sizes + sizes * -ratio.numerator // ratio.denominator + 1
+    posted = np.maximum(prefixes - unique, 0)
+    line, position = owners(posted), ranges(unique, posted)
+    word, size, prefix = firsts[line] + position, sizes[line], prefixes[line]
+
+    limit = PAIRED_SIZE_PER_DOUBLING * np.frexp(occurrences[word])[1]
+    # If the prefix is the whole line, one shared word may be all that a match has.
+    alone = (np.maximum(size, _reach(ratio, size, position)) > limit) | (prefix == size)
+    entries = alone + (size <= limit) * (np.minimum(prefix, size - 1) - position)
+    first, further = np.repeat(word, entries), ranges(1 - alone, entries)
+    columns = (
+        words[first] + (further > 0) * mix(words[first + further]),
+        np.repeat(position, entries),
+        -(-occurrences[first] // OCCURRENCES_PER_SLICE),
+    )
+    per_line = np.bincount(line, entries, len(sizes)).astype(np.int64)
+    return {name: list_array(values.astype(np.int32), per_line) for name, values in zip(_ENTRY, columns, strict=True)}
+
+
+def _reach(ratio: Fraction, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The size of the largest line that can still match if it shares no word before that position."""
+    return (sizes - positions) * (ratio.numerator + ratio.denominator) // ratio.numerator - sizes
+
+
 def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, post: Post) -> Iterator[DataFrame]:
     """Pass by pass, the ``key`` and ``line`` of lines found to have an earlier match, until no line is in doubt."""
     tries, senders = FIRST_TRIES, lines.selectExpr("*", "true AS listed", "true AS probing")
@@ -145,12 +181,11 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, post: Po
 
 
 def _entries_for(asking: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line once for every prefix word that an asking line has too, as if that word were its whole prefix."""
+    """Each line once for every entry that an asking line has too, as if that were its only one."""
     wanted = broadcast_if_small(asking.selectExpr("explode(words) AS word").distinct())
-    entries = lines.selectExpr("* EXCEPT (words, slices)", "posexplode(arrays_zip(words, slices))")
-    return lookup(entries, wanted, {"word": "col.words"}, how="semi").selectExpr(
-        "* EXCEPT (pos, col, unique)", "unique + pos AS unique", "array(col.words) words", "array(col.slices) slices"
-    )
+    entries = lines.withColumn("entry", F.explode(F.arrays_zip(*_ENTRY)))
+    shared = lookup(entries, wanted, {"word": "entry.words"}, how="semi")
+    return shared.withColumns({name: F.array(f"entry.{name}") for name in _ENTRY}).drop("entry")
 
 
 def _candidates(senders: DataFrame, ratio: Fraction, tries: int, post: Post) -> DataFrame:
@@ -163,30 +198,26 @@ def _candidates(senders: DataFrame, ratio: Fraction, tries: int, post: Post) ->
 def _send_postings(
     ratio: Fraction, tries: int, post: Post, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each prefix word to the line's own slice of its list, and a probe to the next slices as well.
-
-    A posting's ``reach`` is the size of the largest line that can still match if it shares no rarer word.
-    """
+    """Send each entry to the line's own slice of its list, and a probe to the next slices as well."""
     for batch in rebatched(batches, BATCH_BYTES):
         # In order of size, the zeros that short lines have for wide bitmaps compress to nothing.
         batch = batch.sort_by("size")
         shared = (name for name in _POSTING.names if name in batch.column_names)
         lines = records_of(_POSTING, len(batch), **{name: np.asarray(batch[name]) for name in shared})
-        words, slices = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("words", "slices"))
-        lengths = batch["words"].value_lengths().to_numpy()
-        line, position = owners(lengths), ranges(batch["unique"].to_numpy(), lengths)
-        visited = np.where(lines["probing"][line], np.minimum(slices, tries), 1)
-        entry, step = owners(visited), ranges(0, visited)
-        line, position, words, slices = line[entry], position[entry], words[entry], slices[entry]
-
-        postings, sizes = lines.take(line), lines["size"].astype(np.int64)[line]
         line_hashes = mix(mix(lines["key"].astype(np.uint64)) + lines["line"]).view(np.int64)
-        own_slice = (line_hashes[line] ^ words) % slices
-        postings["list"] = mix((words << 32 | (own_slice + step) % slices).view(np.uint64))
-        postings["reach"] = (sizes - position) * (ratio.numerator + ratio.denominator) // ratio.numerator - sizes
-        postings["listed"] &= step == 0
-        postings["has_more"] = slices > tries
-        yield from post.pack(int(line_hashes[0]), postings["list"] % post.addresses, postings).to_batches()
+        owner = owners(batch["words"].value_lengths().to_numpy())
+        entries = np.stack([owner, *(batch[name].flatten().to_numpy() for name in _ENTRY)])
+        visited = np.where(lines["probing"][owner], np.minimum(entries[-1], tries), 1)
+
+        for part in portions(visited, POSTINGS_AT_ONCE):
+            line, words, positions, slices = np.repeat(entries[:, part], visited[part], axis=1)
+            postings, step = lines.take(line), ranges(0, visited[part])
+            own_slice = (line_hashes[line] ^ words) % slices
+            postings["list"] = lists = mix((words << 32 | (own_slice + step) % slices).view(np.uint64))
+            postings["reach"] = _reach(ratio, postings["size"].astype(np.int64), positions)
+            postings["listed"] &= step == 0
+            postings["has_more"] = slices > tries
+            yield from post.pack(int(line_hashes[line[0]]), post.address_of(lists), postings).to_batches()
 
 
 def _search_lists(ratio: Fraction, tries: int, packets: pa.Table) -> pa.Table:
