@@ -8,8 +8,9 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.brute_force import assert_rows
 from tests.llm.made_up import in_order, table, with_unsound_ids
-from touchledger.llm import embedding_dedup
+from touchledger.llm import embedding_dedup, vector_cells
 from touchledger.llm.embedding_dedup import Quantiser, group_similar_vectors
+from touchledger.llm.vector_cells import Cells
 
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
@@ -30,7 +31,7 @@ def test_links_equal_those_of_comparing_all_pairs(spark, rows):
 
 
 def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 32)
+    monkeypatch.setattr(vector_cells, "CELL_VECTORS", 32)
     monkeypatch.setattr(embedding_dedup, "CHUNK_VECTORS", 40)
     crowd = 1 + np.random.default_rng(2).normal(0, 0.2, (120, 24))
     rows = sorted([*made_up_vectors(), *enumerate(crowd.tolist(), 1000)])
@@ -49,3 +50,46 @@ def test_estimates_are_unbiased_and_spread_as_the_bound_assumes():
         errors.append((estimate - 0.95) / quantiser.deviation(factors[0, 0], factors[1, 1], 0.95))
     assert abs(np.mean(errors)) < 0.15
     assert 0.85 < np.std(errors) < 1.15
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def sharing_a_direction(count: int, mean_cosine: float) -> np.ndarray:
+    noise = np.random.default_rng(3).normal(size=(count, 64)) / 8
+    return unit(math.sqrt(mean_cosine) * np.eye(64)[0] + math.sqrt(1 - mean_cosine) * noise)
+
+
+def partners_at(cosine: float, units: np.ndarray) -> np.ndarray:
+    noise = np.random.default_rng(4).normal(size=units.shape)
+    return cosine * units + math.sqrt(1 - cosine**2) * unit(noise - (noise * units).sum(axis=1)[:, None] * units)
+
+
+@pytest.mark.parametrize(
+    ("count", "mean_cosine"), [(50_000, 0), (50_000, 0.5), (50_000, 0.7), (10**7, 0.7), (10**9, 0)]
+)
+def test_cells_hold_few_pairs_but_nearly_all_that_are_at_the_threshold(count, mean_cosine):
+    sample, units = np.split(sharing_a_direction(4_000, mean_cosine), 2)
+    cells = Cells.fitted(sample, count, threshold=0.95, recall=0.9999, seed=0)
+    assert cells.pair_share(units) < 0.15
+    at_the_mean = partners_at(0.99, np.tile(np.eye(64)[0], (500, 1)))
+    for ends in (units, at_the_mean):
+        own, others = cells.of(ends), cells.of(partners_at(0.95, ends))
+        assert ((own == others) & (own >= 0)).any(axis=1).mean() >= 0.99
+
+
+def test_vectors_that_share_a_direction_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_cells, "CELL_VECTORS", 3)
+    units = np.vstack([sharing_a_direction(200, 0.7), np.eye(64)[:1]])
+    rows = list(enumerate([*units.tolist(), *partners_at(0.951, units).tolist(), [1.0, 2.0], [1.0, 2.1]]))
+    groups = group_similar_vectors(table(spark, rows, VECTORS))
+    assert_rows(groups.drop("embedding"), brute_force.vector_groups(rows, 0.95))
+    assert Cells.fitted(units, len(rows), threshold=0.95, recall=0.9999, seed=0).centred
+
+
+def test_a_pair_exactly_on_the_threshold_links_even_in_very_long_vectors(spark):
+    ends = [1.0, 0.0], [3.0, 4.0], [3.0, -4.001]
+    vectors = table(spark, [(number, [0.0] * 1_000 + end) for number, end in enumerate(ends)], VECTORS)
+    groups = group_similar_vectors(vectors, threshold=0.6).drop("embedding")
+    assert_rows(groups, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])

@@ -9,7 +9,7 @@ confidence bound of one of its pairs reaches the threshold, and only those pairs
 """
 
 from dataclasses import dataclass, field
-from math import acos, ceil, log, log2, pi
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import list_array
 from touchledger.llm.frames import Keyed, broadcast_if_small, stage, with_computed
+from touchledger.llm.vector_cells import Cells
 from touchledger.operators.graphs import connected_components
 from touchledger.operators.joins import lookup
 
-# Cells are chosen to hold this many vectors on average.
-CELL_VECTORS = 256
 # A cell with more vectors than this is cut into chunks, and every two chunks meet in a task of their own.
-CHUNK_VECTORS = 768
+CHUNK_VECTORS = 384
 
 _LEAST_CODE_BITS = 256
 _COMPONENTS_AT_ONCE = 1 << 20
@@ -39,6 +38,7 @@ def group_similar_vectors(
     threshold: float = 0.95,
     recall: float = 0.9999,
     deviations: float = 5.0,
+    sample_size: int = 2_000,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -46,12 +46,14 @@ def group_similar_vectors(
     """Link vectors whose cosine in double precision is ``threshold`` or more, and never others.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and nor do
-    vectors of different lengths. Equal vectors always link. Every input row gives one output row and is a vector
-    of its own, even if its id is null or repeated. Null ids count as the greatest.
+    vectors of different lengths. Vectors may be of any length, and equal ones, known by a 128-bit digest, always link.
+    Every input row gives one output row and is a vector of its own, even if its id is null or repeated. Ids must be
+    integers, and null ids count as the greatest.
 
     Args:
         recall: The chance that a pair exactly at the threshold meets in a cell. Closer pairs have a better one.
         deviations: The width of the confidence bound in standard deviations; 5 loses 3 pairs in 10 million.
+        sample_size: How many vectors the driver looks at to centre the cells. This bears on the work, not on recall.
 
     Returns:
         The input columns and these, which replace input columns of the same names: ``n_links``, ``component_id``
@@ -60,9 +62,12 @@ def group_similar_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("the threshold and the recall must lie strictly between 0 and 1")
     table = Keyed(vectors, id=id_col, vector=vector_col)
-    copies = table.rows.where(_USABLE).groupBy("vector")
-    distinct = copies.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
-    search = _Search.sized_for(table.rows.count(), threshold, recall, deviations, seed)
+    rows = table.rows.withColumn("digest", F.expr(f"IF({_USABLE}, array(xxhash64(vector), xxhash64(1, vector)), NULL)"))
+    copies = rows.where("digest IS NOT NULL").groupBy("digest")
+    firsts = stage(copies.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
+    distinct = table.rows.select("key", "vector").join(broadcast_if_small(firsts.drop("digest")), "key")
+    cells = Cells.fitted(_sample(distinct, sample_size, seed), firsts.count(), threshold, recall, seed)
+    search = _Search(threshold, deviations, seed, cells)
     coded = stage(with_computed(distinct, _CODED, lambda: search.encode))
 
     tiles = _tiles(coded)
@@ -71,20 +76,28 @@ def group_similar_vectors(
     linked = stage(exact.applyInArrow(lambda tile: search.link(tile), "key long, links long, least long"))
 
     roots = connected_components(linked.where("least < key").selectExpr("key AS high", "least AS low").distinct())
-    counted = lookup(coded, linked.groupBy("key").agg(F.sum("links").alias("links")), ["key"])
+    counted = lookup(firsts, linked.groupBy("key").agg(F.sum("links").alias("links")), ["key"])
     summary = lookup(counted, roots, {"node": "key"}).selectExpr(
-        "vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, key) AS root"
+        "digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, key) AS root"
     )
-    joined = lookup(table.rows, summary, ["vector"], spread_by="key").withColumn("component", F.coalesce("root", "key"))
+    joined = lookup(rows, summary, ["digest"], spread_by="key").withColumn("component", F.coalesce("root", "key"))
     named = table.keys_to_ids(joined.withColumn("kept", F.expr("key = component")), "component")
     return table.restore(named, {"n_links": "coalesce(n_links, 0L)", "component_id": "component", "kept": "kept"})
 
 
+def _sample(distinct: DataFrame, size: int, seed: int) -> np.ndarray:
+    """Of ``size`` vectors drawn by hash, those of the commonest length as unit vectors."""
+    drawn = distinct.orderBy(F.xxhash64(F.lit(seed), "key")).limit(size).toArrow()["vector"].combine_chunks()
+    if not len(lengths := drawn.value_lengths().to_numpy()):
+        return np.empty((0, 0))
+    vectors, norms = _scaled(drawn.filter(lengths == np.bincount(lengths).argmax()))
+    return vectors / norms[:, None]
+
+
 def _tiles(coded: DataFrame) -> DataFrame:
     """Each code once per band, and in a crowded cell once for every chunk that its own chunk must meet."""
-    members = coded.selectExpr(
-        "key", "code", "factors", "size(vector) AS dimension", "posexplode(cells) AS (band, cell)"
-    )
+    banded = coded.selectExpr("*", "size(vector) AS dimension", "posexplode(cells) AS (band, cell)").where("cell >= 0")
+    members = banded.selectExpr("key", "code", "factors", *_TILE[:3], "slice(cells, 1, band) AS earlier_cells")
     cell = _TILE[:3]
     sizes = members.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {CHUNK_VECTORS}) AS chunks"))
     sized = lookup(members, broadcast_if_small(stage(sizes.where("chunks > 1"))), cell).fillna({"chunks": 1})
@@ -123,32 +136,25 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class _Search:
-    """The work inside tasks. In each of ``bands``, a vector's cell is given by ``cell_bits`` of its code."""
+    """The work inside tasks."""
 
     threshold: float
     deviations: float
     seed: int
-    bands: int
-    cell_bits: int
+    cells: Cells
     _quantisers: dict[int, Quantiser] = field(default_factory=dict)
 
-    @classmethod
-    def sized_for(cls, count: int, threshold: float, recall: float, deviations: float, seed: int) -> "_Search":
-        cell_bits = ceil(log2(max(count / CELL_VECTORS, 2)))
-        same_cell = (1 - acos(threshold) / pi) ** cell_bits
-        return cls(threshold, deviations, seed, ceil(log(1 - recall) / log(1 - same_cell)), cell_bits)
-
     def encode(self, batch: pa.RecordBatch) -> tuple:
         """The code, factors and cells of each vector."""
         dimensions, count = batch["vector"].value_lengths().to_numpy(), len(batch)
         codes, factors = np.empty(count, object), np.empty((count, 2), np.float32)
-        cells = np.empty((count, self.bands), np.int64)
+        cells = np.empty((count, self.cells.bands), np.int64)
         for dimension in np.unique(dimensions).tolist():
             rows = np.flatnonzero(dimensions == dimension)
             vectors, norms = _scaled(batch["vector"].take(rows))
             bits, factors[rows] = self._quantiser(dimension).encode(vectors / norms[:, None])
             codes[rows] = np.fromiter((code.tobytes() for code in np.packbits(bits, axis=2)), object)
-            cells[rows] = self._cells(bits)
+            cells[rows] = self.cells.of(vectors / norms[:, None])
         lists = (list_array(matrix.ravel(), np.full(count, matrix.shape[1])) for matrix in (factors, cells))
         return pa.array(codes, pa.binary()), *lists
 
@@ -181,18 +187,12 @@ class _Search:
         cosines = quantiser.estimates(bits, factors, 0)[left] @ quantiser.estimates(bits, factors, 1)[right].T
         errors = self.deviations * quantiser.deviation(factors[left, :1], factors[right, 1], self.threshold)
         undecided = (cosines + errors >= self.threshold) & ((low != high) | (keys[left, None] < keys[right]))
-        for earlier in self._cells(bits).T[: band if undecided.any() else 0]:
-            undecided &= earlier[left, None] != earlier[right]
+        if undecided.any():
+            for earlier in tile["earlier_cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), band).T:
+                undecided &= (earlier[left, None] != earlier[right]) | (earlier[right] < 0)
         first, second = np.nonzero(undecided)
         return left[first], right[second]
 
-    def _cells(self, bits: np.ndarray) -> np.ndarray:
-        """The cell of each code in each band. Bands share no bit as long as the code has enough."""
-        bits, needed = bits.reshape(len(bits), -1), self.bands * self.cell_bits
-        rounds = np.tile(np.arange(bits.shape[1]), (ceil(needed / bits.shape[1]), 1))
-        chosen = np.random.default_rng(self.seed).permuted(rounds, axis=1).ravel()[:needed]
-        return bits[:, chosen.reshape(self.bands, -1)] @ (1 << np.arange(self.cell_bits))
-
     def _quantiser(self, dimension: int) -> Quantiser:
         if dimension not in self._quantisers:
             self._quantisers[dimension] = Quantiser(dimension, self.seed)
