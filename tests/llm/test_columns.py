@@ -10,10 +10,12 @@ from touchledger.llm.embedding_dedup import group_similar_vectors
 from touchledger.llm.jaccard_join import JaccardJoin
 from touchledger.llm.language_id import identify_languages, train_language_model
 from touchledger.llm.line_dedup import remove_similar_lines
-from touchledger.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
+from touchledger.llm.quality_classifier import score_quality, train_quality_model
+from touchledger.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
 from touchledger.llm.sentence_pieces import encode_pieces
 from touchledger.llm.substring_dedup import remove_repeated_passages
 from touchledger.llm.suffix_dedup import remove_repeated_bytes
+from touchledger.llm.token_alignment import LinkCounts, align_tokens
 from touchledger.llm.token_files import read_token_files, write_token_files
 from touchledger.llm.url_filter import judge_urls
 
@@ -31,6 +33,16 @@ def languages(docs):
     return identify_languages(docs, model, text_col=NAMED["text_col"])
 
 
+def alignments(docs):
+    paths = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL)
+    return LinkCounts(align_tokens(docs, *paths, text_col=NAMED["text_col"])).documents()
+
+
+def quality(docs):
+    model = train_quality_model(docs, docs.withColumn("good", F.lit(True)), label_col="good", **NAMED)
+    return score_quality(docs, model, text_col=NAMED["text_col"])
+
+
 # Each operator under one of its result columns, with that column's values for two equal documents.
 OPERATORS = {
     "n_hit": (lambda docs: find_contamination(docs, docs, item_id_col="id", item_text_col="words", **NAMED), [0, 0]),
@@ -45,6 +57,8 @@ OPERATORS = {
         ["one two six"] * 2,
     ),
     "component_id": (lambda docs: JaccardJoin(docs, **NAMED).groups(), [0, 0]),
+    "count_sum": (alignments, [6, 6]),
+    "predicted": (quality, [1, 1]),
 }
 
 
@@ -66,3 +80,11 @@ def test_other_columns_pass_through(docs, column):
 def test_token_files_leave_other_columns_out(spark, docs, tmp_path):
     write_token_files(docs, str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=2, **NAMED)
     assert_rows(read_token_files(spark, str(tmp_path)).drop("token_ids"), [(0, 0, 4), (1, 4, 4)])
+
+
+def test_ids_that_are_no_integers_are_refused_before_any_job(spark, tmp_path):
+    docs = table(spark, [("a", "one")], "doc_id string, text string")
+    with pytest.raises(TypeError, match="ids must be integers"):
+        remove_repeated_passages(docs)
+    with pytest.raises(TypeError, match="ids must be integers"):
+        write_token_files(docs, str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=2)

@@ -92,3 +92,29 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path):
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="n_chars"):
         corpus_pipeline.drop_repeated_lines(spark, table(spark, []), "")
+
+
+def test_a_near_copy_with_edited_lines_leaves_no_stub_and_a_shared_footer_costs_no_document(spark):
+    originals = [[sentence(100 * number + line, 8) for line in range(20)] for number in range(5)]
+    footer = "\n".join(originals[0][:3])
+    # Made up: in every fifth line two of the eight words are replaced, which is too many for that line to match.
+    copies = [[line if place % 5 else f"one two {line[18:]}" for place, line in enumerate(own)] for own in originals]
+    texts = ["\n".join(lines) for lines in (*originals, *copies)] + [f"{sentence(7_000, 24)}\n{footer}"]
+    docs = table(spark, [(*row, 0) for row in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {row.doc_id: row.text for row in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert kept == dict(enumerate(texts[:5])) | {10: sentence(7_000, 24)}
+
+
+def test_among_a_hundred_languages_hardly_a_clean_document_is_dropped(spark):
+    chance, syllables = random.Random(0), [first + second for first in "bdfgklmnprstvz" for second in "aeiou"]
+    languages = [tuple(chance.sample(syllables, 12)) for _ in range(100)]
+    rows = [(number, sentence(number, 40, languages[number % 100]), f"l{number % 100}") for number in range(1_500)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, "doc_id long, text string, lang string"), "")
+    assert kept.count() > 0.99 * len(rows)
+
+
+def test_the_last_stage_replaces_columns_named_like_its_results(spark):
+    docs = table(spark, [("a b", 7, 7, "own")], "text string, TOKEN_IDS int, n_tokens int, decoded string")
+    encoded = corpus_pipeline.encode_documents(spark, docs, "")
+    assert encoded.columns == ["text", "decoded", "token_ids", "n_tokens", "round_trip"]
+    assert encoded.drop("token_ids").collect() == [("a b", "own", 3, True)]

@@ -40,6 +40,7 @@ class JaccardJoin:
 
     Every input row is a document of its own, even if its id is null or repeated. Null ids count as the greatest,
     and rows with the same id are ordered by the hash of their text. Creating the join computes and stores the sets.
+    A text of any length gives all its shingles. Ids must be integers.
     """
 
     def __init__(

@@ -40,7 +40,8 @@ def encode_pieces(
     score, of equals the leftmost, is merged and its new neighbours are put on the agenda, until it is empty. Every
     word that is new to a task is also encoded by the library, and a difference raises ``EncodingMismatch``.
 
-    Every input row gives one output row. A null text counts as empty, and gives the end id alone.
+    Every input row gives one output row, however long its text. A null text counts as empty, and gives the end id
+    alone.
 
     Args:
         model_path: A model file that the driver can read. It is broadcast; its size depends on the vocabulary only.

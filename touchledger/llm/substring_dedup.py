@@ -25,7 +25,8 @@ def remove_repeated_passages(
     Windows are compared by two hashes; about one window in 10^13 is wrongly taken for a repeat, at any corpus size.
 
     Every input row gives one output row, whatever its id; rows that are repeated are copies of each other.
-    A null text stays null and has no words, and a text shorter than the window stays whole.
+    A null text stays null and has no words, and a text shorter than the window stays whole. A text of any
+    length is searched whole, within one task. Ids must be integers.
 
     Returns:
         The input columns with the text cut, and these, which replace input columns of the same names: ``n_words``

@@ -39,6 +39,7 @@ def remove_repeated_bytes(
 
     Every input row gives one output row. Rows with the same id take nothing from each other, and a null id
     counts as the greatest. A null text stays null and has no bytes, and a text shorter than ``length`` stays whole.
+    A text of any length is searched whole. Ids must be integers.
 
     Returns:
         The input columns with the text cut; what is left of a character that is cut through becomes U+FFFD.

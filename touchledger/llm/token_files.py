@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import list_array, offsets_of
-from touchledger.llm.frames import Renamed, broadcast_if_small, with_computed
+from touchledger.llm.frames import Renamed, require_integer_ids, broadcast_if_small, with_computed
 from touchledger.llm.word_cache import WordCache, with_end
 
 # The most text that goes into one shard, if ids are spread evenly.
@@ -48,7 +48,8 @@ def write_token_files(
     """Encode every text with the tokenizers library, append ``end_id``, and write the ids to a new ``folder``.
 
     No special tokens are added otherwise. Every input row is written, and other columns are not. A null text
-    counts as empty. Null ids come last, and rows with the same id are ordered by the hash of their text.
+    counts as empty, and a text of any length is one row. Ids must be integers. Null ids come last, and rows with the
+    same id are ordered by the hash of their text.
 
     Args:
         tokenizer_path: A tokenizer file that the driver can read. It is broadcast; its size depends on the
@@ -56,6 +57,7 @@ def write_token_files(
         index_stride: The documents in a row group, the least unit that a reader can skip; 1,000 or more.
     """
     spark = docs.sparkSession
+    require_integer_ids(docs, id_col)
     texts = Renamed(docs, id=id_col, text=text_col).rows.selectExpr(
         "bigint(id) AS doc_id", "xxhash64(id, text) AS tie", "coalesce(text, '') AS text"
     )
