@@ -3,8 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given, whatever their names.
 
-Every row is a document of its own, even if its id is null or repeated, and null ids count as the latest. Null and
-empty texts go in the language stage; any other stage lets them pass. An empty table gives an empty one.
+Every row is a document of its own, even if its id is null or repeated. Ids must be integers, and null ids count as the
+latest. Null and empty texts go in the language stage; any other stage lets them pass. Every stage reads a text whole,
+however long it is. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,21 @@ from pyspark.sql import functions as F
 from touchledger.llm.decontamination import find_contamination
 from touchledger.llm.frames import WORD, Renamed, stage
 from touchledger.llm.jaccard_join import JaccardJoin
-from touchledger.llm.language_id import UNDETERMINED, has_letter, identify_languages, train_language_model
+from touchledger.llm.language_id import has_letter, identify_languages, train_language_model
 from touchledger.llm.line_dedup import remove_similar_lines
 from touchledger.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 from touchledger.llm.sentence_pieces import encode_pieces
 
-LEAST_LANGUAGE_SCORE = 0.5
+# A language is recognised if the second one stays this share below its score.
+LEAST_LANGUAGE_LEAD = 0.1
+# A document that loses more than this share of its words as repeated lines was a copy, and its rest is a stub.
+MOST_REPEATED_WORDS = 0.5
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language has half of the probability.
+    """Drop the documents that have no letter, or in which no language has a clear lead over all others.
 
     The model learns from the documents' own ``lang``, which is left as it is. If there is no label to learn from,
     nothing speaks against any language, and every document with a letter stays.
@@ -33,18 +37,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(table.rows)
     if not model.languages:
         return table.restore(table.rows.where(has_letter("text")))
-    judged = identify_languages(table.rows, model)
-    return table.restore(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
+    judged = identify_languages(table.rows, model, with_lead=True)
+    return table.restore(judged.where(F.col("lead") >= LEAST_LANGUAGE_LEAD))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that lose all their words by it.
+    """Remove the lines that nearly repeat an earlier one, and the documents that lose most of their words by it.
 
+    What is left of a near copy is its few edited lines, which no later stage could trace to the original.
     ``n_chars`` follows the new text.
     """
     table = Renamed(docs, doc_id="doc_id", text="text", n_chars="n_chars")
-    cut = remove_similar_lines(table.rows, threshold=SIMILARITY)
-    kept = cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
+    cut = remove_similar_lines(table.rows.withColumn("original", F.col("text")), threshold=SIMILARITY)
+    before, after = (F.regexp_count(text, F.lit(WORD)) for text in ("original", "text"))
+    kept = cut.where((F.size("removed_lines") == 0) | (before - after <= MOST_REPEATED_WORDS * before))
     return table.restore(kept.withColumn("n_chars", F.length("text").cast("long")))
 
 
@@ -63,7 +69,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` with the end id, ``n_tokens``, and whether they ``round_trip`` to its text."""
+    """Add each document's ``token_ids`` with the end id, ``n_tokens``, and whether they ``round_trip`` to its text.
+
+    These three replace input columns of the same names.
+    """
     table = Renamed(docs, text="text")
     decoded = encode_pieces(table.rows, tokenizer_path(PIECE_MODEL), decode=True)
     results = {"token_ids": "token_ids", "n_tokens": "bigint(size(token_ids))"}
