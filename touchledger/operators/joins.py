@@ -54,17 +54,20 @@ def lookup(
     return joined.where(f"{value} <=> {renamed[name]}").drop(*renamed.values())
 
 
-def range_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
+def range_join(left: DataFrame, right: DataFrame, key: str, condition: Column, fineness: int = 1) -> DataFrame:
     """Inner join on ``key`` and a range condition, for results that consist of the matches themselves.
 
     A key with many rows is laid out as a grid: its left rows are dealt into the grid's rows, its
     right rows into the columns, and each tile is joined on its own. Every match falls into exactly one
     tile, and no tile does much more than ``TILE_ROWS`` squared comparisons. Both sides are read twice.
+
+    Args:
+        fineness: Divides ``TILE_ROWS``, for matches that are costly to process.
     """
     sides = left.selectExpr(key, "true AS is_left").unionByName(right.selectExpr(key, "false AS is_left"))
     grids = sides.groupBy(key).agg(
-        F.expr(f"CAST(ceil(count_if(is_left) / {TILE_ROWS}) AS INT) AS _rows"),
-        F.expr(f"CAST(ceil(count_if(NOT is_left) / {TILE_ROWS}) AS INT) AS _columns"),
+        F.expr(f"CAST(ceil({fineness} * count_if(is_left) / {TILE_ROWS}) AS INT) AS _rows"),
+        F.expr(f"CAST(ceil({fineness} * count_if(NOT is_left) / {TILE_ROWS}) AS INT) AS _columns"),
     )
     grids = grids.where("least(_rows, _columns) > 0 AND greatest(_rows, _columns) > 1")
     # A fixed partition count, since adaptive execution would size tasks by their input, not by their matches.
