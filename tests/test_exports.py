@@ -14,6 +14,7 @@ from touchledger.jobs.exports import load_landed, load_lines
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS
 from touchledger.sources.landing import Landing
 from touchledger.sources.schemas import VISIT_FIELDS
+from touchledger.sources.tab_separated import UnreadableExports
 
 HIT_HEADER = "ym:pv:watchID\tym:pv:dateTime\tym:pv:isPageView\tym:pv:notBounce"
 COST_HEADER = "Date\tCampaignId\tCampaignName\tAdGroupName\tAdId\tImpressions\tClicks\tCost"
@@ -110,7 +111,7 @@ def test_a_later_export_may_bring_a_new_field(landing, warehouse):
     assert_like_a_fresh_load(warehouse, landing, HITS)
 
 
-def test_part_numbers_end_the_name_and_must_be_distinct_and_in_range(landing):
+def test_parts_may_have_any_names_and_are_ranked_by_their_numbers(landing):
     def land_as(day: str, *names: str):
         folder = Path(landing.folder, HITS.source, f"export_day=2025-{day}")
         folder.mkdir(parents=True)
@@ -121,10 +122,9 @@ def test_part_numbers_end_the_name_and_must_be_distinct_and_in_range(landing):
 
     names = ["hits-2025-09-05-part-9.tsv", "hits [2025-09-05] 10.tsv"]
     assert land_as("09-05", *names) == names
-    with pytest.raises(ValueError, match="repeated key"):
-        land_as("09-06", "a.tsv", "b.tsv")
-    with pytest.raises(Exception, match="too high a part number"):
-        land_as("09-07", "part-99999999.tsv")
+    assert land_as("09-06", "b.tsv", "a.tsv") == ["a.tsv", "b.tsv"]
+    names = ["part-007.tsv", "report_20250902.tsv", "part-99999999.tsv", f"part-{10**30}.tsv"]
+    assert land_as("09-07", *reversed(names)) == names
 
 
 def test_a_broken_cost_report_blocks_no_later_one_and_is_tried_again(landing, warehouse, caplog):
@@ -150,7 +150,7 @@ def test_an_unreadable_part_fails_the_load_and_keeps_the_stored_days(landing, wa
     load_landed(warehouse, landing, HITS)
     export(landing, HITS.source, "09-03", 0, HIT_HEADER, hit("c", "09-01"))
     export(landing, HITS.source, "09-03", 1, *broken)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(UnreadableExports, match=r"2025-09-03 is unreadable: line \d of part-1.tsv"):
         load_landed(warehouse, landing, HITS)
     assert stored_hits(warehouse) == {"a": ("09-01", 1)}
 

@@ -4,9 +4,6 @@ Reading has two halves so that batch and streaming jobs can share it. ``open`` d
 works with either kind of reader. ``finish`` turns one batch of scanned rows into the feed's schema.
 """
 
-import csv
-import re
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -14,25 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.operators.joins import lookup
-from touchledger.operators.maintenance import require_unique, union_all
 from touchledger.sources import schemas
-from touchledger.sources.files import Files
-from touchledger.sources.headers import column_name
-from touchledger.sources.scratch import literal_rows, stage
+from touchledger.sources.tab_separated import read_exports
+from touchledger.sources.text_lines import ORIGIN, number_lines, part_order
 
 Reader = DataFrameReader | DataStreamReader
 
-TSV_DIALECT = {"sep": "\t", "header": "true", "escape": '"', "multiLine": "true"}
-
-_ORIGIN = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
-# A file's place in its delivery is the number after "part" or "page", else the last one before its extensions, else 0.
-_PART = r"""bigint(coalesce(
-    nullif(regexp_extract(_metadata.file_name, r'(?:part|page)[-_]?(\d+)'), ''),
-    nullif(regexp_extract(_metadata.file_name, r'(\d+)(?:\.[a-z]\w*)*\z'), ''),
-    '0'
-))"""
-# A line's load_seq holds its export day, its part and its number, the last two in so many bits.
-_PART_BITS, _LINE_BITS = 20, 27
+# The columns of a listing of files.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _SEGMENT = r"\.from-(\d+)\z"
 
 
@@ -62,53 +48,18 @@ class Plain(Format):
 
 @dataclass(frozen=True)
 class TabSeparated(Format):
-    """Exports in numbered parts with a header each, as ``export_day=<day>/part-<n>.tsv``.
-
-    Every field is read as text. Each delivery has its own header, and fields beyond the declared ones pass
-    through. A part with another header than its delivery's, a line of the wrong length, or two parts with
-    one number fail the read. Fields may hold quoted line breaks, so one task reads one part.
-    """
+    """Exports in any number of parts under any names, as ``export_day=<day>/<name>``. See ``read_exports``."""
 
     fields: tuple[str, ...]
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
         """Only lists the parts, since their schemas are not known before their headers are read."""
-        listing = reader.schema("path string, modificationTime timestamp, length long, content binary")
-        # A stream may start before there is any folder of a day, so it cannot take the days for partitions.
-        parts = listing.load(path, "binaryFile", recursiveFileLookup=isinstance(reader, DataStreamReader))
-        day = "export_day" if "export_day" in parts.columns else "regexp_extract(path, '.*/export_day=([^/]*)/')"
-        return parts.selectExpr(f"date({day}) AS export_day", "path")
+        parts = reader.schema(FILE_SCHEMA).load(path, "binaryFile")
+        day = "date(export_day)" if "export_day" in parts.columns else "date(raise_error(path || ' is of no day'))"
+        return parts.selectExpr(f"{day} AS export_day", "path")
 
     def finish(self, scanned: DataFrame) -> DataFrame:
-        spark, headers, by_header = scanned.sparkSession, {}, defaultdict(list)
-        for day, path in sorted(scanned.collect()):
-            if day not in headers:
-                headers[day] = Files(spark, path).first_line(path)
-            by_header[headers[day]].append(path)
-        if not by_header:
-            return literal_rows(spark, [], schemas.export_schema(self.fields))
-
-        read = union_all(self._read(spark, header, paths) for header, paths in by_header.items())
-        lines = _number_lines(read.fillna(""))
-        parts = lines.select("export_day", "_part", "_file").distinct()
-        require_unique(parts, ["export_day", "_part"], "the list of export parts")
-        load_seq = f"""IF(
-            _part < {2**_PART_BITS} AND line_no < {2**_LINE_BITS},
-            (unix_date(export_day) * {2**_PART_BITS}L + _part) * {2**_LINE_BITS} + line_no,
-            raise_error(concat('too high a part number, or too many lines: ', _file))
-        ) AS load_seq"""
-        further = [name for name in read.columns if name not in ("export_day", *self.fields) and name[0] != "_"]
-        return lines.selectExpr(load_seq, "export_day", *self.fields, *(f"`{name}`" for name in further))
-
-    def _read(self, spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
-        columns = {field: column_name(field) for field in next(csv.reader([header], delimiter="\t"))}
-        if missing := [field for field in self.fields if field not in columns.values()]:
-            raise ValueError(f"the export {paths[0]} lacks the fields {', '.join(missing)}")
-        all_text = ", ".join([*(f"`{field}` string" for field in columns), "export_day date"])
-        strict = {"mode": "FAILFAST", "enforceSchema": "false", "basePath": paths[0].rpartition("/export_day=")[0]}
-        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-        lines = spark.read.schema(all_text).options(**TSV_DIALECT, **strict).csv(literal_paths)
-        return lines.selectExpr("*", *_ORIGIN, f"{_PART} AS _part").withColumnsRenamed(columns)
+        return read_exports(scanned.sparkSession, scanned.collect(), self.fields)
 
 
 @dataclass(frozen=True)
@@ -130,13 +81,13 @@ class Responses(Format):
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
         pages = reader.schema("value string, snapshot_day date").text(path, wholetext=True)
-        number = f"IF({_PART} < {2**32}, {_PART}, raise_error(concat('too high a page number: ', _metadata.file_name)))"
-        page_id = f"unix_date(snapshot_day) * {2**32} + {number} AS page_id"
-        return pages.selectExpr(page_id, "snapshot_day", *self.columns)
+        return pages.selectExpr("_metadata.file_name AS _name", "snapshot_day", *self.columns)
 
     def finish(self, scanned: DataFrame) -> DataFrame:
-        require_unique(scanned, ["snapshot_day", "page_id"], "the list of pages")
-        return scanned
+        """A page's id holds its day and its rank among that day's files."""
+        page, rank = ["snapshot_day", "_name"], F.rank().over(Window.partitionBy("snapshot_day").orderBy(*part_order()))
+        ids = scanned.select(*page, (F.expr("shiftleft(bigint(unix_date(snapshot_day)), 32)") + rank).alias("page_id"))
+        return lookup(scanned, ids, page).select("page_id", *scanned.drop("_name").columns)
 
 
 class LogFiles(Format):
@@ -147,25 +98,16 @@ class LogFiles(Format):
     """
 
     def open(self, spark: SparkSession, reader: Reader, path: str) -> DataFrame:
-        return reader.text(path).selectExpr("_metadata.file_name AS _name", "value AS line_text", *_ORIGIN)
+        return reader.text(path).selectExpr("value AS line_text", *ORIGIN)
 
     def finish(self, scanned: DataFrame) -> DataFrame:
-        return _number_lines(scanned).selectExpr(
+        return number_lines(scanned).selectExpr(
             f"regexp_replace(_name, r'{_SEGMENT}', '') AS log_id",
-            f"line_no - 1 + coalesce(bigint(nullif(regexp_extract(_name, r'{_SEGMENT}'), '')), 1) AS line_no",
+            f"_line - 1 + coalesce(bigint(nullif(regexp_extract(_name, r'{_SEGMENT}'), '')), 1) AS line_no",
             "line_text",
         )
 
 
-def _number_lines(scanned: DataFrame) -> DataFrame:
-    """Add each row's ``line_no`` in its file. Staging fixes the row ids, which are consecutive per block."""
-    lines = stage(scanned.withColumn("_row", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("_file", "_block").agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
-    last_line = F.sum("size").over(Window.partitionBy("_file").orderBy("_block"))
-    shifts = stage(blocks.select("_file", "_block", (last_line - F.col("last_row")).alias("_shift")))
-    return lookup(lines, shifts, ["_file", "_block"]).selectExpr("*", "_row + _shift AS line_no")
-
-
 def _unwrapped(field: str, wrapper: str) -> str:
     """A value that the app database writes either bare or wrapped, as in ``{"$oid": "..."}``."""
     return f"IF(startswith({field}, '{{'), from_json({field}, 'map<string,string>')['{wrapper}'], {field})"
