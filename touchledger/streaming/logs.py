@@ -1,60 +1,68 @@
 """Streams that follow loader logs as they grow: one alert for each run that must be aborted, and a board of all runs.
 
-Both keep the lines that they have seen, and judge the logs that a batch touches afresh. Counters would not do,
-since a line that arrives out of order can renumber runs or move an abort.
+Each keeps a summary of every run. A batch is merged into the runs from the one that it first touches on, which for a
+segment that continues its log is just the last. So it writes as much as it brings, however long the log has become.
+A late segment may start a run in the middle, and so has the runs after it renumbered.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchledger.quality.logs import decisive_lines, error_budget, flag_lines, run_progress
-from touchledger.sources.schemas import FEED_SCHEMAS
+from touchledger.operators.joins import lookup
+from touchledger.quality import log_summaries
+from touchledger.quality.logs import MAX_ERRORS
+from touchledger.session import concurrently
 from touchledger.sources.scratch import stage
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
 from touchledger.streaming.state import KeyedTable
 
-_DECISIVE_LINES = KeyedTable("decisive_log_lines", "log_id", FEED_SCHEMAS["loader_logs"])
-_ALERTS = KeyedTable(
-    "run_alerts", "log_id", "log_id string, run_no bigint, abort_line_no bigint, reason string, line_text string"
-)
-_FLAGGED_LINES = KeyedTable(
-    "flagged_log_lines",
-    "log_id",
-    """log_id string, line_no bigint, logged_at timestamp_ntz, started_at string,
-    is_warning boolean, is_error boolean, is_critical boolean""",
-)
-_BOARD = KeyedTable(
-    "run_board",
-    "log_id",
-    """log_id string, run_no bigint, run_state string, judged_lines bigint, last_line_no bigint, errors_seen bigint,
-    last_seen_at timestamp_ntz""",
-)
-
-
-def log_watch() -> Stream:
-    """The stream that maintains ``run_alerts``."""
-    return Stream("loader_logs", _ALERTS, _update_alerts)
-
-
-def run_board() -> Stream:
+Judge = Callable[[DataFrame, int], DataFrame]
+
+
+def log_watch(max_errors: int = MAX_ERRORS) -> Stream:
+    """The stream that maintains ``run_alerts``. A warehouse has to stay with one ``max_errors``."""
+    columns = "abort_line_no bigint, reason string, line_text string"
+    return _following("run_alerts", columns, log_summaries.run_alerts, max_errors)
+
+
+def run_board(max_errors: int = MAX_ERRORS) -> Stream:
     """The stream that maintains ``run_board``: every run as open, ended or aborted, and when it last wrote."""
-    return Stream("loader_logs", _BOARD, _update_board)
+    progress = "judged_lines bigint, last_line_no bigint, errors_seen bigint, last_seen_at timestamp_ntz"
+    return _following("run_board", f"run_state string, {progress}", log_summaries.run_progress, max_errors)
+
+
+def _following(table: str, columns: str, judge: Judge, max_errors: int) -> Stream:
+    by_run = partial(KeyedTable, key="log_id", parts=("run_no",))
+    verdicts = by_run(table, schema=f"log_id string, run_no bigint, {columns}")
+    summaries = by_run(f"{table}_summaries", schema=f"{log_summaries.STRETCH_SCHEMA}, run_no bigint")
 
+    def update(warehouse: Warehouse, lines: DataFrame) -> None:
+        before = _from_first_touched_run(summaries.rows_of(warehouse, lines), lines)
+        before = stage(before) if warehouse.has(summaries.name) else before
+        after = stage(_continued(before, lines, max_errors))
+        runs = before.unionByName(after)
+        with warehouse.change() as change:
+            rows = {summaries: after, verdicts: judge(after, max_errors)}
+            concurrently(warehouse.spark, [partial(kept.replace, warehouse, change, runs, rows[kept]) for kept in rows])
 
-def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    lines = _whole_logs(warehouse, _DECISIVE_LINES, decisive_lines(batch))
-    alerts = error_budget(lines).join(lines.withColumnRenamed("line_no", "abort_line_no"), ["log_id", "abort_line_no"])
-    with warehouse.change() as change:
-        _DECISIVE_LINES.replace(warehouse, change, lines, lines)
-        _ALERTS.replace(warehouse, change, lines, alerts)
+    return Stream("loader_logs", verdicts, update)
 
 
-def _update_board(warehouse: Warehouse, batch: DataFrame) -> None:
-    lines = _whole_logs(warehouse, _FLAGGED_LINES, flag_lines(batch))
-    with warehouse.change() as change:
-        _FLAGGED_LINES.replace(warehouse, change, lines, lines)
-        _BOARD.replace(warehouse, change, lines, run_progress(lines))
+def _from_first_touched_run(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of each log's stretches, those from the run into which its first new line falls."""
+    placed = lookup(stored, lines.groupBy("log_id").agg(F.expr("min(line_no) AS first_new")), ["log_id"])
+    touched = placed.groupBy("log_id").agg(F.expr("max(IF(line_no <= first_new, run_no, 0)) AS first_touched"))
+    return lookup(stored, touched, ["log_id"], how="semi", where="run_no >= first_touched")
 
 
-def _whole_logs(warehouse: Warehouse, stored: KeyedTable, arrived: DataFrame) -> DataFrame:
-    return stage(stored.rows_of(warehouse, arrived).unionByName(arrived).distinct())
+def _continued(stored: DataFrame, lines: DataFrame, max_errors: int) -> DataFrame:
+    """The last runs of some logs with new lines merged in, numbered on from the runs before them."""
+    stretches = stored.drop("run_no").unionByName(log_summaries.as_stretches(lines))
+    numbered = log_summaries.number_runs(log_summaries.merge_stretches(stretches, max_errors))
+    earlier = stored.groupBy("log_id").agg(F.expr("greatest(min(run_no) - 1, 0) AS earlier_runs"))
+    shifted = lookup(numbered, earlier, ["log_id"]).withColumn("run_no", F.expr("run_no + coalesce(earlier_runs, 0)"))
+    return shifted.drop("earlier_runs")

@@ -25,11 +25,15 @@ _SLOTS = 4096
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which all rows of a ``key`` are replaced together. It is stored as ``name`` and ``<name>_changes``."""
+    """A table in which all rows of a ``key`` are replaced together. It is stored as ``name`` and ``<name>_changes``.
+
+    With ``parts``, rows are still found by their key, but replaced by key and those further columns.
+    """
 
     name: str
     key: str
     schema: str
+    parts: tuple[str, ...] = ()
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows."""
@@ -44,10 +48,10 @@ class KeyedTable:
     def replace(self, warehouse: Warehouse, change: Change, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all rows of the keys in ``keys``, which must include their own."""
         changes, version = self._changes(warehouse), (warehouse.state(self._changes_name) or 0) + 1
-        rows, keys = rows.select(self._columns), keys.select(self.key).distinct()
+        rows, keys = rows.select(self._columns), keys.select(self._unit).distinct()
         change.remember(self._changes_name, version)
         if not warehouse.has(self.name) or changes.count() >= COMPACT_AT * warehouse.read(self.name).count():
-            merged = lookup(self.read(warehouse), keys, [self.key], how="anti").unionByName(rows)
+            merged = lookup(self.read(warehouse), keys, self._unit, how="anti").unionByName(rows)
             slotted = merged.select("*", self._slot)
             change.replace(self.name, slotted.hint("rebalance", "slot").sortWithinPartitions("slot"))
             if warehouse.has(self._changes_name):
@@ -61,6 +65,10 @@ class KeyedTable:
         else:
             change.replace(self._changes_name, changes.unionByName(batch).hint("rebalance", "slot"))
 
+    @property
+    def _unit(self) -> list[str]:
+        return [self.key, *self.parts]
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -81,6 +89,6 @@ class KeyedTable:
         if not warehouse.has(self._changes_name):
             return compacted
         changes = self._changes(warehouse).where(in_slots)
-        latest = changes.where("is_marker").groupBy(self.key).agg(F.max("version").alias("version"))
-        changed = lookup(changes.where("NOT is_marker"), latest, [self.key, "version"], how="semi")
-        return lookup(compacted, latest, [self.key], how="anti").unionByName(changed.select(self._columns))
+        latest = changes.where("is_marker").groupBy(self._unit).agg(F.max("version").alias("version"))
+        changed = lookup(changes.where("NOT is_marker"), latest, [*self._unit, "version"], how="semi")
+        return lookup(compacted, latest, self._unit, how="anti").unionByName(changed.select(self._columns))
