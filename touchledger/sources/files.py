@@ -20,6 +20,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme, so that it means the same wherever it is used."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def subfolders(self, path: str) -> list[str]:
         """The names of the folders directly inside ``path``."""
         entries = self._system.listStatus(self._path(path))

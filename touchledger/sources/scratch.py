@@ -3,8 +3,8 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
@@ -15,8 +15,9 @@ from pyspark.sql.types import ArrayType, StructType
 from touchledger.session import concurrently
 from touchledger.sources.files import Files
 
-# The folder of the innermost ``temporary_stages`` block.
+# The folder of the innermost ``temporary_stages`` block, and what is to be done when that block ends.
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_clean_ups: ContextVar[ExitStack | None] = ContextVar("clean_ups", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -46,12 +47,16 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends. Frames that rest on it cannot be read afterwards."""
     shared = _checkpoint_folder(spark)
-    with Files(spark, shared).temporary_folder(shared) as folder:
-        token = _temporary_folder.set(folder)
-        try:
-            yield
-        finally:
-            _temporary_folder.reset(token)
+    with Files(spark, shared).temporary_folder(shared) as folder, ExitStack() as clean_ups:
+        clean_ups.callback(_temporary_folder.reset, _temporary_folder.set(folder))
+        clean_ups.callback(_clean_ups.reset, _clean_ups.set(clean_ups))
+        yield
+
+
+def when_stages_end(clean_up: Callable[[], object]) -> None:
+    """Have the innermost ``temporary_stages`` block, if there is one, call ``clean_up`` when it ends."""
+    if (clean_ups := _clean_ups.get()) is not None:
+        clean_ups.callback(clean_up)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:

@@ -12,11 +12,15 @@ import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.functions.dates import within
 from touchledger.operators.maintenance import require_unique
 from touchledger.sources.files import Files
+from touchledger.sources.layout import IdLayout
 from touchledger.sources.scratch import literal_rows, scratch_path
 
 log = logging.getLogger(__name__)
@@ -30,21 +34,35 @@ class Warehouse:
 
     Any number of processes may read, and one at a time may write a given table. Writers of different tables
     can overlap only where renaming a file is atomic and refuses to overwrite, as on HDFS.
+
+    Args:
+        version: Show everything as it was after that many changes, for reading only.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._committing = threading.Lock()
-        latest = self._files.last_name(f"{self.root}/_manifests/*.json")
-        self._version_seen = int(latest.removesuffix(".json")) if latest else 0
+        self._is_pinned = version is not None
+        latest = self._files.last_name(self.manifests) or "0"
+        self._version_seen = version if self._is_pinned else int(latest.removesuffix(".json"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    @property
+    def manifests(self) -> str:
+        """The pattern that matches all manifests ever written."""
+        return f"{self.root}/_manifests/*.json"
+
+    @property
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return self._manifest()["version"]
+
     def has(self, table: str) -> bool:
         """Whether ``table`` has been published."""
         return table in self._manifest()["tables"]
@@ -57,6 +75,16 @@ class Warehouse:
         """The folders that hold the current rows of ``table``."""
         return [f"{self.root}/{table}/{folder}" for folder in self._manifest()["tables"][table]["folders"]]
 
+    def dated_folders(self, table: str) -> dict[date, str]:
+        """The folder of each partition of a table that is laid out by a date, without the rows that have none."""
+        values = {folder.rpartition("=")[2]: folder for folder in self.live_folders(table)}
+        return {date.fromisoformat(value): folder for value, folder in values.items() if value != _NULL_PARTITION}
+
+    def layout(self, table: str) -> IdLayout | None:
+        """How the table's files are laid out by id, if they are."""
+        layout = self._manifest()["tables"].get(table, {}).get("layout")
+        return layout and IdLayout(**layout)
+
     def read(self, table: str, empty_schema: str | None = None) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame.
 
@@ -67,19 +95,31 @@ class Warehouse:
             raise LookupError(f"the warehouse at {self.root} has no table {table}")
         return _read_folders(self, table, entry)
 
+    def read_in_buckets(self, table: str, day: str, first: date, last: date) -> DataFrame:
+        """Some days of a table that is partitioned by ``day``, in such a way that Spark knows its buckets, if any."""
+        rows, layout = self.read(table).where(within(day, first, last)), self.layout(table)
+        if not (layout and layout.buckets):
+            return rows
+        folders = {own: folder for own, folder in self.dated_folders(table).items() if first <= own <= last}
+        return layout.read(rows, f"{self.root}/{table}", day, folders) if folders else rows
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Gather writes, and publish them together unless the block raises."""
+        if self._is_pinned:
+            raise PermissionError("an earlier version of the warehouse cannot be changed")
         change = Change(self)
         yield change
         with self._committing:
             while not self._commit(change):
                 log.info("Another writer has published first; committing on top of its change")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, layout: IdLayout | None = None
+    ) -> DataFrame:
         """Publish ``rows`` in place of the whole table, and return the table as stored."""
         with self.change() as change:
-            change.replace(table, rows, partition_by)
+            change.replace(table, rows, partition_by, layout=layout)
         return self.read(table)
 
     def remember(self, key: str, value: object) -> None:
@@ -101,7 +141,7 @@ class Warehouse:
 
     def _manifest(self) -> dict:
         version = self._version_seen
-        while self._files.exists(self._manifest_path(version + 1)):
+        while not self._is_pinned and self._files.exists(self._manifest_path(version + 1)):
             version += 1
         self._version_seen = version
         if version == 0:
@@ -121,31 +161,52 @@ class Change:
         self._superseded: dict[str, set[str]] = {}
         self._state: dict[str, object] = {}
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, unique: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        unique: Sequence[str] = (),
+        layout: IdLayout | None = None,
+    ) -> None:
         """Make ``rows`` the whole table.
 
         Args:
             partition_by: A column of dates, integers or plain names by which to lay the files out.
             unique: A key that must not repeat in what was written.
+            layout: How to lay out each partition by id.
         """
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self._warehouse.root}/{table}/{folder}"
         if partition_by is None:
             rows.write.parquet(path)
-            folders = [folder]
-        else:
+        elif layout is None:
             # Rebalancing spreads a large partition over several tasks and gives small ones a single file each.
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-            folders = [f"{folder}/{name}" for name in Files(rows.sparkSession, path).subfolders(path)]
-        self._written[table] = {"schema": rows.schema.toNullable().toDDL(), "columns": rows.columns, "folders": folders}
+        else:
+            layout.write(rows, path, partition_by)
+        partitions = Files(rows.sparkSession, path).subfolders(path) if partition_by else None
+        self._written[table] = {
+            "schema": rows.schema.toNullable().toDDL(),
+            "columns": rows.columns,
+            "written": folder,
+            "folders": [folder] if partitions is None else [f"{folder}/{name}" for name in partitions],
+            "layout": layout and asdict(layout),
+        }
         if unique:
             require_unique(self.written(table), unique, table)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, old: Collection[object], unique: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str,
+        old: Collection[object],
+        unique: Sequence[str] = (),
+        layout: IdLayout | None = None,
     ) -> None:
-        """Put ``rows`` in place of the partitions ``old``. The files of all others stay as they are."""
-        self.replace(table, rows, partition_by, unique)
+        """Put ``rows`` in place of the partitions ``old``. The others stay as they are, so keep their buckets."""
+        self.replace(table, rows, partition_by, unique, layout)
         self._superseded[table] = {f"{partition_by}={_NULL_PARTITION if value is None else value}" for value in old}
 
     def append(self, table: str, rows: DataFrame) -> None:
