@@ -1,6 +1,7 @@
 """Feeds that the tests build. Everything here is made up, including the deliberately corrupted values."""
 
 import json
+import os
 import random
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -65,6 +66,14 @@ def write_feeds(folder: Path, feeds: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def spoil(folder: Path | str) -> None:
+    """Overwrite the files below a folder but keep their sizes and times, so that only reading them would notice."""
+    for file in (path for path in Path(folder).rglob("*") if path.is_file()):
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def feed_frame(spark: SparkSession, feed: str, rows: Rows) -> DataFrame:
     """Rows of a feed as a DataFrame, without going through files."""
     return literal_rows(spark, rows, schemas.FEED_SCHEMAS[feed])

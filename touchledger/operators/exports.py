@@ -36,6 +36,7 @@ COST_TYPES = {
     "click_count": "int",
     "cost_micros": "bigint",
 }
+COST_FIGURES = ("impressions", "click_count", "cost_micros")
 
 
 def clean_visits(lines: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def clean_hits(lines: DataFrame) -> DataFrame:
 def clean_costs(lines: DataFrame) -> DataFrame:
     """Type the lines of either spend report and add the exact ``cost``. Unreadable figures count as 0."""
     typed = coerce_types(lines, _text_fields(lines) | COST_TYPES).withColumnRenamed("report_date", "cost_day")
-    filled = typed.fillna(0, ["impressions", "click_count", "cost_micros"])
+    filled = typed.fillna(0, COST_FIGURES)
     return filled.selectExpr("*", "CAST(cost_micros * 0.000001 AS DECIMAL(19, 6)) AS cost")
 
 
@@ -132,8 +133,9 @@ KEYWORD_COSTS = DailyFeed(
     clean_costs,
     skips_unreadable=True,
 )
+COST_FEEDS = (AD_COSTS, KEYWORD_COSTS)
 # The feeds that the daily run loads. Nothing in the mart rests on hits.
-DAILY_FEEDS = (VISITS, AD_COSTS, KEYWORD_COSTS)
+DAILY_FEEDS = (VISITS, *COST_FEEDS)
 
 
 def pending_ranges(feed: DailyFeed, typed: DataFrame, settings: Settings, since: date | None = None) -> DataFrame:

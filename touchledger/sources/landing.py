@@ -8,11 +8,12 @@ from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.functions.dates import on_days, sql_literal
 from touchledger.settings import Settings
 from touchledger.sources.files import Files
-from touchledger.sources.formats import NATIVE_FORMATS, Format, Plain
+from touchledger.sources.formats import FILE_SCHEMA, NATIVE_FORMATS, Format, Plain, TabSeparated
 from touchledger.sources.schemas import DELIVERY_DAYS, FEED_SCHEMAS
 from touchledger.sources.scratch import literal_rows
 
@@ -35,6 +36,10 @@ class Landing:
         """Whether the feed has landed in either form."""
         return Files(self.spark, self.folder).exists(self._locate(feed)[1])
 
+    def is_divided(self, feed: str) -> bool:
+        """Whether each delivery of the feed has a folder of its own."""
+        return isinstance(self._locate(feed)[0], TabSeparated) or None not in self.versions(feed)
+
     def versions(self, feed: str) -> dict[date | None, str]:
         """For each delivery day with a folder of its own, a value that changes whenever one of its files does.
 
@@ -65,13 +70,16 @@ class Landing:
     ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         """The feed's new files as a stream, and the function that brings each batch into the feed's schema."""
         form, path = self._locate(feed)
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if path.endswith(".parquet"):
             # A stream cannot watch a single file, but it can watch a pattern that matches one.
             path = f"{self.folder}/{{{feed}.parquet}}"
-        return form.open(self.spark, reader, path), form.finish
+        return form.open(self.spark, self._stream_reader(files_per_batch), path), form.finish
+
+    def arrivals(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the delivery ``day`` of each new file of a divided feed. No file is opened."""
+        reader = self._stream_reader(files_per_batch).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = reader.load(self._locate(feed)[1], "binaryFile", FILE_SCHEMA)
+        return files.selectExpr(f"try_cast(regexp_extract(path, '.*/{DELIVERY_DAYS[feed]}=([^/]*)/') AS DATE) AS day")
 
     def empty(self, feed: str) -> DataFrame:
         """The feed without any rows."""
@@ -84,6 +92,11 @@ class Landing:
         log.warning("There are no channel rules in %s; the starter rules apply", self.folder)
         return starter_rules(self.spark)
 
+    def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
+        # By default Spark ignores a file that is dated a week before the newest one, as a late copy may be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
     def _locate(self, feed: str) -> tuple[Format, str]:
         parquet = f"{self.folder}/{feed}.parquet"
         if Files(self.spark, self.folder).exists(parquet):

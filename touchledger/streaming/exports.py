@@ -1,31 +1,65 @@
-"""Streams over the daily exports: the visits table, and daily spend per campaign."""
+"""Streams over the daily exports: the visit and cost tables, and daily spend per campaign.
+
+They follow the rules of the batch load and share its account of deliveries. An unreadable cost report is set aside
+until it is repaired, while an unreadable visit export stops its stream until then.
+"""
+
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.dates import days_in, on_days
-from touchledger.jobs.exports import load_lines
-from touchledger.operators.exports import AD_COSTS, VISITS
+from touchledger.functions.dates import on_days
+from touchledger.jobs.exports import load_landed, load_lines
+from touchledger.operators.exports import AD_COSTS, COST_FIGURES, VISITS, DailyFeed
+from touchledger.sources.landing import Landing
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.runner import Stream
 
+_SPEND = "campaign_spend"
+_TOTALLED_FOLDERS = f"{_SPEND}.folders"
+
+
+def table_stream(feed: DailyFeed) -> Stream:
+    """The stream that merges a feed's lines into its table, restating the days that they deliver again."""
+    return _loading(feed, feed.table, lambda warehouse: None)
+
 
 def visits_stream() -> Stream:
-    """The stream that merges visit lines into ``visits``, restating the days that they deliver again."""
-    return Stream(VISITS.source, VISITS.table, lambda warehouse, lines: load_lines(warehouse, VISITS, lines))
+    """The stream that maintains ``visits``."""
+    return table_stream(VISITS)
 
 
 def spend_stream() -> Stream:
     """The stream that merges report lines into ``ad_costs``, and keeps their totals in ``campaign_spend``."""
-    return Stream(AD_COSTS.source, "campaign_spend", _update_spend)
+    return _loading(AD_COSTS, _SPEND, _refresh_spend)
+
+
+def _loading(feed: DailyFeed, target: str, refresh: Callable[[Warehouse], None]) -> Stream:
+    def take_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+        load_lines(warehouse, feed, lines)
+        refresh(warehouse)
+
+    def take_deliveries(warehouse: Warehouse, landing: Landing, announced: set[date]) -> None:
+        load_landed(warehouse, landing, feed, announced)
+        refresh(warehouse)
+
+    return Stream(feed.source, target, take_lines, take_deliveries)
 
 
-def _update_spend(warehouse: Warehouse, lines: DataFrame) -> None:
-    load_lines(warehouse, AD_COSTS, lines)
-    month = AD_COSTS.partition
-    months = days_in(AD_COSTS.as_stored(lines), month) - {None}
-    sums = (F.expr(f"sum({figure}) AS {figure}") for figure in ("impressions", "click_count", "cost_micros"))
-    delivered = warehouse.read(AD_COSTS.table).where(on_days(month, months))
-    totals = delivered.groupBy(month, "cost_day", "campaign_id").agg(F.expr("count(*) AS line_count"), *sums)
+def _refresh_spend(warehouse: Warehouse) -> None:
+    """Total the months of the cost table that were rewritten since the last time, by whichever job."""
+    if not warehouse.has(AD_COSTS.table):
+        return
+    folders = {month.isoformat(): folder for month, folder in warehouse.dated_folders(AD_COSTS.table).items()}
+    totalled = warehouse.state(_TOTALLED_FOLDERS) or {}
+    months = {date.fromisoformat(month) for month, _ in folders.items() ^ totalled.items()}
+    if warehouse.has(_SPEND) and not months:
+        return
+    lines = warehouse.read(AD_COSTS.table).where(on_days(AD_COSTS.partition, months))
+    sums = F.count("*").alias("line_count"), *(F.sum(figure).alias(figure) for figure in COST_FIGURES)
+    totals = lines.groupBy(AD_COSTS.partition, "cost_day", "campaign_id").agg(*sums)
     with warehouse.change() as change:
-        change.replace_partitions("campaign_spend", totals, month, months)
+        change.remember(_TOTALLED_FOLDERS, folders)
+        change.replace_partitions(_SPEND, totals, AD_COSTS.partition, months)
