@@ -35,6 +35,13 @@ class SqlResults:
             earlier._database.execute(f"DELETE FROM {feed} WHERE {day} > DATE '2025-11-24'")
         return earlier
 
+    def without(self, condition: str, *feeds: str) -> "SqlResults":
+        """The same definitions as if the rows of those feeds that meet the condition had never arrived."""
+        fewer = SqlResults(self._folder)
+        for feed in feeds:
+            fewer._database.execute(f"DELETE FROM {feed} WHERE {condition}")
+        return fewer
+
     def __getitem__(self, name: str) -> list[dict]:
         return self.select(f"SELECT * FROM {name}")
 

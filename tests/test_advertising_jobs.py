@@ -1,18 +1,23 @@
 """Keeping campaigns, creatives and images current from one run to the next."""
 
 import json
+import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.made_up_feeds import awkward_feeds, feed_frame, write_feeds
+from tests.made_up_feeds import awkward_feeds, feed_frame, spoil, write_feeds
 from tests.sql_results import SqlResults, assert_same_rows, rows_of
+from touchledger.functions.dates import on_days
+from touchledger.jobs import advertising
 from touchledger.jobs.advertising import sync_campaigns, sync_creatives, sync_images
 from touchledger.operators.campaigns import CAMPAIGN_SCHEMA, campaigns_to_fetch
-from touchledger.operators.creatives import title_history
+from touchledger.operators.creatives import CREATIVE_SCHEMA, title_history
 from touchledger.queries.ads import flatten_ad_pages
 from touchledger.queries.base import landed
 from touchledger.sources.landing import Landing
+from touchledger.sources.scratch import literal_rows
 
 BACKFILL = date(2025, 1, 1)
 
@@ -34,15 +39,16 @@ def test_the_life_of_one_ad(warehouse):
     apply_snapshot(warehouse, 5, [text_ad(1, "C")])
     apply_snapshot(warehouse, 9, [text_ad(1, "A")])
     assert apply_snapshot(warehouse, 9, [text_ad(1, "A")]) == {"opened": 0, "closed": 0, "updated": 0}
-    apply_snapshot(warehouse, 3, [text_ad(1, "too old to count")])
+    apply_snapshot(warehouse, 3, [text_ad(1, "Late")])
 
     creatives = warehouse.read("creatives")
     assert sorted(map(tuple, creatives.select("valid_from", "valid_to", "title", "ad_state").collect())) == [
-        (BACKFILL, date(2025, 9, 5), "A", "OFF"),
+        (BACKFILL, date(2025, 9, 3), "A", "OFF"),
+        (date(2025, 9, 3), date(2025, 9, 5), "Late", "ON"),
         (date(2025, 9, 5), date(2025, 9, 9), "C", "ON"),
         (date(2025, 9, 9), None, "A", "ON"),
     ]
-    assert title_history(creatives).first().title_history == "A\nC [05.09.25—09.09.25]"
+    assert title_history(creatives).first().title_history == "A\nLate [03.09.25—05.09.25]\nC [05.09.25—09.09.25]"
 
 
 @pytest.mark.parametrize(
@@ -106,3 +112,69 @@ def test_the_cost_table_names_the_campaigns_until_there_is_a_directory(spark, wa
     wanted = rows_of(campaigns_to_fetch(warehouse.read("campaigns", CAMPAIGN_SCHEMA), costs, snapshots))
     assert {row["origin"] for row in wanted} == {"ad_costs"}
     assert sorted(row["campaign_id"] for row in wanted) == sorted({row.campaign_id for row in costs.collect()} - {None})
+
+
+def test_snapshots_that_each_come_once_and_in_any_order_give_the_same_history(spark, warehouse, tmp_path):
+    feeds = awkward_feeds(seed=7)
+    landing, days = Landing(spark, write_feeds(tmp_path, feeds)), set()
+    for feed in ("ad_pages", "ad_lookups"):
+        days |= {row["snapshot_day"] for row in feeds[feed]}
+    shuffled, sql = random.Random(0).sample(sorted(days), len(days)), SqlResults(landing.folder)
+    for turn in range(3):
+        # A day's lookups do not even come together with its pages.
+        pages = landing.read("ad_pages").where(on_days("snapshot_day", shuffled[turn::3]))
+        lookups = landing.read("ad_lookups").where(on_days("snapshot_day", shuffled[(turn + 1) % 3 :: 3]))
+        sync_creatives(warehouse, pages, lookups, BACKFILL)
+    assert_same_rows(warehouse.read("creatives"), sql["sync_creatives"])
+    for day in sorted(days)[::4]:
+        earlier = sql.without(f"snapshot_day >= DATE '{day}'", "ad_pages", "ad_lookups")
+        assert_same_rows(advertising.creatives_before(warehouse, day), earlier["sync_creatives"])
+
+
+def test_a_late_snapshot_needs_no_earlier_one_and_a_stop_leaves_the_old_history(warehouse, monkeypatch):
+    apply_snapshot(warehouse, 1, [text_ad(1, "A", "ON")])
+    apply_snapshot(warehouse, 9, [text_ad(1, "A", "OFF")])
+    spoil(warehouse.dated_folders("ad_pages_archive")[date(2025, 9, 1)])
+    before = rows_of(warehouse.read("creatives"))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(advertising.CreativeMerge, "counts", lambda merge: 1 / 0)
+        apply_snapshot(warehouse, 5, [text_ad(1, "B")])
+    assert rows_of(warehouse.read("creatives")) == before
+
+    apply_snapshot(warehouse, 5, [text_ad(1, "B")])
+    version = warehouse.version
+    apply_snapshot(warehouse, 5, [text_ad(1, "B")])
+    history = warehouse.read("creatives").orderBy("valid_from").select("title", "ad_state").collect()
+    assert history == [("A", "ON"), ("B", "ON"), ("A", "OFF")] and warehouse.version == version
+
+
+def test_a_history_without_a_journal_goes_on_from_its_last_snapshot(spark, warehouse, caplog):
+    stored = [{"ad_id": 1, "valid_from": BACKFILL, "ad_type": "TEXT_AD", "ad_state": "ON", "title": "A"}]
+    warehouse.replace("creatives", literal_rows(spark, stored, CREATIVE_SCHEMA))
+    warehouse.remember("creatives.snapshots", {"2025-09-04": 0})
+    for day, title in ((9, "C"), (2, "too old"), (6, "B")):
+        apply_snapshot(warehouse, day, [text_ad(1, title)])
+    assert [row.title for row in warehouse.read("creatives").orderBy("valid_from").collect()] == ["A", "B", "C"]
+    assert "through 2025-09-02 are left out" in caplog.text
+
+
+def test_landed_snapshots_whose_files_have_not_changed_are_not_read(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    for day in ("01", "02"):
+        results = {
+            "ad_pages": {"Ads": [{"Id": 1, "Type": "TEXT_AD", "TextAd": {"Title": day}}]},
+            "image_pages": {"AdImages": [{"AdImageHash": day}]},
+        }
+        for feed, result in results.items():
+            page = Path(tmp_path, feed, f"snapshot_day=2025-09-{day}", f"response_202509{day}020000.json")
+            page.parent.mkdir(parents=True)
+            page.write_text(json.dumps({"result": result}))
+        advertising.load_creatives(warehouse, landing, BACKFILL)
+        advertising.load_images(warehouse, landing)
+        for feed in results:
+            spoil(tmp_path / feed)
+    version = warehouse.version
+    advertising.load_creatives(warehouse, landing, BACKFILL)
+    advertising.load_images(warehouse, landing)
+    assert warehouse.read("creatives").count() == warehouse.read("images").count() == 2
+    assert warehouse.version == version

@@ -2,6 +2,9 @@
 
 A version is valid from ``valid_from`` up to, not including, ``valid_to``, which is null while it is open.
 An ad has at most one listing and one version per day, so the groups here are bounded by the calendar.
+
+Some fields are overwritten in place, so the history alone does not tell how it stood on an earlier day. A *journal*
+of those fields does: it has a row whenever a snapshot opens a version or changes one.
 """
 
 from datetime import date
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.dates import sql_literal
 from touchledger.operators.joins import lookup
 from touchledger.operators.listings import TEXT_FIELDS
-from touchledger.operators.maintenance import union_all
+from touchledger.operators.maintenance import pick_one, union_all
 from touchledger.sources.scratch import stage
 
 # A change in any of these fields opens a new version. State and status change in place.
@@ -24,6 +27,8 @@ CREATIVE_SCHEMA = (
     + ", ".join(f"{name} string" for name in ("ad_state", "status", *CONTENT_FIELDS))
 )
 
+IN_PLACE_FIELDS = ("campaign_id", "ad_group_id", "ad_state", "status")
+
 _BY_AD = "OVER (PARTITION BY ad_id ORDER BY snapshot_day)"
 
 
@@ -97,6 +102,14 @@ class CreativeMerge:
         current = dated.where("valid_to IS NULL OR valid_from < valid_to").select(self._history.columns)
         return self._history.where("valid_to IS NOT NULL").unionByName(current)
 
+    def journal(self) -> DataFrame:
+        """The fields that change in place, as they stood after each snapshot that opened or updated a version."""
+        versioned = self._listings.selectExpr("*", f"count_if(opens) {_BY_AD} AS version").where("opens OR is_restated")
+        in_version = "OVER (PARTITION BY ad_id, version ORDER BY snapshot_day)"
+        placed = {name: F.expr(f"last({name}, true) {in_version}") for name in ("campaign_id", "ad_group_id")}
+        entries = versioned.withColumns(placed).selectExpr("ad_id", *IN_PLACE_FIELDS, "snapshot_day AS changed_on")
+        return entries.where("changed_on IS NOT NULL")
+
     def counts(self) -> dict[str, int]:
         """How many versions the snapshots ``opened``, ``closed`` and ``updated`` in place."""
         totals = self._listings.selectExpr(
@@ -180,6 +193,34 @@ def _day_array(days: list[date]) -> str:
     return f"CAST(array({', '.join(map(sql_literal, days))}) AS ARRAY<DATE>)"
 
 
+def rewound(history: DataFrame, journal: DataFrame, day: date) -> DataFrame:
+    """The history as it stood before the snapshot of ``day`` and all later ones were applied."""
+    before = f"< {sql_literal(day)}"
+    last_entries = pick_one(journal.where(f"changed_on {before}"), ["ad_id"], [F.desc("changed_on")])
+    then_open = history.where(f"valid_from {before} AND (valid_to {before}) IS NOT TRUE").drop(*IN_PLACE_FIELDS)
+    # An ad without an entry was first listed later, even though its first version is dated back.
+    reopened = then_open.join(last_entries, "ad_id").withColumn("valid_to", F.lit(None).cast("date"))
+    return history.where(f"valid_to {before}").unionByName(reopened.select(history.columns))
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every version of either history as 'added', 'removed', 'changed' or 'same', and its ``old_valid_to``.
+
+    The other columns are those of the later history, or of the earlier one for a version that it has lost.
+    """
+    key = ["ad_id", "valid_from"]
+    fields = after.drop(*key).columns
+    old, new = (rows.select(*key, F.struct(*fields).alias(side)) for rows, side in ((before, "old"), (after, "new")))
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old <=> new THEN 'same' END"
+    compared = old.join(new, key, "full").withColumn("shown", F.coalesce("new", "old"))
+    return compared.selectExpr(*key, f"nvl({kind}, 'changed') AS change_kind", "old.valid_to old_valid_to", "shown.*")
+
+
+def latest_versions(creatives: DataFrame) -> DataFrame:
+    """Each ad's open version, or if it has been deleted its last."""
+    return pick_one(creatives, ["ad_id"], [F.desc_nulls_first("valid_to"), F.desc("valid_from")])
+
+
 def title_history(creatives: DataFrame) -> DataFrame:
     """One label per ad with all its titles, a line each; past ones carry the dates on which they ran."""
     spans = (
