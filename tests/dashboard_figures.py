@@ -8,7 +8,7 @@ from statistics import median
 from tests.sql_results import Rows, SqlResults
 from touchledger.queries.base import RUN
 from touchledger.reports.dashboard import View
-from touchledger.reports.metrics import DIMENSIONS, METRICS
+from touchledger.reports.metrics import COST_METRICS, DIMENSIONS, METRICS
 
 SINGLE_TOUCH = ("last_click", "first_touch", "lsig_touch")
 TILES = ("visits", "users", "new_users", "registrations", "payments", "failed_payments", "revenue", "spend", "roas")
@@ -25,10 +25,11 @@ def comparable(actual: Rows, expected: Rows) -> list[Rows]:
 
 
 def expected_datasets(sql: SqlResults, view: View) -> dict[str, Rows]:
-    """The rows of each dataset, with more columns than it shows, for a view that filters only on visitors."""
+    """The rows of each dataset, with more columns than it shows, for a view with no filter on single ads."""
     mart = sql["build_visit_mart"]
     dated = mart if view.time_mode == "touch" else _by_event(mart, sql["credit_ledger"])
-    selected = [row for row in dated if all(row[DIMENSIONS[name]] in values for name, values in view.filters.items())]
+    passing, is_selected_ad = _selection(sql, view)
+    selected = _passing(dated, passing)
     shown = _between(selected, view.first_day, view.last_day)
     paid = [row for row in shown if row["is_paid"]]
     day_before = view.first_day - timedelta(1)
@@ -43,7 +44,11 @@ def expected_datasets(sql: SqlResults, view: View) -> dict[str, Rows]:
     over_time = {"period_start": lambda row: period(row["visit_day"])}
     by_value = {"dim_value": lambda row: _text(row[DIMENSIONS[view.dimension]])}
     now, before = _metrics(shown, view.model), _metrics(previous, view.model)
-    costs = _costs(sql, view, paid)
+    on_visitors = {name: values for name, values in view.filters.items() if name != "campaign"}
+    clicks = _between(_passing(dated, on_visitors), view.first_day, view.last_day)
+    clicks = [row for row in clicks if row["is_paid"] and is_selected_ad(row["last_ad_id"])]
+    costs = [row for row in _costs(sql, view, clicks) if is_selected_ad(row["ad_id"])]
+    nothing_billed = [dict.fromkeys(("impressions", "click_count", "cost"), 0)] * _is_billed(view)
     names = {row["campaign_id"]: row["campaign_name"] for row in sql["sync_campaigns"]}
     by_campaign = {
         "campaign_id": lambda row: row["campaign_id"],
@@ -52,7 +57,8 @@ def expected_datasets(sql: SqlResults, view: View) -> dict[str, Rows]:
     }
     unfiltered = _between(mart, view.first_day, view.last_day)
     values = Counter((name, _text(row[column])) for row in unfiltered for name, column in DIMENSIONS.items())
-    cards = [_card(card, costs, paid, view) for card in sql["creative_gallery"]]
+    cards = [_card(card, costs, clicks, view) for card in sql["creative_gallery"] if is_selected_ad(str(card["ad_id"]))]
+    has_cost, paid_levels = now["spend"] is not None, (*LEVELS[1:], "ad_title", "ad_id")
     return {
         **dict.fromkeys(("kpi_sparklines", "payment_series", "funnel_series"), table(shown, **over_time)),
         **dict.fromkeys(("metric_breakdown", "engagement", "funnel_breakdown"), table(shown, **by_value)),
@@ -62,9 +68,11 @@ def expected_datasets(sql: SqlResults, view: View) -> dict[str, Rows]:
         "ad_series": table(paid, **over_time),
         "ad_breakdown": table(paid, **by_value),
         "model_comparison": table(shown, **{view.dimension: by_value["dim_value"]}),
-        "metric_options": [{"metric": name, "is_enabled": True} for name in METRICS],
-        "dimension_options": [{"dimension": name, "is_enabled": True} for name in DIMENSIONS],
-        "delivery_totals": [_delivery(costs)],
+        "metric_options": [{"metric": name, "is_enabled": has_cost or name not in COST_METRICS} for name in METRICS],
+        "dimension_options": [
+            {"dimension": name, "is_enabled": bool(paid) or name not in paid_levels} for name in DIMENSIONS
+        ],
+        "delivery_totals": [_delivery(costs + nothing_billed)],
         "delivery_by_campaign": [key | _delivery(group) for key, group in _groups(costs, by_campaign)],
         "gallery_all": cards,
         "gallery_optimise": [card for card in cards if card["to_optimise"]],
@@ -80,6 +88,30 @@ def expected_datasets(sql: SqlResults, view: View) -> dict[str, Rows]:
     }
 
 
+def _selection(sql: SqlResults, view: View) -> tuple[dict, Callable[[str], bool]]:
+    """The values with which visits pass in each filtered dimension, and the test for ads."""
+    if "campaign" not in view.filters:
+        return dict(view.filters), lambda ad: True
+    aliases, values = sql["campaign_aliases"], set(view.filters["campaign"])
+    campaigns = {row["campaign_id"] for row in aliases if row["alias"] in values}
+    names = values | {row["alias"] for row in aliases if row["campaign_id"] in campaigns}
+    owners = _campaign_of_each_ad(sql)
+    return {**view.filters, "campaign": names}, lambda ad: owners.get(ad) in campaigns
+
+
+def _passing(rows: Rows, filters: dict) -> Rows:
+    return [row for row in rows if all(row[DIMENSIONS[name]] in values for name, values in filters.items())]
+
+
+def _is_billed(view: View) -> bool:
+    return view.filters.keys() <= {"campaign"}
+
+
+def _campaign_of_each_ad(sql: SqlResults) -> dict[str, int | None]:
+    versions = sorted(sql["sync_creatives"], key=lambda version: version["valid_to"] or date.max)
+    return {str(version["ad_id"]): version["campaign_id"] for version in versions}
+
+
 def _by_event(mart: Rows, ledger: Rows) -> Rows:
     visits = {row["visit_id"]: {k: v for k, v in row.items() if not k.endswith(SINGLE_TOUCH)} for row in mart}
     events = []
@@ -123,10 +155,9 @@ def _metrics(rows: Rows, model: str) -> dict:
 
 
 def _costs(sql: SqlResults, view: View, paid: Rows) -> Rows:
-    if not view.filters:
+    if _is_billed(view):
         return _between(sql["load_ad_costs"], view.first_day, view.last_day, "cost_day")
-    versions = sorted(sql["sync_creatives"], key=lambda version: version["valid_to"] or date.max)
-    campaigns = {str(version["ad_id"]): version["campaign_id"] for version in versions}
+    campaigns = _campaign_of_each_ad(sql)
     clicks = ((row["last_ad_id"], row["visit_day"], row.get("ad_cost")) for row in paid)
     return [{"ad_id": ad, "campaign_id": campaigns.get(ad), "cost_day": day, "cost": cost} for ad, day, cost in clicks]
 
@@ -140,7 +171,7 @@ def _delivery(costs: Rows) -> dict:
 
 def _card(card: dict, costs: Rows, paid: Rows, view: View) -> dict:
     spend = _sum([row for row in costs if row["ad_id"] == str(card["ad_id"])], "cost")
-    spend = spend if view.filters else spend or 0.0
+    spend = spend or 0.0 if _is_billed(view) else spend
     clicks = [row for row in paid if row["last_ad_id"] == str(card["ad_id"])]
     revenue = _sum(clicks, f"approved_sum_{view.model}") or 0.0
     roas = revenue / spend if spend and spend > 0 else None

@@ -27,19 +27,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def explained_writes(spark, monkeypatch):
-    """Have every frame print its plan before it is written, so that staged steps are seen too."""
-    frame_class = type(spark.range(0))
-    writer_of = frame_class.write.fget
-
-    def explain_then_write(frame: DataFrame):
-        frame.explain("formatted")
-        return writer_of(frame)
-
-    monkeypatch.setattr(frame_class, "write", property(explain_then_write))
-
-
 def scanned_columns(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
 

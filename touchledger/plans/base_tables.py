@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.attribution.conversions import conversions
+from touchledger.functions.dates import within
 from touchledger.operators import accounts, identity
 from touchledger.operators.channels import ChannelRules
 from touchledger.operators.costs import daily_cpc
@@ -49,6 +50,10 @@ class BaseTables(ABC):
         """The visits after ``describe``, which must treat each row by itself and keep its id and ``load_seq``."""
         return describe(self.visits)
 
+    def whole_visits(self) -> tuple[DataFrame, int]:
+        """The visits of the reporting window with all their fields, and their number of buckets by id, or 0."""
+        return self.visits.where(within("visit_day", *self.settings.report_days)), 0
+
     def visit_lines(self) -> DataFrame:
         """Rows with the fields of every visit, and perhaps of more, from wherever they are cheapest to scan."""
         return self.visits

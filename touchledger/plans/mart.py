@@ -38,13 +38,22 @@ DERIVED_COLUMNS = (
 
 
 def build_visit_mart(tables: BaseTables) -> DataFrame:
-    """The whole mart. The tracker's many pass-through fields join last, and stay out of all earlier shuffles."""
-    visits = tables.visits.where(_in_window(tables.settings))
-    return visits.join(derive(tables, ["visit_id", *DERIVED_COLUMNS]), "visit_id")
+    """The whole mart. The tracker's many pass-through fields join last, and stay out of all earlier shuffles.
 
+    If the visits are stored in buckets, the derived columns are dealt out alike and those fields are never shuffled.
+    """
+    visits, buckets = tables.whole_visits()
+    derived = derive(tables, ["visit_id", *DERIVED_COLUMNS], buckets=buckets)
+    # Spark leaves this shuffle out, unless it has raised the partitions of the credit join to its own minimum.
+    return visits.join(derived.repartition(buckets, "visit_id") if buckets else derived, "visit_id")
 
-def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool = False) -> DataFrame:
-    """The named visit fields and derived columns, for the reporting window or for every dated visit."""
+
+def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool = False, buckets: int = 0) -> DataFrame:
+    """The named visit fields and derived columns, for the reporting window or for every dated visit.
+
+    Args:
+        buckets: If not 0, the number of partitions by visit id in which credit is joined.
+    """
     settings = tables.settings
 
     # Work backwards from the requested columns to what each earlier phase has to provide.
@@ -61,18 +70,19 @@ def derive(tables: BaseTables, columns: Sequence[str], *, whole_history: bool =
         described = _described_by_own_fields(tables, relevant, needed)
         return stage(described) if history or models else described
 
-    groundwork = [describe, partial(late_steps.prepared, tables, {"visit_id", *columns})]
+    shown = relevant if whole_history else _in_window(settings)
+    groundwork = [describe, partial(late_steps.prepared, tables, {"visit_id", *columns}, shown)]
     if models:
         groundwork += [lambda: stage(tables.conversions), lambda: stage(tables.members)]
     visits, finish, *conversions_and_members = concurrently(tables.spark, groundwork)
 
     mart = with_history(visits, history, settings.report_start) if history else visits
-    if not whole_history:
-        mart = mart.where(_in_window(settings))
-    mart = finish(first_channel.prepared(tables, needed_late)(mart))
+    mart = finish(first_channel.prepared(tables, needed_late, shown)(mart.where(shown)))
     if models:
         touches = visits.where(_in_window(settings)).select(*_credit_inputs(models))
         credits = Attribution(touches, *conversions_and_members, models).by_visit()
+        if buckets:
+            mart, credits = (side.repartition(buckets, "visit_id") for side in (mart, credits))
         mart = mart.join(credits, "visit_id", "left").fillna(0, credits.drop("visit_id").columns)
     return mart.select(*columns)
 
@@ -83,9 +93,9 @@ def _described_by_own_fields(tables: BaseTables, relevant: Column, needed: Colle
     inputs = {"load_seq", *needed, *steps.reads}
 
     def classify() -> DataFrame:
-        return tables.map_visits(CHANNEL.behind(inputs).prepared(tables, inputs))
+        return tables.map_visits(CHANNEL.behind(inputs).prepared(tables, inputs, relevant))
 
-    classified, describe = concurrently(tables.spark, [classify, partial(steps.prepared, tables, needed)])
+    classified, describe = concurrently(tables.spark, [classify, partial(steps.prepared, tables, needed, relevant)])
     return describe(classified.where(relevant))
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators import campaigns, channels, costs, creatives, identity
@@ -59,14 +59,18 @@ class Steps:
                 needed.update(step.reads)
         return Steps(self.side, chosen)
 
-    def prepared(self, tables: BaseTables, keep: Collection[str]) -> Callable[[DataFrame], DataFrame]:
-        """Get the dimensions ready, and return what takes visits through all steps to their columns in ``keep``."""
+    def prepared(self, tables: BaseTables, keep: Collection[str], days: Column) -> Callable[[DataFrame], DataFrame]:
+        """Get the dimensions ready, and return what takes visits through all steps to their columns in ``keep``.
+
+        Args:
+            days: A condition on ``visit_day`` that all those visits will meet. Only their clicks are looked up.
+        """
         tables.prepare(*self.dimensions)
         on_clicks = [step for step in self.steps if step.on_clicks]
         fields = sorted({name for step in on_clicks for name in step.reads})
         click, clicks = f"struct({', '.join(fields)})", None
         if on_clicks:
-            described = _through(on_clicks, tables.visit_lines().select(fields).distinct(), tables)
+            described = _through(on_clicks, tables.visit_lines().where(days).select(fields).distinct(), tables)
             clicks = stage(described.selectExpr(f"{click} AS click", "*").drop(*fields))
 
         def apply(visits: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@
 
 import copy
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from touchledger.operators import accounts, identity
+from touchledger.operators import accounts, aliases, identity
 from touchledger.operators.campaigns import CAMPAIGN_SCHEMA, latest_campaign_names, merge_campaigns
 from touchledger.operators.creatives import CREATIVE_SCHEMA, CreativeMerge
 from touchledger.operators.exports import AD_COSTS, HITS, KEYWORD_COSTS, VISITS, DailyFeed
@@ -19,11 +19,15 @@ from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads, flatten_im
 from touchledger.operators.maintenance import latest_exports
 from touchledger.plans.base_tables import BaseTables
 from touchledger.plans.mart import TOUCH_COLUMNS, derive
+from touchledger.session import concurrently
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import literal_rows, stage
 from touchledger.sources.warehouse import Warehouse
 
+# The state that changes with every published mart, and that each derived table notes.
+MART_VERSION = "visit_mart.version"
+
 _CLOCKS = "created_utc timestamp_ntz, created_local timestamp_ntz"
 _PLACEMENT = """
     load_seq bigint, export_day date, cost_day date, campaign_id bigint, campaign_name string, ad_group_name string"""
@@ -43,6 +47,11 @@ OPTIONAL_SCHEMAS = {
 }
 
 
+def is_current(warehouse: Warehouse, table: str) -> bool:
+    """Whether a derived table exists and was built since the mart last changed."""
+    return warehouse.has(table) and warehouse.state(f"{table}.mart") == warehouse.state(MART_VERSION)
+
+
 class Tables(BaseTables):
     """The base tables together with the visit mart, which is derived on demand unless it is stored or given."""
 
@@ -66,6 +75,18 @@ class Tables(BaseTables):
         """The visits, conversions and members that attribution takes, with further mart columns on the visits."""
         return self.mart(*TOUCH_COLUMNS, *visit_columns), self.conversions, self.members
 
+    @cached_property
+    def campaign_aliases(self) -> DataFrame:
+        """Every name of every campaign. Ask for it before filtering the mart, from which the tags come."""
+        return self.derive_aliases()
+
+    def derive_aliases(self) -> DataFrame:
+        """The ``campaign_aliases``, worked out afresh."""
+        _, visits = concurrently(
+            self.spark, [partial(self.prepare, "campaigns", "creatives"), partial(self.mart, *aliases.TAG_INPUTS)]
+        )
+        return aliases.campaign_aliases(self.campaigns, self.creatives, [self.ad_costs, self.keyword_costs], visits)
+
 
 class StoredTables(Tables):
     """The tables that the jobs have published in a warehouse."""
@@ -77,6 +98,17 @@ class StoredTables(Tables):
     def load(self, table: str) -> DataFrame:
         return self.warehouse.read(table, OPTIONAL_SCHEMAS.get(table))
 
+    def whole_visits(self) -> tuple[DataFrame, int]:
+        layout = self.warehouse.layout(VISITS.table)
+        visits = self.warehouse.read_in_buckets(VISITS.table, VISITS.day, *self.settings.report_days)
+        return visits, layout.buckets if layout else 0
+
+    @cached_property
+    def campaign_aliases(self) -> DataFrame:
+        """The published aliases, unless they describe an earlier mart."""
+        table = "campaign_aliases"
+        return self.load(table) if is_current(self.warehouse, table) else self.derive_aliases()
+
     @cached_property
     def visit_mart(self) -> DataFrame:
         """The published mart with all its columns."""

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.dates import within
-from touchledger.operators.campaigns import CAMPAIGN_LABEL
+from touchledger.operators.creatives import latest_versions
 from touchledger.operators.joins import lookup
-from touchledger.operators.maintenance import pick_one, union_all
+from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import Tables
-from touchledger.reports.metrics import Filters, dimension_column, facts, filtered
+from touchledger.reports.metrics import Filters, dimension_column, facts, filtered, resolved
 
 AD_FILTERS = ("campaign", "ad_id", "ad_title")
 
@@ -23,28 +23,30 @@ AD_FILTERS = ("campaign", "ad_id", "ad_title")
 class AdSlice:
     """The ads, costs and paid visits of a period that pass the filters.
 
-    A campaign is named by its label or its bare id, and holds the ads whose latest version is in it. A source
+    A campaign is named by any of its aliases, and holds the ads whose latest version is in it. A source
     filter that lists every paid channel is no filter here.
 
     Attributes:
         costs: Rows shaped like the ad cost table's: the billed ones, or under a filter on visits one per visit.
+        is_billed: Whether they are the billed ones. Figures for which there are none are then 0 and not unknown.
     """
 
     def __init__(
         self, tables: Tables, first_day: date, last_day: date, model: str = "last_click", filters: Filters | None = None
     ):
         self._tables = tables
-        self._on_ads = {name: list(map(str, values)) for name, values in (filters or {}).items() if name in AD_FILTERS}
-        on_visits = {name: values for name, values in (filters or {}).items() if name not in AD_FILTERS}
+        filters = resolved(tables, filters or {})
+        self._on_ads = {name: values for name, values in filters.items() if name in AD_FILTERS}
+        on_visits = {name: values for name, values in filters.items() if name not in AD_FILTERS}
         if "source" in on_visits and set(on_visits["source"]) >= set(tables.rules.paid_channels):
             del on_visits["source"]
-        self._is_billed = not on_visits
+        self.is_billed = not on_visits
 
         columns = ("visit_day", "is_paid", "last_ad_id", *map(dimension_column, on_visits))
         paid = facts(tables, ["revenue", "spend"] if on_visits else ["revenue"], *columns, model=model).where("is_paid")
         visits = filtered(paid.where(within("visit_day", first_day, last_day)), on_visits)
         self._visits = self.of_selected_ads(visits.withColumnRenamed("last_ad_id", "ad_id"))
-        if self._is_billed:
+        if self.is_billed:
             self.costs = self.of_selected_ads(tables.ad_costs.where(within("cost_day", first_day, last_day)))
         else:
             self.costs = lookup(self._visits, self._campaign_of_each_ad(), {"ad": "ad_id"}).selectExpr(
@@ -60,13 +62,12 @@ class AdSlice:
         """The rows whose ``ad_id`` passes the filters on ads."""
         tables, chosen = self._tables, []
         if "ad_id" in self._on_ads:
-            rows = rows.where(F.col("ad_id").cast("string").isin(self._on_ads["ad_id"]))
+            rows = rows.where(F.col("ad_id").cast("string").isin(list(map(str, self._on_ads["ad_id"]))))
         if "ad_title" in self._on_ads:
-            titled = tables.titles.where(F.col("title_history").isin(self._on_ads["ad_title"]))
+            titled = tables.titles.where(F.col("title_history").isin(list(self._on_ads["ad_title"])))
             chosen.append(titled.selectExpr("string(ad_id) AS ad"))
-        if (names := self._on_ads.get("campaign")) is not None:
-            is_named = F.expr(CAMPAIGN_LABEL).isin(names) | F.col("campaign_id").cast("string").isin(names)
-            chosen.append(lookup(self._campaign_of_each_ad(), tables.campaigns, ["campaign_id"]).where(is_named))
+        if "campaign" in self._on_ads:
+            chosen.append(self._on_ads["campaign"].owned(self._campaign_of_each_ad()))
         for ads in chosen:
             rows = lookup(rows, ads.select("ad"), {"ad": "string(ad_id)"}, how="semi")
         return rows
@@ -85,12 +86,11 @@ class AdSlice:
         return union_all([costs, self._visits.select("ad_id", "approved_sum")])
 
     def _completed(self, figures: DataFrame) -> DataFrame:
-        known = ["impressions", "click_count", "spend", "revenue"] if self._is_billed else ["revenue"]
+        known = ["impressions", "click_count", "spend", "revenue"] if self.is_billed else ["revenue"]
         return figures.fillna(0, known).selectExpr("*", "IF(spend > 0, revenue / spend, NULL) AS roas")
 
     def _campaign_of_each_ad(self) -> DataFrame:
-        latest = pick_one(self._tables.creatives, ["ad_id"], [F.desc_nulls_first("valid_to"), F.desc("valid_from")])
-        return latest.selectExpr("string(ad_id) AS ad", "campaign_id")
+        return latest_versions(self._tables.creatives).selectExpr("string(ad_id) AS ad", "campaign_id")
 
 
 def _sums() -> list[Column]:

@@ -1,5 +1,6 @@
 """Reports on what ads cost and what they bring in."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -122,6 +123,7 @@ def creative_gallery(
     filters: Filters | None = None,
     min_roas: float = MIN_ROAS,
     idle_days: int = IDLE_DAYS,
+    link_template: str | None = None,
 ) -> DataFrame:
     """A card for each live ad with its text, image, history, and spend and revenue in the period.
 
@@ -129,18 +131,28 @@ def creative_gallery(
         mode: 'all', 'optimise' for ads that return less than ``min_roas``, or 'reactivate' for ads that
             were last shown at least ``idle_days`` before the run.
         filters: Dashboard filters, which apply as ``AdSlice`` describes.
+        link_template: The address of an ad in the platform, with ``{ad_id}``, ``{ad_group_id}`` or ``{campaign_id}``
+            in it. It adds ``platform_link``, which is null for an ad that lacks an id that the template needs.
     """
     if mode not in GALLERY_MODES:
         raise ValueError(f"unknown gallery mode {mode!r}; choose from {', '.join(GALLERY_MODES)}")
     cards = _judged_ads(tables, AdSlice(tables, first_day, last_day, model, filters), min_roas, idle_days)
     shown = lookup(cards.join(tables.titles, "ad_id", "left"), tables.images, ["image_hash"], spread_by="ad_id")
+    if link_template:
+        shown = shown.withColumn("platform_link", _platform_link(link_template))
     return shown.where(GALLERY_MODES[mode]).selectExpr(
         *("ad_id", "ad_state", "title", "body", "href", "preview_url", "title_history", "version_count"),
         *("spend", "revenue", "roas", "IF(spend > 0, (revenue - spend) / spend, NULL) AS efficiency"),
         *("last_active_day", "to_optimise", "to_reactivate"),
+        *(["platform_link"] if link_template else []),
     )
 
 
+def _platform_link(template: str) -> Column:
+    parts = re.split(r"\{(ad_id|ad_group_id|campaign_id)\}", template)
+    return F.concat(*(F.col(part).cast("string") if place % 2 else F.lit(part) for place, part in enumerate(parts)))
+
+
 def compare_selections(
     tables: Tables, first_day: date, last_day: date, selections: Mapping[str, Filters], model: str = "last_click"
 ) -> DataFrame:

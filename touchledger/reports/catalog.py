@@ -13,6 +13,7 @@ from touchledger.operators.identity import identity_components
 from touchledger.plans.tables import Tables
 from touchledger.quality import reconcile
 from touchledger.reports import advertising, goals, revenue, traffic
+from touchledger.reports.campaign_page import campaign_filter_totals
 
 _CHANNEL = ("is_significant", "last_source")
 
@@ -47,6 +48,8 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "mask_cost_metrics": advertising.masked_cost_metrics,
     "creative_gallery": lambda tables: advertising.creative_gallery(tables, *tables.settings.report_days),
     "creative_version_report": lambda tables: advertising.creative_versions(tables, *tables.settings.report_days),
+    "campaign_aliases": lambda tables: tables.campaign_aliases,
+    "campaign_filter_page": lambda tables: campaign_filter_totals(tables, *tables.settings.month_to_date),
     "creative_at_click": lambda tables: creative_at_click(
         tables.mart("visit_id", "visit_day", "last_ad_id"), tables.creatives
     ),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchledger.attribution.models import MEASURES, MODEL_NAMES
 from touchledger.functions.expressions import stack
+from touchledger.operators.aliases import CampaignSelection
 from touchledger.plans.mart import LEVELS
 from touchledger.plans.tables import Tables
 
@@ -58,7 +59,7 @@ COST_METRICS = tuple(name for name, sql in METRICS.items() if "ad_cost" in sql)
 # The mart columns that metrics read, apart from credit.
 VISIT_INPUTS = ("visit_ts", "user_key", "is_new_user", "duration", "page_views", "bounce", "ad_cost")
 
-Filters = Mapping[str, Collection[str | int]]
+Filters = Mapping[str, Collection[str | int] | CampaignSelection]
 
 
 def facts(tables: Tables, metrics: Sequence[str], *columns: str, model: str = "last_click") -> DataFrame:
@@ -80,10 +81,21 @@ def dimension_column(dimension: str) -> str:
     return DIMENSIONS[_require(dimension, DIMENSIONS, "dimension")]
 
 
+def resolved(tables: Tables, filters: Filters) -> Filters:
+    """The filters, with the values of a campaign filter replaced by the campaigns that they select."""
+    if "campaign" not in filters or isinstance(filters["campaign"], CampaignSelection):
+        return filters
+    selection = CampaignSelection(tables.spark, filters["campaign"], lambda: tables.campaign_aliases)
+    return {**filters, "campaign": selection}
+
+
 def filtered(rows: DataFrame, filters: Filters) -> DataFrame:
-    """The rows that have one of the listed values in every filtered dimension."""
+    """The rows that have one of the listed values in every filtered dimension, or name a selected campaign."""
     for dimension, values in filters.items():
-        rows = rows.where(F.col(dimension_column(dimension)).isin(list(values)))
+        if isinstance(values, CampaignSelection):
+            rows = values.named(rows, dimension_column(dimension))
+        else:
+            rows = rows.where(F.col(dimension_column(dimension)).isin(list(values)))
     return rows
 
 

@@ -12,7 +12,7 @@ from touchledger.attribution.models import MODEL_NAMES, SINGLE_TOUCH_NAMES, cred
 from touchledger.functions.dates import period_start, sql_literal, within
 from touchledger.operators.maintenance import union_all
 from touchledger.plans.tables import Tables
-from touchledger.reports.metrics import COST_METRICS, Filters, aggregates, dimension_column, facts, filtered
+from touchledger.reports.metrics import COST_METRICS, Filters, aggregates, dimension_column, facts, filtered, resolved
 from touchledger.sources.scratch import stage, stage_all
 
 # Credit is dated by the credited visit ('touch') or by the conversion ('event'). A share of a conversion
@@ -142,7 +142,7 @@ def metric_series(
     tables: Tables, metric: str, dimension: str, grain: str, model: str = "last_click", filters: Filters | None = None
 ) -> DataFrame:
     """One metric by period and dimension. Credit is settled over all visits before the filters apply."""
-    column, filters = dimension_column(dimension), filters or {}
+    column, filters = dimension_column(dimension), resolved(tables, filters or {})
     rows = facts(tables, ["visits", metric], "visit_day", column, *map(dimension_column, filters), model=model)
     cells = filtered(rows, filters).groupBy(period_start("visit_day", grain), F.col(column).cast("string"))
     totals = cells.agg(*aggregates(["visits", metric])).toDF("period_start", "dim_value", "visits", "metric_value")
