@@ -2,7 +2,7 @@
 
 import csv
 import inspect
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -87,6 +87,64 @@ def _check_restatement(rows: Rows, sql: SqlResults) -> None:
     assert_same_rows(rows, changes)
 
 
+def _check_restated_creatives(rows: Rows, sql: SqlResults) -> None:
+    runs = sql.without("snapshot_day = DATE '2025-11-10'", "ad_pages", "ad_lookups"), sql
+    old, new = ({(row["ad_id"], row["valid_from"]): row for row in run["sync_creatives"]} for run in runs)
+
+    def kind(key: tuple) -> str:
+        if key in old and key in new:
+            return "same" if old[key] == new[key] else "changed"
+        return "added" if key in new else "removed"
+
+    changes = [
+        row | {"change_kind": kind(key), "old_valid_to": old.get(key, {}).get("valid_to")}
+        for key, row in (old | new).items()
+    ]
+    assert_same_rows(rows, changes)
+
+
+def _check_stored_copies(rows: Rows, sql: SqlResults) -> None:
+    tables = {table: table for table in ("credit_ledger", "client_identity", "identity_members")}
+    expected = [
+        {"table_name": table, "run_day": day, "row_count": len(run[definition]), "is_superseded": run is not sql}
+        for day, run in {RUN.previous_run_day: sql.a_week_ago(), RUN.run_day: sql}.items()
+        for table, definition in (tables | {"visit_mart": "report_visits"}).items()
+    ]
+    assert_same_rows(_only(rows, *expected[0]), expected)
+    assert len({row["location"] for row in rows}) == 8
+
+
+def _check_revenue_changes(rows: Rows, sql: SqlResults) -> None:
+    select = """SELECT model, conversion_id, last_source, share * amount AS revenue
+                FROM credit_ledger JOIN report_visits USING (visit_id) WHERE outcome = 'approved'"""
+    runs = sql.a_week_ago(), sql
+    ledgers = [run.select(select) for run in runs]
+    old, new = ({row["payment_id"]: row for row in run["flag_payments"]} for run in runs)
+    was_credited, is_credited = ({share["conversion_id"] for share in ledger} for ledger in ledgers)
+
+    def cause(payment: str) -> str:
+        causes = {
+            "new": payment not in old,
+            "vanished": payment not in new,
+            "changed": old.get(payment) != new.get(payment),
+            "linked": payment not in was_credited,
+            "unlinked": payment not in is_credited,
+        }
+        return next((name for name, applies in causes.items() if applies), "kept")
+
+    cells = defaultdict(lambda: {"payments": set(), "old_revenue": 0.0, "new_revenue": 0.0})
+    for column, ledger in zip(("old_revenue", "new_revenue"), ledgers, strict=True):
+        for share in ledger:
+            cell = cells[share["model"], share["last_source"], cause(share["conversion_id"])]
+            cell["payments"].add(share["conversion_id"])
+            cell[column] += share["revenue"]
+    expected = [
+        {"model": model, "source": source, "cause": why, **cell, "payments": len(cell["payments"])}
+        for (model, source, why), cell in cells.items()
+    ]
+    assert_same_rows(rows, expected)
+
+
 def _check_refreshed_tables(rows: Rows, sql: SqlResults) -> None:
     select = """
         SELECT 'dashboard_aggregates' AS table_name, visit_day AS report_day, count(*) AS row_count,
@@ -204,6 +262,9 @@ _CHECKS: dict[str, Callable[[Rows, SqlResults], None]] = {
     "daily_sync": _check_daily_sync,
     "quality_report": _check_quality_report,
     "restate_mart": _check_restatement,
+    "restate_creatives": _check_restated_creatives,
+    "list_superseded_tables": _check_stored_copies,
+    "explain_revenue_changes": _check_revenue_changes,
     "refresh_dashboard_tables": _check_refreshed_tables,
     "attribute_markov": _check_removal_effects,
     "approx_unique_users": _check_user_estimates,

@@ -54,7 +54,7 @@ class Attribution:
     """The given models, applied to the same visits and conversions. See ``Journeys`` for the inputs.
 
     Args:
-        carry: Columns of the chosen visits that ``choices`` should return as well.
+        carry: Columns of the credited visits that ``choices`` and ``ledger`` should return as well.
     """
 
     def __init__(
@@ -103,7 +103,7 @@ class Attribution:
             goals = self._goals().select("journey", *self._journeys.conversion_columns, *(f"total_{n}" for n in names))
             shares = {name: [f"try_divide(weight_{name}, total_{name}[band_{name}])"] for name in names}
             parts.append(self._journeys.eligible_pairs(goals).select("*", stack(shares, "model", "share")))
-        return union_all(part.select(*LEDGER_COLUMNS) for part in parts)
+        return union_all(part.select(*LEDGER_COLUMNS, *self._carry) for part in parts)
 
     def _forward_pass(self) -> DataFrame:
         """Each conversion once per journey, with its best visits and the weight of its eligible ones there."""

@@ -3,26 +3,28 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from touchledger.attribution.models import MODEL_NAMES
 from touchledger.functions.dates import GRAINS
-from touchledger.jobs import daily, deliveries, exports, marts, propensity
-from touchledger.operators.exports import DAILY_FEEDS, HITS
+from touchledger.jobs import advertising, daily, deliveries, exports, marts, migration, propensity, retention
+from touchledger.operators.exports import COST_FEEDS, DAILY_FEEDS, HITS
 from touchledger.operators.maintenance import union_all
-from touchledger.plans.tables import StoredTables
+from touchledger.plans.tables import StoredTables, is_current
 from touchledger.reports import dashboard, traffic
 from touchledger.reports.catalog import REPORTS
-from touchledger.reports.metrics import DIMENSIONS, METRICS
+from touchledger.reports.metrics import DIMENSIONS, METRICS, resolved
+from touchledger.reports.restatement import revenue_changes
 from touchledger.reports.revenue import MODELS_BY_TIME_MODE
 from touchledger.session import build_session
 from touchledger.settings import Settings
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import temporary_stages
 from touchledger.sources.warehouse import Warehouse
-from touchledger.streaming.exports import spend_stream, visits_stream
+from touchledger.streaming.exports import spend_stream, table_stream
 from touchledger.streaming.identity import identity_stream
 from touchledger.streaming.logs import log_watch, run_board
 from touchledger.streaming.payments import failed_payments_stream
@@ -32,7 +34,7 @@ log = logging.getLogger(__name__)
 FEEDS = {feed.table: feed for feed in (*DAILY_FEEDS, HITS)}
 DERIVED_TABLES = marts.DASHBOARD_TABLES | {"propensity_model": propensity.train}
 STREAMS = {
-    "visits": lambda settings: visits_stream(),
+    **{table: lambda settings, feed=feed: table_stream(feed) for table, feed in FEEDS.items()},
     "ad_spend": lambda settings: spend_stream(),
     "identity": lambda settings: identity_stream(settings.history_start),
     "failed_payments": failed_payments_stream,
@@ -78,6 +80,34 @@ def _deliveries(options: Namespace, warehouse: Warehouse) -> None:
     _deliver(report.orderBy(report.export_day.desc(), "feed"), options.output)
 
 
+def _quarantine(options: Namespace, warehouse: Warehouse) -> None:
+    """Show each cost report as quarantined, repaired or loaded, those that are set aside first and with the reason."""
+    report = union_all(deliveries.quarantine_report(warehouse, feed) for feed in COST_FEEDS)
+    _deliver(report.orderBy(report.reason.isNull(), report.export_day.desc(), "feed"), options.output)
+
+
+def _copies(options: Namespace, warehouse: Warehouse) -> None:
+    """List the stored copies of the rebuilt tables, and which of them are superseded and can be released."""
+    _deliver(retention.stored_copies(warehouse, options.tables).orderBy("run_day", "table_name"), options.output)
+
+
+def _changes(options: Namespace, tables: StoredTables) -> None:
+    """Explain how each channel's revenue has moved since the stored run of --previous-run-day."""
+    run = tables.settings.previous_run()
+    earlier = StoredTables(retention.as_of_run(tables.warehouse, run.run_day), run)
+    _deliver(revenue_changes(earlier, tables), options.output)
+
+
+def _rewind(options: Namespace, warehouse: Warehouse) -> None:
+    """Show the creative history as it stood before the snapshot of a day."""
+    _deliver(advertising.creatives_before(warehouse, options.day), options.output)
+
+
+def _bucket(options: Namespace, warehouse: Warehouse) -> None:
+    """Rewrite the visits in so many buckets by id, so that the mart is built without shuffling their fields."""
+    migration.fit_buckets(warehouse, FEEDS["visits"], options.count)
+
+
 def _load(options: Namespace, tables: StoredTables) -> None:
     """Load the new exports of one feed, such as the hits, which the daily run leaves out."""
     daily.load_feed(tables.warehouse, Landing(tables.spark, options.landing), FEEDS[options.name])
@@ -95,15 +125,18 @@ def _report(options: Namespace, tables: StoredTables) -> None:
 
 def _dashboard(options: Namespace, tables: StoredTables) -> None:
     """Compute all the dashboard's datasets from the stored tables."""
-    events = tables.load("event_credits") if marts.is_current(tables.warehouse, "event_credits") else None
-    for name, dataset in dashboard.datasets(tables, _view(options, tables.settings), events).items():
+    events = tables.load("event_credits") if is_current(tables.warehouse, "event_credits") else None
+    view = replace(_view(options, tables.settings), link_template=options.link_template)
+    for name, dataset in dashboard.datasets(tables, view, events).items():
         _deliver(dataset.rows, f"{options.output}/{name}")
 
 
 def _chart(options: Namespace, tables: StoredTables) -> None:
     """Answer one chart from the published dashboard_aggregates."""
     totals = _derived(tables.warehouse, "dashboard_aggregates")
-    _deliver(dashboard.chart_from_aggregates(totals, _view(options, tables.settings)), options.output)
+    view = _view(options, tables.settings)
+    view = replace(view, filters=resolved(tables, view.filters))
+    _deliver(dashboard.chart_from_aggregates(totals, view), options.output)
 
 
 def _users(options: Namespace, tables: StoredTables) -> None:
@@ -130,7 +163,7 @@ def _streamed(options: Namespace, tables: StoredTables) -> None:
 
 def _derived(warehouse: Warehouse, table: str) -> DataFrame:
     rows = warehouse.read(table)
-    if not marts.is_current(warehouse, table):
+    if not is_current(warehouse, table):
         log.warning("%s describes an earlier mart; publish it again", table)
     return rows
 
@@ -187,18 +220,28 @@ def _parser() -> ArgumentParser:
     add("chart", _chart, _view_options(), output)
     add("users", _users, output)
     add("score", _score, output)
+    add("changes", _changes, output)
 
     page = add("dashboard", _dashboard, _view_options())
     page.add_argument("--output", required=True, help="a new folder, which gets one Parquet table per dataset")
+    page.add_argument("--link-template", help="the address of an ad in the platform, with {ad_id} or {campaign_id}")
 
     stream = add("stream", _stream, landing)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
     add("streamed", _streamed, output).add_argument("name", choices=STREAMS)
 
-    for name, run in (("status", _status), ("deliveries", _deliveries)):
-        command = commands.add_parser(name, parents=[_warehouse_options(), output], help=run.__doc__)
+    def add_without_run(name: str, run: Callable[[Namespace, Warehouse], None], *options: ArgumentParser):
+        command = commands.add_parser(name, parents=[_warehouse_options(), *options], help=run.__doc__)
         command.set_defaults(command=run)
+        return command
+
+    add_without_run("status", _status, output)
+    add_without_run("deliveries", _deliveries, output)
+    add_without_run("quarantine", _quarantine, output)
+    add_without_run("copies", _copies, output).add_argument("--tables", nargs="+", default=retention.REBUILT_TABLES)
+    add_without_run("rewind", _rewind, output).add_argument("day", type=date.fromisoformat)
+    add_without_run("bucket", _bucket).add_argument("count", type=int)
     return parser
 
 

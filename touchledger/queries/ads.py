@@ -1,14 +1,18 @@
 """The ad platform's dimensions and prices."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.jobs import advertising
+from touchledger.functions.dates import on_days
+from touchledger.jobs import advertising, marts
 from touchledger.operators import creatives
 from touchledger.operators.campaigns import campaigns_to_fetch
 from touchledger.operators.listings import IMAGE_SCHEMA, flatten_ads
 from touchledger.operators.maintenance import union_all
 from touchledger.quality.checks import dimension_sizes
 from touchledger.queries.base import RUN, feeds, landed
+from touchledger.sources.scratch import temporary_stages
 from touchledger.sources.warehouse import Warehouse
 
 
@@ -22,15 +26,33 @@ def sync_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_creatives(spark: SparkSession, folder: str) -> DataFrame:
     """The versioned history of ad creatives, in which an ad is closed only once its deletion is confirmed."""
-    warehouse, landing = Warehouse.scratch(spark), feeds(spark, folder)
-    advertising.sync_creatives(warehouse, landing.read("ad_pages"), landing.read("ad_lookups"), RUN.history_start)
+    warehouse = Warehouse.scratch(spark)
+    advertising.load_creatives(warehouse, feeds(spark, folder), RUN.history_start)
     return warehouse.read("creatives")
 
 
+def restate_creatives(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each stored version when the snapshot of three weeks ago arrives late, and on its own."""
+    warehouse, landing, histories = Warehouse.scratch(spark), feeds(spark, folder), []
+    is_late = on_days("snapshot_day", [RUN.run_day - timedelta(weeks=3)])
+    for arriving in (~is_late, is_late):
+        pages, lookups = (landing.read(feed).where(arriving) for feed in ("ad_pages", "ad_lookups"))
+        with temporary_stages(spark):
+            advertising.sync_creatives(warehouse, pages, lookups, RUN.history_start)
+        histories.append(warehouse.read("creatives"))
+    return creatives.version_changes(*histories)
+
+
+def campaign_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """The published table from every id, label, current name, former name and link tag to its campaign."""
+    with temporary_stages(spark):
+        return marts.publish_aliases(Warehouse.scratch(spark), landed(spark, folder))
+
+
 def sync_images(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad image ever listed, as its latest listing describes it."""
     warehouse = Warehouse.scratch(spark)
-    advertising.sync_images(warehouse, feeds(spark, folder).read("image_pages"))
+    advertising.load_images(warehouse, feeds(spark, folder))
     return warehouse.read("images", IMAGE_SCHEMA).drop("listed_on")
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.jobs import marts
+from touchledger.operators.aliases import TAG_INPUTS
 from touchledger.operators.maintenance import union_all
 from touchledger.plans.mart import build_visit_mart
 from touchledger.queries.base import RUN, landed
 from touchledger.reports import advertising, dashboard, goals, revenue, traffic
+from touchledger.reports.campaign_page import campaign_filter_totals
+from touchledger.reports.restatement import revenue_changes
 from touchledger.sources.scratch import stage, stage_all, temporary_stages
 from touchledger.sources.warehouse import Warehouse
 
@@ -62,6 +65,12 @@ def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.cohort_payback(landed(spark, folder))
 
 
+def explain_revenue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each channel's revenue has moved since last week's rebuild, under each model."""
+    tables = landed(spark, folder)
+    return revenue_changes(tables.previous_run(), tables)
+
+
 def approx_conversion_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of the time from first touch to payment or registration, per channel."""
     return revenue.conversion_lag(landed(spark, folder))
@@ -133,6 +142,13 @@ def guard_ad_slices(spark: SparkSession, folder: str) -> DataFrame:
     return advertising.compare_selections(tables, *RUN.month_to_date, selections)
 
 
+def campaign_filter_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Last month's totals of the dashboard under every value of its campaign filter, by last click."""
+    tables = landed(spark, folder)
+    columns = ("visit_day", "user_key", "ad_cost", "approved_sum_last_click", *TAG_INPUTS)
+    return campaign_filter_totals(tables.with_mart(stage(tables.mart(*columns))), *RUN.month_to_date)
+
+
 def creative_version_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks, spend and revenue of each version of each ad, to judge whether an edit paid off."""
     return advertising.creative_versions(landed(spark, folder), *RUN.report_days)

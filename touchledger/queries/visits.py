@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.functions.dates import sql_literal
-from touchledger.jobs import marts
+from touchledger.jobs import daily, exports, marts, retention
 from touchledger.operators.channels import ChannelRules, label_referrals
+from touchledger.operators.exports import VISITS
 from touchledger.plans import mart
+from touchledger.plans.tables import StoredTables
 from touchledger.queries.base import RUN, landed
 from touchledger.session import concurrently
 from touchledger.sources.landing import starter_rules
@@ -74,6 +76,15 @@ def build_visit_mart(spark: SparkSession, folder: str) -> DataFrame:
         return marts.publish_mart(Warehouse.scratch(spark), mart.build_visit_mart(tables))
 
 
+def build_bucketed_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The same mart as a large warehouse builds it: from visits in buckets, whose fields are never shuffled again."""
+    warehouse, tables = Warehouse.scratch(spark), landed(spark, folder)
+    with temporary_stages(spark):
+        exports.load_landed(warehouse, tables.landing, VISITS, buckets=spark.sparkContext.defaultParallelism)
+        daily.load_feeds(warehouse, tables)
+        return marts.rebuild_mart(warehouse, StoredTables(warehouse, RUN))
+
+
 def restate_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The visits of the previous run's mart that late data has added, removed or changed since."""
     warehouse, tables = Warehouse.scratch(spark), landed(spark, folder)
@@ -83,5 +94,14 @@ def restate_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_changes(earlier, restated.where(f"visit_day < {sql_literal(RUN.previous_run_day)}"))
 
 
+def list_superseded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The copies of mart, ledger and identity tables after two rebuilds, and which of them can be released."""
+    warehouse, tables = Warehouse.scratch(spark), landed(spark, folder)
+    for run in (tables.previous_run(), tables):
+        with temporary_stages(spark):
+            marts.publish_ledger(warehouse, run.with_mart(marts.rebuild_mart(warehouse, run)))
+    return retention.stored_copies(warehouse).drop("copy_state")
+
+
 def _all_visits(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return mart.derive(landed(spark, folder), ["visit_id", *columns], whole_history=True)
