@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.all_queries import assert_right, running
 from tests.made_up_feeds import awkward_feeds, write_feeds
 from tests.sql_results import SqlResults, assert_same_rows
+from touchledger.attribution import journeys
 from touchledger.operators import joins
 from touchledger.operators import running as running_totals
 from touchledger.operators.joins import lookup, range_join
@@ -39,6 +40,7 @@ class TestWithTinyThresholds:
             patch.setattr(running_totals, "ROWS_PER_SLICE", 3)
             patch.setattr(running_totals, "MIN_SLICES_PER_KEY", 2)
             patch.setattr(joins, "TILE_ROWS", 4)
+            patch.setattr(journeys, "FEW_COPIES", 0)
             with running(spark, folder, SIZE_DEPENDENT) as futures:
                 yield futures, SqlResults(folder)
 

@@ -19,6 +19,9 @@ from touchledger.operators.maintenance import union_all
 from touchledger.operators.running import Expressions, Timeline
 from touchledger.sources.scratch import stage, stage_all
 
+# An account with no more users, or no more conversions, than this makes few copies, and never gets a journey.
+FEW_COPIES = 16
+
 
 class Journeys:
     """The events of all journeys, staged and ready for running totals. The inputs are read more than once.
@@ -40,10 +43,9 @@ class Journeys:
     def __init__(self, visits: DataFrame, conversions: DataFrame, members: DataFrame, *, eligibility: bool = False):
         self.conversion_columns = conversions.columns
         self._visit_columns = [name for name in visits.columns if name != "user_key"]
-        routes = stage(_routes(visits, conversions, members))
-        user_routes = routes.select("user_key", "journey").distinct()
+        user_routes, account_routes = _routes(visits, conversions, members)
         touches = _eligibility_events(visits, user_routes) if eligibility else _visit_events(visits, user_routes)
-        goals = lookup(conversions, routes.select("account_id", "journey").distinct(), ["account_id"], how="inner")
+        goals = lookup(conversions, account_routes, ["account_id"], how="inner")
         # Visits come before conversions of the same instant. Hashing lets a burst at one instant be sliced.
         self.events = stage(
             union_all(
@@ -96,14 +98,22 @@ def count_candidates(visits: DataFrame, conversions: DataFrame, members: DataFra
     return with_uid_count(conversions, members).join(reached.select(*key, *counts), key, "left").fillna(0, counts)
 
 
-def _routes(visits: DataFrame, conversions: DataFrame, members: DataFrame) -> DataFrame:
-    """For each membership with both visits and conversions, the journey on which they meet."""
-    converting = lookup(members, conversions.groupBy("account_id").agg(F.count("*").alias("goals")), ["account_id"])
-    sized = lookup(converting, visits.groupBy("user_key").agg(F.count("*").alias("visits")), ["user_key"])
-    active = sized.where("coalesce(goals, 0) > 0 AND coalesce(visits, 0) > 0")
-    choices = active.groupBy("account_id").agg(F.expr("sum(visits) < sum(goals) - max(goals) AS copies_visits"))
-    journey = "IF(copies_visits, concat('a', account_id), concat('u', user_key)) AS journey"
-    return lookup(active, choices.where("copies_visits"), ["account_id"]).selectExpr("user_key", "account_id", journey)
+def _routes(visits: DataFrame, conversions: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The journeys of each user, and those of each account. Only the users of busy accounts have visits counted."""
+    mentions = [members.selectExpr("account_id", "1 AS users"), conversions.selectExpr("account_id", "1 AS goals")]
+    sizes = union_all(mentions).groupBy("account_id").agg(*(F.count(name).alias(name) for name in ("users", "goals")))
+    busy, of_user = sizes.where(f"least(users, goals) > {FEW_COPIES}"), "concat('u', user_key)"
+    if busy.count() == 0:
+        routes = members.selectExpr("user_key", "account_id", f"{of_user} AS journey")
+        return routes.drop("account_id").distinct(), routes.drop("user_key")
+
+    seats = stage(lookup(members, busy, ["account_id"], how="inner"))
+    counted = lookup(visits, seats.select("user_key").distinct(), ["user_key"], how="semi").groupBy("user_key").count()
+    active = lookup(seats, counted, ["user_key"], how="inner").groupBy("account_id")
+    choices = active.agg(F.expr("sum(count) < sum(goals) - max(goals) AS copies_visits"))
+    journey = f"IF(copies_visits, concat('a', account_id), {of_user}) AS journey"
+    routes = stage(lookup(members, choices, ["account_id"]).selectExpr("user_key", "account_id", journey))
+    return routes.drop("account_id").distinct(), routes.drop("user_key").distinct()
 
 
 def _visit_events(visits: DataFrame, user_routes: DataFrame) -> DataFrame:
