@@ -23,6 +23,7 @@ SIZE_DEPENDENT = (
     "attribute_custom_weight",
     "visit_credits",
     "credit_ledger",
+    "explain_revenue_changes",
     "revenue_metrics",
     "attribute_markov",
     "run_error_budget",

@@ -54,7 +54,7 @@ class Attribution:
     """The given models, applied to the same visits and conversions. See ``Journeys`` for the inputs.
 
     Args:
-        carry: Columns of the credited visits that ``choices`` and ``ledger`` should return as well.
+        carry: Columns of the credited visits that ``choices`` returns as well, and by which ``shares`` totals.
     """
 
     def __init__(
@@ -103,7 +103,29 @@ class Attribution:
             goals = self._goals().select("journey", *self._journeys.conversion_columns, *(f"total_{n}" for n in names))
             shares = {name: [f"try_divide(weight_{name}, total_{name}[band_{name}])"] for name in names}
             parts.append(self._journeys.eligible_pairs(goals).select("*", stack(shares, "model", "share")))
-        return union_all(part.select(*LEDGER_COLUMNS, *self._carry) for part in parts)
+        return union_all(part.select(*LEDGER_COLUMNS) for part in parts)
+
+    def shares(self) -> DataFrame:
+        """The ledger's total ``share`` per ``model``, conversion and value of the carried columns, such as a channel.
+
+        No conversion meets a visit. It is placed once among the visits of each value that occurs on its journey,
+        and finds their weight there as a running total. So this is for columns with few values.
+        """
+        conversion, parts = self._journeys.conversion_columns, []
+        if self._single:
+            parts.append(self.choices().selectExpr("*", "1D AS share"))
+        if self._multi:
+            touches, group = self._journeys.events.where("pool IS NOT NULL"), ["pool", *self._carry]
+            goals = lookup(self._goals(), touches.select("journey", *group).distinct(), ["journey"], how="inner")
+            sums, shares = {"eligible": "sign"}, {}
+            for name, bands in ((model.name, range(model.bands)) for model in self._multi):
+                sums |= {f"own_{name}_{band}": f"IF(band_{name} = {band}, sign * weight_{name}, 0D)" for band in bands}
+                terms = (f"coalesce(try_divide(own_{name}_{band}, total_{name}[{band}]), 0D)" for band in bands)
+                shares[name] = [" + ".join(terms)]
+            scanned = self._journeys.timeline.running(union_all([touches, goals]), sums=sums, apart_by=group)
+            parts.append(scanned.where("sign IS NULL AND eligible > 0").select("*", stack(shares, "model", "share")))
+        key = ["model", *conversion, *self._carry]
+        return union_all(part.select(*key, "share") for part in parts).groupBy(key).agg(F.sum("share").alias("share"))
 
     def _forward_pass(self) -> DataFrame:
         """Each conversion once per journey, with its best visits and the weight of its eligible ones there."""

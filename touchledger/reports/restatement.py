@@ -49,10 +49,8 @@ def _payments(tables: Tables, run: str) -> DataFrame:
     visits, conversions, members = tables.attribution_inputs("is_significant", "last_source")
     models = [standard_model(name, settings) for name in MODEL_NAMES]
     inputs = stage_all(visits, conversions.where("outcome = 'approved'"), members)
-    # The ledger is never stored: its rows are added up per channel in the tasks that form them.
-    shares = Attribution(*inputs, models, carry=["last_source"]).ledger()
-    by_channel = shares.groupBy(F.expr("conversion_id AS payment_id"), "model", F.expr("last_source AS source"))
-    totals = by_channel.agg(F.expr("sum(share * amount) AS revenue")).groupBy("payment_id")
-    credits = totals.agg(F.expr(f"collect_list(struct('{run}' AS run, model, source, revenue)) AS {run}_credits"))
+    shares = Attribution(*inputs, models, carry=["last_source"]).shares()
+    credit = f"struct('{run}' AS run, model, last_source AS source, share * amount AS revenue)"
+    credits = shares.groupBy(F.expr("conversion_id AS payment_id")).agg(F.expr(f"collect_list({credit}) {run}_credits"))
     facts = f"struct(outcome, amount, account_id, created_local) AS {run}_payment"
     return flagged.selectExpr("payment_id", facts).join(credits, "payment_id", "left")
