@@ -69,6 +69,17 @@ def test_later_reports_pass_a_broken_one_and_its_repair_undoes_none_of_them(land
     assert warehouse.version == version
 
 
+def test_neither_a_refetch_under_way_nor_an_empty_download_takes_the_stored_lines(landing, warehouse):
+    path = land(landing, 2, report({1: 100}))
+    spend_stream().drain(landing, warehouse)
+    path.unlink()
+    spend_stream().drain(landing, warehouse)
+    assert (spend(warehouse), states(warehouse)) == ({1: 100}, {2: "loaded"})
+    land(landing, 2, "", "retry.tsv")
+    spend_stream().drain(landing, warehouse)
+    assert (spend(warehouse), states(warehouse)) == ({1: 100}, {2: "quarantined"})
+
+
 def test_a_running_stream_notices_a_repair_in_place(landing, warehouse):
     def await_state(state: str) -> None:
         deadline = time.monotonic() + 180

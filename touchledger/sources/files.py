@@ -4,10 +4,19 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file, or without a ``size`` a folder."""
+
+    name: str
+    size: int | None
+    modified_at: int
+
+
 class Files:
     """Access to the Hadoop file system that holds ``root``."""
 
@@ -34,11 +43,19 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def version(self, path: str) -> str:
-        """A digest of the names, sizes and times of the entries at ``path``, which changes when any is rewritten."""
-        entries = self._system.listStatus(self._path(path))
-        listing = sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
-        return hashlib.sha256(repr((path, listing)).encode()).hexdigest()[:16]
+    def listing(self, path: str) -> list[Entry]:
+        """The entries at ``path`` by name, without the hidden ones that Spark's readers pass over too."""
+        named = ((entry.getPath().getName(), entry) for entry in self._system.listStatus(self._path(path)))
+        return sorted(
+            Entry(name, entry.getLen() if entry.isFile() else None, entry.getModificationTime())
+            for name, entry in named
+            if not name.startswith(("_", "."))
+        )
+
+    def version(self, path: str) -> str | None:
+        """A digest of the ``listing``, which changes when any entry is rewritten, or None if there is no entry."""
+        listing = self.listing(path)
+        return hashlib.sha256(repr((path, listing)).encode()).hexdigest()[:16] if listing else None
 
     def first_line(self, path: str) -> str:
         """The first line of a text file, which may be compressed."""

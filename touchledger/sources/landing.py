@@ -43,7 +43,8 @@ class Landing:
     def versions(self, feed: str) -> dict[date | None, str]:
         """For each delivery day with a folder of its own, a value that changes whenever one of its files does.
 
-        A feed that is not divided into such folders has one value for all its files, under None.
+        A feed that is not divided into such folders has one value for all its files, under None. A folder without
+        files, as in the middle of a refetch, is no delivery.
         """
         path, prefix = self._locate(feed)[1], f"{DELIVERY_DAYS[feed]}="
         files, last_day = Files(self.spark, path), self.known_to.run_day if self.known_to else date.max
@@ -51,7 +52,13 @@ class Landing:
         if not names:
             return {None: f"{files.version(path)} through {last_day}"}
         days = {date.fromisoformat(name.removeprefix(prefix)): name for name in names}
-        return {day: files.version(f"{path}/{name}") for day, name in days.items() if day <= last_day}
+        versions = {day: files.version(f"{path}/{name}") for day, name in days.items() if day <= last_day}
+        return {day: version for day, version in versions.items() if version}
+
+    def empty_file(self, feed: str, day: date) -> str | None:
+        """The name of a file of that delivery that has no byte, if there is one. Spark's readers would pass it over."""
+        folder = f"{self._locate(feed)[1]}/{DELIVERY_DAYS[feed]}={day}"
+        return next((entry.name for entry in Files(self.spark, folder).listing(folder) if entry.size == 0), None)
 
     def read(self, feed: str, days: Collection[date] | None = None) -> DataFrame:
         """The feed's rows under its declared schema; with ``days``, those delivered on one of them."""
