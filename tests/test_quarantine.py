@@ -80,6 +80,13 @@ def test_neither_a_refetch_under_way_nor_an_empty_download_takes_the_stored_line
     assert (spend(warehouse), states(warehouse)) == ({1: 100}, {2: "quarantined"})
 
 
+def test_a_file_that_the_stream_first_saw_without_content_is_loaded_once_it_has_some(landing, warehouse):
+    for text in ("", report({1: 100})):
+        land(landing, 2, text)
+        spend_stream().drain(landing, warehouse)
+    assert spend(warehouse) == {1: 100}
+
+
 def test_a_running_stream_notices_a_repair_in_place(landing, warehouse):
     def await_state(state: str) -> None:
         deadline = time.monotonic() + 180
