@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import changes, list_array, owners, ranges, runs
-from touchledger.llm.frames import Renamed, ascii_lower, stage, with_computed
+from touchledger.llm.frames import Renamed, ascii_lower, broadcast_if_small, stage, with_computed
 from touchledger.llm.gru import PADDING, Network
 from touchledger.llm.texts import Texts
+from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import pick_one
 
 UNDETERMINED = "und"
@@ -24,7 +25,6 @@ UNDETERMINED = "und"
 SEGMENT_BYTES = 64
 
 _SEGMENTS_AT_ONCE = 1_024
-_LOTS = 1_024
 # Training reads in lanes, two per language within these bounds. With every segment a lane turns to another language,
 # and apart from that starts afresh, once in so many times.
 _LEAST_LANES, _MOST_LANES, _CHANGE_EVERY = 48, 512, 3
@@ -60,10 +60,11 @@ def train_language_model(
     usable = rows.where(F.isnotnull("lang") & has_letter("text"))
     drawn = usable.select("lang", "text", F.xxhash64(F.lit(seed), "id", "text").alias("draw"))
     draws = stage(drawn.drop("text").distinct())
-    if not (language_count := draws.select("lang").distinct().count()):
+    sizes = stage(draws.groupBy("lang").count())
+    if not (language_count := sizes.count()):
         return LanguageModel()
     lanes, chance = min(max(2 * language_count, _LEAST_LANES), _MOST_LANES), np.random.default_rng(seed)
-    chosen = _sample(draws, max(1, sample_size // language_count))
+    chosen = _sample(draws, sizes, max(1, sample_size // language_count))
     cut = _cut_segments(drawn, chosen, ceil(steps * lanes / language_count))
     languages, firsts, sizes = np.unique(cut["lang"].to_numpy(), return_index=True, return_counts=True)
     texts = Texts(cut["segment"])
@@ -117,13 +118,12 @@ def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _sample(draws: DataFrame, share: int) -> DataFrame:
-    """The ``share`` least draws of each language, each with the number ``taken`` of its language."""
-    # A frequent language is first narrowed down in many separate lots, so that its draws never meet in one task.
-    for group in (f"lang, pmod(draw, {_LOTS})", "lang"):
-        ranked = draws.selectExpr("lang", "draw", f"row_number() OVER (PARTITION BY {group} ORDER BY draw) AS place")
-        draws = ranked.where(f"place <= {share}")
-    return draws.selectExpr("lang", "draw", "count(*) OVER (PARTITION BY lang) AS taken")
+def _sample(draws: DataFrame, sizes: DataFrame, share: int) -> DataFrame:
+    """``share`` draws of each language, or all that it has, each with the number ``taken`` of its language."""
+    # Only about twice the share reaches the window, however frequent a language is. The margin keeps a small one safe.
+    likely = lookup(draws, broadcast_if_small(sizes), ["lang"]).where(f"pmod(draw, count) < {2 * share + 32}")
+    ranked = likely.selectExpr("lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
+    return ranked.where(f"place <= {share}").selectExpr("lang", "draw", "count(*) OVER (PARTITION BY lang) AS taken")
 
 
 def _cut_segments(drawn: DataFrame, chosen: DataFrame, per_language: int) -> pa.Table:
