@@ -118,15 +118,20 @@ def as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def with_computed(rows: DataFrame, columns: str, start: Callable[[], Callable[[pa.RecordBatch], tuple]]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, columns: str, start: Callable[[], Callable[[pa.RecordBatch], tuple]], batch_bytes: int = 0
+) -> DataFrame:
     """Append ``columns``, given in DDL, that Python computes in Arrow batches of bounded size.
 
     Each task calls ``start`` once, and what that returns with every batch, for one array per new column.
     Unless the session's owner has limited Arrow batches, this does: ten thousand documents are too many at once.
+
+    Args:
+        batch_bytes: A size other than ``BATCH_BYTES``, for results that are many times larger than their input.
     """
     if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
         rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
-    schema, batch_bytes = StructType([*rows.schema, *StructType.fromDDL(columns)]), BATCH_BYTES
+    schema, batch_bytes = StructType([*rows.schema, *StructType.fromDDL(columns)]), batch_bytes or BATCH_BYTES
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None

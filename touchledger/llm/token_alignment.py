@@ -36,6 +36,8 @@ _RESULTS = {
     "id_pairs": "array<struct<a_id: int, b_id: int, links: int>>",
 }
 _MARKS = (",", "|", ";", "")
+# The results are ten times the size of their texts, so fewer of these are taken at once than usual.
+_BATCH_BYTES = 1 << 20
 # Texts are aligned in portions of about so many tokens, whose working arrays stay in the processor's cache.
 _TOKENS_AT_ONCE = 1 << 16
 
@@ -67,8 +69,8 @@ def align_tokens(
         return _Aligner(JointEncoder(*(TokenizerFile(*file).load() for file in shared.value)), link)
 
     table = Renamed(docs, text=text_col)
-    aligned = with_computed(table.rows, ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()), start)
-    return table.restore(aligned, {name: name for name in _RESULTS})
+    columns = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
+    return table.restore(with_computed(table.rows, columns, start, _BATCH_BYTES), {name: name for name in _RESULTS})
 
 
 class LinkCounts:
