@@ -25,7 +25,7 @@ def judge_urls(
     confirms a match. So the work per URL does not grow with the number of rules.
 
     Every input row gives one output row. A null URL, or one without ``://``, has an empty host and path and
-    fits no rule. Repeated rules count once.
+    fits no rule. A URL of any length is judged whole. Repeated rules count once.
 
     Args:
         rules: Columns ``host``, ``path`` and ``verdict``. A null path fits every path. Rules without a host, or
