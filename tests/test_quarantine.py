@@ -1,12 +1,13 @@
 """Streams go on past a broken cost report, and pick up its repair. All reports here are made up."""
 
 import time
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up_feeds import spoil
+from tests import made_up_feeds
 from tests.sql_results import assert_same_rows
 from tests.test_exports import COST_HEADER, HIT_HEADER, hit
 from touchledger.jobs.deliveries import quarantine_report, recorded
@@ -63,7 +64,7 @@ def test_later_reports_pass_a_broken_one_and_its_repair_undoes_none_of_them(land
     spend_stream().drain(landing, warehouse)
     assert spend(warehouse)[3] == 330 and states(warehouse)[4] == "quarantined"
 
-    spoil(landing.folder)
+    made_up_feeds.spoil(landing.folder)
     version = warehouse.version
     spend_stream().drain(landing, warehouse)
     assert warehouse.version == version
@@ -115,6 +116,21 @@ def test_a_failure_that_is_not_the_contents_fault_is_tried_again_on_the_same_fil
     assert table_stream(AD_COSTS).drain(landing, warehouse).count() == 1
 
 
+def test_a_loose_parquet_file_is_set_aside_and_tried_again_by_itself(landing, warehouse):
+    for day in (1, 2, 3):
+        line = {"load_seq": day, "export_day": date(2025, 9, 4), "report_date": f"2025-09-0{day}", "cost_micros": "5"}
+        made_up_feeds.land(Path(landing.folder), AD_COSTS.source, [line])
+    second = Path(landing.folder, f"{AD_COSTS.source}.parquet", "part-001.parquet")
+    whole = second.read_bytes()
+    second.write_bytes(whole[:100])
+    spend_stream().drain(landing, warehouse)
+    assert spend(warehouse) == {1: 5, 3: 5} and second.name in quarantine_report(warehouse, AD_COSTS).first().reason
+
+    second.write_bytes(whole)
+    spend_stream().drain(landing, warehouse)
+    assert spend(warehouse) == {1: 5, 2: 5, 3: 5} and quarantine_report(warehouse, AD_COSTS).isEmpty()
+
+
 def test_totals_catch_up_on_what_a_stop_or_the_daily_run_has_left_untotalled(landing, warehouse):
     land(landing, 2, report({1: 100}))
     load_landed(warehouse, landing, AD_COSTS)

@@ -99,9 +99,12 @@ class StoredTables(Tables):
         return self.warehouse.read(table, OPTIONAL_SCHEMAS.get(table))
 
     def whole_visits(self) -> tuple[DataFrame, int]:
-        layout = self.warehouse.layout(VISITS.table)
-        visits = self.warehouse.read_in_buckets(VISITS.table, VISITS.day, *self.settings.report_days)
-        return visits, layout.buckets if layout else 0
+        (visits, _), layout = super().whole_visits(), self.warehouse.layout(VISITS.table)
+        first, last = self.settings.report_days
+        stored = self.warehouse.dated_folders(VISITS.table) if layout and layout.buckets else {}
+        if folders := {day: folder for day, folder in stored.items() if first <= day <= last}:
+            return layout.read(visits, f"{self.warehouse.root}/{VISITS.table}", VISITS.day, folders), layout.buckets
+        return visits, 0
 
     @cached_property
     def campaign_aliases(self) -> DataFrame:

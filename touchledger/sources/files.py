@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system the cluster uses."""
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A path in the form in which Spark's readers take none of its characters for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Entry(NamedTuple):
     """A file, or without a ``size`` a folder."""
 

@@ -77,16 +77,13 @@ class Landing:
     ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         """The feed's new files as a stream, and the function that brings each batch into the feed's schema."""
         form, path = self._locate(feed)
-        if path.endswith(".parquet"):
-            # A stream cannot watch a single file, but it can watch a pattern that matches one.
-            path = f"{self.folder}/{{{feed}.parquet}}"
-        return form.open(self.spark, self._stream_reader(files_per_batch), path), form.finish
+        return form.open(self.spark, self._stream_reader(files_per_batch), _watched(path)), form.finish
 
     def arrivals(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the delivery ``day`` of each new file of a divided feed. No file is opened."""
+        """A stream with the ``path`` of each new file, and its delivery ``day`` if it has one. No file is opened."""
         reader = self._stream_reader(files_per_batch).options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        files = reader.load(self._locate(feed)[1], "binaryFile", FILE_SCHEMA)
-        return files.selectExpr(f"try_cast(regexp_extract(path, '.*/{DELIVERY_DAYS[feed]}=([^/]*)/') AS DATE) AS day")
+        day = f"try_cast(regexp_extract(path, '.*/{DELIVERY_DAYS[feed]}=([^/]*)/') AS DATE) AS day"
+        return reader.load(_watched(self._locate(feed)[1]), "binaryFile", FILE_SCHEMA).selectExpr("path", day)
 
     def empty(self, feed: str) -> DataFrame:
         """The feed without any rows."""
@@ -111,6 +108,12 @@ class Landing:
         return NATIVE_FORMATS[feed], f"{self.folder}/{feed}"
 
 
+def _watched(path: str) -> str:
+    """A stream cannot watch a single file, as a Parquet feed may be, but it can watch a pattern that matches one."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}" if name.endswith(".parquet") else path
+
+
 def starter_rules(spark: SparkSession) -> DataFrame:
     """The rule table shipped with the library: it knows no site, only what the tracker says of any visit."""
     text = resources.files(__package__).joinpath("starter_channel_rules.csv").read_text(encoding="utf-8")

@@ -1,6 +1,5 @@
 """Reading tab-separated exports strictly: a delivery gives all its lines, or the reason why it cannot be read."""
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from touchledger.operators.maintenance import union_all
-from touchledger.sources.files import Files
+from touchledger.sources.files import Files, literally
 from touchledger.sources.headers import column_name
 from touchledger.sources.schemas import export_schema
 from touchledger.sources.scratch import literal_rows, stage
@@ -68,8 +67,8 @@ def _header_fault(header: str, fields: Sequence[str]) -> str | None:
 def _read(spark: SparkSession, header: str, paths: list[str]) -> tuple[DataFrame, dict[date, str]]:
     """The lines of parts with the same header, and the first fault of each delivery that has one."""
     reader = spark.read.schema("value string, export_day date")
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    scanned = reader.option("basePath", paths[0].rpartition("/export_day=")[0]).text(literal_paths, lineSep="\n")
+    base = paths[0].rpartition("/export_day=")[0]
+    scanned = reader.option("basePath", base).text(list(map(literally, paths)), lineSep="\n")
     lines = scanned.selectExpr("*", *ORIGIN)
 
     # Most deliveries have no line break inside a field, and are done after this one pass.

@@ -17,7 +17,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.dates import within
 from touchledger.operators.maintenance import require_unique
 from touchledger.sources.files import Files
 from touchledger.sources.layout import IdLayout
@@ -95,14 +94,6 @@ class Warehouse:
             raise LookupError(f"the warehouse at {self.root} has no table {table}")
         return _read_folders(self, table, entry)
 
-    def read_in_buckets(self, table: str, day: str, first: date, last: date) -> DataFrame:
-        """Some days of a table that is partitioned by ``day``, in such a way that Spark knows its buckets, if any."""
-        rows, layout = self.read(table).where(within(day, first, last)), self.layout(table)
-        if not (layout and layout.buckets):
-            return rows
-        folders = {own: folder for own, folder in self.dated_folders(table).items() if first <= own <= last}
-        return layout.read(rows, f"{self.root}/{table}", day, folders) if folders else rows
-
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Gather writes, and publish them together unless the block raises."""

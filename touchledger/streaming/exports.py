@@ -5,22 +5,54 @@ until it is repaired, while an unreadable visit export stops its stream until th
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.dates import on_days
+from touchledger.functions.dates import days_in, on_days
 from touchledger.jobs.exports import load_landed, load_lines
+from touchledger.jobs.loose_files import readable_lines
 from touchledger.operators.exports import AD_COSTS, COST_FIGURES, VISITS, DailyFeed
 from touchledger.sources.landing import Landing
 from touchledger.sources.warehouse import Warehouse
-from touchledger.streaming.runner import Stream
+from touchledger.streaming.runner import Source, Stream
 
 _SPEND = "campaign_spend"
 _TOTALLED_FOLDERS = f"{_SPEND}.folders"
 
 
+@dataclass(frozen=True)
+class ExportStream(Stream):
+    """A stream that only announces new files. The job reads them itself, so it can set a broken one aside and go on.
+
+    Spark announces a path just once, but a repair may overwrite the broken file. So every trigger gives a batch, even
+    without a new file, and the job also looks again at the files that it knows.
+
+    Attributes:
+        refresh: What follows the load of whole deliveries. Loose files go through ``update`` instead.
+    """
+
+    daily: DailyFeed
+    refresh: Callable[[Warehouse], None]
+    progress_folder: ClassVar[str] = "_export_streams"
+
+    def _source(self, landing: Landing, warehouse: Warehouse, files_per_batch: int | None) -> Source:
+        def take(announced: DataFrame) -> None:
+            if landing.is_divided(self.feed):
+                load_landed(warehouse, landing, self.daily, days_in(announced, "day") - {None})
+                self.refresh(warehouse)
+                return
+            with readable_lines(warehouse, self.daily, {row.path for row in announced.collect()} - {None}) as lines:
+                if lines is not None:
+                    self.update(warehouse, lines)
+
+        ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return landing.arrivals(self.feed, files_per_batch).union(ticks.selectExpr("string(NULL)", "date(NULL)")), take
+
+
 def table_stream(feed: DailyFeed) -> Stream:
     """The stream that merges a feed's lines into its table, restating the days that they deliver again."""
     return _loading(feed, feed.table, lambda warehouse: None)
@@ -41,11 +73,7 @@ def _loading(feed: DailyFeed, target: str, refresh: Callable[[Warehouse], None])
         load_lines(warehouse, feed, lines)
         refresh(warehouse)
 
-    def take_deliveries(warehouse: Warehouse, landing: Landing, announced: set[date]) -> None:
-        load_landed(warehouse, landing, feed, announced)
-        refresh(warehouse)
-
-    return Stream(feed.source, target, take_lines, take_deliveries)
+    return ExportStream(feed.source, target, take_lines, feed, refresh)
 
 
 def _refresh_spend(warehouse: Warehouse) -> None:

@@ -3,38 +3,32 @@
 Corrections can be of any age, so there are no watermarks and nothing is dropped for being late; the
 stored tables are the state. Spark's checkpoint remembers which files are done. Every update is atomic
 and changes nothing when repeated, so a batch that is replayed after a stop does no harm.
-
-Exports with a folder per delivery are handled delivery by delivery instead. The stream then only announces which of
-them have new files, and the job reads those by itself, so that it can set a broken one aside and go on. Spark
-announces a path just once, but a repair may overwrite the broken file. So every trigger gives a batch, even without a
-new file, and the job also looks whether the files of a delivery that it knows have changed.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchledger.functions.dates import days_in
 from touchledger.sources.landing import Landing
 from touchledger.sources.scratch import stage, temporary_stages
 from touchledger.sources.warehouse import Warehouse
 from touchledger.streaming.state import KeyedTable
 
+# A stream, and what to do with each of its batches.
+Source = tuple[DataFrame, Callable[[DataFrame], object]]
+
 
 @dataclass(frozen=True)
 class Stream:
-    """A job that applies each batch of ``feed`` with ``update``, and so maintains ``target``.
-
-    If the feed is divided into deliveries and the job has ``take_deliveries``, that gets their days instead.
-    """
+    """A job that applies each batch of ``feed`` with ``update``, and so maintains ``target``."""
 
     feed: str
     target: str | KeyedTable
     update: Callable[[Warehouse, DataFrame], object]
-    take_deliveries: Callable[[Warehouse, Landing, set[date]], object] | None = None
+    progress_folder: ClassVar[str] = "_streams"
 
     @property
     def table(self) -> str:
@@ -49,24 +43,14 @@ class Stream:
         self, landing: Landing, warehouse: Warehouse, *, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start the job. It looks for files ``every`` interval, or without one ends when it has caught up."""
-        spark, progress = warehouse.spark, f"{warehouse.root}/_streams/{self.table}"
-        by_delivery = self.take_deliveries is not None and landing.is_divided(self.feed)
-        if by_delivery:
-            ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-            files = landing.arrivals(self.feed, files_per_batch).union(ticks.selectExpr("date(NULL)"))
-            progress += "_by_delivery"
-        else:
-            files, finish = landing.stream(self.feed, files_per_batch)
+        source, take = self._source(landing, warehouse, files_per_batch)
 
         def apply(batch: DataFrame, _batch_id: int) -> None:
-            with temporary_stages(spark):
-                if by_delivery:
-                    self.take_deliveries(warehouse, landing, days_in(batch, "day") - {None})
-                else:
-                    # Updates scan the batch several times, and Spark cannot prune the columns of a micro-batch.
-                    self.update(warehouse, stage(finish(batch)))
+            with temporary_stages(warehouse.spark):
+                take(batch)
 
-        writer = files.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
+        progress = f"{warehouse.root}/{self.progress_folder}/{self.table}"
+        writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def drain(self, landing: Landing, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
@@ -75,3 +59,8 @@ class Stream:
         if not warehouse.has(self.table):
             self.update(warehouse, landing.empty(self.feed))
         return self.read(warehouse)
+
+    def _source(self, landing: Landing, warehouse: Warehouse, files_per_batch: int | None) -> Source:
+        rows, finish = landing.stream(self.feed, files_per_batch)
+        # Updates scan the batch several times, and Spark cannot prune the columns of a micro-batch.
+        return rows, lambda batch: self.update(warehouse, stage(finish(batch)))
