@@ -68,10 +68,10 @@ def test_screened_pairs_grow_about_like_the_lines(monkeypatch):
 
 def test_probing_a_thousand_slices_takes_bounded_memory():
     lines = described_lines(2_000)[0]
-    slices = pa.ListArray.from_arrays(lines["slices"].offsets, np.full(len(lines["slices"].values), 1_024, np.int32))
-    lines = lines.set_column(lines.column_names.index("slices"), "slices", slices)
+    places = pa.ListArray.from_arrays(lines["places"].offsets, lines["places"].values.to_numpy() | 10)
+    lines = lines.set_column(lines.column_names.index("places"), "places", places)
     tracemalloc.start()
     sent = line_dedup._send_postings(Fraction(4, 5), 1_024, packets.Post.serving(8), [lines])
     postings, peak = sum(sum(packet["records"].to_pylist()) for packet in sent), tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert postings == 1_024 * len(slices.values) > 2_000_000 and peak < 80 << 20
+    assert postings == 2**10 * len(places.values) > 2_000_000 and peak < 80 << 20

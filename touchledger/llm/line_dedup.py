@@ -28,17 +28,17 @@ from touchledger.llm.frames import (
     WORD,
     Keyed,
     as_ratio,
-    ascii_lower,
     broadcast_if_small,
     computed_once,
     stage,
+    with_computed,
 )
 from touchledger.llm.packets import PACKETS, Post, records_of, unpack
 from touchledger.llm.texts import Texts, mix
 from touchledger.operators.joins import lookup
 from touchledger.operators.maintenance import pick_one, union_all
 
-# A word's list of lines is cut into one slice for so many of its occurrences, and each slice has its own bucket.
+# A word's list of lines is cut into about one slice for so many of its occurrences, and each slice has its own bucket.
 OCCURRENCES_PER_SLICE = 200_000
 # The candidates, and slices, that a line tries per prefix word at first, and how many times more in each later pass.
 FIRST_TRIES, MORE_TRIES = 4, 256
@@ -51,8 +51,9 @@ POSTINGS_AT_ONCE = 1 << 18
 _WIDE_FROM = 80
 _WIDE = [f"wide_{part}" for part in range(4)]
 _BITMAPS = ["narrow", *_WIDE]
-# A line's entries: the hash of a word or a pair of words, the place of that word or the rarer one, and its slices.
-_ENTRY = ("words", "positions", "slices")
+# A line's entries: the hash of a word or a pair of words, and the position of that word or the rarer one, which has
+# in its lowest so many bits the power of two that is the number of the list's slices.
+_ENTRY, _POWER_BITS = ("words", "places"), 5
 _LINES = (
     "key long, line int, size int, digest long, second_digest long, "
     + ", ".join([*(f"{name} array<int>" for name in _ENTRY), *(f"{name} long" for name in _BITMAPS)])
@@ -74,7 +75,7 @@ def remove_similar_lines(
 
     Lines end at line feeds, and are ordered by document id and then by place. Words are runs of characters other
     than ASCII white space, with A to Z in lower case. Lines are judged on the input: a removed line still removes
-    later ones. Lines without words always stay. Equal sets are recognised by a 128-bit digest.
+    later ones. Lines without words always stay. Words are compared by 64-bit hashes, and whole sets by 128 bits.
 
     Every input row gives one output row, and texts and lines of any length are compared whole. Ids must be integers.
     Null ids come last, and rows with the same id are ordered by the hash of their text, so of repeated rows one keeps
@@ -91,16 +92,19 @@ def remove_similar_lines(
     lines = blocks.with_counts(_word_features, partial(_describe_lines, ratio), _LINES)
     distinct = stage(pick_one(lines, ["digest", "second_digest"], ["key", "line"]).drop("digest", "second_digest"))
     matched = union_all(_matched_lines(distinct, texts, ratio, blocks.post))
-    kept = distinct.join(matched, ["key", "line"], "left_anti").groupBy("key").agg(F.collect_list("line").alias("kept"))
-
-    split = lookup(corpus.rows, kept, ["key"]).selectExpr("*", "IF(text != '', split(text, '\\n'), array()) AS lines")
-    numbered = split.selectExpr("*", "transform(lines, (line, number) -> number) AS numbers")
+    fates = union_all([distinct.select("key", "line"), matched.selectExpr("key", "line AS lost")]).repartition("key")
+    kept = fates.groupBy("key").agg(F.expr("array_except(collect_list(line), collect_list(lost)) AS kept"))
+
+    n_lines = "IF(text != '', octet_length(text) - octet_length(replace(text, '\\n')) + 1L, 0L) AS n_lines"
+    counted = corpus.rows.join(kept, "key", "left").selectExpr("*", n_lines)
+    # Most documents keep all their lines, and are not even split.
+    lines = "IF(n_lines > coalesce(array_size(kept), 0), split(text, '\\n'), array()) AS lines"
+    numbered = counted.selectExpr("*", lines).selectExpr("*", "transform(lines, (line, number) -> number) AS numbers")
     unkept = F.expr("array_except(numbers, coalesce(kept, array()))")
     judged = numbered.withColumn("removed", F.filter(unkept, lambda number: F.get("lines", number).rlike(WORD)))
     remaining = "array_join(transform(array_except(numbers, removed), number -> lines[number]), '\\n')"
     cut = judged.withColumn("text", F.expr(f"IF(size(removed) = 0, text, {remaining})"))
-    results = {"n_lines": "bigint(size(lines))", "removed_lines": "removed"}
-    return corpus.restore(computed_once(cut, "text", "removed"), results)
+    return corpus.restore(computed_once(cut, "text", "removed"), {"n_lines": "n_lines", "removed_lines": "removed"})
 
 
 def _word_features(rows: pa.Table) -> Features:
@@ -118,8 +122,11 @@ def _describe_lines(ratio: Fraction, _block: int, rows: pa.Table, counts: Counts
     words, occurrences, sizes = counts.rarest_first(texts.hashes(starts, stops), lengths[worded])
     firsts = offsets_of(sizes)[:-1]
 
-    bits, quarters = np.uint64(1) << (words >> 58), (words >> 56).astype(np.uint8) & 3
-    wide = [np.bitwise_xor.reduceat(bits * (quarters == part), firsts).view(np.int64) for part in range(4)]
+    bits, is_wide = np.uint64(1) << (words >> 58), sizes >= _WIDE_FROM
+    wide, of_wide = np.zeros((len(_WIDE), len(sizes)), np.uint64), np.repeat(is_wide, sizes)
+    wide_bits, quarters = bits[of_wide], (words[of_wide] >> 56).astype(np.uint8) & 3
+    for quarter, part in enumerate(wide):
+        part[is_wide] = np.bitwise_xor.reduceat(wide_bits * (quarters == quarter), offsets_of(sizes[is_wide])[:-1])
     columns = {
         "key": np.repeat(rows["key"].to_numpy(), per_text)[worded],
         "line": ranges(0, per_text)[worded].astype(np.int32),
@@ -127,9 +134,9 @@ def _describe_lines(ratio: Fraction, _block: int, rows: pa.Table, counts: Counts
         "digest": np.add.reduceat(words, firsts).view(np.int64),
         "second_digest": np.add.reduceat(mix(words), firsts).view(np.int64),
         **_entries(ratio, words, occurrences, sizes),
-        "narrow": np.bitwise_xor.reduce(wide),
+        "narrow": np.bitwise_xor.reduceat(bits, firsts).view(np.int64),
     }
-    return pa.table(columns | {name: part * (sizes >= _WIDE_FROM) for name, part in zip(_WIDE, wide, strict=True)})
+    return pa.table(columns | dict(zip(_WIDE, wide.view(np.int64), strict=True)))
 
 
 def _entries(ratio: Fraction, words: np.ndarray, occurrences: np.ndarray, sizes: np.ndarray) -> dict[str, pa.ListArray]:
@@ -150,11 +157,10 @@ def _entries(ratio: Fraction, words: np.ndarray, occurrences: np.ndarray, sizes:
     alone = (np.maximum(size, _reach(ratio, size, position)) > limit) | (prefix == size)
     entries = alone + (size <= limit) * (np.minimum(prefix, size - 1) - position)
     first, further = np.repeat(word, entries), ranges(1 - alone, entries)
-    columns = (
-        words[first] + (further > 0) * mix(words[first + further]),
-        np.repeat(position, entries),
-        -(-occurrences[first] // OCCURRENCES_PER_SLICE),
-    )
+    hashes, paired = words[first], np.flatnonzero(further)
+    hashes[paired] += mix(words[first[paired] + further[paired]])
+    powers = np.frexp((occurrences[word] - 1) // OCCURRENCES_PER_SLICE)[1]
+    columns = hashes, np.repeat(position << _POWER_BITS | powers, entries)
     per_line = np.bincount(line, entries, len(sizes)).astype(np.int64)
     return {name: list_array(values.astype(np.int32), per_line) for name, values in zip(_ENTRY, columns, strict=True)}
 
@@ -206,17 +212,18 @@ def _send_postings(
         lines = records_of(_POSTING, len(batch), **{name: np.asarray(batch[name]) for name in shared})
         line_hashes = mix(mix(lines["key"].astype(np.uint64)) + lines["line"]).view(np.int64)
         owner = owners(batch["words"].value_lengths().to_numpy())
-        entries = np.stack([owner, *(batch[name].flatten().to_numpy() for name in _ENTRY)])
-        visited = np.where(lines["probing"][owner], np.minimum(entries[-1], tries), 1)
+        words, places = (batch[name].flatten().to_numpy().astype(np.int64) for name in _ENTRY)
+        slice_counts = 1 << (places & (1 << _POWER_BITS) - 1)
+        reaches = _reach(ratio, batch["size"].to_numpy()[owner], places >> _POWER_BITS)
+        visited = np.where(np.asarray(batch["probing"])[owner], np.minimum(slice_counts, tries), 1)
 
         for part in portions(visited, POSTINGS_AT_ONCE):
-            line, words, positions, slices = np.repeat(entries[:, part], visited[part], axis=1)
-            postings, step = lines.take(line), ranges(0, visited[part])
-            own_slice = (line_hashes[line] ^ words) % slices
-            postings["list"] = lists = mix((words << 32 | (own_slice + step) % slices).view(np.uint64))
-            postings["reach"] = _reach(ratio, postings["size"].astype(np.int64), positions)
+            entry, step = part.start + owners(visited[part]), ranges(0, visited[part])
+            line, word, slices = owner[entry], words[entry], slice_counts[entry]
+            lists = mix((word << 32 | (((line_hashes[line] ^ word) + step) & (slices - 1))).view(np.uint64))
+            postings = lines.take(line)
+            postings["list"], postings["reach"], postings["has_more"] = lists, reaches[entry], slices > tries
             postings["listed"] &= step == 0
-            postings["has_more"] = slices > tries
             yield from post.pack(int(line_hashes[line[0]]), post.address_of(lists), postings).to_batches()
 
 
@@ -272,14 +279,26 @@ def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
     """The lines whose words, fetched from the texts, are similar enough to those of one of their candidates."""
     ends = pairs.selectExpr("stack(2, key, line, other_key, other_line) AS (key, line)")
     wanted = stage(ends.groupBy("key").agg(F.collect_set("line").alias("wanted")))
-    split = texts.join(broadcast_if_small(wanted, "4 * size(wanted)"), "key").withColumn("lines", F.split("text", "\n"))
-    # Named only once, the lines would be inlined into the loop and split again for every wanted one.
-    fetched = "IF(size(lines) > 0, transform(wanted, line -> struct(line, lines[line] AS text)), NULL)"
-    words = F.array_distinct(F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0))
-    sets = stage(split.selectExpr("key", f"inline_outer({fetched})").select("key", "line", words.alias("words")))
+    suspects = texts.join(broadcast_if_small(wanted, "4 * size(wanted)"), "key")
+    fetched = with_computed(suspects, "sets array<struct<line: int, words: array<long>>>", lambda: _word_sets)
+    sets = stage(fetched.selectExpr("key", "inline(sets)"))
 
     others = sets.toDF("other_key", "other_line", "other_words")
     both = lookup(lookup(pairs, sets, ["key", "line"]), others, ["other_key", "other_line"])
     overlap, total = "size(array_intersect(words, other_words))", "(size(words) + size(other_words))"
     similar = F.expr(f"bool_or({overlap} * {ratio.numerator + ratio.denominator}L >= {total} * {ratio.numerator}L)")
     return both.groupBy("key", "line").agg(similar.alias("similar")).where("similar").drop("similar")
+
+
+def _word_sets(batch: pa.RecordBatch) -> tuple:
+    """For each document, its ``wanted`` lines with the hashes of their distinct words."""
+    lines, numbers = pc.split_pattern(batch["text"], "\n"), batch["wanted"].flatten()
+    per_text = batch["wanted"].value_lengths().to_numpy()
+    chosen = lines.values.take(np.repeat(lines.offsets.to_numpy()[:-1], per_text) + numbers.to_numpy())
+    texts = Texts(pc.ascii_lower(chosen))
+    starts, stops = texts.words()
+    coded = pa.array(texts.hashes(starts, stops).view(np.int64)).dictionary_encode()
+    entries = np.sort(owners(texts.per_text(starts)) << 32 | coded.indices.to_numpy())
+    entries = entries[changes(entries)]
+    words = list_array(coded.dictionary.take(entries & 0xFFFFFFFF), np.bincount(entries >> 32, minlength=len(chosen)))
+    return (list_array(pa.StructArray.from_arrays([numbers, words], ["line", "words"]), per_text),)
