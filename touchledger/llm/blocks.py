@@ -81,8 +81,12 @@ class Blocks:
     def __init__(self, rows: DataFrame):
         size = rows.selectExpr("sum(64L + coalesce(octet_length(text), 0))").first()[0] or 0
         count = max(ceil(size / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count)).cast("int"))
-        self.post = Post.serving(count)
+        self._block = F.pmod(F.xxhash64("key"), F.lit(count)).cast("int")
+        self._rows, self.post = rows.withColumn("block", self._block), Post.serving(count)
+
+    def alongside(self, notes: DataFrame) -> GroupedData:
+        """Further rows that name a ``key``, grouped by its block, to be handed to ``with_packets``."""
+        return notes.withColumn("block", self._block).groupBy("block")
 
     def with_packets(
         self, packets: GroupedData, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str

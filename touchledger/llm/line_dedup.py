@@ -20,19 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.llm.arrays import changes, list_array, offsets_of, owners, portions, ranges, rebatched, runs
 from touchledger.llm.blocks import Blocks, Counts, Features
-from touchledger.llm.frames import (
-    BATCH_BYTES,
-    WORD,
-    Keyed,
-    as_ratio,
-    broadcast_if_small,
-    computed_once,
-    stage,
-    with_computed,
-)
+from touchledger.llm.frames import BATCH_BYTES, WORD, Keyed, as_ratio, broadcast_if_small, stage, with_computed
 from touchledger.llm.packets import PACKETS, Post, records_of, unpack
 from touchledger.llm.texts import Texts, mix
 from touchledger.operators.joins import lookup
@@ -88,23 +80,32 @@ def remove_similar_lines(
     ratio = as_ratio(threshold)
     corpus = Keyed(docs, id=id_col, text=text_col)
     texts = corpus.rows.select("key", "text")
-    blocks = Blocks(texts)
+    blocks = Blocks(corpus.rows)
     lines = blocks.with_counts(_word_features, partial(_describe_lines, ratio), _LINES)
     distinct = stage(pick_one(lines, ["digest", "second_digest"], ["key", "line"]).drop("digest", "second_digest"))
     matched = union_all(_matched_lines(distinct, texts, ratio, blocks.post))
-    fates = union_all([distinct.select("key", "line"), matched.selectExpr("key", "line AS lost")]).repartition("key")
-    kept = fates.groupBy("key").agg(F.expr("array_except(collect_list(line), collect_list(lost)) AS kept"))
-
-    n_lines = "IF(text != '', octet_length(text) - octet_length(replace(text, '\\n')) + 1L, 0L) AS n_lines"
-    counted = corpus.rows.join(kept, "key", "left").selectExpr("*", n_lines)
-    # Most documents keep all their lines, and are not even split.
-    lines = "IF(n_lines > coalesce(array_size(kept), 0), split(text, '\\n'), array()) AS lines"
-    numbered = counted.selectExpr("*", lines).selectExpr("*", "transform(lines, (line, number) -> number) AS numbers")
-    unkept = F.expr("array_except(numbers, coalesce(kept, array()))")
-    judged = numbered.withColumn("removed", F.filter(unkept, lambda number: F.get("lines", number).rlike(WORD)))
-    remaining = "array_join(transform(array_except(numbers, removed), number -> lines[number]), '\\n')"
-    cut = judged.withColumn("text", F.expr(f"IF(size(removed) = 0, text, {remaining})"))
-    return corpus.restore(computed_once(cut, "text", "removed"), {"n_lines": "n_lines", "removed_lines": "removed"})
+    votes = distinct.selectExpr("key", "line", "1Y AS vote").union(matched.selectExpr("key", "line", "-1Y"))
+    schema = StructType([*corpus.rows.schema, *StructType.fromDDL("n_lines long, removed array<int>")])
+    cut = blocks.with_packets(blocks.alongside(votes), _cut_lines, schema)
+    return corpus.restore(cut, {"n_lines": "n_lines", "removed_lines": "removed"})
+
+
+def _cut_lines(_block: int, rows: pa.Table, votes: pa.Table) -> pa.Table:
+    """Keep the lines without words, and those with a vote for being the first of their set and none against."""
+    text = rows["text"].combine_chunks()
+    split = pc.split_pattern(text.fill_null(""), "\n")
+    lines, per_text = split.flatten(), split.value_lengths().to_numpy()
+    owner, firsts = owners(per_text), offsets_of(per_text)
+    voted = firsts[np.searchsorted(rows["key"].to_numpy(), votes["key"].to_numpy())] + votes["line"].to_numpy()
+    is_removed = np.bincount(voted, votes["vote"].to_numpy(), len(lines)) == 0
+    is_removed[is_removed.copy()] = np.asarray(pc.match_substring_regex(lines.filter(is_removed), WORD))
+
+    lost = np.bincount(owner[is_removed], minlength=len(rows))
+    remaining = pc.binary_join(list_array(lines.filter(~is_removed), per_text - lost), "\n")
+    cut = rows.set_column(rows.column_names.index("text"), "text", pc.if_else(lost > 0, remaining, text))
+    n_lines = per_text.astype(np.int64) * (pc.binary_length(text).fill_null(0).to_numpy() > 0)
+    removed = list_array(ranges(0, per_text)[is_removed].astype(np.int32), lost)
+    return cut.append_column("n_lines", pa.array(n_lines)).append_column("removed", removed)
 
 
 def _word_features(rows: pa.Table) -> Features:
