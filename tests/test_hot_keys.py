@@ -115,3 +115,11 @@ def test_range_join_gives_every_match_once(spark, monkeypatch):
     left, right = skewed_rows(spark, 900), skewed_rows(spark, 1_500).selectExpr("key", "id AS later")
     condition = F.expr("id <= later AND later < id + 1200")
     assert_same_rows(range_join(left, right, "key", condition), left.join(right, "key").where(condition))
+
+
+def test_range_join_takes_a_hot_key_that_only_one_side_has(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 40)
+    left = skewed_rows(spark, 900)
+    right = left.where("key != 'hot'").selectExpr("key", "id AS later")
+    for sides in ((left, right), (right, left)):
+        assert_same_rows(range_join(*sides, "key", F.lit(True)), left.join(right, "key"))

@@ -69,14 +69,16 @@ def range_join(left: DataFrame, right: DataFrame, key: str, condition: Column, f
         F.expr(f"CAST(ceil({fineness} * count_if(is_left) / {TILE_ROWS}) AS INT) AS _rows"),
         F.expr(f"CAST(ceil({fineness} * count_if(NOT is_left) / {TILE_ROWS}) AS INT) AS _columns"),
     )
-    grids = grids.where("least(_rows, _columns) > 0 AND greatest(_rows, _columns) > 1")
+    grids = grids.where("greatest(_rows, _columns) > 1")
     # A fixed partition count, since adaptive execution would size tasks by their input, not by their matches.
     spark = left.sparkSession
     tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tiles(side: DataFrame, dealt: str, copied: str) -> DataFrame:
         whole_row = ", ".join(f"`{name}`" for name in side.columns)
-        placed = lookup(side, grids, [key]).selectExpr(
+        # A large key that the other side lacks has no tile at all.
+        matching = lookup(side, grids, [key]).where(f"NOT {copied}s <=> 0")
+        placed = matching.selectExpr(
             "*",
             f"pmod(hash({whole_row}), coalesce({dealt}s, 1)) AS {dealt}",
             f"explode(sequence(0, coalesce({copied}s, 1) - 1)) AS {copied}",
