@@ -136,7 +136,7 @@ class JaccardJoin:
         )
         ordered = "(size < other_size OR size = other_size AND key < other_key)"
         has_room = self._suffices("least(size - position, other_size - other_position)", "size + other_size")
-        return range_join(left, right, "list", F.expr(f"part != other_part AND {ordered} AND {has_room}"))
+        return range_join(left, right, "list", F.expr(f"part != other_part AND {ordered} AND {has_room}"), fineness=4)
 
     def _links(self, candidates: DataFrame) -> DataFrame:
         linked = _with_overlap(candidates, self._distinct, "shared").where(self._suffices("overlap", "sizes"))
