@@ -26,6 +26,7 @@ _PREFERRED_SETTINGS = {
     # Spare the facts a sort when every partition of the dimension is measured to fit into a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,7 +37,9 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a session the preferred settings, except those that its owner has set."""
-    for key, value in _PREFERRED_SETTINGS.items():
+    # A table has a folder per day, and by default Spark lists each of them in a task of its own.
+    listing = {_LISTING_TASKS: str(max(8, spark.sparkContext.defaultParallelism))}
+    for key, value in (_PREFERRED_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
