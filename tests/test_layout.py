@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.sql_results import SqlResults, assert_same_rows
-from touchledger.jobs import daily, marts, migration
+from touchledger.jobs import daily, exports, marts, migration
 from touchledger.jobs.exports import load_landed, load_lines
 from touchledger.operators.exports import HITS, VISITS
 from touchledger.plans.tables import StoredTables
@@ -60,6 +60,49 @@ def test_a_load_finds_a_repeat_weeks_back_without_reading_other_days(spark, ware
         warehouse.read("hits").select("hit_id").distinct().count()
 
 
+@pytest.mark.parametrize(("buckets", "rows_per_slice"), [(0, 500_000), (0, 2), (4, 500_000)])
+def test_a_load_shuffles_the_wide_lines_once(
+    spark, warehouse, awkward_data, monkeypatch, explained_writes, capsys, configure, buckets, rows_per_slice
+):
+    monkeypatch.setattr(layout, "ROWS_PER_SLICE", rows_per_slice)
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    load_landed(warehouse, landed(spark, awkward_data).landing, VISITS, buckets=buckets)
+
+    (plan,) = (plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "> first_seq" in plan)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len([columns for columns in shuffled if "start_url" in columns]) == 1
+    assert_same_rows(warehouse.read("visits"), landed(spark, awkward_data).visits)
+
+
+def test_a_new_export_is_not_compared_with_the_held_lines_one_by_one(spark, warehouse, explained_writes, capsys):
+    load_lines(warehouse, HITS, hit_lines(spark, RISING_IDS, 990, 1_000))
+    assert load_lines(warehouse, HITS, hit_lines(spark, RISING_IDS, 1_000, 1_010, repeated=995)) == 1
+    join_keys = re.findall(r"Left keys \[\d+\]: (.*)", capsys.readouterr().out)
+    assert join_keys and not [keys for keys in join_keys if "load_seq" in keys]
+    assert warehouse.read("hits").count() == 20
+
+
+def test_a_large_day_is_shared_by_tasks_and_a_frequent_id_is_thinned_out(spark, warehouse, monkeypatch, configure):
+    monkeypatch.setattr(layout, "ROWS_PER_SLICE", 100)
+    monkeypatch.setattr(exports, "FEW_REPEATS", 10)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    arranged, arrange = [], IdLayout.arrange
+
+    def count_and_arrange(own, lines, *details):
+        arranged.append(lines.where("hit_id = 'frequent'").count())
+        return arrange(own, lines, *details)
+
+    monkeypatch.setattr(IdLayout, "arrange", count_and_arrange)
+    lines = hit_lines(spark, "IF(number % 3 = 0, 'frequent', string(number div 2))", 0, 1_000)
+    lines = lines.union(hit_lines(spark, "string(number)", 1_000, 1_020))
+    expected = HITS.current_rows(lines)
+
+    assert load_lines(warehouse, HITS, lines.union(lines)) == 2 * 1_020 - expected.count()
+    assert_same_rows(warehouse.read("hits"), expected)
+    files = {day.day: len(list(Path(path).glob("*.parquet"))) for day, path in warehouse.dated_folders("hits").items()}
+    assert arranged == [2] and files[1] >= 4 and files[2] == 1
+
+
 @pytest.mark.parametrize("most_probed", [3, 100])
 def test_ids_of_any_text_are_found_however_many_are_probed(spark, monkeypatch, most_probed):
     monkeypatch.setattr(layout, "MOST_PROBED_IDS", most_probed)

@@ -8,15 +8,19 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.operators.maintenance import pick_one
 from touchledger.sources.files import Files
-from touchledger.sources.scratch import when_stages_end
+from touchledger.sources.scratch import literal_rows, when_stages_end
 
 # A bucket should get at least this many rows of a day, or its files are too small to be worth having.
 ROWS_PER_BUCKET_AND_DAY = 500_000
+# Without buckets, a day is cut into slices of about this many rows, which different tasks can write.
+ROWS_PER_SLICE = 500_000
 # Up to this many ids are tested against the Bloom filters one by one.
 MOST_PROBED_IDS = 2_000
 
@@ -32,11 +36,33 @@ class IdLayout:
     column: str
     buckets: int = 0
 
-    def write(self, rows: DataFrame, path: str, partition_by: str) -> None:
-        """Write ``rows`` to a new folder. Rows that come bucket by bucket already are not shuffled again."""
+    def arrange(self, lines: DataFrame, day: str, order: str, sizes: Mapping[date | None, int]) -> DataFrame:
+        """Each id's first line of each day by ``order``, chosen within the shuffle that takes the lines to their files.
+
+        All lines of an id and day meet in one task, so thin out very frequent ids first.
+
+        Args:
+            sizes: About how many lines each day has. This decides how many tasks share a day, and never the result.
+        """
+        if self.buckets:
+            return pick_one(lines.repartition(self.buckets, self.column), [day, self.column], [order])
+        counts = {own: ceil(size / ROWS_PER_SLICE) for own, size in sizes.items() if size > ROWS_PER_SLICE}
+        if not counts:
+            return pick_one(lines.repartition(day), [day, self.column], [order])
+        rows = [{"_day": own, "_slices": count} for own, count in counts.items()]
+        # One row per calendar day at most.
+        large_days = F.broadcast(literal_rows(lines.sparkSession, rows, "_day date, _slices int"))
+        sliced = lines.join(large_days, F.expr(f"{day} <=> _day"), "left").selectExpr(
+            "* EXCEPT (_day, _slices)", f"pmod(xxhash64({self.column}), coalesce(_slices, 1)) AS _slice"
+        )
+        return pick_one(sliced.repartition(day, "_slice"), [day, "_slice", self.column], [order]).drop("_slice")
+
+    def write(self, rows: DataFrame, path: str, partition_by: str, is_arranged: bool = False) -> None:
+        """Write ``rows`` to a new folder. Those from ``arrange``, or in buckets already, are not shuffled again."""
         options = _BLOOM_SIZES | {f"parquet.bloom.filter.{key}#{self.column}": on for key, on in _BLOOM_FILTER.items()}
         if not self.buckets:
-            rows.hint("rebalance", partition_by).write.options(**options).parquet(path, partitionBy=partition_by)
+            arranged = rows if is_arranged else rows.hint("rebalance", partition_by)
+            arranged.write.options(**options).parquet(path, partitionBy=partition_by)
             return
         # Only the catalog writes buckets. Its entry is an external table, so the files stay when it is dropped.
         name, writer = _catalog_name(), rows.repartition(self.buckets, self.column).write.partitionBy(partition_by)

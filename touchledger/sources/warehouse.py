@@ -159,6 +159,7 @@ class Change:
         partition_by: str | None = None,
         unique: Sequence[str] = (),
         layout: IdLayout | None = None,
+        is_arranged: bool = False,
     ) -> None:
         """Make ``rows`` the whole table.
 
@@ -166,6 +167,7 @@ class Change:
             partition_by: A column of dates, integers or plain names by which to lay the files out.
             unique: A key that must not repeat in what was written.
             layout: How to lay out each partition by id.
+            is_arranged: Whether the rows come from that layout's ``arrange``.
         """
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self._warehouse.root}/{table}/{folder}"
@@ -175,7 +177,7 @@ class Change:
             # Rebalancing spreads a large partition over several tasks and gives small ones a single file each.
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
         else:
-            layout.write(rows, path, partition_by)
+            layout.write(rows, path, partition_by, is_arranged)
         partitions = Files(rows.sparkSession, path).subfolders(path) if partition_by else None
         self._written[table] = {
             "schema": rows.schema.toNullable().toDDL(),
@@ -195,9 +197,10 @@ class Change:
         old: Collection[object],
         unique: Sequence[str] = (),
         layout: IdLayout | None = None,
+        is_arranged: bool = False,
     ) -> None:
         """Put ``rows`` in place of the partitions ``old``. The others stay as they are, so keep their buckets."""
-        self.replace(table, rows, partition_by, unique, layout)
+        self.replace(table, rows, partition_by, unique, layout, is_arranged)
         self._superseded[table] = {f"{partition_by}={_NULL_PARTITION if value is None else value}" for value in old}
 
     def append(self, table: str, rows: DataFrame) -> None:
