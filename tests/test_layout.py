@@ -143,3 +143,11 @@ def test_bucketed_visits_reach_the_published_mart_without_a_shuffle(
     assert any("first_click" in scan and ">= 2025-09-01" in scan for scan in click_scans)
     assert warehouse.layout("visit_mart") == IdLayout("visit_id", 4) and not spark.catalog.listTables()
     assert_same_rows(mart, SqlResults(awkward_data)["build_visit_mart"])
+
+
+def test_a_large_load_takes_more_tasks_than_the_session_offers(spark):
+    lines = HITS.as_stored(hit_lines(spark, RISING_IDS, 0, 10))
+    sizes = {date(2025, 9, day): 400_000 for day in range(1, 11)}
+    arranged = IdLayout("hit_id").arrange(lines, "hit_day", "load_seq", sizes)
+    assert arranged.rdd.getNumPartitions() == 40
+    assert_same_rows(arranged, lines)
