@@ -11,7 +11,7 @@ from touchledger.jobs import marts
 from touchledger.operators.joins import lookup
 from touchledger.plans import mart
 from touchledger.plans.tables import StoredTables
-from touchledger.queries import attribution, visits
+from touchledger.queries import attribution, reports, visits
 from touchledger.queries.base import RUN, landed
 from touchledger.reports import dashboard, revenue
 
@@ -72,3 +72,21 @@ def test_reports_read_only_their_partitions_and_columns_of_stored_tables(spark,
     view = dashboard.View(*RUN.report_days, dimension="city")
     chart = plan_of(dashboard.chart_from_aggregates(marts.publish_aggregates(warehouse, tables), view))
     assert re.search(r"PartitionFilters: .*dimension#\d+ = city", chart) and "visit_mart" not in chart
+
+
+PUBLISHED_MARTS = {
+    reports.refresh_dashboard_tables: 2,
+}
+
+
+@pytest.mark.parametrize("query", PUBLISHED_MARTS)
+def test_a_built_mart_is_published_without_a_shuffle(spark, awkward_data, monkeypatch, explained_writes, capsys, query):
+    columns = ("visit_id", "uid", "last_source", "approved_count_last_click", "failed_count_last_click")
+    built = spark.range(3).selectExpr("DATE '2025-09-01' + int(id) AS visit_day", *(f"id AS {own}" for own in columns))
+    for module in (mart, reports):
+        monkeypatch.setattr(module, "build_visit_mart", lambda _: built)
+    for later_step in ("refresh_dashboard_tables", "stored_daily_totals"):
+        monkeypatch.setattr(marts, later_step, lambda *_: built)
+    query(spark, awkward_data)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == PUBLISHED_MARTS[query] and "Exchange" not in plans
