@@ -6,6 +6,7 @@ import pytest
 
 
 ARRANGEMENTS = {
+    "whole": {},
     "by_day": {"partition_by": "day"},
 }
 
