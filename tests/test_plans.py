@@ -76,6 +76,7 @@ def test_reports_read_only_their_partitions_and_columns_of_stored_tables(spark,
 
 PUBLISHED_MARTS = {
     reports.refresh_dashboard_tables: 2,
+    visits.restate_mart: 2,
 }
 
 
