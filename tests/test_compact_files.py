@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from touchledger.sources.layout import IdLayout
 
 ARRANGEMENTS = {
     "whole": {},
     "by_day": {"partition_by": "day"},
+    "in_buckets": {"partition_by": "day", "layout": IdLayout("id", 2)},
 }
 
 
