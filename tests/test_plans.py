@@ -77,6 +77,7 @@ def test_reports_read_only_their_partitions_and_columns_of_stored_tables(spark,
 PUBLISHED_MARTS = {
     reports.refresh_dashboard_tables: 2,
     visits.restate_mart: 2,
+    visits.build_visit_mart: 1,
 }
 
 
