@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -75,3 +76,12 @@ def test_the_first_fault_is_named(spark, tmp_path, text, reason):
     with pytest.raises(UnreadableExports) as failure:
         read(spark, tmp_path, text)
     assert failure.value.reasons == {DAY: reason}
+
+
+def test_the_numbered_lines_take_far_less_space_than_their_text(spark, tmp_path):
+    draw = random.Random(1)
+    text = written([[str(draw.getrandbits(300)) for _ in FIELDS] for _ in range(2_000)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*/*.parquet"))
+    assert len(read(spark, tmp_path, text)) == 2_000
+    assert 0 < sum(file.stat().st_size for file in set(shared.glob("stage-*/*.parquet")) - before) < 0.6 * len(text)
