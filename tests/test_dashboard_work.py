@@ -6,11 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from tests.sql_results import SqlResults, assert_same_rows
+from touchledger.attribution.credits import Attribution
 from touchledger.operators.visit_history import first_visits
 from touchledger.plans.mart import derive
 from touchledger.queries import reports
 from touchledger.queries.base import RUN, landed
 from touchledger.reports import dashboard
+from touchledger.sources.scratch import stage
 
 COLUMNS = dashboard.mart_columns(dashboard.View(*RUN.month_to_date))
 
@@ -46,3 +48,26 @@ def test_first_visits_break_ties_by_id_and_keep_every_unknown_visitor(spark):
     rows = [("1", late, "a"), ("3", early, "a"), ("2", early, "a"), ("4", early, None), ("5", late, None)]
     visits = spark.createDataFrame([*rows, ("6", late, "4")], "visit_id string, visit_ts timestamp, user_key string")
     assert sorted(row.visit_id for row in first_visits(visits).collect()) == ["2", "4", "5", "6"]
+
+
+def test_a_page_by_event_date_attributes_only_the_conversions_of_its_days(spark, awkward_data, monkeypatch):
+    given = []
+
+    def attribution(visits, conversions, members, models):
+        given.append((conversions.collect(), members.collect()))
+        return Attribution(visits, conversions, members, models)
+
+    monkeypatch.setattr(dashboard, "Attribution", attribution)
+    reports.dashboard_by_event_date(spark, awkward_data)
+    [(conversions, members)] = given
+    assert min(row.conversion_ts for row in conversions) >= datetime(2025, 10, 2)
+    assert {row.account_id for row in members} <= {row.account_id for row in conversions}
+
+
+def test_the_event_credit_of_some_days_still_goes_to_visits_of_earlier_days(spark, awkward_data):
+    tables, first, last = landed(spark, awkward_data), date(2025, 11, 1), date(2025, 11, 20)
+    tables = tables.with_mart(stage(tables.mart(*COLUMNS)))
+    whole = [row.asDict() for row in dashboard.event_credits(tables).collect()]
+    expected = [row for row in whole if first <= row["conversion_day"] <= last]
+    assert 0 < len(expected) < len(whole)
+    assert_same_rows(dashboard.event_credits(tables, (first, last)), expected)
